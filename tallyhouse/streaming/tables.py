@@ -1,0 +1,151 @@
+"""Parquet tables that take each micro-batch once, however often it is replayed."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tallyhouse.frames import conform, empty
+from tallyhouse.schemas import LONG
+from tallyhouse.sources import folders
+
+# The batch id of rows that are written before a stream starts.
+BEFORE_FIRST_BATCH = -1
+
+FOLD_AFTER = 50
+
+
+class BatchTable:
+    """An append-only table, partitioned by ``batch_id``: receipts, quarantine, audit rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, unless the table has that batch."""
+        folder = f"{self.path}/batch_id={batch_id}"
+        if not folders.exists(self.spark, folder):
+            with folders.staged(self.spark, folder) as staging:
+                conform(rows, self.schema).write.parquet(staging)
+
+    def read(self) -> DataFrame:
+        """All rows, each with its ``batch_id``."""
+        schema = _with_batch_id(self.schema)
+        if not folders.exists(self.spark, self.path):
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
+class LiveTable:
+    """A table that a stream keeps current.
+
+    A batch writes only the rows that it changes; they take the place of earlier rows with the
+    same ``keys``, or are simply added if there are no keys. Every ``fold_after`` batches the
+    table is written whole, so that a reader never opens more folders than that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = (),
+        fold_after: int = FOLD_AFTER,
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.keys = tuple(keys)
+        self._fold_after = fold_after
+        self._versions = folders.Versions(spark, path)
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the table has taken this batch."""
+        note = self._versions.note(self._versions.latest())
+        return bool(note) and note["batch_id"] >= batch_id
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        versions = self._live_versions()
+        rows = self._scan(versions)
+        return self._newest(rows) if len(versions) > 1 else rows.drop("batch_id")
+
+    def read_matching(self, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows that agree with a probe on some key ``columns``, null equal to null."""
+        wanted = probes.select(F.struct(*columns).alias("_wanted")).distinct()
+        rows = self._scan(self._live_versions())
+        return self._newest(rows.join(wanted, F.struct(*columns) == F.col("_wanted"), "left_semi"))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that the batch in progress has written."""
+        latest = self._scan(self._live_versions()[-1:])
+        return latest.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Write new and changed rows, unless the table has this batch."""
+        if self.has(batch_id):
+            return
+        live = self._live_versions()
+        changes = self._stamped(rows, batch_id)
+        if len(live) < self._fold_after:
+            self._write(changes, batch_id, live.start)
+        else:
+            everything = self._scan(live).unionByName(changes)
+            self._write(self._newest(everything, keep_batch_id=True), batch_id, live.stop)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table, unless the table has this batch."""
+        if not self.has(batch_id):
+            self._write(self._stamped(rows, batch_id), batch_id, self._live_versions().stop)
+
+    def accumulate(self, delta: DataFrame, batch_id: int, **merges: Column) -> None:
+        """Add a batch's figures to those with the same keys, or to the only row if there are none.
+
+        Figures are summed, unless ``merges`` gives another aggregate for their column.
+        """
+        if self.has(batch_id):
+            return
+        delta = conform(delta, self.schema)
+        merged = _merged_figures(self.schema.names, self.keys, merges)
+        if self.keys:
+            touched = self.read_matching(delta, self.keys).unionByName(delta)
+            self.update(touched.groupBy(*self.keys).agg(*merged), batch_id)
+        else:
+            self.replace(self.read().unionByName(delta).agg(*merged), batch_id)
+
+    def _live_versions(self) -> range:
+        latest = self._versions.latest()
+        return range(self._versions.note(latest).get("first_version", 1), latest + 1)
+
+    def _scan(self, versions: range) -> DataFrame:
+        schema = _with_batch_id(self.schema)
+        if not versions:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._versions.folder, versions))
+
+    def _newest(self, rows: DataFrame, keep_batch_id: bool = False) -> DataFrame:
+        if self.keys:
+            newest = F.max_by(F.struct("*"), "batch_id").alias("row")
+            rows = rows.groupBy(*self.keys).agg(newest).select("row.*")
+        return rows if keep_batch_id else rows.drop("batch_id")
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id).cast(LONG))
+
+    def _write(self, rows: DataFrame, batch_id: int, first_version: int) -> None:
+        with self._versions.publish(self._versions.latest() + 1) as folder:
+            rows.write.parquet(folder)
+            note = {"batch_id": batch_id, "first_version": first_version}
+            folders.write_note(self.spark, folder, note)
+
+
+def _with_batch_id(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("batch_id", LONG)])
+
+
+def _merged_figures(
+    columns: Sequence[str], keys: Sequence[str], merges: Mapping[str, Column]
+) -> list[Column]:
+    return [merges.get(name, F.sum(name)).alias(name) for name in columns if name not in keys]
