@@ -1,6 +1,6 @@
 """Dates and times. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,9 +54,14 @@ def instant_as_utc(instant: Column) -> Column:
     return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 
+def utc_as_instant(moment: Column) -> Column:
+    """The zoned timestamp at which a UTC clock showed ``moment``."""
+    return F.timestamp_micros(epoch_micros(moment))
+
+
 def utc_now() -> Column:
     """The present time as a constant, so that every table of one run carries the same value."""
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast(MOMENT)
+    return F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast(MOMENT)
 
 
 def _epoch() -> Column:

@@ -5,16 +5,19 @@ A numeral is decimal text with an optional sign, fraction, exponent and outer sp
 point, so every digit counts. Other text, and values that do not fit, read as null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse.schemas import AMOUNT
 
-_INTEGER = r"^-?\d+\z"
-_MANTISSA = r"^ *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)"
-_PLAIN = _MANTISSA + r" *\z"
-_SCIENTIFIC = _MANTISSA + r"[eE]([+-]?\d+) *\z"
+_NUMERAL = r"^ *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
+
+# The forms that nearly all numerals have, and that need no rewriting.
+_USUAL_AMOUNT = r"^-?\d++\.?\d*+\z"
+_USUAL_INTEGER = r"^-?\d++\.?0*+\z"
 
 # More places than any Spark number has: moving the point further changes no outcome.
 _PADDING = "0" * 40
@@ -22,33 +25,43 @@ _PADDING = "0" * 40
 
 def to_amount(text: Column) -> Column:
     """The numeral rounded half away from zero to four decimals."""
-    return _without_exponent(text).try_cast(AMOUNT)
+    return _rewritten(text, _USUAL_AMOUNT, _without_exponent).try_cast(AMOUNT)
 
 
 def to_truncated_integer(text: Column, integer_type: DataType) -> Column:
     """The numeral cut toward zero: ``30412.0`` gives 30412 and ``-1.5`` gives -1."""
-    return _to_integer(text, integer_type, droppable_fraction=r"\d*")
+    return _whole_part(_rewritten(text, _USUAL_INTEGER, _without_exponent), integer_type)
 
 
 def to_whole_integer(text: Column, integer_type: DataType) -> Column:
     """The numeral if it is whole: ``2.0`` gives 2 and ``1.5`` gives null."""
-    return _to_integer(text, integer_type, droppable_fraction="0*")
 
+    def if_whole(numeral: Column) -> Column:
+        return F.regexp_substr(_without_exponent(numeral), F.lit(r"^[^.]*\.0*\z"))
+
+    return _whole_part(_rewritten(text, _USUAL_INTEGER, if_whole), integer_type)
+
+
+def _whole_part(plain: Column, integer_type: DataType) -> Column:
+    return F.substring_index(plain, ".", 1).try_cast(integer_type)
+
+
+def _rewritten(text: Column, usual: str, rewrite: Callable[[Column], Column]) -> Column:
+    """The text itself if it has the usual form, and else what ``rewrite`` makes of it.
 
-def _to_integer(text: Column, integer_type: DataType, droppable_fraction: str) -> Column:
-    # A fraction that may not be dropped stays in the text and makes the cast fail.
-    pattern = rf"^(?<sign>[+-]?)(?<whole>\d*)\.{droppable_fraction}\z"
-    whole_part = F.regexp_replace(_without_exponent(text), pattern, "${sign}0${whole}")
-    return F.when(text.rlike(_INTEGER), text).otherwise(whole_part).try_cast(integer_type)
+    The rare case runs inside a lambda, which Spark interprets. Generated as Java, it makes the
+    method for a row too long for the JVM to compile, and every row several times slower.
+    """
+    return F.when(text.rlike(usual), text).otherwise(F.transform(F.array(text), rewrite)[0])
 
 
 def _without_exponent(text: Column) -> Column:
-    """The numeral as trimmed, plain decimal text, or null if it is no numeral."""
+    """The numeral as plain, zero-padded decimal text, or null if it is no numeral."""
     sign, whole, fraction, exponent = (
-        F.regexp_extract(text, _SCIENTIFIC, group) for group in (1, 2, 3, 4)
+        F.regexp_extract(text, _NUMERAL, group) for group in (1, 2, 3, 4)
     )
     digits = F.concat(F.lit(_PADDING), whole, fraction, F.lit(_PADDING))
-    point = F.length(whole) + exponent.try_cast("double") + (len(_PADDING) + 1)
-    point = F.least(F.greatest(point, F.lit(1)), F.length(digits)).cast("int")
-    shifted = F.concat(sign, F.overlay(digits, F.lit("."), point, 0))
-    return F.when(text.rlike(_PLAIN), F.trim(text)).when(text.rlike(_SCIENTIFIC), shifted)
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("double"))
+    point = F.length(whole) + shift + (len(_PADDING) + 1)
+    point = F.least(F.greatest(point, F.lit(2)), F.length(digits)).cast("int")
+    return F.when(text.rlike(_NUMERAL), F.concat(sign, F.overlay(digits, F.lit("."), point, 0)))

@@ -19,10 +19,14 @@ from tallyhouse.operators.baskets import (
     to_baskets,
 )
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import salted_join, spread
+from tallyhouse.schemas import LONG
 from tallyhouse.sources.folders import Report
 from tallyhouse.workspace import checkpoint
 
+# Chances are whole millionths, so that scores and ties do not depend on the order of addition.
+_CERTAIN = 1_000_000
+
 
 class Recommender(NamedTuple):
     """``companions`` has weighted partners per code; ``best_sellers`` ranks codes by buyers."""
@@ -37,7 +41,7 @@ class Recommender(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Recommender":
         """Read a saved model."""
-        return cls(*map(Report(spark, path).read, cls._fields))
+        return cls(*Report(spark, path).read_together(*cls._fields))
 
 
 def fit_recommender(invoices: DataFrame, companions: int = 20, min_baskets: int = 3) -> Recommender:
@@ -51,7 +55,7 @@ def fit_recommender(invoices: DataFrame, companions: int = 20, min_baskets: int
     code_counts = checkpoint(baskets_per_code(baskets))
     both_ways = F.stack(F.lit(2), "code_a", "code_b", "code_b", "code_a").alias("code", "companion")
     closest_first = Window.partitionBy("code").orderBy(F.desc("pair_baskets"), "companion")
-    chance = (F.col("pair_baskets") / F.col("baskets")).alias("chance")
+    chance = F.floor(F.col("pair_baskets") / F.col("baskets") * _CERTAIN).alias("chance")
     partners = (
         recurring_pairs(baskets, code_counts, min_baskets)
         .select(both_ways, "pair_baskets")
@@ -71,19 +75,15 @@ def recommend(model: Recommender, invoices: DataFrame, k: int = 10) -> DataFrame
     A customer with too few votes is topped up with best sellers, which get negative scores.
     """
     bought = checkpoint(_bought(invoices))
-    # Votes are added as decimals, so that scores and ties do not depend on the order of addition.
-    vote = (F.col("times") * F.col("chance")).cast("decimal(28,9)")
-    votes = (
-        salted_join(
-            bought, model.companions, ["code"], rows_per_key="baskets", spread_by=["customer_id"]
-        )
-        .select("customer_id", "times", F.inline("partners"))
-        .select("customer_id", F.col("companion").alias("code"), vote.alias("score"))
-    )
-    voted = checkpoint(_best(_unless_in(votes, bought), k))
-    fillers = _unless_in(_best_seller_offers(model, bought, voted, k), bought, voted)
+    voted = checkpoint(_best(_tally(_votes(model, bought)), k))
+    vetoes = bought.select("customer_id", "code").union(voted.select("customer_id", "code"))
+    offers = _best_seller_offers(model, bought, voted, k)
+    fillers = _tally(offers.unionByName(vetoes, allowMissingColumns=True))
     return _best(voted.drop("place").unionByName(fillers), k).select(
-        "customer_id", "place", F.col("code").alias("stock_code"), F.col("score").cast("double")
+        "customer_id",
+        "place",
+        F.col("code").alias("stock_code"),
+        (F.col("score") / _CERTAIN).alias("score"),
     )
 
 
@@ -116,14 +116,32 @@ def _bought(invoices: DataFrame) -> DataFrame:
     )
 
 
-def _unless_in(offers: DataFrame, *excluded: DataFrame) -> DataFrame:
-    """Add up the scores of each customer's codes, leaving out the excluded, in one shuffle."""
-    for pairs in excluded:
-        offers = offers.unionByName(pairs.select("customer_id", "code"), allowMissingColumns=True)
-    totals = offers.groupBy("customer_id", "code").agg(
-        F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("excluded")
+def _votes(model: Recommender, bought: DataFrame) -> DataFrame:
+    """Each bought product's scores for its companions, and a null score that vetoes itself."""
+    voters = salted_join(
+        bought,
+        model.companions,
+        ["code"],
+        rows_per_key="baskets",
+        spread_by=["customer_id"],
+        how="left",
+    )
+    veto = F.struct(F.col("code").alias("companion"), F.lit(None).cast(LONG).alias("chance"))
+    ballot = F.array_append(F.coalesce("partners", F.array()), veto)
+    # A customer has at most one row per product here, and the expanded votes are never shuffled.
+    return (
+        spread(voters, "customer_id")
+        .select("customer_id", "times", F.inline(ballot).alias("code", "chance"))
+        .select("customer_id", "code", (F.col("times") * F.col("chance")).alias("score"))
+    )
+
+
+def _tally(votes: DataFrame) -> DataFrame:
+    """Add up the scores of each customer's codes, leaving out those with a null score."""
+    totals = votes.groupBy("customer_id", "code").agg(
+        F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("vetoed")
     )
-    return totals.where(~F.col("excluded")).drop("excluded")
+    return totals.where(~F.col("vetoed")).drop("vetoed")
 
 
 def _best(offers: DataFrame, k: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import with_costly_column
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import salted_join, spread
 from tallyhouse.workspace import checkpoint
 
 WIDE_BASKET = 1000
@@ -32,6 +32,13 @@ def baskets_per_code(baskets: DataFrame) -> DataFrame:
     return _members(baskets).groupBy("code").agg(F.count("*").alias("baskets"))
 
 
+def common_members(baskets: DataFrame, code_counts: DataFrame) -> DataFrame:
+    """One row per basket and ``code``, for the codes in ``code_counts`` and with their count."""
+    return salted_join(
+        _members(baskets), code_counts, ["code"], rows_per_key="baskets", spread_by=["invoice_no"]
+    )
+
+
 def recurring_pairs(
     baskets: DataFrame, code_counts: DataFrame, min_baskets: int, wide_basket: int = WIDE_BASKET
 ) -> DataFrame:
@@ -48,10 +55,7 @@ def recurring_pairs(
     ``code_counts`` is the result of :func:`baskets_per_code`, preferably checkpointed.
     """
     common = code_counts.where(F.col("baskets") >= min_baskets)
-    members = salted_join(
-        _members(baskets), common, ["code"], rows_per_key="baskets", spread_by=["invoice_no"]
-    )
-    pruned = checkpoint(_regroup(members))
+    pruned = checkpoint(_regroup(common_members(baskets, common)))
     is_wide = F.array_size("codes") > wide_basket
     if pruned.where(is_wide).isEmpty():
         pairs = _count_pairs(pruned)
@@ -85,20 +89,18 @@ def _regroup(members: DataFrame) -> DataFrame:
 def _count_pairs(baskets: DataFrame) -> DataFrame:
     """Count pairs strip by strip: a strip is a few codes and the codes that sort after them.
 
-    Strips are shuffled, so the work of a large basket is shared between tasks. The explicit
-    partition count stops Spark from merging partitions that are small before they are expanded.
+    Strips are shuffled, so the work of a large basket is shared between tasks.
     """
     size = F.array_size("codes")
     starts = F.sequence(F.lit(1), size - 1, F.lit(_CODES_PER_STRIP))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strips = (
         baskets.where(size > 1)
-        .select("codes", F.explode(starts).alias("start"))
-        .groupBy(F.slice("codes", F.col("start"), size).alias("codes"))
+        .groupBy("codes")
         .agg(F.count("*").alias("copies"))
-        .repartition(partitions, F.xxhash64("codes"))
+        .withColumn("start", F.explode(starts))
+        .select(F.slice("codes", F.col("start"), size).alias("codes"), "copies")
     )
-    leads = strips.select(
+    leads = spread(strips, "codes").select(
         "codes", "copies", F.posexplode(F.slice("codes", 1, _CODES_PER_STRIP)).alias("at", "code_a")
     )
     partners = F.explode(F.slice("codes", F.col("at") + 2, size)).alias("code_b")

@@ -2,8 +2,13 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of edges never grows, and even a long chain folds up in a logarithmic number of passes.
+Between passes each task contracts what it can see by itself, which saves several of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +22,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has one column of distinct values, returned as ``node``. ``links`` has two columns
     of the same type; direction, repeats and loops do not matter.
     """
-    edges = checkpoint(_edges(links))
+    edges = checkpoint(_contract_within_batches(_edges(links)))
     while not _is_star_forest(edges):
-        edges = checkpoint(_relink_smaller_neighbours(checkpoint(_relink_larger_neighbours(edges))))
+        edges = checkpoint(_relink_larger_neighbours(edges))
+        edges = checkpoint(_contract_within_batches(_relink_smaller_neighbours(edges)))
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("component_size"))
     leaves = salted_join(edges, sizes, ["low"], rows_per_key="component_size", spread_by=["high"])
@@ -45,6 +51,25 @@ def _edges(links: DataFrame) -> DataFrame:
     )
 
 
+def _contract_within_batches(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges with stars that connect the same nodes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both_ends = pa.concat_arrays(batch.columns).to_numpy(zero_copy_only=False)
+            nodes, ends = np.unique(both_ends, return_inverse=True)
+            ends = ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            leaves = root != np.arange(len(nodes))
+            yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=batch.schema)
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _by_end(edges: DataFrame) -> DataFrame:
     """Every edge twice, once with each of its ends as ``node``."""
     return edges.withColumn("node", F.explode(F.array("high", "low")))

@@ -1,35 +1,25 @@
-"""The invoice as a JSON document: writing it, parsing it and checking it."""
+"""The invoice as a JSON document: writing it and checking it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.frames import with_costly_column
 from tallyhouse.functions.json_values import coerced_value
+from tallyhouse.operators.json_reader import (
+    PARSED,
+    Field,
+    with_typed_fields,
+    written_elements,
+    written_object,
+)
 from tallyhouse.schemas import AMOUNT, INT, ITEMS, LONG, TEXT, record
 
-
-class Field(NamedTuple):
-    """A member of a document, and the column that holds its typed value."""
-
-    member: str
-    column: str
-    data_type: DataType
-
-
-INVOICE_FIELDS = (
-    Field("InvoiceNo", "invoice_no", TEXT),
-    Field("CustomerID", "customer_id", LONG),
-    Field("InvoiceDate", "invoice_date", TEXT),
-    Field("Country", "country", TEXT),
-    Field("Items", "line_items", ITEMS),
-    Field("InvoiceTotal", "invoice_total", AMOUNT),
-)
+# The document format: each member's name, our column for it, and its type.
 ITEM_FIELDS = (
     Field("StockCode", "stock_code", TEXT),
     Field("Description", "description", TEXT),
@@ -37,63 +27,26 @@ ITEM_FIELDS = (
     Field("UnitPrice", "unit_price", AMOUNT),
     Field("TotalPrice", "total_price", AMOUNT),
 )
+ITEM_LIST = Field("Items", "line_items", ITEMS, ITEM_FIELDS)
+INVOICE_FIELDS = (
+    Field("InvoiceNo", "invoice_no", TEXT),
+    Field("CustomerID", "customer_id", LONG),
+    Field("InvoiceDate", "invoice_date", TEXT),
+    Field("Country", "country", TEXT),
+    ITEM_LIST,
+    Field("InvoiceTotal", "invoice_total", AMOUNT),
+)
 
 # The columns in which a check gives its reasons.
 REASONS = record(rejection=TEXT, faults=ArrayType(record(item_pos=INT, field=TEXT, problem=TEXT)))
 
-ValueReader = Callable[[Column, DataType], Column]
-
 
 def document_members() -> list[Column]:
     """The columns of an invoice under their document names, ready for ``to_json``."""
     items = F.transform(
         "line_items", lambda item: F.struct(*(item[f.column].alias(f.member) for f in ITEM_FIELDS))
     )
-    return [
-        (items if f.data_type == ITEMS else F.col(f.column)).alias(f.member) for f in INVOICE_FIELDS
-    ]
-
-
-def members_type(fields: Sequence[Field]) -> str:
-    """The type of an object whose members are kept as they were written."""
-    return "struct<" + ",".join(f"{field.member}:variant" for field in fields) + ">"
-
-
-def with_parsed_json(rows: DataFrame, payload: str, object_type: str) -> DataFrame:
-    """Parse a text or binary column as strict UTF-8 JSON, once per row.
-
-    Adds ``is_json``, and ``members``: the payload as ``object_type``, or null if it is no object.
-    """
-    # Spark's parser stops after the first value and overlooks whatever follows. Parsing
-    # "[payload, checksum]" and finding the checksum in second place proves that nothing did.
-    text = F.col(payload).cast(TEXT)
-    checksum = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit("["), F.try_validate_utf8(text), F.lit(","), checksum.cast(TEXT), F.lit("]")
-    )
-    return (
-        with_costly_column(rows, "_sealed", F.try_parse_json(sealed))
-        .withColumn("is_json", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(checksum))
-        .withColumn(
-            "members", F.when(F.col("is_json"), F.try_variant_get("_sealed", "$[0]", object_type))
-        )
-        .drop("_sealed")
-    )
-
-
-def typed_fields(fields: Sequence[Field], read: ValueReader) -> dict[str, Column]:
-    """Columns that read ``fields`` from ``members``. An item that is no object reads as null."""
-
-    def typed_item(item: Column) -> Column:
-        values = (read(item[f.member], f.data_type).alias(f.column) for f in ITEM_FIELDS)
-        return F.when(item.isNotNull(), F.struct(*values))
-
-    def typed(field: Field) -> Column:
-        if field.data_type == ITEMS:
-            return F.transform(_written_items(), typed_item)
-        return read(F.col("members")[field.member], field.data_type)
-
-    return {field.column: typed(field) for field in fields}
+    return [(items if f.elements else F.col(f.column)).alias(f.member) for f in INVOICE_FIELDS]
 
 
 def check_documents(rows: DataFrame, payload: str) -> DataFrame:
@@ -107,22 +60,23 @@ def check_documents(rows: DataFrame, payload: str) -> DataFrame:
     ``invalid`` if it is no valid document, else null. Only rejected rows keep their payload, and
     get ``faults``: a list of (``item_pos``, ``field``, ``problem``), position 0 being the header.
     """
-    parsed = with_parsed_json(rows, payload, members_type(INVOICE_FIELDS))
-    typed = parsed.withColumns(typed_fields(INVOICE_FIELDS, coerced_value))
     header = F.struct(*(field.column for field in INVOICE_FIELDS))
     valid = _is_complete(header, INVOICE_FIELDS) & F.forall(
         "line_items", lambda item: _is_complete(item, ITEM_FIELDS)
     )
-    header_faults = _faults(F.col("members"), header, INVOICE_FIELDS, F.lit(0))
+    rejection = F.when(~valid, F.when(F.isnull(PARSED), "unreadable").otherwise("invalid"))
+
+    header_faults = _faults(written_object(INVOICE_FIELDS), header, INVOICE_FIELDS, F.lit(0))
     item_faults = F.transform(
-        _written_items(),
+        written_elements(ITEM_LIST),
         lambda item, index: _faults(item, F.get("line_items", index), ITEM_FIELDS, index + 1),
     )
     faults = F.concat(header_faults, F.coalesce(F.flatten(item_faults), F.array()))
-    rejection = F.when(~F.col("is_json"), "unreadable").when(~valid, "invalid")
     is_rejected = F.isnotnull("rejection")
     evidence = {"faults": F.when(is_rejected, faults), payload: F.when(is_rejected, F.col(payload))}
-    return typed.withColumn("rejection", rejection).withColumns(evidence).drop("is_json", "members")
+
+    typed = with_typed_fields(rows, payload, INVOICE_FIELDS, coerced_value)
+    return with_costly_column(typed, "rejection", rejection).withColumns(evidence).drop(PARSED)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -135,10 +89,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("rejection"))
 
 
-def _written_items() -> Column:
-    return F.col("members.Items").try_cast(f"array<{members_type(ITEM_FIELDS)}>")
-
-
 def _is_complete(typed: Column, fields: Sequence[Field]) -> Column:
     return reduce(and_, (typed[field.column].isNotNull() for field in fields))
 

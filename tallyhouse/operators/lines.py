@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import with_costly_column
 from tallyhouse.functions.money import line_total
 from tallyhouse.functions.numerals import to_amount, to_truncated_integer
 from tallyhouse.schemas import INT, LONG, SALES_LINE
@@ -11,6 +12,7 @@ from tallyhouse.schemas import INT, LONG, SALES_LINE
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 RAW_FIELDS = tuple(name for name in SALES_LINE.names if name != "line_seq")
+_NUMBER_FIELDS = ("customer_id", "quantity", "unit_price")
 _TEXT_FIELDS = ("stock_code", "description", "invoice_date", "country")
 
 
@@ -32,34 +34,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``line_total``. The others have nulls there; ``bad_column`` names the first field at fault
     and ``raw`` holds the line as it came.
     """
-    numbers = {
-        "customer_id": to_truncated_integer(F.col("customer_id"), LONG),
-        "quantity": to_truncated_integer(F.col("quantity"), INT),
-        "unit_price": to_amount(F.col("unit_price")),
-    }
-    typed = lines.select(
-        "line_seq",
-        F.struct(*RAW_FIELDS).alias("raw"),
-        lacks_key().alias("lacks_key"),
-        F.when(~is_missing("invoice_no"), F.col("invoice_no")).alias("invoice_no"),
-        *(value.alias(name) for name, value in numbers.items()),
-        *(F.when(is_missing(name), "").otherwise(F.col(name)).alias(name) for name in _TEXT_FIELDS),
-    )
-    required = ("invoice_no", *numbers)
-    judged = typed.withColumns(
-        {
-            "bad_column": F.coalesce(*(F.when(F.isnull(name), name) for name in required)),
-            "line_total": line_total(F.col("quantity"), F.col("unit_price")),
-        }
-    )
+    faults = (F.when(F.isnull(f"numbers.{name}"), name) for name in _NUMBER_FIELDS)
+    bad_column = F.coalesce(F.when(is_missing("invoice_no"), "invoice_no"), *faults)
     kept = F.isnull("bad_column")
-    status = F.when(kept, "kept").when(F.col("lacks_key"), "dropped").otherwise("rejected")
-    return judged.select(
-        "line_seq",
-        status.alias("status"),
-        "bad_column",
-        *(F.when(kept, F.col(name)).alias(name) for name in (*required, "line_total", *_TEXT_FIELDS)),
-        F.when(~kept, F.col("raw")).alias("raw"),
+    return (
+        _with_numbers(lines)
+        .withColumn("bad_column", bad_column)
+        .select(
+            "line_seq",
+            F.when(kept, "kept").when(lacks_key(), "dropped").otherwise("rejected").alias("status"),
+            "bad_column",
+            *(F.when(kept, value).alias(name) for name, value in _typed_fields().items()),
+            F.when(~kept, F.struct(*RAW_FIELDS)).alias("raw"),
+        )
     )
 
 
@@ -89,3 +76,22 @@ def nest_invoices(kept: DataFrame) -> DataFrame:
     return nested.select(
         "invoice_no", "header.*", F.col("lines.item").alias("line_items"), "invoice_total"
     )
+
+
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    numbers = F.struct(
+        to_truncated_integer(F.col("customer_id"), LONG).alias("customer_id"),
+        to_truncated_integer(F.col("quantity"), INT).alias("quantity"),
+        to_amount(F.col("unit_price")).alias("unit_price"),
+    )
+    return with_costly_column(lines, "numbers", numbers)
+
+
+def _typed_fields() -> dict[str, Column]:
+    numbers = {name: F.col(f"numbers.{name}") for name in _NUMBER_FIELDS}
+    return {
+        "invoice_no": F.col("invoice_no"),
+        **numbers,
+        "line_total": line_total(numbers["quantity"], numbers["unit_price"]),
+        **{name: F.when(is_missing(name), "").otherwise(F.col(name)) for name in _TEXT_FIELDS},
+    }

@@ -6,21 +6,22 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import iso_text, parse_date_text
 from tallyhouse.functions.json_values import exact_value
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators import documents
+from tallyhouse.operators.documents import INVOICE_FIELDS, document_members
+from tallyhouse.operators.json_reader import PARSED, Field, json_at, with_typed_fields
 from tallyhouse.schemas import BYTES, TEXT
 
-MESSAGE_FIELDS = (*documents.INVOICE_FIELDS, documents.Field("received_at", "received_at", TEXT))
+MESSAGE_FIELDS = (*INVOICE_FIELDS, Field("received_at", "received_at", TEXT))
 
 
 def encode_messages(invoices: DataFrame, arrival_no: str) -> DataFrame:
     """One message per valid invoice, stamped with its ``received_at``.
 
-    The key is the invoice number, or null if that is empty. ``arrival_no`` names the bigint
-    column that orders invoices which arrived at the same time; it stays with the message, so that
-    the message can be traced to its request or load attempt.
+    The key is the invoice number, or null if that is empty. ``arrival_no`` names a bigint
+    column of distinct values that orders invoices which arrived at the same time. It stays with
+    the message, so that the message can be traced to its request or load attempt.
     """
     stamp = iso_text(F.col("received_at")).alias("received_at")
-    value = F.to_json(F.struct(*documents.document_members(), stamp))
+    value = F.to_json(F.struct(*document_members(), stamp))
     return invoices.select(
         F.col("received_at").alias("logged_at"),
         F.col(arrival_no).alias("arrival_no"),
@@ -37,24 +38,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``no_number`` if its invoice number is no string, and else null. Items are only typed when the
     caller selects ``line_items``; ``item_count`` does not need them.
     """
-    parsed = documents.with_parsed_json(
-        messages, "message_value", documents.members_type(MESSAGE_FIELDS)
-    )
-    columns = documents.typed_fields(MESSAGE_FIELDS, exact_value)
-    columns["item_count"] = or_zero(F.array_size(F.col("members.Items").try_cast("array<variant>")))
-    rejection = F.when(F.isnull("members"), "malformed").when(F.isnull("invoice_no"), "no_number")
-    return (
-        parsed.withColumns(columns)
-        .withColumns(
-            {
-                "invoice_date": parse_date_text(F.col("invoice_date")),
-                "received_at": parse_date_text(F.col("received_at")),
-                "key_text": F.try_validate_utf8(F.col("message_key").cast(TEXT)),
-                "rejection": rejection,
-            }
-        )
-        .drop("is_json", "members")
-    )
+    typed = with_typed_fields(messages, "message_value", MESSAGE_FIELDS, exact_value)
+    why_unusable = F.when(json_at("", "struct<>").isNull(), "malformed").otherwise("no_number")
+    derived = {
+        "invoice_date": parse_date_text(F.col("invoice_date")),
+        "received_at": parse_date_text(F.col("received_at")),
+        "item_count": or_zero(F.array_size(json_at(".Items", "array<struct<>>"))),
+        "key_text": F.try_validate_utf8(F.col("message_key").cast(TEXT)),
+        "rejection": F.when(F.isnull("invoice_no"), why_unusable),
+    }
+    return typed.withColumns(derived).drop(PARSED)
 
 
 def usable_messages(messages: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.workspace import checkpoint
 
+MAX_BROADCAST_KEYS = 500_000
+
 _SLICE = "_slice"
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -29,6 +31,13 @@ class Numbered(NamedTuple):
     rows: DataFrame
     total: int
 
+    def for_join(self) -> DataFrame:
+        """Numbered keys, ready to be joined back to wide rows: broadcast if they are few.
+
+        Numbering the keys alone spares the wide rows a sort, and in a small batch any shuffle.
+        """
+        return F.broadcast(self.rows) if self.total <= MAX_BROADCAST_KEYS else self.rows
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1

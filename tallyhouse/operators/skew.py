@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Keeping tasks balanced when one key holds much of the data, or when rows are about to grow."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,14 @@ MAX_SALTS = 8192
 MAX_HOT_KEYS = 10_000
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by ``keys`` before a step that does much work per row.
+
+    Giving the partition count stops Spark from merging partitions because they look small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

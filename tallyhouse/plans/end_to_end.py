@@ -60,26 +60,23 @@ def _prepare(spark: SparkSession, csv_path: str, output: str) -> StageCounts:
 
 def _admit(spark: SparkSession, source: str, log: FolderLog, output: str) -> StageCounts:
     if not folders.exists(spark, output):
-        payloads = spark.read.text(source).toDF("payload")
+        payloads = spark.read.text(source).select(
+            F.monotonically_increasing_id().alias("position"), F.col("value").alias("payload")
+        )
         with (
             cached(documents.check_documents(payloads, "payload")) as checked,
             folders.staged(spark, output) as staging,
         ):
             total, rejected = checked.agg(F.count("*"), F.count("rejection")).first()
-            quarantine = documents.rejected(checked).select("payload", "rejection", "faults")
+            quarantine = documents.rejected(checked).select("payload", *documents.REASONS.names)
             quarantine.write.parquet(f"{staging}/quarantine")
-            log.publish(_stamped_messages(documents.accepted(checked)), sender="export")
+            stamped = documents.accepted(checked).withColumn("received_at", utc_now())
+            log.publish(encode_messages(stamped, "position"), sender="export")
             counts = StageCounts("admit", total, total - rejected, rejected)
             folders.write_note(spark, staging, counts._asdict())
     return StageCounts(**folders.read_note(spark, output))
 
 
-def _stamped_messages(invoices: DataFrame) -> DataFrame:
-    # Prepared numbers are distinct and arrive together, so any stable order will do.
-    arrival = {"received_at": utc_now(), "arrival_no": F.xxhash64("invoice_no")}
-    return encode_messages(invoices.withColumns(arrival), "arrival_no")
-
-
 def _ingest(log: FolderLog, store: InvoiceStore, folder: str) -> StageCounts:
     ingest = LogIngest(store, folder)
     ingest.catch_up(log.stream())

@@ -1,21 +1,20 @@
 """Load invoice files: validate each, publish the good ones and record every outcome."""
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import conform, single_row
+from tallyhouse.frames import single_row
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators import documents
 from tallyhouse.operators.messages import encode_messages
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.schemas import LOAD_RUN, LONG
+from tallyhouse.schemas import LONG
 from tallyhouse.sources import folders
 from tallyhouse.sources.drop_folder import is_document_file, read_document_files
 from tallyhouse.sources.message_log import MessageLog
-from tallyhouse.workspace import cached
+from tallyhouse.workspace import saved
 
 
 class LoadCounts(NamedTuple):
@@ -50,12 +49,17 @@ class FileLoader:
         run_id, started_at = self._runs.latest() + 1, utc_now()
         found = files.where(is_document_file()).select("file_name", "content")
         taken = _first_by_name(found, limit) if limit else found
-        with cached(documents.check_documents(taken, "content")) as checked:
-            tried, attempts = number_rows(checked, ["file_name"], "attempt_no")
-        files_found = found.count() if limit else attempts
-        valid = documents.accepted(tried).withColumn("received_at", utc_now())
-        self._log.publish(encode_messages(valid, "attempt_no"), sender=uuid.uuid4().hex)
+        # Files can change or vanish during a run, so each is read once and the verdict is kept.
+        checked = saved(documents.check_documents(taken, "content").hint("rebalance"))
+        names = number_rows(checked.select("file_name"), ["file_name"], "attempt_no")
+        tried = checked.join(names.for_join(), "file_name").withColumns(
+            {"run_id": F.lit(run_id).cast(LONG), "received_at": utc_now()}
+        )
+        self._log.publish(encode_messages(documents.accepted(tried), "attempt_no"))
 
+        files_found = found.count() if limit else names.total
+        errors = documents.rejected(checked).count()
+        counts = LoadCounts(run_id, files_found, names.total - errors, errors)
         run = single_row(
             self.spark,
             run_id=run_id,
@@ -64,14 +68,14 @@ class FileLoader:
             file_limit=limit or 0,
         )
         quarantine = documents.rejected(tried).select(
-            F.lit(run_id).cast(LONG).alias("run_id"), "file_name", "content", "rejection", "faults"
+            "run_id", "file_name", "content", *documents.REASONS.names
         )
         with self._runs.publish(run_id) as folder:
-            conform(run, LOAD_RUN).write.parquet(f"{folder}/run")
-            _attempts(tried, run_id).write.parquet(f"{folder}/attempts")
+            run.write.parquet(f"{folder}/run")
+            _attempts(tried).write.parquet(f"{folder}/attempts")
             quarantine.write.parquet(f"{folder}/quarantine")
-        successes = valid.count()
-        return LoadCounts(run_id, files_found, successes, attempts - successes)
+            folders.write_note(self.spark, folder, counts._asdict())
+        return counts
 
     def runs(self) -> DataFrame:
         """One row per finished run."""
@@ -96,7 +100,7 @@ def _first_by_name(files: DataFrame, limit: int) -> DataFrame:
     return files.where(F.col("file_name") <= names.agg(F.max("name")).scalar())
 
 
-def _attempts(tried: DataFrame, run_id: int) -> DataFrame:
+def _attempts(tried: DataFrame) -> DataFrame:
     header = {
         "invoice_no": F.col("invoice_no"),
         "customer_id": F.col("customer_id"),
@@ -104,7 +108,7 @@ def _attempts(tried: DataFrame, run_id: int) -> DataFrame:
         "item_count": F.array_size("line_items"),
     }
     return tried.select(
-        F.lit(run_id).cast(LONG).alias("run_id"),
+        "run_id",
         "attempt_no",
         utc_now().alias("attempted_at"),
         "file_name",

@@ -19,7 +19,7 @@ from tallyhouse.plans.prepare import write_clean_lines
 from tallyhouse.schemas import AMOUNT, DIRECT_ENTRY, STORED_INVOICE
 from tallyhouse.sources.folders import Report
 from tallyhouse.sources.store import InvoiceStore, month_of_folder
-from tallyhouse.workspace import checkpoint, new_work_folder, saved
+from tallyhouse.workspace import new_work_folder, saved
 
 
 class InsertCounts(NamedTuple):

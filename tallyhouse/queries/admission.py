@@ -19,7 +19,7 @@ from tallyhouse.workspace import new_work_folder
 def load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every file when a drop folder is validated and published to the log."""
     drop_folder = new_work_folder(spark, "drop")
-    write_files(INVOICE_FILES.read_for_parsing(spark, data_dir), drop_folder)
+    write_files(INVOICE_FILES.read_spread(spark, data_dir), drop_folder)
     loader = _new_loader(spark)
     loader.load_folder(drop_folder)
     return loader.attempts().select(
@@ -60,7 +60,7 @@ FROM documents QUALIFY attempt_no <= 100
 
 def validate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of every rejected request, by item and field."""
-    requests = INVOICE_REQUESTS.read_for_parsing(spark, data_dir)
+    requests = INVOICE_REQUESTS.read_spread(spark, data_dir)
     validated = validate_requests(requests, new_work_folder(spark, "validated"))
     return validated.quarantine.select("request_id", F.inline("faults"))
 
@@ -74,7 +74,7 @@ SELECT id AS request_id, item_pos, field, problem FROM faults
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed, stamped JSON messages that the valid requests put in the log."""
     log = FolderLog(spark, new_work_folder(spark, "log"))
-    publish_requests(INVOICE_REQUESTS.read_for_parsing(spark, data_dir), log, sender="requests")
+    publish_requests(INVOICE_REQUESTS.read_spread(spark, data_dir), log, sender="requests")
     return log.read().select(
         F.col("arrival_no").alias("request_id"),
         "topic",

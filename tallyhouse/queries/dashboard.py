@@ -74,6 +74,17 @@ FROM invoices QUALIFY place <= 10
 """
 
 
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of every country, with invoices that name none under ``Unknown``."""
+    return overview.revenue_by_country(STORED_INVOICES.read(spark, data_dir))
+
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH {sql.INVOICES}
+SELECT country_name AS country, sum(total) AS revenue FROM invoices GROUP BY country_name
+"""
+
+
 def spend_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend and invoice count of every customer."""
     return overview.spend_by_customer(STORED_INVOICES.read(spark, data_dir))

@@ -11,7 +11,7 @@ from tallyhouse.workspace import new_work_folder
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged message as flat, typed columns, bad ones included."""
-    return log_checks.message_headers(INVOICE_MESSAGES.read_for_parsing(spark, data_dir))
+    return log_checks.message_headers(INVOICE_MESSAGES.read_spread(spark, data_dir))
 
 
 PARSE_MESSAGES_SQL = f"""
@@ -26,7 +26,7 @@ FROM decoded_messages
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the messages that the store turns away, beside the invoice that stays."""
-    messages = INVOICE_MESSAGES.read_for_parsing(spark, data_dir)
+    messages = INVOICE_MESSAGES.read_spread(spark, data_dir)
     duplicates = log_checks.duplicate_messages(messages, STORED_INVOICES.read(spark, data_dir))
     report = Report(spark, new_work_folder(spark, "duplicates"))
     report.publish({"duplicates": duplicates})
@@ -49,7 +49,7 @@ WHERE ingest_seq IS NOT NULL OR offer.log_rank > earliest.log_rank
 
 def reconcile_log_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice number as unstored, unlogged, the same or different in log and store."""
-    messages = INVOICE_MESSAGES.read_for_parsing(spark, data_dir)
+    messages = INVOICE_MESSAGES.read_spread(spark, data_dir)
     return log_checks.reconcile_log_with_store(messages, STORED_INVOICES.read(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ FULL JOIN invoices held USING (invoice_no)
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types senders really use, and since when."""
-    return log_checks.message_field_census(INVOICE_MESSAGES.read_for_parsing(spark, data_dir))
+    return log_checks.message_field_census(INVOICE_MESSAGES.read_spread(spark, data_dir))
 
 
 MESSAGE_FIELD_CENSUS_SQL = f"""
@@ -94,3 +94,48 @@ SELECT scope, field_name,
             'InvoiceTotal', 'received_at')) AS in_schema
 FROM members GROUP BY ALL
 """
+
+
+def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log partition's offsets, the holes in them, and its unusable or misplaced messages."""
+    return log_checks.log_partition_health(INVOICE_MESSAGES.read_spread(spark, data_dir))
+
+
+LOG_PARTITION_HEALTH_SQL = f"""
+WITH {sql.DECODED_MESSAGES}
+SELECT log_partition, count(*) AS message_count, min(log_offset) AS first_offset,
+    max(log_offset) AS last_offset, coalesce(sum(step - 1), 0)::BIGINT AS missing_offsets,
+    count(*) FILTER (invoice_no IS NULL) AS unusable_messages,
+    count(invoice_no) FILTER (message_key IS DISTINCT FROM encode(nullif(invoice_no, '')))
+        AS misplaced_messages,
+    max(logged_at) AS last_logged_at
+FROM (SELECT *, log_offset - lag(log_offset) OVER (PARTITION BY log_partition ORDER BY log_offset)
+          AS step
+      FROM decoded_messages)
+GROUP BY log_partition
+"""
+
+
+def amended_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that were sent again with changes, which the store has not taken."""
+    return log_checks.amended_resends(INVOICE_MESSAGES.read_spread(spark, data_dir))
+
+
+AMENDED_RESENDS_SQL = f"""
+WITH {sql.DECODED_MESSAGES},
+versions AS (
+    SELECT *, {sql.MESSAGE_ITEMS} AS line_items, count(*) OVER (PARTITION BY invoice_no) AS n,
+        row_number() OVER (PARTITION BY invoice_no ORDER BY log_rank) AS version
+    FROM decoded_messages)
+SELECT invoice_no, a.n AS message_count,
+    concat_ws(',',
+        if(a.customer_id IS DISTINCT FROM z.customer_id, 'customer_id', NULL),
+        if(a.invoice_date IS DISTINCT FROM z.invoice_date, 'invoice_date', NULL),
+        if(a.country IS DISTINCT FROM z.country, 'country', NULL),
+        if(a.line_items IS DISTINCT FROM z.line_items, 'line_items', NULL),
+        if(a.invoice_total IS DISTINCT FROM z.invoice_total, 'invoice_total', NULL))
+        AS changed_fields,
+    a.invoice_total AS first_total, z.invoice_total AS last_total, z.logged_at AS amended_at
+FROM versions a JOIN versions z USING (invoice_no)
+WHERE a.version = 1 AND z.version = z.n AND changed_fields <> ''
+"""

@@ -1,6 +1,7 @@
 """Queries over the raw sales lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import prepare, store_loads
 from tallyhouse.plans.end_to_end import run_end_to_end
@@ -42,7 +43,7 @@ FROM (SELECT invoice_no, {sql.missing("invoice_no")} AS no_number,
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line typed and marked as kept, dropped for a missing key or rejected for a number."""
-    lines = CSV_LINES.read(spark, data_dir)
+    lines = _lines_to_type(spark, data_dir)
     return prepare.write_clean_lines(lines, new_work_folder(spark, "lines")).select(
         "line_seq",
         "status",
@@ -111,7 +112,7 @@ def backfill_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "backfill")
     store = InvoiceStore(spark, f"{folder}/store").create(STORED_INVOICES.read(spark, data_dir))
     outcome = folders.Report(spark, f"{folder}/outcome")
-    store_loads.backfill(CSV_LINES.read(spark, data_dir), store, outcome)
+    store_loads.backfill(_lines_to_type(spark, data_dir), store, outcome)
     return outcome.read("invoices")
 
 
@@ -127,7 +128,7 @@ FROM nested_invoices
 
 def header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose lines disagree on customer, date or country."""
-    return export_checks.header_conflicts(CSV_LINES.read(spark, data_dir))
+    return export_checks.header_conflicts(_lines_to_type(spark, data_dir))
 
 
 HEADER_CONFLICTS_SQL = f"""
@@ -143,7 +144,7 @@ GROUP BY ALL HAVING other_customer_lines + other_date_lines + other_country_line
 
 def dropped_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the revenue lost because lines lack an invoice number or a customer."""
-    return export_checks.dropped_revenue(CSV_LINES.read(spark, data_dir))
+    return export_checks.dropped_revenue(_lines_to_type(spark, data_dir))
 
 
 DROPPED_REVENUE_SQL = f"""
@@ -152,15 +153,32 @@ SELECT country, count(*) AS line_count, coalesce(sum(worth), 0) AS revenue,
     coalesce(sum(worth) FILTER (dropped), 0) AS dropped_revenue
 FROM (SELECT if({sql.missing("country")}, 'Unknown', country) AS country,
           {sql.missing("invoice_no")} OR {sql.missing("customer_id")} AS dropped,
-          {sql.truncated("quantity", "INT")} * {sql.numeral("unit_price")}::DECIMAL(28,4) AS worth
+          {sql.LINE_VALUE} AS worth
       FROM csv_lines)
 GROUP BY country
 """
 
 
+def recoverable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices whose dropped lines could be saved, because other lines name the customer."""
+    return export_checks.recoverable_lines(CSV_LINES.read(spark, data_dir))
+
+
+RECOVERABLE_LINES_SQL = f"""
+WITH named AS (
+    SELECT invoice_no, any_value(customer) AS customer_id
+    FROM (SELECT invoice_no, {sql.truncated("customer_id", "BIGINT")} AS customer FROM csv_lines)
+    WHERE NOT {sql.missing("invoice_no")} GROUP BY invoice_no HAVING count(DISTINCT customer) = 1),
+lost AS (
+    SELECT invoice_no, {sql.LINE_VALUE} AS worth FROM csv_lines WHERE {sql.missing("customer_id")})
+SELECT invoice_no, customer_id, count(*) AS recoverable_lines, sum(worth) AS recoverable_revenue
+FROM named JOIN lost USING (invoice_no) WHERE worth IS NOT NULL GROUP BY ALL
+"""
+
+
 def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customer accounts that are tied together by appearing on the same invoices."""
-    return export_checks.linked_customers(CSV_LINES.read(spark, data_dir))
+    return export_checks.linked_customers(_lines_to_type(spark, data_dir))
 
 
 LINKED_CUSTOMERS_SQL = f"""
@@ -182,9 +200,12 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_products(CSV_LINES.read(spark, data_dir))
 
 
+def _lines_to_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Neighbouring lines stay together, so that most invoices are still combined before a shuffle.
+    return CSV_LINES.read_spread(spark, data_dir, F.floor(F.col("line_seq") / 1000))
+
+
 def _export_as_csv(spark: SparkSession, data_dir: str) -> str:
     folder = new_work_folder(spark, "export")
-    files = folders.tasks_for(spark, CSV_LINES.path(data_dir))
-    files = max(files, spark.sparkContext.defaultParallelism)
-    write_sales_csv(CSV_LINES.read(spark, data_dir), folder, files)
+    write_sales_csv(CSV_LINES.read(spark, data_dir), folder, CSV_LINES.file_count(spark, data_dir))
     return folder

@@ -46,12 +46,11 @@ def dollars(amount: str) -> str:
 def strict_json(text: str) -> str:
     """``text`` as JSON. DuckDB itself would accept NaN, trailing commas and repeated names."""
     outside_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '""', 'g')"""
-    names_in = "json_keys(value)"
     return rf"""CASE WHEN NOT json_valid({text}) THEN NULL
         WHEN regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]') THEN NULL
         WHEN list_bool_or(list_transform(
             [{text}::JSON] || json_extract({text}, '$..*'),
-            lambda value: len({names_in}) > list_unique({names_in}))) THEN NULL
+            lambda value: len(json_keys(value)) > list_unique(json_keys(value)))) THEN NULL
         ELSE {text}::JSON END"""
 
 
@@ -67,13 +66,15 @@ def _exact(parent: str, member: str, sql_type: str) -> str:
     return f"try_cast({text} AS {sql_type})"
 
 
+LINE_VALUE = f"{truncated('quantity', 'INT')} * {numeral('unit_price')}::DECIMAL(28,4)"
+
 USABLE_LINES = f"""usable_lines AS (
     SELECT * FROM (
         SELECT line_seq, invoice_no,
             {truncated("customer_id", "BIGINT")} AS customer_id,
             {truncated("quantity", "INT")} AS quantity,
             {numeral("unit_price")} AS unit_price,
-            {truncated("quantity", "INT")} * {numeral("unit_price")}::DECIMAL(28,4) AS line_total,
+            {LINE_VALUE} AS line_total,
             if({missing("stock_code")}, '', stock_code) AS stock_code,
             if({missing("description")}, '', description) AS description,
             if({missing("invoice_date")}, '', invoice_date) AS invoice_date,
@@ -112,17 +113,20 @@ first_messages AS (
     SELECT * FROM decoded_messages WHERE invoice_no IS NOT NULL
     QUALIFY log_rank = min(log_rank) OVER (PARTITION BY invoice_no))"""
 
+MESSAGE_ITEMS = f"""if(json_type(doc, '$.Items') = 'ARRAY', [
+    if(json_type(item) = 'OBJECT', struct_pack(
+        stock_code := {_exact("item", "StockCode", "VARCHAR")},
+        description := {_exact("item", "Description", "VARCHAR")},
+        quantity := {_exact("item", "Quantity", "INT")},
+        unit_price := {_exact("item", "UnitPrice", "DECIMAL(18,4)")},
+        total_price := {_exact("item", "TotalPrice", "DECIMAL(18,4)")}), NULL)
+    FOR item IN json_extract(doc, '$.Items[*]')], NULL)"""
+
 FIRST_MESSAGE_ITEMS = f"""{FIRST_MESSAGES},
 first_message_items AS (
-    SELECT invoice_no, item_pos::INT AS item_pos,
-        {_exact("item", "StockCode", "VARCHAR")} AS stock_code,
-        {_exact("item", "Description", "VARCHAR")} AS description,
-        {_exact("item", "Quantity", "INT")} AS quantity,
-        {_exact("item", "UnitPrice", "DECIMAL(18,4)")} AS unit_price,
-        {_exact("item", "TotalPrice", "DECIMAL(18,4)")} AS total_price
-    FROM (SELECT invoice_no, unnest(json_extract(doc, '$.Items[*]')) AS item,
-              unnest(range(1, item_count + 1)) AS item_pos
-          FROM first_messages))"""
+    SELECT invoice_no, generate_subscripts(line_items, 1)::INT AS item_pos,
+        unnest(line_items, recursive := true)
+    FROM (SELECT invoice_no, {MESSAGE_ITEMS} AS line_items FROM first_messages))"""
 
 
 def checked_documents(source: str) -> str:

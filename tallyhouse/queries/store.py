@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import maintenance, store_loads
 from tallyhouse.queries import sql_parts as sql
-from tallyhouse.reports import store_checks
+from tallyhouse.reports import store_checks, tracing
 from tallyhouse.reports.browse import invoice_headers, origin
-from tallyhouse.sources.folders import Report, tasks_for
+from tallyhouse.sources.folders import Report
 from tallyhouse.sources.store import InvoiceStore
-from tallyhouse.sources.tables import DIRECT_INVOICES, STORED_INVOICES
+from tallyhouse.sources.tables import (
+    CSV_LINES,
+    DIRECT_INVOICES,
+    INVOICE_FILES,
+    INVOICE_MESSAGES,
+    INVOICE_REQUESTS,
+    STORED_INVOICES,
+)
 from tallyhouse.workspace import new_work_folder
 
-_SMALL_FILES_PER_TASK = 32
+_SCATTER = 4
 
 
 def bulk_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +69,7 @@ FROM merged
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month folder holds after a store of many small files has been compacted."""
-    files = _SMALL_FILES_PER_TASK * tasks_for(spark, STORED_INVOICES.path(data_dir))
+    files = _SCATTER * STORED_INVOICES.file_count(spark, data_dir)
     scattered = STORED_INVOICES.read(spark, data_dir).repartition(files, "ingest_seq")
     store = InvoiceStore(spark, new_work_folder(spark, "store")).create(scattered)
     maintenance.compact(store)
@@ -146,6 +153,33 @@ FROM (SELECT received_at::DATE AS received_day,
 """
 
 
+def unstored_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that an earlier stage has but the store lacks, and how far each of them got."""
+    return tracing.unstored_invoices(
+        CSV_LINES.read(spark, data_dir),
+        INVOICE_FILES.read(spark, data_dir),
+        INVOICE_REQUESTS.read(spark, data_dir),
+        INVOICE_MESSAGES.read(spark, data_dir),
+        STORED_INVOICES.read(spark, data_dir),
+    )
+
+
+UNSTORED_INVOICES_SQL = f"""
+SELECT invoice_no, coalesce(l.n, 0) AS usable_lines, coalesce(f.n, 0) AS valid_files,
+    coalesce(r.n, 0) AS valid_requests, coalesce(m.n, 0) AS messages,
+    CASE WHEN m.n > 0 THEN 'log' WHEN r.n > 0 THEN 'admission' WHEN f.n > 0 THEN 'folder'
+        ELSE 'export' END AS last_stage
+FROM (WITH {sql.USABLE_LINES} SELECT invoice_no, count(*) AS n FROM usable_lines GROUP BY ALL) l
+FULL JOIN (WITH {sql.CHECKED_FILES}
+    SELECT invoice_no, count(*) AS n FROM documents GROUP BY ALL) f USING (invoice_no)
+FULL JOIN (WITH {sql.CHECKED_REQUESTS}
+    SELECT invoice_no, count(*) AS n FROM documents GROUP BY ALL) r USING (invoice_no)
+FULL JOIN (WITH {sql.DECODED_MESSAGES}
+    SELECT invoice_no, count(*) AS n FROM decoded_messages GROUP BY ALL) m USING (invoice_no)
+WHERE invoice_no IS NOT NULL AND invoice_no NOT IN (SELECT invoice_no FROM stored_invoices)
+"""
+
+
 def _copy_of_store(spark: SparkSession, data_dir: str) -> InvoiceStore:
     store = InvoiceStore(spark, new_work_folder(spark, "store"))
     return store.create(STORED_INVOICES.read(spark, data_dir))

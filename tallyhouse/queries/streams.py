@@ -46,7 +46,8 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = STORED_INVOICES.read(spark, data_dir)
     store = InvoiceStore(spark, new_work_folder(spark, "store")).create(stored)
     last_seq = store.state().last_seq
-    folder, log = new_work_folder(spark, "ingest"), Replay(spark, data_dir, INVOICE_MESSAGES)
+    folder = new_work_folder(spark, "ingest")
+    log = Replay(spark, data_dir, INVOICE_MESSAGES, instalments=3)
 
     stopped = LogIngest(store, folder)
     log.release()

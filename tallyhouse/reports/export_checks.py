@@ -9,7 +9,7 @@ from tallyhouse.functions.numerals import to_amount, to_truncated_integer
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lines import classify_lines, is_missing, kept_lines, lacks_key
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.schemas import INT
+from tallyhouse.schemas import INT, LONG
 from tallyhouse.sources.csv_files import SALES_HEADER
 from tallyhouse.workspace import checkpoint
 
@@ -36,11 +36,10 @@ def dropped_revenue(lines: DataFrame) -> DataFrame:
 
     A line whose quantity or price is unusable is worth 0.
     """
-    quantity = to_truncated_integer(F.col("quantity"), INT)
     valued = lines.select(
         F.when(is_missing("country"), UNKNOWN_COUNTRY).otherwise(F.col("country")).alias("country"),
         lacks_key().alias("dropped"),
-        line_total(quantity, to_amount(F.col("unit_price"))).alias("value"),
+        _line_value().alias("value"),
     )
     return valued.groupBy("country").agg(
         F.count("*").alias("line_count"),
@@ -50,6 +49,27 @@ def dropped_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_lines(lines: DataFrame) -> DataFrame:
+    """The invoices that lose lines for want of a customer which their other lines do name.
+
+    Only invoices whose named customers all agree are listed, with that customer and the number
+    and value of the lines that filling it in would save.
+    """
+    typed = lines.where(~is_missing("invoice_no")).select(
+        "invoice_no",
+        to_truncated_integer(F.col("customer_id"), LONG).alias("customer_id"),
+        F.when(is_missing("customer_id"), _line_value()).alias("lost"),
+    )
+    invoices = typed.groupBy("invoice_no").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.max("customer_id").alias("rival"),
+        F.count("lost").alias("recoverable_lines"),
+        F.sum("lost").alias("recoverable_revenue"),
+    )
+    is_certain = F.col("customer_id") == F.col("rival")
+    return invoices.where(is_certain & (F.col("recoverable_lines") > 0)).drop("rival")
+
+
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """The invoices with usable lines whose customer, date or country is not the first line's."""
     counted_as = {
@@ -83,6 +103,10 @@ def linked_customers(lines: DataFrame) -> DataFrame:
     return groups.toDF("customer_id", "group_id", "group_size")
 
 
+def _line_value() -> Column:
+    return line_total(to_truncated_integer(F.col("quantity"), INT), to_amount(F.col("unit_price")))
+
+
 def _header_variants(lines: DataFrame, *fields: str) -> DataFrame:
     """Per invoice, each version of ``fields`` with its first ``line_seq`` and its ``lines``."""
     return checkpoint(

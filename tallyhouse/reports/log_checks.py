@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.invoices import item_count
 from tallyhouse.functions.json_values import json_type
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.documents import ITEM_FIELDS, with_parsed_json
+from tallyhouse.operators.documents import INVOICE_FIELDS, ITEM_FIELDS
+from tallyhouse.operators.json_reader import json_at, with_parsed_json
 from tallyhouse.operators.messages import MESSAGE_FIELDS, decode_messages, usable_messages
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.schemas import LOG_ORDER
+from tallyhouse.schemas import BYTES, LOG_ORDER
 from tallyhouse.workspace import checkpoint
 
 _POSITION = ("log_partition", "log_offset")
@@ -95,10 +96,10 @@ def message_field_census(messages: DataFrame) -> DataFrame:
 
     A name that is not ``in_schema``, or a second type for one that is, shows a drifting sender.
     """
-    objects = with_parsed_json(messages, "message_value", _OBJECT)
-    items = F.coalesce(F.col("members")["Items"].try_cast(f"array<{_OBJECT}>"), F.array())
-    scoped = objects.select(
-        "logged_at", F.posexplode(F.array_prepend(items, F.col("members"))).alias("index", "object")
+    items = F.coalesce(json_at(".Items", f"array<{_OBJECT}>"), F.array())
+    objects = F.array_prepend(items, json_at("", _OBJECT))
+    scoped = with_parsed_json(messages, "message_value").select(
+        "logged_at", F.posexplode(objects).alias("index", "object")
     )
     members = scoped.select(
         "logged_at",
@@ -113,6 +114,56 @@ def message_field_census(messages: DataFrame) -> DataFrame:
     return census.withColumn("in_schema", _in_schema())
 
 
+def log_partition_health(messages: DataFrame) -> DataFrame:
+    """Per log partition: its offsets, the holes in them, and its unusable or badly keyed messages.
+
+    A usable message is misplaced if its key is not its invoice number. A resend of it may then go
+    to another partition, and be read before the original.
+    """
+    expected_key = F.nullif("invoice_no", F.lit("")).cast(BYTES)
+    is_misplaced = F.isnull("rejection") & ~F.col("message_key").eqNullSafe(expected_key)
+    first, last = F.min("log_offset"), F.max("log_offset")
+    return (
+        decode_messages(messages)
+        .groupBy("log_partition")
+        .agg(
+            F.count("*").alias("message_count"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (last - first + 1 - F.count("*")).alias("missing_offsets"),
+            F.count("rejection").alias("unusable_messages"),
+            F.count_if(is_misplaced).alias("misplaced_messages"),
+            F.max("logged_at").alias("last_logged_at"),
+        )
+    )
+
+
+def amended_resends(messages: DataFrame) -> DataFrame:
+    """The invoices whose last message differs from their first, with the fields that changed.
+
+    The store keeps the first message, so these are corrections that it has not taken.
+    """
+    compared = {field.column: F.col(field.column) for field in INVOICE_FIELDS[1:]}
+    compared["line_items"] = F.unhex(F.sha2(F.to_json("line_items"), 256))
+    version = F.struct(*LOG_ORDER, *(value.alias(name) for name, value in compared.items()))
+    ends = (
+        usable_messages(messages)
+        .select("invoice_no", version.alias("version"))
+        .groupBy("invoice_no")
+        .agg(F.min("version").alias("first"), F.max("version").alias("last"), F.count("*").alias("n"))
+    )
+    first, last = F.col("first"), F.col("last")
+    changes = (F.when(~first[name].eqNullSafe(last[name]), name) for name in compared)
+    return ends.select(
+        "invoice_no",
+        F.col("n").alias("message_count"),
+        F.concat_ws(",", *changes).alias("changed_fields"),
+        first.invoice_total.alias("first_total"),
+        last.invoice_total.alias("last_total"),
+        last.logged_at.alias("amended_at"),
+    ).where(F.col("changed_fields") != "")
+
+
 def _in_schema() -> Column:
     of_invoice, of_item = (
         F.col("field_name").isin([field.member for field in fields])

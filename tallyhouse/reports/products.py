@@ -1,7 +1,9 @@
 """Products: what sells where, what comes back, and what is bought together."""
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+import math
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
@@ -15,6 +17,7 @@ from tallyhouse.operators.baskets import (
 )
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.items import unnest_items
+from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.ordering import max_before, with_running
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.workspace import checkpoint
@@ -153,21 +156,14 @@ def product_families(invoices: DataFrame, min_baskets: int = 3, one_in: int = 10
 
 def frequent_baskets(invoices: DataFrame, min_baskets: int = 5, one_in: int = 500) -> DataFrame:
     """Every set of products that is in at least ``min_baskets`` and in one basket in ``one_in``."""
-    baskets = checkpoint(to_baskets(invoices).select("codes"))
+    baskets = to_baskets(invoices)
     total = baskets.count()
-    needed = max(min_baskets, -(-total // one_in))
-    # FP-Growth takes a fraction and rounds its count up; aiming half a basket low makes it exact.
-    miner = FPGrowth(
-        itemsCol="codes",
-        minSupport=(needed - 0.5) / max(total, needed),
-        numPartitions=int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    sets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
-    return sets.select(
-        F.sort_array("items").alias("stock_codes"),
-        F.array_size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        ratio(F.col("freq"), F.lit(total)).alias("support"),
+    needed = max(min_baskets, math.ceil(Fraction(total, one_in)))
+    return frequent_itemsets(baskets, needed).select(
+        F.sort_array("codes").alias("stock_codes"),
+        F.array_size("codes").alias("set_size"),
+        F.col("baskets").alias("basket_count"),
+        ratio(F.col("baskets"), F.lit(total)).alias("support"),
     )
 
 

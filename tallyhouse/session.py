@@ -1,11 +1,11 @@
 """The Spark session that the command line uses."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # A stream checkpoints in every batch; let Spark drop the files once they are unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Repeats are recognised however late they come, so stream state must not live on the heap.
@@ -16,10 +16,10 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "tallyhouse") -> SparkSession:
-    """Start or join a session. Anything set by ``spark-submit`` or the cluster takes priority."""
-    SparkSession.builder.appName(app_name)
-    conf = SparkConf().setAppName(app_name)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with ``settings`` laid over the defaults."""
+    builder = SparkSession.builder.appName("tallyhouse")
+    return (
+        SparkSession.getActiveSession()
+        or builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    )

@@ -6,7 +6,6 @@ own stream checkpoints, this needs a file system that renames atomically.
 """
 
 import json
-import math
 import posixpath
 import re
 import uuid
@@ -17,8 +16,6 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-BYTES_PER_TASK = 64 << 20
-
 _NOTE = "_note.json"
 _VERSION_NAME = re.compile(r"v(\d{10})")
 
@@ -49,11 +46,10 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def tasks_for(spark: SparkSession, path: str) -> int:
-    """How many tasks the data at ``path`` fills, at least 1."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    return max(1, math.ceil(size / BYTES_PER_TASK))
+    return file_system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -132,10 +128,25 @@ class Versions:
             self._latest_seen += 1
         return self._latest_seen
 
-    def note(self, number: int) -> dict[str, Any]:
-        """The note of a version; empty for version 0."""
+    def note(self, number: int | None = None) -> dict[str, Any]:
+        """The note of a version, by default the newest; empty for version 0."""
+        number = self.latest() if number is None else number
         return read_note(self.spark, self.folder(number)) if number else {}
 
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may remove once no reader is using them.
+
+        They are the older versions that the newest note does not list under ``folders``. A note
+        without that list, like a log's, needs all versions.
+        """
+        latest = self.latest()
+        listed = self.note(latest).get("folders")
+        if listed is None:
+            return []
+        needed = {name.partition("/")[0] for name in listed}
+        older = (number for number in self.numbers() if number < latest)
+        return [self.folder(number) for number in older if self.name(number) not in needed]
+
     def publish(self, number: int) -> AbstractContextManager[str]:
         """Stage a version. Of two writers that chose the same number, the second fails."""
         return staged(self.spark, self.folder(number))
@@ -153,15 +164,20 @@ class Report:
         with self._versions.publish(self._versions.latest() + 1) as folder:
             for name, rows in tables.items():
                 rows.write.parquet(f"{folder}/{name}")
-            write_note(self.spark, folder, note)
+            write_note(self.spark, folder, {**note, "folders": []})
 
     def read(self, table: str) -> DataFrame:
         """One table of the current edition."""
-        return self.spark.read.parquet(f"{self._versions.folder(self._versions.latest())}/{table}")
+        return self.read_together(table)[0]
+
+    def read_together(self, *tables: str) -> list[DataFrame]:
+        """Several tables, all of the same edition."""
+        edition = self._versions.folder(self._versions.latest())
+        return [self.spark.read.parquet(f"{edition}/{table}") for table in tables]
 
     def note(self) -> dict[str, Any]:
         """The note of the current edition; empty if there is no edition yet."""
-        return self._versions.note(self._versions.latest())
+        return self._versions.note()
 
 
 def _hadoop_class(spark: SparkSession, name: str) -> Any:

@@ -24,7 +24,7 @@ class MessageLog(Protocol):
 
     topic: str
 
-    def publish(self, messages: DataFrame, sender: str, batch_id: int = 0) -> None:
+    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
         """Append encoded messages. Those of one key stay in one partition, in arrival order."""
 
     def stream(self) -> DataFrame:
@@ -34,7 +34,7 @@ class MessageLog(Protocol):
 class FolderLog:
     """A log kept as Parquet, one segment per published batch.
 
-    A sender's batch is appended only once, so a replayed batch publishes nothing twice. The
+    A named sender's batch is appended only once, so a replayed batch publishes nothing twice. The
     number of partitions is fixed by the first batch.
     """
 
@@ -51,7 +51,7 @@ class FolderLog:
         self._partitions = partitions
         self._segments = folders.Versions(spark, path)
 
-    def publish(self, messages: DataFrame, sender: str, batch_id: int = 0) -> None:
+    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
         """Append ``messages`` unless this sender's batch is in the log already."""
         latest = self._segments.latest()
         note = self._segments.note(latest) or {"ends": [0] * self._partitions, "senders": {}}
@@ -61,7 +61,7 @@ class FolderLog:
         with self._segments.publish(latest + 1) as folder:
             segment = conform(placed.withColumn("topic", F.lit(self.topic)), _LOGGED_MESSAGE)
             segment.write.parquet(folder)
-            senders = {**note["senders"], sender: batch_id}
+            senders = note["senders"] | ({sender: batch_id} if sender else {})
             folders.write_note(self.spark, folder, {"ends": ends, "senders": senders})
 
     def read(self) -> DataFrame:
@@ -70,6 +70,7 @@ class FolderLog:
 
     def stream(self) -> DataFrame:
         """The log as a stream. A batch takes whole segments, so no key is read out of order."""
+        folders.make_folder(self.spark, self.path)
         return self.spark.readStream.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
 
@@ -84,7 +85,7 @@ class KafkaLog:
         self.topic = topic
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
-    def publish(self, messages: DataFrame, sender: str, batch_id: int = 0) -> None:
+    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
         """Send ``messages`` to the topic."""
         writer = to_kafka_records(messages).write.format("kafka")
         writer.options(**self._options, topic=self.topic).save()
@@ -123,10 +124,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def _assign_offsets(messages: DataFrame, ends: list[int]) -> tuple[DataFrame, list[int]]:
     """Place messages after the given end offset of each partition; return the new ends too."""
-    placed = messages.withColumn("log_partition", F.pmod(F.hash("message_key"), F.lit(len(ends))))
-    numbered = number_rows(placed, ["log_partition", *_ARRIVAL_ORDER], "position", start=0).rows
-    counts = dict(numbered.groupBy("log_partition").count().collect())
-    sizes = np.array([counts.get(partition, 0) for partition in range(len(ends))], np.int64)
+    partition = F.pmod(F.hash("message_key"), F.lit(len(ends))).alias("log_partition")
+    places = messages.select(partition, *_ARRIVAL_ORDER)
+    numbered = number_rows(places, places.columns, "position", start=0)
+    counts = dict(numbered.rows.groupBy("log_partition").count().collect())
+    sizes = np.array([counts.get(index, 0) for index in range(len(ends))], np.int64)
     first_positions = sizes.cumsum() - sizes
     offset = F.col("position") + F.get(F.lit(ends - first_positions), "log_partition")
-    return numbered.withColumn("log_offset", offset), (ends + sizes).tolist()
+    placed = messages.join(numbered.for_join(), list(_ARRIVAL_ORDER))
+    return placed.withColumn("log_offset", offset), (ends + sizes).tolist()

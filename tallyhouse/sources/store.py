@@ -103,13 +103,17 @@ class InvoiceStore:
     def plan_insert(self, offers: DataFrame, order: Sequence[str]) -> Insert:
         """Find the first offer of each new number, and give it the next ``ingest_seq``.
 
-        ``order`` must identify an offer. ``offers`` is read more than once. Record the duplicates
-        before calling :meth:`insert`: afterwards, every offer looks like one.
+        The ``order`` columns must identify an offer and hold no nulls. ``offers`` is read more
+        than once. Record the duplicates before calling :meth:`insert`: to a job that is run again
+        after that, every offer looks like one.
         """
-        state = self.state()
-        new = new_invoices(offers, order, self.read(state))
-        invoices, inserted = number_rows(new, order, "ingest_seq", start=state.last_seq + 1)
-        return Insert(state, invoices, inserted, offers.join(invoices, list(order), "left_anti"))
+        state, order = self.state(), list(order)
+        new = new_invoices(offers.select("invoice_no", *order), order, self.read(state))
+        numbered = number_rows(new.select(order), order, "ingest_seq", start=state.last_seq + 1)
+        keys = numbered.for_join()
+        return Insert(
+            state, offers.join(keys, order), numbered.total, offers.join(keys, order, "left_anti")
+        )
 
     def insert(self, plan: Insert) -> None:
         """Store the new invoices of a plan, if it has any."""

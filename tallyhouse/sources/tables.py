@@ -6,12 +6,16 @@ error, never an empty result.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.sources import folders
 
+# By default Spark does not cut a scan into pieces smaller than this.
+_SMALLEST_SPLIT = 4 << 20
+_BYTES_PER_FILE = 32 << 20
+
 
 class Table(NamedTuple):
     """A table's name, its schema, and the columns that put its rows in order of arrival."""
@@ -28,17 +32,22 @@ class Table(NamedTuple):
         """All rows of the table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows, dealt out over the cores if the scan alone is too small to occupy them.
+    def read_spread(self, spark: SparkSession, data_dir: str, *by: Column) -> DataFrame:
+        """All rows, dealt out over the cores if the table is too small for Spark to split it so.
 
-        JSON compresses so well that one small file can hold a lot of parsing. A table that fills
-        the cluster anyway is not shuffled.
+        Text compresses so well that one small file can hold a lot of parsing. A table that fills
+        the cluster anyway is not shuffled. Rows that are equal in ``by`` stay together.
         """
         rows = self.read(spark, data_dir)
         cores = spark.sparkContext.defaultParallelism
-        if folders.tasks_for(spark, self.path(data_dir)) >= cores:
+        if folders.size_in_bytes(spark, self.path(data_dir)) >= cores * _SMALLEST_SPLIT:
             return rows
-        return rows.repartition(cores, *self.order)
+        return rows.repartition(cores, *(by or self.order))
+
+    def file_count(self, spark: SparkSession, data_dir: str) -> int:
+        """How many files a copy of the table should have: none too large, and one per core."""
+        size = folders.size_in_bytes(spark, self.path(data_dir))
+        return max(size // _BYTES_PER_FILE + 1, spark.sparkContext.defaultParallelism)
 
 
 CSV_LINES = Table("csv_lines", schemas.SALES_LINE, ("line_seq",))

@@ -1,6 +1,5 @@
 """Streams that fill the store, from the message log or straight from a drop folder."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,9 +16,6 @@ from tallyhouse.sources.drop_folder import is_document_file
 from tallyhouse.sources.store import Insert, InvoiceStore
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.tables import BatchTable
-from tallyhouse.workspace import cached
-
-_log = logging.getLogger(__name__)
 
 _INVOICE = [field for field in schemas.STORED_INVOICE if field.name != "ingest_seq"]
 _AUDIT = record(row_count=LONG, inserted=LONG, duplicates=LONG, rejected=LONG)
@@ -47,26 +43,17 @@ class StoreIngest(StreamJob):
         self.audit = BatchTable(self.spark, f"{folder}/audit", _AUDIT)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows, rejected = batch.agg(F.count("*"), F.count("rejection")).first()
-            if not rows:
-                _log.info("Batch %d is empty", batch_id)
-                return
-            offers = documents.accepted(batch).select(*self.duplicates.schema.names)
-            plan = self.store.plan_insert(offers, self._order)
-            counts = {
-                "row_count": rows,
-                "inserted": plan.inserted,
-                "duplicates": rows - rejected - plan.inserted,
-                "rejected": rejected,
-            }
-            if rejected:
-                self.quarantine.append(documents.rejected(batch), batch_id)
-            if counts["duplicates"]:
-                self.duplicates.append(plan.duplicates, batch_id)
-            self.audit.append(single_row(self.spark, **counts), batch_id)
-            self._store_invoices(plan, batch_id)
-            _log.info("Batch %d: %s", batch_id, counts)
+        rows, rejected = batch.agg(F.count("*"), F.count("rejection")).first()
+        offers = documents.accepted(batch).select(*self.duplicates.schema.names)
+        plan = self.store.plan_insert(offers, self._order)
+        duplicates = rows - rejected - plan.inserted
+        if rejected:
+            self.quarantine.append(documents.rejected(batch), batch_id)
+        if duplicates:
+            self.duplicates.append(plan.duplicates, batch_id)
+        counts = dict(zip(_AUDIT.names, (rows, plan.inserted, duplicates, rejected), strict=True))
+        self.audit.append(single_row(self.spark, **counts), batch_id)
+        self._store_invoices(plan, batch_id)
 
     def _store_invoices(self, plan: Insert, batch_id: int) -> None:
         self.store.insert(plan)

@@ -1,12 +1,17 @@
 """What all streaming jobs share: a folder, saved progress and a choice of schedule."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.workspace import cached
+
 TRIGGER_SECONDS = 10
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A stream whose progress and tables are kept together in ``folder``.
@@ -27,7 +32,19 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of the transformed stream to the job's tables."""
+        """Apply one cached, non-empty micro-batch of the transformed stream to the job's tables."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Report a micro-batch's row count, and write it unless it is empty.
+
+        Counting fills the cache, so Spark plans the joins that follow with the batch's real size.
+        It also commits a stateful stream's state when a replayed batch has nothing left to write.
+        """
+        with cached(batch):
+            rows = batch.count()
+            _log.info("%s: batch %d has %d rows", type(self).__name__, batch_id, rows)
+            if rows:
+                self.write_batch(batch, batch_id)
 
     def writer(self, *sources: DataFrame) -> DataStreamWriter:
         """The job, ready to be given a trigger and started."""
@@ -35,7 +52,7 @@ class StreamJob(ABC):
             self.transform(*sources)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self.process)
         )
 
     def start(self, *sources: DataFrame, every: int = TRIGGER_SECONDS) -> StreamingQuery:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import single_row
+from tallyhouse.functions.dates import epoch_micros, utc_now
 from tallyhouse.functions.money import amount_sum, or_zero, ratio, to_cents
 from tallyhouse.operators import deliveries
 from tallyhouse.operators.periods import number_periods, with_period_start
@@ -20,7 +21,6 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.streaming.job import TRIGGER_SECONDS, StreamJob
 from tallyhouse.streaming.tables import BatchTable, LiveTable
-from tallyhouse.workspace import cached
 
 _COUNTERS = record(total_invoices_sent=LONG, total_revenue=WIDE_AMOUNT, send_errors=LONG)
 
@@ -79,6 +79,12 @@ class PeriodCounters(StreamJob):
         return self.spark.read.schema(COUNTER_RESET).parquet(self._resets).select("reset_at")
 
 
+def reset_counters(spark: SparkSession, resets: str) -> None:
+    """Start a new period now, by adding a row to the table that :class:`PeriodCounters` reads."""
+    now = utc_now()
+    single_row(spark, reset_id=epoch_micros(now), reset_at=now).write.parquet(resets, mode="append")
+
+
 class ErrorRate(StreamJob):
     """The share of failed attempts in each sliding minute that has a failure."""
 
@@ -175,7 +181,7 @@ class DeliveryCheck(StreamJob):
 
 
 def _distinct_sends(attempts: DataFrame) -> DataFrame:
-    """The attempts that reached the log's door, each once. Others take up no stream state."""
+    """The attempts that got as far as sending, each once. Others take up no stream state."""
     sends = attempts.where(F.col("outcome").isin("sent", "send_error"))
     narrow = sends.select(*ATTEMPT_KEY, "attempted_at", "outcome", "invoice_total")
     return narrow.dropDuplicates(list(ATTEMPT_KEY))

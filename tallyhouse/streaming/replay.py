@@ -9,27 +9,24 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.workspace import new_work_folder
 
-INSTALMENTS = 3
+_FILES_PER_CORE = 16
 
 
 class Replay:
     """A table cut, in order of arrival, into instalments that a stream receives one by one.
 
-    Each instalment has many files, so its micro-batch runs in parallel.
+    There are as many as asked for if the table has the rows, and more if it is so large that a
+    micro-batch would overload the cluster. Each has many files, so its batch runs in parallel.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, table: Table, instalments: int = INSTALMENTS
-    ):
+    def __init__(self, spark: SparkSession, data_dir: str, table: Table, instalments: int):
         self.spark = spark
         self._schema = table.schema
         folder = new_work_folder(spark, "replay")
         self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
-        files = max(
-            instalments,
-            spark.sparkContext.defaultParallelism,
-            folders.tasks_for(spark, table.path(data_dir)),
-        )
+        files = max(instalments, table.file_count(spark, data_dir))
+        files_per_batch = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+        instalments = max(instalments, files // files_per_batch)
         ranges = table.read(spark, data_dir).repartitionByRange(files, *table.order)
         number = F.floor(F.spark_partition_id() / files * instalments)
         numbered = ranges.withColumn("instalment", F.format_string("%06d", number))
@@ -57,9 +54,7 @@ class Replay:
         return reader.parquet(self._released, recursiveFileLookup=True)
 
 
-def replay_tables(
-    job: StreamJob, data_dir: str, *tables: Table, instalments: int = INSTALMENTS
-) -> None:
+def replay_tables(job: StreamJob, data_dir: str, *tables: Table, instalments: int = 2) -> None:
     """Run ``job`` over whole tables. It stops after each instalment and resumes for the next."""
     replays = [Replay(job.spark, data_dir, table, instalments) for table in tables]
     writer = job.writer(*(replay.stream() for replay in replays)).trigger(availableNow=True)

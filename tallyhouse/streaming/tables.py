@@ -1,6 +1,6 @@
 """Parquet tables that take each micro-batch once, however often it is replayed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,89 +63,82 @@ class LiveTable:
 
     def has(self, batch_id: int) -> bool:
         """Whether the table has taken this batch."""
-        note = self._versions.note(self._versions.latest())
+        note = self._versions.note()
         return bool(note) and note["batch_id"] >= batch_id
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live_versions()
-        rows = self._scan(versions)
-        return self._newest(rows) if len(versions) > 1 else rows.drop("batch_id")
+        names = self._live_folders()
+        return self._current(self._scan(names), names)
 
     def read_matching(self, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The current rows that agree with a probe on some key ``columns``, null equal to null."""
-        wanted = probes.select(F.struct(*columns).alias("_wanted")).distinct()
-        rows = self._scan(self._live_versions())
-        return self._newest(rows.join(wanted, F.struct(*columns) == F.col("_wanted"), "left_semi"))
+        names, key = self._live_folders(), F.struct(*columns)
+        wanted = probes.select(key.alias("_wanted")).distinct()
+        matching = self._scan(names).join(wanted, key == F.col("_wanted"), "left_semi")
+        return self._current(matching, names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that the batch in progress has written."""
-        latest = self._scan(self._live_versions()[-1:])
+        latest = self._scan(self._live_folders()[-1:])
         return latest.where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def update(self, rows: DataFrame, batch_id: int) -> None:
         """Write new and changed rows, unless the table has this batch."""
         if self.has(batch_id):
             return
-        live = self._live_versions()
-        changes = self._stamped(rows, batch_id)
-        if len(live) < self._fold_after:
-            self._write(changes, batch_id, live.start)
+        names, changes = self._live_folders(), self._stamped(rows, batch_id)
+        if len(names) < self._fold_after:
+            self._write(changes, batch_id, keeping=names)
         else:
-            everything = self._scan(live).unionByName(changes)
-            self._write(self._newest(everything, keep_batch_id=True), batch_id, live.stop)
+            self._write(self._newest(self._scan(names).unionByName(changes)), batch_id, keeping=[])
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table, unless the table has this batch."""
         if not self.has(batch_id):
-            self._write(self._stamped(rows, batch_id), batch_id, self._live_versions().stop)
+            self._write(self._stamped(rows, batch_id), batch_id, keeping=[])
 
     def accumulate(self, delta: DataFrame, batch_id: int, **merges: Column) -> None:
         """Add a batch's figures to those with the same keys, or to the only row if there are none.
 
         Figures are summed, unless ``merges`` gives another aggregate for their column.
         """
-        if self.has(batch_id):
-            return
         delta = conform(delta, self.schema)
-        merged = _merged_figures(self.schema.names, self.keys, merges)
+        figures = (name for name in self.schema.names if name not in self.keys)
+        merged = [merges.get(name, F.sum(name)).alias(name) for name in figures]
         if self.keys:
             touched = self.read_matching(delta, self.keys).unionByName(delta)
             self.update(touched.groupBy(*self.keys).agg(*merged), batch_id)
         else:
             self.replace(self.read().unionByName(delta).agg(*merged), batch_id)
 
-    def _live_versions(self) -> range:
-        latest = self._versions.latest()
-        return range(self._versions.note(latest).get("first_version", 1), latest + 1)
+    def _live_folders(self) -> list[str]:
+        return self._versions.note().get("folders", [])
 
-    def _scan(self, versions: range) -> DataFrame:
+    def _scan(self, names: list[str]) -> DataFrame:
         schema = _with_batch_id(self.schema)
-        if not versions:
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._versions.folder, versions))
+        paths = [f"{self._versions.path}/{name}" for name in names]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
 
-    def _newest(self, rows: DataFrame, keep_batch_id: bool = False) -> DataFrame:
-        if self.keys:
-            newest = F.max_by(F.struct("*"), "batch_id").alias("row")
-            rows = rows.groupBy(*self.keys).agg(newest).select("row.*")
-        return rows if keep_batch_id else rows.drop("batch_id")
+    def _current(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        return (self._newest(rows) if len(names) > 1 else rows).drop("batch_id")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        newest = F.max_by(F.struct("*"), "batch_id").alias("row")
+        return rows.groupBy(*self.keys).agg(newest).select("row.*")
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id).cast(LONG))
 
-    def _write(self, rows: DataFrame, batch_id: int, first_version: int) -> None:
-        with self._versions.publish(self._versions.latest() + 1) as folder:
+    def _write(self, rows: DataFrame, batch_id: int, keeping: list[str]) -> None:
+        version = self._versions.latest() + 1
+        with self._versions.publish(version) as folder:
             rows.write.parquet(folder)
-            note = {"batch_id": batch_id, "first_version": first_version}
+            note = {"batch_id": batch_id, "folders": [*keeping, self._versions.name(version)]}
             folders.write_note(self.spark, folder, note)
 
 
 def _with_batch_id(schema: StructType) -> StructType:
     return StructType([*schema, StructField("batch_id", LONG)])
-
-
-def _merged_figures(
-    columns: Sequence[str], keys: Sequence[str], merges: Mapping[str, Column]
-) -> list[Column]:
-    return [merges.get(name, F.sum(name)).alias(name) for name in columns if name not in keys]
