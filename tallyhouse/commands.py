@@ -5,6 +5,7 @@ ones become options. A ``log`` is a folder or ``kafka://servers/topic``. A ``job
 for a stream's progress and tables.
 """
 
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tallyhouse.plans import dashboard, maintenance, store_loads
 from tallyhouse.plans.end_to_end import run_end_to_end
 from tallyhouse.plans.load_files import FileLoader, LoadCounts
 from tallyhouse.plans.prepare import PrepareCounts, prepare_invoices
+from tallyhouse.plans.store_loads import InsertCounts, UpsertCounts
 from tallyhouse.queries import all_queries
 from tallyhouse.reports.browse import invoice_details
 from tallyhouse.schemas import LOAD_ATTEMPT, REQUEST
@@ -92,13 +94,13 @@ def create_store(spark: SparkSession, store: str, *, copy_of: str | None = None)
     InvoiceStore(spark, store).create(read_invoices(spark, copy_of) if copy_of else None)
 
 
-def bulk_load(spark: SparkSession, entries: str, store: str, outcome: str) -> tuple:
+def bulk_load(spark: SparkSession, entries: str, store: str, outcome: str) -> InsertCounts:
     """Insert the typed invoices of a Parquet table that the store lacks."""
     target = InvoiceStore(spark, store)
     return store_loads.bulk_load(spark.read.parquet(entries), target, Report(spark, outcome))
 
 
-def upsert(spark: SparkSession, entries: str, store: str, outcome: str) -> tuple:
+def upsert(spark: SparkSession, entries: str, store: str, outcome: str) -> UpsertCounts:
     """Merge the corrected invoices of a Parquet table into the store."""
     target = InvoiceStore(spark, store)
     return store_loads.upsert(spark.read.parquet(entries), target, Report(spark, outcome))
@@ -106,7 +108,7 @@ def upsert(spark: SparkSession, entries: str, store: str, outcome: str) -> tuple
 
 def backfill(
     spark: SparkSession, csv: str, store: str, outcome: str, *, no_line_breaks: bool = False
-) -> tuple:
+) -> InsertCounts:
     """Insert the invoices of a sales export that the store lacks."""
     lines = read_sales_csv(spark, csv, line_breaks=not no_line_breaks)
     return store_loads.backfill(lines, InvoiceStore(spark, store), Report(spark, outcome))
@@ -192,7 +194,10 @@ def counters(
     spark: SparkSession, attempts: str, job: str, *, resets: str | None = None, follow: bool = False
 ) -> DataFrame:
     """Count invoices sent, revenue and send errors, overall or between resets."""
-    stream = monitors.PeriodCounters(spark, resets, job) if resets else monitors.SendCounters(spark, job)
+    if resets:
+        stream = monitors.PeriodCounters(spark, resets, job)
+    else:
+        stream = monitors.SendCounters(spark, job)
     _run(stream, follow, _attempt_stream(spark, attempts))
     return stream.read()
 
@@ -237,7 +242,7 @@ def _attempt_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(LOAD_ATTEMPT).parquet(path)
 
 
-def _choose(choices: dict, name: str):
+def _choose(choices: Mapping[str, Callable], name: str) -> Callable:
     if name not in choices:
         raise ValueError(f"{name!r} is not one of: {', '.join(sorted(choices))}")
     return choices[name]

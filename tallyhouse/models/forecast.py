@@ -69,7 +69,9 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def backtest_forecast(invoices: DataFrame, cutoff: date, report: Report, days: int = 28) -> DataFrame:
+def backtest_forecast(
+    invoices: DataFrame, cutoff: date, report: Report, days: int = 28
+) -> DataFrame:
     """Set the forecasts beside what happened, and publish them as ``forecasts`` and ``quality``."""
     daily = checkpoint(daily_revenue(invoices))
     compared = (

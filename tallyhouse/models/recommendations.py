@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.invoices import invoice_day
 from tallyhouse.operators.baskets import (
     baskets_per_code,
+    both_ways,
     bought_codes,
     recurring_pairs,
     to_baskets,
 )
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import salted_join, spread
+from tallyhouse.operators.skew import lookup_join, spread
 from tallyhouse.schemas import LONG
 from tallyhouse.sources.folders import Report
 from tallyhouse.workspace import checkpoint
@@ -53,12 +54,11 @@ def fit_recommender(invoices: DataFrame, companions: int = 20, min_baskets: int
     known = invoices.where(F.isnotnull("customer_id"))
     baskets = to_baskets(known)
     code_counts = checkpoint(baskets_per_code(baskets))
-    both_ways = F.stack(F.lit(2), "code_a", "code_b", "code_b", "code_a").alias("code", "companion")
     closest_first = Window.partitionBy("code").orderBy(F.desc("pair_baskets"), "companion")
     chance = F.floor(F.col("pair_baskets") / F.col("baskets") * _CERTAIN).alias("chance")
     partners = (
         recurring_pairs(baskets, code_counts, min_baskets)
-        .select(both_ways, "pair_baskets")
+        .select(both_ways().alias("code", "companion"), "pair_baskets")
         .withColumn("rank", F.row_number().over(closest_first))
         .where(F.col("rank") <= companions)
         .join(code_counts, "code")
@@ -96,9 +96,10 @@ def recommendation_hits(recommendations: DataFrame, later_invoices: DataFrame) -
 
 
 def backtest_recommender(invoices: DataFrame, cutoff: date, folder: str, k: int = 10) -> DataFrame:
-    """Recommend from what was dated before ``cutoff``; keep ``model`` and ``report`` in ``folder``."""
+    """Recommend from the time before ``cutoff``; keep ``model`` and ``report`` in ``folder``."""
     spark = invoices.sparkSession
-    history, held_out = invoices.where(invoice_day() < cutoff), invoices.where(invoice_day() >= cutoff)
+    history = invoices.where(invoice_day() < cutoff)
+    held_out = invoices.where(invoice_day() >= cutoff)
     fit_recommender(history).save(f"{folder}/model")
     recommendations = checkpoint(recommend(Recommender.load(spark, f"{folder}/model"), history, k))
     quality = recommendation_hits(recommendations, held_out)
@@ -118,7 +119,7 @@ def _bought(invoices: DataFrame) -> DataFrame:
 
 def _votes(model: Recommender, bought: DataFrame) -> DataFrame:
     """Each bought product's scores for its companions, and a null score that vetoes itself."""
-    voters = salted_join(
+    voters = lookup_join(
         bought,
         model.companions,
         ["code"],
@@ -161,5 +162,7 @@ def _best_seller_offers(
         .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + k)).alias("rank"))
     )
     asked_for = model.best_sellers.join(wanted.groupBy("rank").count(), "rank")
-    offers = salted_join(wanted, asked_for, ["rank"], rows_per_key="count", spread_by=["customer_id"])
+    offers = lookup_join(
+        wanted, asked_for, ["rank"], rows_per_key="count", spread_by=["customer_id"]
+    )
     return offers.select("customer_id", "code", (-F.col("rank")).alias("score"))

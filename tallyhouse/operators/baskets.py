@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import with_costly_column
-from tallyhouse.operators.skew import salted_join, spread
+from tallyhouse.operators.skew import lookup_join, spread
 from tallyhouse.workspace import checkpoint
 
 WIDE_BASKET = 1000
@@ -34,7 +34,7 @@ def baskets_per_code(baskets: DataFrame) -> DataFrame:
 
 def common_members(baskets: DataFrame, code_counts: DataFrame) -> DataFrame:
     """One row per basket and ``code``, for the codes in ``code_counts`` and with their count."""
-    return salted_join(
+    return lookup_join(
         _members(baskets), code_counts, ["code"], rows_per_key="baskets", spread_by=["invoice_no"]
     )
 
@@ -67,7 +67,7 @@ def recurring_pairs(
 def with_code_counts(pairs: DataFrame, code_counts: DataFrame) -> DataFrame:
     """Add ``baskets_a`` and ``baskets_b``, the number of baskets that hold each code of a pair."""
     for side, other in ("ab", "ba"):
-        pairs = salted_join(
+        pairs = lookup_join(
             pairs,
             code_counts.toDF(f"code_{side}", f"baskets_{side}"),
             [f"code_{side}"],
@@ -77,6 +77,11 @@ def with_code_counts(pairs: DataFrame, code_counts: DataFrame) -> DataFrame:
     return pairs
 
 
+def both_ways() -> Column:
+    """A generator of two columns that gives a pair as (a, b) and as (b, a)."""
+    return F.stack(F.lit(2), "code_a", "code_b", "code_b", "code_a")
+
+
 def _members(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("code", F.explode_outer("codes")).drop("codes")
 
@@ -123,11 +128,10 @@ def _count_around_wide(narrow: DataFrame, wide: DataFrame, min_baskets: int) ->
     proposing = narrow.unionByName(_regroup(members.where(~F.col("held_back"))))
     proposed = checkpoint(_count_pairs(proposing))
 
-    ends = proposed.select("code_a", "code_b", F.explode(F.array("code_a", "code_b")).alias("code"))
-    other_code = F.when(F.col("code") == F.col("code_a"), F.col("code_b")).otherwise(F.col("code_a"))
+    ends = proposed.select("code_a", "code_b", both_ways().alias("code", "other"))
     missed = (
         ends.join(members.where("held_back"), "code")
-        .withColumn("code", other_code)
+        .withColumn("code", F.col("other"))
         .join(members, ["invoice_no", "code"], "left_semi")
         .groupBy("code_a", "code_b")
         .agg(F.count_distinct("invoice_no").alias("pair_baskets"))

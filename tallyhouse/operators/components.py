@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of edges never grows, and even a long chain folds up in a logarithmic number of passes.
-Between passes each task contracts what it can see by itself, which saves several of them.
+Between passes each task merges what it can see by itself, which saves several of them.
 """
 
 from collections.abc import Iterator
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import salted_join
-from tallyhouse.workspace import checkpoint
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.workspace import checkpoint, saved
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,13 +22,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has one column of distinct values, returned as ``node``. ``links`` has two columns
     of the same type; direction, repeats and loops do not matter.
     """
-    edges = checkpoint(_contract_within_batches(_edges(links)))
+    edges = checkpoint(_merge_within_batches(_edges(links)))
     while not _is_star_forest(edges):
-        edges = checkpoint(_relink_larger_neighbours(edges))
-        edges = checkpoint(_contract_within_batches(_relink_smaller_neighbours(edges)))
+        # A checkpoint would carry over Spark's size estimate, which every join squares.
+        edges = saved(_relink_larger_neighbours(edges))
+        edges = checkpoint(_merge_within_batches(_relink_smaller_neighbours(edges)))
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("component_size"))
-    leaves = salted_join(edges, sizes, ["low"], rows_per_key="component_size", spread_by=["high"])
+    leaves = lookup_join(edges, sizes, ["low"], rows_per_key="component_size", spread_by=["high"])
     members = leaves.unionByName(sizes.withColumn("high", F.col("low")))
     return (
         nodes.toDF("node")
@@ -51,10 +52,10 @@ def _edges(links: DataFrame) -> DataFrame:
     )
 
 
-def _contract_within_batches(edges: DataFrame) -> DataFrame:
+def _merge_within_batches(edges: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges with stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both_ends = pa.concat_arrays(batch.columns).to_numpy(zero_copy_only=False)
             nodes, ends = np.unique(both_ends, return_inverse=True)
@@ -67,7 +68,7 @@ def _contract_within_batches(edges: DataFrame) -> DataFrame:
             leaves = root != np.arange(len(nodes))
             yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=batch.schema)
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(to_stars, edges.schema)
 
 
 def _by_end(edges: DataFrame) -> DataFrame:
@@ -89,13 +90,13 @@ def _relink_larger_neighbours(edges: DataFrame) -> DataFrame:
         .agg(F.min("low").alias("least"), F.count("*").alias("degree"))
         .withColumnRenamed("node", "low")
     )
-    joined = salted_join(edges, around, ["low"], rows_per_key="degree", spread_by=["high"])
+    joined = lookup_join(edges, around, ["low"], rows_per_key="degree", spread_by=["high"])
     return joined.select("high", F.col("least").alias("low")).distinct()
 
 
 def _relink_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
     below = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
-    joined = salted_join(edges, below, ["high"], rows_per_key="degree", spread_by=["low"])
+    joined = lookup_join(edges, below, ["high"], rows_per_key="degree", spread_by=["low"])
     source = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(source.alias("high"), F.col("least").alias("low")).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import MICROS_PER_SECOND, epoch_micros
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.schemas import ATTEMPT_KEY, BYTES, LONG, MOMENT, TEXT, record
 
 PUBLISH_TIMEOUT_MICROS = 10 * MICROS_PER_SECOND
@@ -22,6 +22,7 @@ DELIVERY_EVENT = record(
     cell=LONG,
     micros=LONG,
     logged_at=MOMENT,
+    log_offset=LONG,
     run_id=LONG,
     attempt_no=LONG,
     outcome=TEXT,
@@ -46,7 +47,7 @@ def delivery_events(attempts: DataFrame, messages: DataFrame) -> DataFrame:
         "outcome",
     )
     arrivals = messages.where(F.isnotnull("message_key")).select(
-        "message_key", epoch_micros(F.col("logged_at")).alias("micros"), "logged_at"
+        "message_key", epoch_micros(F.col("logged_at")).alias("micros"), "logged_at", "log_offset"
     )
     return sends.withColumn("cell", cell).unionByName(
         arrivals.withColumn("cell", F.explode(F.array(cell, cell - PUBLISH_TIMEOUT_MICROS))),
@@ -54,6 +55,19 @@ def delivery_events(attempts: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def in_touched_cells(events: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The ``events`` of every cell that has one of the ``new_events``, null keys included."""
+    cell = F.struct(*CELL).alias("_cell")
+    touched = lookup_join(
+        events.select("*", cell),
+        new_events.groupBy(cell).count(),
+        ["_cell"],
+        rows_per_key="count",
+        spread_by=["micros", *ATTEMPT_KEY, "log_offset"],
+    )
+    return touched.select(*events.columns)
+
+
 def match_deliveries(events: DataFrame) -> DataFrame:
     """One ``DELIVERY`` row per attempt in ``events``, which must consist of whole cells.
 
@@ -83,7 +97,7 @@ def match_deliveries(events: DataFrame) -> DataFrame:
         F.min("logged_at").over(cell.orderBy(F.desc("micros"))).alias("next_logged_at"),
     ).where((F.col("sends") > 0) & (F.col("matches") > 0))
     sends = events.where(F.isnotnull("outcome")).dropDuplicates(list(ATTEMPT_KEY))
-    joined = salted_join(
+    joined = lookup_join(
         sends, matched, [*CELL, "micros"], rows_per_key="sends", spread_by=ATTEMPT_KEY, how="left"
     )
     return joined.select(

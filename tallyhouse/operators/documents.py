@@ -43,9 +43,12 @@ REASONS = record(rejection=TEXT, faults=ArrayType(record(item_pos=INT, field=TEX
 
 def document_members() -> list[Column]:
     """The columns of an invoice under their document names, ready for ``to_json``."""
-    items = F.transform(
-        "line_items", lambda item: F.struct(*(item[f.column].alias(f.member) for f in ITEM_FIELDS))
-    )
+
+    def as_members(item: Column) -> Column:
+        members = F.struct(*(item[f.column].alias(f.member) for f in ITEM_FIELDS))
+        return F.when(item.isNotNull(), members)
+
+    items = F.transform("line_items", as_members)
     return [(items if f.elements else F.col(f.column)).alias(f.member) for f in INVOICE_FIELDS]
 
 

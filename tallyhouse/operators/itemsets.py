@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import with_costly_column
 from tallyhouse.operators.baskets import baskets_per_code, common_members
-from tallyhouse.operators.skew import salted_join, spread
+from tallyhouse.operators.skew import lookup_join, spread
 from tallyhouse.workspace import checkpoint
 
 
@@ -68,7 +68,7 @@ def _keep_frequent(projections: DataFrame, extensions: DataFrame) -> DataFrame:
     allowed = extensions.groupBy("prefix").agg(
         F.collect_list("code").alias("allowed"), F.sum("baskets").alias("reach")
     )
-    joined = salted_join(
+    joined = lookup_join(
         projections,
         allowed.where(F.array_size("allowed") > 1),
         ["prefix"],

@@ -107,14 +107,13 @@ def with_running(
         F.broadcast(carried), "_part", "left"
     )
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    merged = {
-        name: figure.merge(
-            F.col("_carried")[name],
-            figure.fold(name).over(in_slice.rowsBetween(Window.unboundedPreceding, figure.last_row)),
-        )
-        for name, figure in figures.items()
-    }
-    return joined.withColumns(merged).drop(_SLICE, "_part", "_carried")
+
+    def complete(name: str, figure: Running) -> Column:
+        frame = in_slice.rowsBetween(Window.unboundedPreceding, figure.last_row)
+        return figure.merge(F.col("_carried")[name], figure.fold(name).over(frame))
+
+    completed = {name: complete(name, figure) for name, figure in figures.items()}
+    return joined.withColumns(completed).drop(_SLICE, "_part", "_carried")
 
 
 def _carried_figures(

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 20_000
-MAX_SALTS = 8192
-MAX_HOT_KEYS = 10_000
+from tallyhouse.functions.money import or_zero
+from tallyhouse.workspace import checkpoint
+
+MAX_BROADCAST_BYTES = 32 << 20
+
+_SALTS_PER_PARTITION = 16
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -15,39 +18,47 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Giving the partition count stops Spark from merging partitions because they look small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     *,
-    rows_per_key: Column | str,
+    rows_per_key: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, splitting each hot key over many tasks.
+    """An ``inner`` or ``left`` join to a ``lookup`` with one row per key, safe for hot keys.
 
-    ``rows_per_key`` is a column of ``lookup`` that says roughly how many rows have the key. It
-    only steers the split and cannot change the result. The rows of a hot key are dealt out by a
-    hash of ``spread_by``, and its lookup row is repeated to match. Only the ``MAX_HOT_KEYS``
-    hottest keys are broadcast; any other key holds less than that fraction of the rows.
+    The lookup is computed now and measured. A small one is broadcast, and ``rows`` are not
+    shuffled at all. Otherwise the rows of each hot key are dealt out over many tasks by a hash of
+    ``spread_by``, and its lookup row is repeated to match.
 
-    ``how`` is ``inner`` or ``left``. ``lookup`` is read twice, so checkpoint it if it is costly.
+    ``rows_per_key`` is a column of ``lookup`` that says roughly how many rows have the key. It
+    only steers the split and cannot change the result.
     """
-    salts = F.ceil(F.try_divide(rows_per_key, F.lit(rows_per_salt)))
-    sized = lookup.withColumn("_salts", F.least(F.greatest(salts, F.lit(1)), F.lit(MAX_SALTS)))
-    hot = (
-        sized.where(F.col("_salts") > 1)
-        .select(*keys, "_salts")
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    lookup = checkpoint(lookup)
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    size, weight = lookup.agg(or_zero(F.sum(row_bytes)), or_zero(F.sum(rows_per_key))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    # Keys share a fixed budget of salts by weight. That bounds both the repeated lookup rows and
+    # the number of keys with more than one salt, which are all that is broadcast.
+    budget = _shuffle_partitions(rows) * _SALTS_PER_PARTITION
+    salts = F.greatest(F.ceil(F.col(rows_per_key) * (budget / max(weight, 1))), F.lit(1))
+    sized = lookup.withColumn("_salts", salts)
+    hot = sized.where(F.col("_salts") > 1).select(*keys, "_salts")
     # Rows with a null key match nothing, but a left join would still send them all to one task.
-    unmatched = (F.when(F.isnull(key), MAX_SALTS) for key in keys)
+    unmatched = (F.when(F.isnull(key), budget) for key in keys)
     salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", *unmatched, F.lit(1)))
     dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
     repeated = sized.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    joined = dealt.drop("_salts").join(repeated.hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt", "_salts")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """Upkeep of the store and of the tables derived from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.invoices import country_or_unknown, invoice_month, item_count
@@ -9,7 +9,8 @@ from tallyhouse.schemas import LONG
 from tallyhouse.sources.folders import Report
 from tallyhouse.sources.store import InvoiceStore, month_of_folder
 
-INVOICES_PER_FILE = 1_000_000
+MIN_INVOICES_PER_TASK = 5000
+MAX_INVOICES_PER_TASK = 1_000_000
 
 
 def compact(store: InvoiceStore, everything: bool = False) -> int:
@@ -25,7 +26,8 @@ def compact(store: InvoiceStore, everything: bool = False) -> int:
         return 0
     invoices = store.read_folders(loose).drop("folder")
     rows = invoices.count()
-    tasks = max(rows // INVOICES_PER_FILE + 1, min(rows // 1000 + 1, store.spark.sparkContext.defaultParallelism))
+    busy_cores = min(rows // MIN_INVOICES_PER_TASK, store.spark.sparkContext.defaultParallelism)
+    tasks = max(rows // MAX_INVOICES_PER_TASK + 1, busy_cores)
     arranged = invoices.repartitionByRange(tasks, invoice_month(), "invoice_no")
     store.write(state, arranged, replacing=loose, by_month=True, expected_rows=rows)
     return rows
@@ -53,21 +55,24 @@ def refresh_monthly_revenue(store: InvoiceStore, report: Report) -> DataFrame:
     state, counted = store.state(), report.note()
     progress = {"last_seq": state.last_seq, "corrections": state.corrections}
     if counted.get("corrections") != state.corrections:
-        table = _monthly_revenue(store.read(state)).withColumn("added_invoices", F.lit(0).cast(LONG))
+        table = _monthly_revenue(store.read(state), added=F.lit(0))
         report.publish({"monthly_revenue": table}, **progress)
     elif counted["last_seq"] < state.last_seq:
-        added = _monthly_revenue(store.read(state).where(F.col("ingest_seq") > counted["last_seq"]))
+        later = store.read(state).where(F.col("ingest_seq") > counted["last_seq"])
+        figures = ("invoice_count", "revenue", "added_invoices")
         table = (
             report.read("monthly_revenue")
-            .unionByName(added.withColumn("added_invoices", F.col("invoice_count")))
+            .unionByName(_monthly_revenue(later, added=F.count("*")))
             .groupBy("invoice_month", "country")
-            .agg(*(F.sum(name).alias(name) for name in ("invoice_count", "revenue", "added_invoices")))
+            .agg(*(F.sum(name).alias(name) for name in figures))
         )
         report.publish({"monthly_revenue": table}, **progress)
     return report.read("monthly_revenue")
 
 
-def _monthly_revenue(invoices: DataFrame) -> DataFrame:
+def _monthly_revenue(invoices: DataFrame, added: Column) -> DataFrame:
     return invoices.groupBy(invoice_month(), country_or_unknown()).agg(
-        F.count("*").alias("invoice_count"), amount_sum("invoice_total").alias("revenue")
+        F.count("*").alias("invoice_count"),
+        amount_sum("invoice_total").alias("revenue"),
+        added.cast(LONG).alias("added_invoices"),
     )

@@ -41,7 +41,7 @@ class PrepareCounts(NamedTuple):
 
 
 def write_clean_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Classify raw lines in one pass, write them with a subfolder per status, and read them back."""
+    """Classify raw lines in one pass, write a subfolder per status, and read them all back."""
     classified = classify_lines(lines)
     classified.write.partitionBy("status").parquet(folder)
     written = lines.sparkSession.read.schema(classified.schema).parquet(folder)

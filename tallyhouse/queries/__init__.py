@@ -3,8 +3,8 @@
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. A query that runs a job does
 so in a new folder under ``spark.checkpoint.dir`` and never changes ``data_dir``.
 
-Where SQL can state a query's result, the constant ``<NAME>_SQL`` beside it does so for DuckDB, over
-views named after the tables. The tests compare the two.
+Where SQL can state a query's result, the constant ``<NAME>_SQL`` beside it does so for DuckDB,
+over views named after the tables. The tests compare the two.
 """
 
 import importlib
@@ -19,11 +19,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every query in this package, by name."""
-    modules = (importlib.import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
     return {
         name: function
-        for module in modules
-        for name, function in vars(module).items()
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

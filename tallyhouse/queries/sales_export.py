@@ -185,7 +185,8 @@ LINKED_CUSTOMERS_SQL = f"""
 WITH RECURSIVE {sql.USABLE_LINES},
 seen AS (SELECT DISTINCT invoice_no, customer_id FROM usable_lines),
 links AS (
-    SELECT DISTINCT a.customer_id, b.customer_id AS other FROM seen a JOIN seen b USING (invoice_no)),
+    SELECT DISTINCT a.customer_id, b.customer_id AS other
+    FROM seen a JOIN seen b USING (invoice_no)),
 reach AS (
     SELECT * FROM links
     UNION

@@ -193,7 +193,8 @@ INVOICES = f"""invoices AS (
 
 PURCHASES = f"""{INVOICES},
 purchases AS (
-    SELECT * FROM invoices WHERE customer_id IS NOT NULL AND invoice_day IS NOT NULL AND total > 0)"""
+    SELECT * FROM invoices
+    WHERE customer_id IS NOT NULL AND invoice_day IS NOT NULL AND total > 0)"""
 
 ITEMS = """items AS (
     SELECT * EXCLUDE (line_items), generate_subscripts(line_items, 1)::INT AS item_pos,
@@ -202,7 +203,8 @@ ITEMS = """items AS (
 
 BASKET_PAIRS = f"""{ITEMS},
 members AS (
-    SELECT DISTINCT invoice_no, stock_code FROM items WHERE quantity > 0 AND stock_code IS NOT NULL),
+    SELECT DISTINCT invoice_no, stock_code FROM items
+    WHERE quantity > 0 AND stock_code IS NOT NULL),
 codes AS (SELECT stock_code, count(*) AS baskets FROM members GROUP BY stock_code),
 pairs AS (
     SELECT code_a, code_b, pair_baskets, a.baskets AS baskets_a, b.baskets AS baskets_b

@@ -52,7 +52,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped = LogIngest(store, folder)
     log.release()
     stopped.catch_up(log.stream())
-    stopped.write_batch(stopped.transform(log.release()), batch_id=1)
+    stopped.process(stopped.transform(log.release()), batch_id=1)
 
     restarted = LogIngest(store, folder)
     restarted.catch_up(log.stream())

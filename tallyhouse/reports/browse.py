@@ -20,8 +20,16 @@ def invoice_summary(invoices: DataFrame) -> DataFrame:
 
 def invoice_headers(invoices: DataFrame, label: Column | str) -> DataFrame:
     """Each invoice's number, a ``label`` such as where it came from, and its header as stored."""
-    header = ("customer_id", "invoice_date", "country", item_count(), "invoice_total", "received_at")
-    return invoices.select("invoice_no", label, *header)
+    return invoices.select(
+        "invoice_no",
+        label,
+        "customer_id",
+        "invoice_date",
+        "country",
+        item_count(),
+        "invoice_total",
+        "received_at",
+    )
 
 
 def origin(last_seq: int, later: str) -> Column:

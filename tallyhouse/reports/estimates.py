@@ -54,11 +54,9 @@ def total_quantiles(
     )
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percents]))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles))
-    return sketches.select("country", "invoice_count", by_percent.alias("pct", "units")).select(
-        "country",
-        "pct",
-        "invoice_count",
-        (F.col("units").cast("decimal(18,0)") / _UNITS_PER_DOLLAR).cast(AMOUNT).alias("approx_total"),
+    total = (F.col("units").cast("decimal(18,0)") / _UNITS_PER_DOLLAR).cast(AMOUNT)
+    return sketches.select("*", by_percent.alias("pct", "units")).select(
+        "country", "pct", "invoice_count", total.alias("approx_total")
     )
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions.money import amount_sum, line_total, or_zero
 from tallyhouse.functions.numerals import to_amount, to_truncated_integer
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lines import classify_lines, is_missing, kept_lines, lacks_key
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.schemas import INT, LONG
 from tallyhouse.sources.csv_files import SALES_HEADER
 from tallyhouse.workspace import checkpoint
@@ -122,6 +122,6 @@ def _disputed(variants: DataFrame, *fields: str) -> DataFrame:
         F.min(F.struct("line_seq", *fields)).alias("header"), F.count("*").alias("variants")
     )
     disputed = headers.where(F.col("variants") > 1)
-    return salted_join(
+    return lookup_join(
         variants, disputed, ["invoice_no"], rows_per_key="variants", spread_by=["line_seq"]
     )

@@ -9,7 +9,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.documents import INVOICE_FIELDS, ITEM_FIELDS
 from tallyhouse.operators.json_reader import json_at, with_parsed_json
 from tallyhouse.operators.messages import MESSAGE_FIELDS, decode_messages, usable_messages
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.schemas import BYTES, LOG_ORDER
 from tallyhouse.workspace import checkpoint
 
@@ -47,10 +47,8 @@ def duplicate_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
     )
     in_store = stored.select("invoice_no", F.struct("invoice_total").alias("stored"))
     is_stored = F.isnotnull("stored")
-    contested = checkpoint(
-        firsts.join(in_store, "invoice_no", "left").where(is_stored | (F.col("offers") > 1))
-    )
-    turned_away = salted_join(
+    contested = firsts.join(in_store, "invoice_no", "left").where(is_stored | (F.col("offers") > 1))
+    turned_away = lookup_join(
         offers, contested, ["invoice_no"], rows_per_key="offers", spread_by=_POSITION
     ).where(is_stored | (F.struct(*LOG_ORDER) != F.col("first")))
     kept_total = F.when(is_stored, F.col("stored.invoice_total")).otherwise(F.col("first_total"))
@@ -106,7 +104,8 @@ def message_field_census(messages: DataFrame) -> DataFrame:
         F.when(F.col("index") == 0, "invoice").otherwise("item").alias("scope"),
         F.explode("object").alias("field_name", "value"),
     )
-    census = members.groupBy("scope", "field_name", json_type(F.col("value")).alias("json_type")).agg(
+    written_as = json_type(F.col("value")).alias("json_type")
+    census = members.groupBy("scope", "field_name", written_as).agg(
         F.count("*").alias("occurrences"),
         F.min("logged_at").alias("first_logged_at"),
         F.max("logged_at").alias("last_logged_at"),
@@ -150,13 +149,17 @@ def amended_resends(messages: DataFrame) -> DataFrame:
         usable_messages(messages)
         .select("invoice_no", version.alias("version"))
         .groupBy("invoice_no")
-        .agg(F.min("version").alias("first"), F.max("version").alias("last"), F.count("*").alias("n"))
+        .agg(
+            F.min("version").alias("first"),
+            F.max("version").alias("last"),
+            F.count("*").alias("message_count"),
+        )
     )
     first, last = F.col("first"), F.col("last")
     changes = (F.when(~first[name].eqNullSafe(last[name]), name) for name in compared)
     return ends.select(
         "invoice_no",
-        F.col("n").alias("message_count"),
+        "message_count",
         F.concat_ws(",", *changes).alias("changed_fields"),
         first.invoice_total.alias("first_total"),
         last.invoice_total.alias("last_total"),

@@ -80,12 +80,16 @@ def top_customers(invoices: DataFrame, k: int = 10) -> DataFrame:
 
 def recent_invoices(invoices: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` invoices stored last, whatever their dates, formatted for display."""
-    shown = invoices.select(
-        "ingest_seq", "invoice_no", "customer_id", "country", item_count(), total_or_zero(), "invoice_date"
+    narrow = invoices.select("*", item_count()).drop("line_items")
+    return _top(narrow, [F.desc("ingest_seq")], k).select(
+        "place",
+        "invoice_no",
+        "customer_id",
+        "country",
+        "item_count",
+        dollars(total_or_zero()).alias("total_text"),
+        "invoice_date",
     )
-    latest = _top(shown, [F.desc("ingest_seq")], k).drop("ingest_seq")
-    formatted = latest.withColumn("invoice_total", dollars("invoice_total"))
-    return formatted.withColumnRenamed("invoice_total", "total_text")
 
 
 def country_shares(invoices: DataFrame, k: int = 10) -> DataFrame:
@@ -115,7 +119,9 @@ def total_histogram(invoices: DataFrame, bins: int = 50) -> DataFrame:
     """
     totals = invoices.select(total_or_zero())
     smallest, largest = F.min("invoice_total"), F.max("invoice_total")
-    extent = totals.agg(F.struct(smallest.alias("lo"), (largest - smallest).alias("span")).alias("extent"))
+    extent = totals.agg(
+        F.struct(smallest.alias("lo"), (largest - smallest).alias("span")).alias("extent")
+    )
     lo, span = F.col("extent.lo"), F.col("extent.span")
 
     position = F.call_function("div", (F.col("invoice_total") - lo) * bins, F.nullifzero(span))

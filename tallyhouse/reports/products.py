@@ -19,7 +19,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.items import unnest_items
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.ordering import max_before, with_running
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.workspace import checkpoint
 
 
@@ -58,7 +58,8 @@ def product_catalog(invoices: DataFrame) -> DataFrame:
     variants = checkpoint(
         unnest_items(invoices)
         .where(F.isnotnull("stock_code"))
-        .groupBy("stock_code", F.nullif("description", F.lit("")).alias("description"), "unit_price")
+        .withColumn("description", F.nullif("description", F.lit("")))
+        .groupBy("stock_code", "description", "unit_price")
         .agg(
             F.count("*").alias("lines"),
             F.sum(F.greatest(quantity, F.lit(0))).alias("units_sold"),
@@ -85,7 +86,6 @@ def match_returns(invoices: DataFrame) -> DataFrame:
     are never paired: they are sorted into one history per customer and product, in which each
     return looks back to the last sale.
     """
-    history = ["customer_id", "stock_code"]
     items = unnest_items(
         invoices,
         "invoice_no",
@@ -93,32 +93,35 @@ def match_returns(invoices: DataFrame) -> DataFrame:
         "customer_id",
         "invoice_date",
         fields=("stock_code", "quantity", "unit_price"),
+    ).withColumn("history", F.xxhash64("customer_id", "stock_code"))
+    is_return = F.col("quantity") < 0
+    is_sale = (F.col("quantity") > 0) & F.isnotnull("customer_id") & F.isnotnull("stock_code")
+    # Few products ever come back, and only their sales are worth sorting. Should two histories
+    # share a hash, that merely keeps a few sales too many.
+    returned = (
+        items.groupBy("history")
+        .agg(F.count("*").alias("items"), F.bool_or(is_return).alias("has_return"))
+        .where("has_return")
     )
-    is_return, is_sale = F.col("quantity") < 0, F.col("quantity") > 0
-    # Few products ever come back, and only their sales are worth sorting.
-    returned = checkpoint(
-        items.groupBy(*history)
-        .agg(
-            F.count_if(is_sale).alias("sales"),
-            F.max(F.when(is_return, F.col("invoice_date"))).alias("last_return"),
-        )
-        .where(F.isnotnull("last_return") & (F.col("sales") > 0))
+    relevant = lookup_join(
+        items.where(is_return | (is_sale & F.isnotnull("invoice_date"))),
+        returned,
+        ["history"],
+        rows_per_key="items",
+        spread_by=["ingest_seq", "item_pos"],
     )
-    sales = salted_join(
-        items.where(is_sale), returned, history, rows_per_key="sales", spread_by=["ingest_seq"]
-    ).where(F.col("invoice_date") <= F.col("last_return"))
-
     sale = F.struct("invoice_date", "ingest_seq", "item_pos", "invoice_no", "unit_price")
     matched = with_running(
-        sales.select(*items.columns).union(items.where(is_return)),
-        history,
+        checkpoint(relevant),
+        ["customer_id", "stock_code"],
         ["invoice_date", is_return, "ingest_seq", "item_pos"],
         sale=max_before(F.when(is_sale, sale)),
     )
     return matched.where(is_return).select(
         "invoice_no",
         "item_pos",
-        *history,
+        "customer_id",
+        "stock_code",
         "quantity",
         F.col("sale.invoice_no").alias("sale_invoice_no"),
         F.col("sale.item_pos").alias("sale_item_pos"),
@@ -133,7 +136,8 @@ def product_pairs(invoices: DataFrame, min_baskets: int = 5) -> DataFrame:
     code_counts = checkpoint(baskets_per_code(baskets))
     pairs = with_code_counts(recurring_pairs(baskets, code_counts, min_baskets), code_counts)
     all_baskets = baskets.agg(F.count("*").cast("double")).scalar()
-    lift = F.col("pair_baskets") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("pair_baskets") * all_baskets / by_chance
     return pairs.select(
         "code_a", "code_b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift")
     )

@@ -8,7 +8,7 @@ from tallyhouse.functions.dates import seconds_between
 from tallyhouse.functions.invoices import invoice_day, item_count, item_fields
 from tallyhouse.functions.money import line_total, or_zero
 from tallyhouse.operators.ordering import group_sum, running_sum, with_running
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.schemas import DAY, LONG, WIDE_AMOUNT
 from tallyhouse.workspace import checkpoint
 
@@ -70,7 +70,7 @@ def double_billing(invoices: DataFrame) -> DataFrame:
         F.min_by("invoice_no", "ingest_seq").alias("original_invoice_no"),
         F.count("*").alias("billed"),
     )
-    twins = salted_join(
+    twins = lookup_join(
         sales,
         originals.where(F.col("billed") > 1),
         sale,

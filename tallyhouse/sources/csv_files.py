@@ -36,10 +36,11 @@ _SUMMARY_SCHEMA = record(
     ReceivedAt=MOMENT,
 )
 
-# Left to itself, Spark escapes quotes with a backslash and trims fields when it writes.
+# Left to itself, Spark escapes quotes with a backslash, trims fields and loses NUL characters.
 _RFC_4180 = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

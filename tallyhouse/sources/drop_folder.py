@@ -22,8 +22,8 @@ DOCUMENT_ENDING = ".json"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-# Characters that would hide a file, move it to another folder or upset Hadoop's paths.
-_UNSAFE = re.compile(r"^[_.]|[%/\\:\x00-\x1f]")
+# Characters that would move a file to another folder or upset Hadoop's paths.
+_UNSAFE = re.compile(r"[%/\\:\x00-\x1f]")
 
 
 def is_document_file() -> Column:
@@ -37,8 +37,9 @@ def document_file_name(invoice_no: Column) -> Column:
 
 
 def unescape_name(name: Column) -> Column:
-    """Undo the percent-encoding of a file name."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    """The name that :func:`write_files` was given for a file."""
+    unmarked = F.regexp_replace(name, "^%(?=[_.])", "")
+    return F.url_decode(F.replace(unmarked, F.lit("+"), F.lit("%2B")))
 
 
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,8 @@ def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` under its ``file_name``, and return the number of files.
 
     Spark's writers choose their own file names, so the tasks write through Arrow instead. A
-    retried task writes the same bytes again. Unsafe characters in a name are percent-encoded.
+    retried task writes the same bytes again. Unsafe characters in a name are percent-encoded,
+    and a name that would be hidden gets a leading ``%``.
     """
     spark = files.sparkSession
     folders.make_folder(spark, folder)
@@ -75,6 +77,7 @@ def write_files(files: DataFrame, folder: str) -> int:
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"], strict=True):
                 safe = _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name.as_py())
+                safe = re.sub(r"^(?=[_.])", "%", safe)
                 with file_system.open_output_stream(f"{root}/{safe}", compression=None) as file:
                     file.write(content.as_py())
             yield pa.record_batch({"written": [batch.num_rows]})

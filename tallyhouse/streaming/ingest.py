@@ -25,9 +25,9 @@ class StoreIngest(StreamJob):
     """Stores the first offer of each invoice number and accounts for all other offers.
 
     ``quarantine`` holds unusable input as it came, ``duplicates`` the invoices whose number was
-    taken, and ``audit`` the counts of each non-empty batch. The store is written last: if a batch
-    is replayed, either it finds the store unchanged and decides as before, or these three tables
-    have the batch already and every number is taken.
+    taken, and ``audit`` the counts of each non-empty batch. The audit row closes a batch's
+    accounts, and only then is the store written. A replayed batch, to which its own invoices look
+    like duplicates, therefore changes nothing.
     """
 
     def __init__(
@@ -43,20 +43,27 @@ class StoreIngest(StreamJob):
         self.audit = BatchTable(self.spark, f"{folder}/audit", _AUDIT)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = batch.agg(F.count("*"), F.count("rejection")).first()
         offers = documents.accepted(batch).select(*self.duplicates.schema.names)
         plan = self.store.plan_insert(offers, self._order)
+        if not self.audit.has(batch_id):
+            self._account_for(batch, plan, batch_id)
+        self.store.insert(plan)
+
+    def _account_for(self, batch: DataFrame, plan: Insert, batch_id: int) -> None:
+        rows, rejected = batch.agg(F.count("*"), F.count("rejection")).first()
         duplicates = rows - rejected - plan.inserted
         if rejected:
             self.quarantine.append(documents.rejected(batch), batch_id)
         if duplicates:
             self.duplicates.append(plan.duplicates, batch_id)
-        counts = dict(zip(_AUDIT.names, (rows, plan.inserted, duplicates, rejected), strict=True))
-        self.audit.append(single_row(self.spark, **counts), batch_id)
-        self._store_invoices(plan, batch_id)
-
-    def _store_invoices(self, plan: Insert, batch_id: int) -> None:
-        self.store.insert(plan)
+        counts = single_row(
+            self.spark,
+            row_count=rows,
+            inserted=plan.inserted,
+            duplicates=duplicates,
+            rejected=rejected,
+        )
+        self.audit.append(counts, batch_id)
 
 
 class LogIngest(StoreIngest):
@@ -92,6 +99,6 @@ class FolderIngest(StoreIngest):
         }
         return checked.withColumns(dates).select(*self._columns)
 
-    def _store_invoices(self, plan: Insert, batch_id: int) -> None:
+    def _account_for(self, batch: DataFrame, plan: Insert, batch_id: int) -> None:
         self.origins.append(plan.invoices, batch_id)
-        self.store.insert(plan)
+        super()._account_for(batch, plan, batch_id)

@@ -21,6 +21,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.streaming.job import TRIGGER_SECONDS, StreamJob
 from tallyhouse.streaming.tables import BatchTable, LiveTable
+from tallyhouse.workspace import checkpoint
 
 _COUNTERS = record(total_invoices_sent=LONG, total_revenue=WIDE_AMOUNT, send_errors=LONG)
 
@@ -167,7 +168,7 @@ class DeliveryCheck(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._events.update(batch, batch_id)
-        touched = self._events.read_matching(batch, deliveries.CELL)
+        touched = checkpoint(deliveries.in_touched_cells(self._events.read(), batch))
         self.deliveries.update(deliveries.match_deliveries(touched), batch_id)
 
         judged = self.deliveries.read_batch(batch_id)

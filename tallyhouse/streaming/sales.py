@@ -4,28 +4,18 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.invoices import country_or_unknown, invoice_day
+from tallyhouse.functions.invoices import country_or_unknown, invoice_day, item_fields
 from tallyhouse.functions.money import amount_sum, or_zero
 from tallyhouse.operators.messages import usable_messages
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.uniqueness import new_invoices
 from tallyhouse.reports.estimates import SKETCH_BITS
-from tallyhouse.schemas import (
-    AMOUNT,
-    BYTES,
-    DAY,
-    INT,
-    LOG_ORDER,
-    LONG,
-    MOMENT,
-    TEXT,
-    WIDE_AMOUNT,
-    record,
-)
+from tallyhouse.schemas import BYTES, DAY, INT, LOG_ORDER, LONG, MOMENT, TEXT, WIDE_AMOUNT, record
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.tables import BEFORE_FIRST_BATCH, LiveTable
+from tallyhouse.workspace import checkpoint
 
 LATE_AFTER_HOURS = 168
 
@@ -34,22 +24,21 @@ class LiveSales(StreamJob):
     """Keeps ``totals`` current with the first message of each invoice number in log order.
 
     Spark's streaming ``dropDuplicates`` keeps any one of the repeats within a batch, and resends
-    may be amended. So each batch notes its new invoices in a ledger, and then adds what the
-    ledger says to the totals that they touch. Either step is skipped if it is replayed.
+    may be amended. So each batch adds the invoices that a ledger of numbers lacks to the totals
+    that they touch, and only then enters them in the ledger. A replayed step is skipped.
 
     A subclass names the ``facts`` that it needs of an invoice, and the ``keys`` and ``figures``
     of its totals.
     """
 
-    facts: StructType
+    facts: tuple[str, ...]
     keys: StructType
     figures: StructType
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        entry = StructType([*record(invoice_no=TEXT), *self.facts])
         total = StructType([*self.keys, *self.figures])
-        self._ledger = LiveTable(spark, f"{folder}/ledger", entry)
+        self._ledger = LiveTable(spark, f"{folder}/ledger", record(invoice_no=TEXT))
         self.totals = LiveTable(spark, f"{folder}/totals", total, self.keys.names)
 
     @abstractmethod
@@ -65,19 +54,19 @@ class LiveSales(StreamJob):
         return self.totals.read()
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        columns = dict.fromkeys([*LOG_ORDER, *self._ledger.schema.names])
+        columns = dict.fromkeys(["invoice_no", *LOG_ORDER, *self.facts])
         return usable_messages(messages).select(*columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.update(new_invoices(batch, LOG_ORDER, self._ledger.read()), batch_id)
-        delta = self.summarise(self._ledger.read_batch(batch_id))
-        self.totals.accumulate(delta, batch_id, **self.merges())
+        new = checkpoint(new_invoices(batch, LOG_ORDER, self._ledger.read()))
+        self.totals.accumulate(self.summarise(new), batch_id, **self.merges())
+        self._ledger.update(new, batch_id)
 
 
 class CountryRevenue(LiveSales):
     """All countries, ranked by revenue in the table ``ranking``."""
 
-    facts = record(country=TEXT, invoice_total=AMOUNT)
+    facts = ("country", "invoice_total")
     keys = record(country=TEXT)
     figures = record(invoice_count=LONG, revenue=WIDE_AMOUNT)
 
@@ -103,14 +92,15 @@ class CountryRevenue(LiveSales):
 class CustomerTotals(LiveSales):
     """Invoices, spend and latest invoice date per customer."""
 
-    facts = record(customer_id=LONG, invoice_date=MOMENT, invoice_total=AMOUNT)
+    facts = ("customer_id", "invoice_date", "invoice_total")
     keys = record(customer_id=LONG)
     figures = record(invoice_count=LONG, total_spent=WIDE_AMOUNT, last_invoice_date=MOMENT)
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with invoices that are stored already. Has no effect once the stream has run."""
-        self._ledger.replace(stored.select("invoice_no"), BEFORE_FIRST_BATCH)
-        self.totals.replace(self.summarise(stored), BEFORE_FIRST_BATCH)
+        if not self._ledger.has(BEFORE_FIRST_BATCH):
+            self.totals.seed(self.summarise(stored))
+            self._ledger.seed(stored)
 
     def summarise(self, invoices: DataFrame) -> DataFrame:
         return invoices.groupBy("customer_id").agg(
@@ -126,7 +116,7 @@ class CustomerTotals(LiveSales):
 class DailyRevenue(LiveSales):
     """Revenue per invoice day. A late invoice corrects its day, however old that is."""
 
-    facts = record(invoice_date=MOMENT, invoice_total=AMOUNT, logged_at=MOMENT)
+    facts = ("invoice_date", "invoice_total", "logged_at")
     keys = record(invoice_day=DAY)
     figures = record(invoice_count=LONG, revenue=WIDE_AMOUNT, late_invoices=LONG)
 
@@ -143,10 +133,14 @@ class DailyRevenue(LiveSales):
 class ProductSales(LiveSales):
     """Lines, invoices, net units and revenue per product."""
 
-    facts = record(line_items=ArrayType(record(stock_code=TEXT, quantity=INT, total_price=AMOUNT)))
+    facts = ("line_items",)
     keys = record(stock_code=TEXT)
     figures = record(line_count=LONG, invoice_count=LONG, net_units=LONG, revenue=WIDE_AMOUNT)
 
+    def transform(self, messages: DataFrame) -> DataFrame:
+        needed = item_fields("stock_code", "quantity", "total_price")
+        return super().transform(messages).withColumn("line_items", needed)
+
     def summarise(self, invoices: DataFrame) -> DataFrame:
         items = invoices.select("invoice_no", F.inline("line_items"))
         return (
@@ -164,7 +158,7 @@ class ProductSales(LiveSales):
 class ApproximateOverview(LiveSales):
     """The five headline figures. Distinct counts are estimated, with null as one value."""
 
-    facts = record(customer_id=LONG, country=TEXT, item_count=INT, invoice_total=AMOUNT)
+    facts = ("customer_id", "country", "item_count", "invoice_total")
     keys = record()
     figures = record(
         total_invoices=LONG,

@@ -24,11 +24,14 @@ class BatchTable:
         self.path = path
         self.schema = schema
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the table has taken this batch."""
+        return folders.exists(self.spark, self._folder(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless the table has that batch."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        if not folders.exists(self.spark, folder):
-            with folders.staged(self.spark, folder) as staging:
+        if not self.has(batch_id):
+            with folders.staged(self.spark, self._folder(batch_id)) as staging:
                 conform(rows, self.schema).write.parquet(staging)
 
     def read(self) -> DataFrame:
@@ -38,6 +41,9 @@ class BatchTable:
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
 
 class LiveTable:
     """A table that a stream keeps current.
@@ -71,13 +77,6 @@ class LiveTable:
         names = self._live_folders()
         return self._current(self._scan(names), names)
 
-    def read_matching(self, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows that agree with a probe on some key ``columns``, null equal to null."""
-        names, key = self._live_folders(), F.struct(*columns)
-        wanted = probes.select(key.alias("_wanted")).distinct()
-        matching = self._scan(names).join(wanted, key == F.col("_wanted"), "left_semi")
-        return self._current(matching, names)
-
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that the batch in progress has written."""
         latest = self._scan(self._live_folders()[-1:])
@@ -98,6 +97,10 @@ class LiveTable:
         if not self.has(batch_id):
             self._write(self._stamped(rows, batch_id), batch_id, keeping=[])
 
+    def seed(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, as it is before the first batch."""
+        self._write(self._stamped(rows, BEFORE_FIRST_BATCH), BEFORE_FIRST_BATCH, keeping=[])
+
     def accumulate(self, delta: DataFrame, batch_id: int, **merges: Column) -> None:
         """Add a batch's figures to those with the same keys, or to the only row if there are none.
 
@@ -107,18 +110,27 @@ class LiveTable:
         figures = (name for name in self.schema.names if name not in self.keys)
         merged = [merges.get(name, F.sum(name)).alias(name) for name in figures]
         if self.keys:
-            touched = self.read_matching(delta, self.keys).unionByName(delta)
+            touched = self._read_keys_of(delta).unionByName(delta)
             self.update(touched.groupBy(*self.keys).agg(*merged), batch_id)
         else:
             self.replace(self.read().unionByName(delta).agg(*merged), batch_id)
 
+    def _read_keys_of(self, rows: DataFrame) -> DataFrame:
+        # Compared as structs, so that a null key finds its row.
+        names, key = self._live_folders(), F.struct(*self.keys)
+        wanted = rows.select(key.alias("_wanted"))
+        matching = self._scan(names).join(wanted, key == F.col("_wanted"), "left_semi")
+        return self._current(matching, names)
+
     def _live_folders(self) -> list[str]:
         return self._versions.note().get("folders", [])
 
     def _scan(self, names: list[str]) -> DataFrame:
         schema = _with_batch_id(self.schema)
-        paths = [f"{self._versions.path}/{name}" for name in names]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
+        if not names:
+            return empty(self.spark, schema)
+        paths = (f"{self._versions.path}/{name}" for name in names)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _current(self, rows: DataFrame, names: list[str]) -> DataFrame:
         return (self._newest(rows) if len(names) > 1 else rows).drop("batch_id")
