@@ -8,12 +8,15 @@ import typing
 from collections.abc import Sequence
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallyhouse import commands
 from tallyhouse.session import build_session
+from tallyhouse.sources.store import StoreChanged
 
 _SHOWN_ROWS = 1000
+_USER_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, StoreChanged, ValueError)
 
 _OPTION_HELP = {
     "copy_of": "a store or Parquet table to copy",
@@ -24,6 +27,7 @@ _OPTION_HELP = {
     "limit": "try only the first so many files by name; 0 means all",
     "max_total": "highest total to include",
     "min_total": "lowest total to include; 0 unless given",
+    "mirror_to": "also copy new invoices to this MongoDB database.collection",
     "no_line_breaks": "no field holds a line break, so large files may be split between tasks",
     "output": "a new folder for the whole result",
     "resets": "the table that reset-counters writes",
@@ -58,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(dict(pair.partition("=")[::2] for pair in arguments.pop("conf")))
     try:
         _show(arguments.pop("command")(spark, **arguments))
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except _USER_ERRORS as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

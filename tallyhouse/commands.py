@@ -2,15 +2,17 @@
 
 Each takes a session and then its arguments: positional ones are paths or names, and keyword-only
 ones become options. A ``log`` is a folder or ``kafka://servers/topic``. A ``job`` is the folder
-for a stream's progress and tables.
+for a stream's progress and tables. A MongoDB ``namespace`` is ``database.collection``.
 """
 
 from collections.abc import Callable, Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import dashboard, maintenance, store_loads
+from tallyhouse.plans.admission import PublishCounts, publish_documents
 from tallyhouse.plans.end_to_end import run_end_to_end
 from tallyhouse.plans.load_files import FileLoader, LoadCounts
 from tallyhouse.plans.prepare import PrepareCounts, prepare_invoices
@@ -52,6 +54,11 @@ def prepare(
     )
 
 
+def publish(spark: SparkSession, documents: str, log: str, output: str) -> PublishCounts:
+    """Validate a folder of JSON Lines invoices and publish the good ones."""
+    return publish_documents(spark, documents, open_log(spark, log), output)
+
+
 def load(spark: SparkSession, folder: str, log: str, history: str, *, limit: int = 0) -> LoadCounts:
     """Validate a folder of invoice files and publish the good ones."""
     return FileLoader(spark, open_log(spark, log), history).load_folder(folder, limit)
@@ -67,10 +74,17 @@ def admit(
 
 
 def ingest(
-    spark: SparkSession, log: str, store: str, job: str, *, follow: bool = False
+    spark: SparkSession,
+    log: str,
+    store: str,
+    job: str,
+    *,
+    follow: bool = False,
+    mirror_to: str | None = None,
 ) -> DataFrame:
     """Stream the message log into the store."""
-    stream = LogIngest(InvoiceStore(spark, store).ensure(), job)
+    mirror = partial(mongodb.write_collection, namespace=mirror_to) if mirror_to else None
+    stream = LogIngest(InvoiceStore(spark, store).ensure(), job, mirror)
     _run(stream, follow, open_log(spark, log).stream())
     return stream.audit.read().orderBy("batch_id", ascending=False)
 
@@ -124,14 +138,14 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     return Versions(spark, path).superseded()
 
 
-def import_mongodb(spark: SparkSession, database: str, collection: str, store: str) -> None:
+def import_mongodb(spark: SparkSession, namespace: str, store: str) -> None:
     """Start a store as a copy of a MongoDB collection."""
-    InvoiceStore(spark, store).create(mongodb.read_collection(spark, database, collection))
+    InvoiceStore(spark, store).create(mongodb.read_collection(spark, namespace))
 
 
-def export_mongodb(spark: SparkSession, store: str, database: str, collection: str) -> None:
+def export_mongodb(spark: SparkSession, store: str, namespace: str) -> None:
     """Copy the store to a MongoDB collection."""
-    mongodb.write_collection(read_invoices(spark, store), database, collection)
+    mongodb.write_collection(read_invoices(spark, store), namespace)
 
 
 def overview(spark: SparkSession, store: str, report: str) -> list[DataFrame]:

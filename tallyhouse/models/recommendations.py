@@ -1,7 +1,7 @@
 """Product recommendations by item-to-item collaborative filtering.
 
-The method follows Linden, Smith and York (IEEE Internet Computing, 2003). Each product learns a
-few companions, those most likely to be in a basket that holds it, and each purchase votes for its
+The method follows Linden, Smith and York (IEEE Internet Computing, 2003). Each product learns
+its companions, those likely to be in a basket that holds it, and each purchase votes for its
 product's companions. The work grows with purchases, never with customers times products.
 """
 
@@ -45,25 +45,27 @@ class Recommender(NamedTuple):
         return cls(*Report(spark, path).read_together(*cls._fields))
 
 
-def fit_recommender(invoices: DataFrame, companions: int = 20, min_baskets: int = 3) -> Recommender:
+def fit_recommender(
+    invoices: DataFrame, min_baskets: int = 3, min_chance: float = 0.07
+) -> Recommender:
     """Learn from the invoices that have a customer.
 
-    ``companions`` is the size of the model, chosen for accuracy: longer lists let best sellers
-    drown out what is particular to a product.
+    A product's companions are all that share ``min_baskets`` and ``min_chance`` of its baskets.
+    They cannot number more than its mean basket size divided by ``min_chance``.
     """
     known = invoices.where(F.isnotnull("customer_id"))
     baskets = to_baskets(known)
     code_counts = checkpoint(baskets_per_code(baskets))
-    closest_first = Window.partitionBy("code").orderBy(F.desc("pair_baskets"), "companion")
-    chance = F.floor(F.col("pair_baskets") / F.col("baskets") * _CERTAIN).alias("chance")
+    pairs = recurring_pairs(baskets, code_counts, min_baskets).select(
+        both_ways().alias("code", "companion"), "pair_baskets"
+    )
+    chance = F.col("pair_baskets") / F.col("baskets")
+    partner = F.struct("companion", F.floor(chance * _CERTAIN).alias("chance"))
     partners = (
-        recurring_pairs(baskets, code_counts, min_baskets)
-        .select(both_ways().alias("code", "companion"), "pair_baskets")
-        .withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= companions)
-        .join(code_counts, "code")
+        lookup_join(pairs, code_counts, ["code"], rows_per_key="baskets", spread_by=["companion"])
+        .where(chance >= min_chance)
         .groupBy("code", "baskets")
-        .agg(F.collect_list(F.struct("companion", chance)).alias("partners"))
+        .agg(F.collect_list(partner).alias("partners"))
     )
     buyers = _bought(known).groupBy("code").agg(F.count("*").alias("buyers"))
     return Recommender(partners, number_rows(buyers, [F.desc("buyers"), "code"], "rank").rows)

@@ -1,16 +1,21 @@
-"""Admit posted invoices: validate them, answer each request and publish the valid ones."""
+"""Admit invoices: validate them, answer each request and publish the valid ones."""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators import documents
 from tallyhouse.operators.messages import encode_messages
 from tallyhouse.schemas import AMOUNT, INT, LONG, MOMENT, REQUEST, TEXT, record
+from tallyhouse.sources import folders
 from tallyhouse.sources.message_log import MessageLog
 from tallyhouse.workspace import cached
 
+# The wording that senders expect in the receipt of an accepted invoice.
+_ACCEPTED_TEXT = "Invoice %s sent to Kafka successfully"
+
 RECEIPT = record(
     request_id=LONG,
     status=TEXT,
@@ -24,6 +29,14 @@ RECEIPT = record(
 )
 
 
+class PublishCounts(NamedTuple):
+    """What became of a folder of documents."""
+
+    documents_read: int
+    published: int
+    rejected: int
+
+
 class Validated(NamedTuple):
     """The two tables that validation writes."""
 
@@ -46,7 +59,7 @@ def receipts(checked: DataFrame, topic: str) -> DataFrame:
     """The answer to each checked request. A rejected one gets nothing but its status."""
     is_accepted = F.isnull("rejection")
     details = {
-        "message": F.format_string("Invoice %s sent to Kafka successfully", "invoice_no"),
+        "message": F.format_string(_ACCEPTED_TEXT, "invoice_no"),
         "invoice_no": F.col("invoice_no"),
         "customer_id": F.col("customer_id"),
         "total": F.col("invoice_total"),
@@ -76,3 +89,28 @@ def publish_requests(requests: DataFrame, log: MessageLog, sender: str) -> None:
     """Publish the valid requests in one batch. A folder log takes it once per ``sender``."""
     with cached(check_requests(requests).drop("payload", "faults")) as checked:
         log.publish(encode_messages(documents.accepted(checked), "request_id"), sender)
+
+
+def publish_documents(
+    spark: SparkSession, source: str, log: MessageLog, output: str
+) -> PublishCounts:
+    """Validate a folder of JSON Lines documents and publish the valid ones, stamped with the time.
+
+    The new folder ``output`` gets the ``quarantine``. If the job stops before that folder appears,
+    it can be run again, and a folder log still takes the documents only once.
+    """
+    payloads = spark.read.text(source).select(
+        F.monotonically_increasing_id().alias("position"), F.col("value").alias("payload")
+    )
+    with (
+        folders.staged(spark, output) as staging,
+        cached(documents.check_documents(payloads, "payload")) as checked,
+    ):
+        total, rejected = checked.agg(F.count("*"), F.count("rejection")).first()
+        quarantine = documents.rejected(checked).select("payload", *documents.REASONS.names)
+        quarantine.write.parquet(f"{staging}/quarantine")
+        stamped = documents.accepted(checked).withColumn("received_at", utc_now())
+        log.publish(encode_messages(stamped, "position"), sender=folders.full_uri(spark, output))
+        counts = PublishCounts(total, total - rejected, rejected)
+        folders.write_note(spark, staging, counts._asdict())
+    return counts

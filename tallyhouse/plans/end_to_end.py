@@ -6,17 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import single_row
-from tallyhouse.functions.dates import utc_now
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators import documents
-from tallyhouse.operators.messages import encode_messages
+from tallyhouse.plans.admission import PublishCounts, publish_documents
 from tallyhouse.plans.prepare import PrepareCounts, documents_folder, prepare_invoices
 from tallyhouse.reports.revenue import country_profile
 from tallyhouse.sources import folders
 from tallyhouse.sources.message_log import FolderLog
 from tallyhouse.sources.store import InvoiceStore
 from tallyhouse.streaming.ingest import LogIngest
-from tallyhouse.workspace import cached
 
 
 class StageCounts(NamedTuple):
@@ -60,21 +57,8 @@ def _prepare(spark: SparkSession, csv_path: str, output: str) -> StageCounts:
 
 def _admit(spark: SparkSession, source: str, log: FolderLog, output: str) -> StageCounts:
     if not folders.exists(spark, output):
-        payloads = spark.read.text(source).select(
-            F.monotonically_increasing_id().alias("position"), F.col("value").alias("payload")
-        )
-        with (
-            cached(documents.check_documents(payloads, "payload")) as checked,
-            folders.staged(spark, output) as staging,
-        ):
-            total, rejected = checked.agg(F.count("*"), F.count("rejection")).first()
-            quarantine = documents.rejected(checked).select("payload", *documents.REASONS.names)
-            quarantine.write.parquet(f"{staging}/quarantine")
-            stamped = documents.accepted(checked).withColumn("received_at", utc_now())
-            log.publish(encode_messages(stamped, "position"), sender="export")
-            counts = StageCounts("admit", total, total - rejected, rejected)
-            folders.write_note(spark, staging, counts._asdict())
-    return StageCounts(**folders.read_note(spark, output))
+        publish_documents(spark, source, log, output)
+    return StageCounts("admit", *PublishCounts(**folders.read_note(spark, output)))
 
 
 def _ingest(log: FolderLog, store: InvoiceStore, folder: str) -> StageCounts:

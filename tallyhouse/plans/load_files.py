@@ -110,7 +110,7 @@ def _attempts(tried: DataFrame) -> DataFrame:
     return tried.select(
         "run_id",
         "attempt_no",
-        utc_now().alias("attempted_at"),
+        F.col("received_at").alias("attempted_at"),
         "file_name",
         F.coalesce("rejection", F.lit("sent")).alias("outcome"),
         *(F.when(F.isnull("rejection"), value).alias(name) for name, value in header.items()),

@@ -29,7 +29,7 @@ def compact(store: InvoiceStore, everything: bool = False) -> int:
     busy_cores = min(rows // MIN_INVOICES_PER_TASK, store.spark.sparkContext.defaultParallelism)
     tasks = max(rows // MAX_INVOICES_PER_TASK + 1, busy_cores)
     arranged = invoices.repartitionByRange(tasks, invoice_month(), "invoice_no")
-    store.write(state, arranged, replacing=loose, by_month=True, expected_rows=rows)
+    store.write(state, arranged, replacing=loose, by_month=True)
     return rows
 
 

@@ -61,8 +61,6 @@ def prepare_invoices(
     Documents share JSON Lines files, unless ``file_per_invoice`` asks for an indented file named
     after each invoice. That layout suits a drop folder, but not billions of invoices.
     """
-    if folders.exists(spark, output):
-        raise FileExistsError(f"{output} exists already")
     with folders.staged(spark, output) as staging:
         lines = write_clean_lines(read_sales_csv(spark, csv_path, line_breaks), f"{staging}/lines")
         write = _write_named_documents if file_per_invoice else _write_document_lines

@@ -107,27 +107,26 @@ def upsert(entries: DataFrame, store: InvoiceStore, outcome: Report) -> UpsertCo
     is_new = F.isnull("folder")
     replacements = winners.where(~is_new)
     replaced_in = dict(replacements.groupBy("folder").count().collect())
+    corrected = sum(replaced_in.values())
     additions, inserted = number_rows(
         winners.where(is_new), ["entry_id"], "ingest_seq", start=state.last_seq + 1
     )
 
     action = F.when(is_new, "inserted").otherwise("replaced").alias("action")
     outcome.publish({"quarantine": unnumbered, "actions": winners.select("invoice_no", action)})
-    if replaced_in or inserted:
+    if corrected or inserted:
         affected = store.read_folders(replaced_in)
         parts = (affected.join(replacements, "invoice_no", "left_anti"), replacements, additions)
         untouched, replaced, added = (conform(part, STORED_INVOICE) for part in parts)
         store.write(
-            state._replace(
-                last_seq=state.last_seq + inserted,
-                corrections=state.corrections + bool(replaced_in),
-            ),
+            state,
             untouched.union(replaced).union(added),
             replacing=replaced_in,
+            inserted=inserted,
+            corrected=corrected,
             by_month=any(map(month_of_folder, replaced_in)),
-            expected_rows=affected.count() + inserted,
         )
-    return UpsertCounts(sum(replaced_in.values()), inserted, outcome.read("quarantine").count())
+    return UpsertCounts(corrected, inserted, outcome.read("quarantine").count())
 
 
 def _split_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -88,6 +88,7 @@ LOAD_ATTEMPT = record(
 
 COUNTER_RESET = record(reset_id=LONG, reset_at=MOMENT)
 
+# The topic that admitted invoices are published to.
 TOPIC = "invoices-input"
 
 # The order in which each kind of input arrived. Every tuple also identifies a row.

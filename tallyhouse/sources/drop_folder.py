@@ -46,7 +46,7 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``content`` of every document file. An empty file has null content."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{DOCUMENT_ENDING}")
     with_content = _as_invoice_files(files).drop("modified_at")
-    # Spark lists empty files but gives no row for them, and they must be reported too.
+    # Spark gives no row for an empty file, but has its name in the listing that it already holds.
     names = [unquote(posixpath.basename(uri)) for uri in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
     without_content = listed.join(with_content, "file_name", "left_anti")

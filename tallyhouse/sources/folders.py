@@ -69,11 +69,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise
 
 
+def new_staging_folder(parent: str) -> str:
+    """An unused path below ``parent`` that Spark's readers of ``parent`` do not see."""
+    return posixpath.join(parent, "_staging", uuid.uuid4().hex)
+
+
 @contextmanager
 def staged(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield a hidden folder to write to, which becomes ``folder`` if the block succeeds."""
-    parent, name = posixpath.split(folder.rstrip("/"))
-    staging = posixpath.join(parent, "_staging", f"{name}-{uuid.uuid4().hex}")
+    """Yield a hidden folder to write to, which becomes the new ``folder`` if the block succeeds."""
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+    staging = new_staging_folder(posixpath.dirname(folder.rstrip("/")))
     yield staging
     move(spark, staging, folder)
 

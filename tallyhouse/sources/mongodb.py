@@ -1,7 +1,8 @@
 """Moving invoices between the store and a MongoDB collection.
 
 Needs the MongoDB Spark connector on the class path. The address and credentials come from the
-connector's own settings, ``spark.mongodb.read.connection.uri`` and its ``write`` counterpart.
+connector's own settings, ``spark.mongodb.read.connection.uri`` and its ``write`` counterpart. A
+``namespace`` is ``database.collection``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +31,16 @@ COLLECTION_DOCUMENT = record(
 _TIMES = ("invoice_date", "received_at")
 
 
-def read_collection(spark: SparkSession, database: str, collection: str) -> DataFrame:
+def read_collection(spark: SparkSession, namespace: str) -> DataFrame:
     """A collection that is unique on ``InvoiceNo``, as stored invoices."""
     reader = spark.read.format("mongodb").schema(COLLECTION_DOCUMENT)
-    return from_collection_documents(reader.load(database=database, collection=collection))
+    return from_collection_documents(reader.load(**_options(namespace)))
 
 
-def write_collection(invoices: DataFrame, database: str, collection: str) -> None:
+def write_collection(invoices: DataFrame, namespace: str) -> None:
     """Copy stored invoices to a collection, replacing by number so that retries are harmless."""
     writer = to_collection_documents(invoices).write.format("mongodb").mode("append")
-    writer.save(database=database, collection=collection, idFieldList="InvoiceNo")
+    writer.save(**_options(namespace), idFieldList="InvoiceNo")
 
 
 def from_collection_documents(documents: DataFrame) -> DataFrame:
@@ -60,3 +61,10 @@ def to_collection_documents(invoices: DataFrame) -> DataFrame:
     zoned = invoices.withColumns({name: utc_as_instant(F.col(name)) for name in _TIMES})
     documents = zoned.select(*document_members(), "received_at")
     return conform(documents, COLLECTION_DOCUMENT).drop("_id")
+
+
+def _options(namespace: str) -> dict[str, str]:
+    database, _, collection = namespace.partition(".")
+    if not collection:
+        raise ValueError(f"{namespace!r} is not of the form database.collection")
+    return {"database": database, "collection": collection}

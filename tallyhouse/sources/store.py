@@ -1,9 +1,9 @@
 """The invoice store: nested Parquet that holds each invoice number once.
 
 Every write adds one numbered folder, whose note lists the folders that now make up the store. A
-reader therefore sees one state from start to finish, a write that stops midway changes nothing,
-and of two writers that started from the same state the second fails instead of breaking
-uniqueness.
+reader therefore sees one state from start to finish, and a write that stops midway changes
+nothing. Of two overlapping writes that both insert, or that replace the same folder, the second
+fails instead of breaking uniqueness. A compaction can run beside the stream.
 """
 
 from collections.abc import Collection, Sequence
@@ -23,8 +23,12 @@ _MONTH_PREFIX = "invoice_month="
 _FOLDER_OF_FILE = rf"/(v\d+(?:/{_MONTH_PREFIX}[^/]+)?)/[^/]+$"
 
 
+class StoreChanged(RuntimeError):
+    """A write was overtaken by another that it cannot be combined with."""
+
+
 class StoreState(NamedTuple):
-    """One version of the store. ``corrections`` counts the writes that replaced invoices."""
+    """One version of the store. ``corrections`` counts the invoices replaced so far."""
 
     version: int = 0
     folders: Sequence[str] = ()
@@ -118,39 +122,46 @@ class InvoiceStore:
     def insert(self, plan: Insert) -> None:
         """Store the new invoices of a plan, if it has any."""
         if plan.inserted:
-            state = plan.state._replace(last_seq=plan.state.last_seq + plan.inserted)
-            self.write(state, plan.invoices)
+            self.write(plan.state, plan.invoices, inserted=plan.inserted)
 
     def write(
         self,
-        state: StoreState,
+        base: StoreState,
         invoices: DataFrame,
         *,
         replacing: Collection[str] = (),
+        inserted: int = 0,
+        corrected: int = 0,
         by_month: bool = False,
-        expected_rows: int | None = None,
     ) -> None:
-        """Publish the successor of ``state``, with ``invoices`` in place of some of its folders.
+        """Store ``invoices``, worked out from the state ``base``, in place of some of its folders.
 
-        The caller keeps numbers unique. Files are sorted by number, so that a lookup can skip
-        most of them. Nothing takes over if the written rows are not as many as expected.
+        They must be the invoices of those folders, of which ``corrected`` have changed, plus
+        ``inserted`` new ones; nothing takes over if they are not that many. Files are sorted by
+        number, so that a lookup can skip most of them.
         """
-        version = state.version + 1
-        name = self._versions.name(version)
+        staging = folders.new_staging_folder(self.path)
         rows = conform(invoices, STORED_INVOICE)
-        with self._versions.publish(version) as staging:
-            if by_month:
-                added = [f"{name}/{month}" for month in self._write_months(rows, staging)]
-            else:
-                rows.sortWithinPartitions("invoice_no").write.parquet(staging)
-                added = [name]
-            if expected_rows is not None:
-                written = self._scan([staging]).count()
-                if written != expected_rows:
-                    raise RuntimeError(f"Wrote {written} invoices instead of {expected_rows}")
-            kept = sorted(set(state.folders) - set(replacing))
-            successor = state._replace(version=version, folders=kept + added)
-            folders.write_note(self.spark, staging, successor._asdict())
+        if by_month:
+            parts = [f"/{month}" for month in self._write_months(rows, staging)]
+        else:
+            rows.sortWithinPartitions("invoice_no").write.parquet(staging)
+            parts = [""]
+        if replacing:
+            expected = self.read_folders(replacing).count() + inserted
+            written = self._scan([staging]).count()
+            if written != expected:
+                raise RuntimeError(f"Wrote {written} invoices instead of {expected}")
+
+        now = self.state()
+        if (inserted and now.last_seq != base.last_seq) or not set(replacing) <= set(now.folders):
+            raise StoreChanged(f"Another job wrote to {self.path} meanwhile; run this one again")
+        version = now.version + 1
+        added = [self._versions.name(version) + part for part in parts]
+        live = sorted(set(now.folders).difference(replacing)) + added
+        successor = StoreState(version, live, now.last_seq + inserted, now.corrections + corrected)
+        folders.write_note(self.spark, staging, successor._asdict())
+        folders.move(self.spark, staging, self._versions.folder(version))
 
     def _write_months(self, invoices: DataFrame, folder: str) -> list[str]:
         dated = invoices.select("*", invoice_month())

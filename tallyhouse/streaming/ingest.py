@@ -1,6 +1,6 @@
 """Streams that fill the store, from the message log or straight from a drop folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from tallyhouse.sources.store import Insert, InvoiceStore
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.tables import BatchTable
 
+Mirror = Callable[[DataFrame], None]
+
 _INVOICE = [field for field in schemas.STORED_INVOICE if field.name != "ingest_seq"]
 _AUDIT = record(row_count=LONG, inserted=LONG, duplicates=LONG, rejected=LONG)
 
@@ -28,25 +30,33 @@ class StoreIngest(StreamJob):
     taken, and ``audit`` the counts of each non-empty batch. The audit row closes a batch's
     accounts, and only then is the store written. A replayed batch, to which its own invoices look
     like duplicates, therefore changes nothing.
+
+    ``mirror`` is given each batch's new invoices just before the store is, to copy them elsewhere.
+    After a stop it may be given the same invoices again.
+
+    A subclass names the columns that put its input in ``order``, and those to be ``quarantined``.
     """
 
-    def __init__(
-        self, store: InvoiceStore, folder: str, order: Sequence[str], quarantined: StructType
-    ):
+    order: tuple[str, ...]
+    quarantined: StructType
+
+    def __init__(self, store: InvoiceStore, folder: str, mirror: Mirror | None = None):
         super().__init__(store.spark, folder)
         self.store = store
-        self._order = order
-        offer = StructType([*(quarantined[name] for name in order), *_INVOICE])
-        self._columns = list(dict.fromkeys([*quarantined.names, *offer.names]))
-        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", quarantined)
+        self._mirror = mirror
+        offer = StructType([*(self.quarantined[name] for name in self.order), *_INVOICE])
+        self._columns = list(dict.fromkeys([*self.quarantined.names, *offer.names]))
+        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", self.quarantined)
         self.duplicates = BatchTable(self.spark, f"{folder}/duplicates", offer)
         self.audit = BatchTable(self.spark, f"{folder}/audit", _AUDIT)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         offers = documents.accepted(batch).select(*self.duplicates.schema.names)
-        plan = self.store.plan_insert(offers, self._order)
+        plan = self.store.plan_insert(offers, self.order)
         if not self.audit.has(batch_id):
             self._account_for(batch, plan, batch_id)
+        if self._mirror and plan.inserted:
+            self._mirror(plan.invoices)
         self.store.insert(plan)
 
     def _account_for(self, batch: DataFrame, plan: Insert, batch_id: int) -> None:
@@ -69,9 +79,8 @@ class StoreIngest(StreamJob):
 class LogIngest(StoreIngest):
     """From log messages to the store. The first message of a number in log order stays."""
 
-    def __init__(self, store: InvoiceStore, folder: str):
-        quarantined = StructType([*schemas.MESSAGE, *record(rejection=TEXT)])
-        super().__init__(store, folder, schemas.LOG_ORDER, quarantined)
+    order = schemas.LOG_ORDER
+    quarantined = StructType([*schemas.MESSAGE, *record(rejection=TEXT)])
 
     def transform(self, messages: DataFrame) -> DataFrame:
         unusable_value = F.when(F.isnotnull("rejection"), F.col("message_value"))
@@ -85,9 +94,11 @@ class FolderIngest(StoreIngest):
     ``origins`` records which file each stored invoice came from.
     """
 
-    def __init__(self, store: InvoiceStore, folder: str):
-        quarantined = StructType([*schemas.INVOICE_FILE, *documents.REASONS])
-        super().__init__(store, folder, schemas.FILE_ORDER, quarantined)
+    order = schemas.FILE_ORDER
+    quarantined = StructType([*schemas.INVOICE_FILE, *documents.REASONS])
+
+    def __init__(self, store: InvoiceStore, folder: str, mirror: Mirror | None = None):
+        super().__init__(store, folder, mirror)
         origin = record(invoice_no=TEXT, file_name=TEXT)
         self.origins = BatchTable(self.spark, f"{folder}/origins", origin)
 

@@ -29,6 +29,7 @@ def test_an_export_reaches_the_dashboard(spark, tmp_path, run):
     assert "$7.65" in run("overview @store @report")
     assert "LAMP" in run("invoice @store 1")
     assert "7.6500" in run("counters @history/v*/attempts @counters")
+    assert "sent" not in run("delivery-check @history/v*/attempts @log @deliveries")
     assert json.loads(run("export @store @default")) == {"invoices_exported": 1}
     assert json.loads(run("export @store @all --min-total -2.55")) == {"invoices_exported": 2}
 
@@ -43,6 +44,7 @@ def test_a_query_is_run_by_name(spark, sample_dir, tmp_path, run):
     [
         ("query nothing @", "is not one of"),
         ("compact @nowhere", "There is no store"),
+        ("prepare @nothing.csv @out", "Path does not exist"),
         ("export @a @b --min-total much", "is not an amount"),
     ],
 )

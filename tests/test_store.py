@@ -11,8 +11,8 @@ from tallyhouse.plans.dashboard import publish_overview
 from tallyhouse.plans.end_to_end import run_end_to_end
 from tallyhouse.schemas import DIRECT_ENTRY, SALES_LINE
 from tallyhouse.sources.csv_files import write_sales_csv
-from tallyhouse.sources.folders import Report, Versions
-from tallyhouse.sources.store import InvoiceStore, read_invoices
+from tallyhouse.sources.folders import Report, Versions, write_note
+from tallyhouse.sources.store import InvoiceStore, StoreChanged, read_invoices
 from tests.stops import Stopped, stop_before_each_write
 from tests.support import bag, frame, invoice, invoices, item, line, records
 
@@ -104,11 +104,31 @@ def test_backfill_nests_new_invoices_and_a_second_run_adds_nothing(spark, store,
 def test_the_second_of_two_rival_writers_fails(spark, store):
     plans = [store.plan_insert(entries(spark, invoice(9)), ["entry_id"]) for _ in range(2)]
     store.insert(plans[0])
-    with pytest.raises(FileExistsError):
+    with pytest.raises(StoreChanged):
         store.insert(plans[1])
     assert len(by_number(store)) == 4
 
 
+def test_a_compaction_may_overlap_inserts_but_not_another_rewrite(spark, store):
+    start = store.state()
+    add(store, invoice(8))
+    pending = store.plan_insert(entries(spark, invoice(9)), ["entry_id"])
+    store.write(start, store.read(start), replacing=start.folders, by_month=True)
+    store.insert(pending)
+    with pytest.raises(StoreChanged):
+        store.write(start, store.read(start), replacing=start.folders)
+    assert sorted(by_number(store)) == ["1", "2", "3", "8", "9"]
+
+
+def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), versions.publish(1) as slow:
+        write_note(spark, slow, {"writer": "slow"})
+        with versions.publish(1) as quick:
+            write_note(spark, quick, {"writer": "quick"})
+    assert versions.note() == {"writer": "quick"}
+
+
 def test_compaction_keeps_every_row_and_lets_readers_skip_months(spark, store):
     before = by_number(store)
     assert maintenance.compact(store) == 3
@@ -129,7 +149,7 @@ def test_compaction_keeps_every_row_and_lets_readers_skip_months(spark, store):
 def test_a_rewrite_that_loses_rows_does_not_take_over(store):
     state = store.state()
     with pytest.raises(RuntimeError, match="2 invoices instead of 3"):
-        store.write(state, store.read().limit(2), replacing=state.folders, expected_rows=3)
+        store.write(state, store.read().limit(2), replacing=state.folders)
     assert store.state() == state
 
 

@@ -102,7 +102,10 @@ def test_a_job_stopped_at_every_step_equals_one_unbroken_batch(
 
 def test_a_running_ingest_accounts_for_every_message(spark, tmp_path):
     log = Inbox(spark, tmp_path / "log", schemas.MESSAGE)
-    ingest = LogIngest(store_in(spark, tmp_path), f"{tmp_path}/job")
+    mirrored = []
+    ingest = LogIngest(
+        store_in(spark, tmp_path), f"{tmp_path}/job", lambda new: mirrored.extend(records(new))
+    )
     batches = [
         [message(1, document("1", InvoiceTotal=2)), message(0, document("1")), message(2, "{")],
         [],
@@ -118,6 +121,7 @@ def test_a_running_ingest_accounts_for_every_message(spark, tmp_path):
 
     stored = ingest.store.read().select("ingest_seq", "invoice_no", "invoice_total")
     assert sorted(bag(stored)) == [(1, "1", Decimal("5.1")), (2, "0", Decimal("5.1"))]
+    assert [row["invoice_no"] for row in mirrored] == ["1", "0"]
     assert sorted(bag(ingest.duplicates.read().select("log_offset"))) == [(1,), (3,)]
     quarantined = ingest.quarantine.read().select("message_value", "rejection")
     assert list(bag(quarantined)) == [(b"{", "malformed")]
