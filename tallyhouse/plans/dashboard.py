@@ -4,7 +4,7 @@ A DataFrame lists its files once, when it is made, and store files never change.
 page therefore show the same state of the store, even while the stream goes on writing.
 """
 
-from decimal import Decimal
+import logging
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,8 @@ from tallyhouse.reports import browse, overview
 from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import write_summary_csv
 
+_log = logging.getLogger(__name__)
+
 
 def publish_overview(invoices: DataFrame, report: folders.Report) -> None:
     """Write ``headline``, ``top_countries``, ``top_customers`` and ``recent_invoices``."""
@@ -40,8 +42,8 @@ def export_invoices(
     invoices: DataFrame,
     folder: str,
     country: str | None = None,
-    min_total: Decimal | int | None = 0,
-    max_total: Decimal | int | None = None,
+    min_total: browse.Bound = 0,
+    max_total: browse.Bound = None,
 ) -> int:
     """Export the summaries of the matching invoices as CSV, and return how many there are.
 
@@ -50,4 +52,6 @@ def export_invoices(
     matching = browse.filter_invoices(invoices, country, min_total, max_total)
     with folders.staged(invoices.sparkSession, folder) as staging:
         write_summary_csv(browse.invoice_summary(matching), staging)
-    return matching.count()
+    exported = matching.count()
+    _log.info("Exported %d invoices to %s", exported, folder)
+    return exported

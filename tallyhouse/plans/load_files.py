@@ -1,5 +1,6 @@
 """Load invoice files: validate each, publish the good ones and record every outcome."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tallyhouse.sources.drop_folder import is_document_file, read_document_files
 from tallyhouse.sources.message_log import MessageLog
 from tallyhouse.workspace import saved
 
+_log = logging.getLogger(__name__)
+
 
 class LoadCounts(NamedTuple):
     """The outcome of one run."""
@@ -75,6 +78,7 @@ class FileLoader:
             _attempts(tried).write.parquet(f"{folder}/attempts")
             quarantine.write.parquet(f"{folder}/quarantine")
             folders.write_note(self.spark, folder, counts._asdict())
+        _log.info("Loaded files: %s", counts)
         return counts
 
     def runs(self) -> DataFrame:

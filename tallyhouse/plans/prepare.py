@@ -4,6 +4,7 @@ The output folder holds ``documents``, and ``lines`` with one subfolder per stat
 as a typed table, and the dropped and rejected ones with their raw fields and the reason.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import read_sales_csv
 from tallyhouse.sources.drop_folder import document_file_name, write_files
 
+_log = logging.getLogger(__name__)
+
 # A prepared document has not been admitted yet, so its totals may be too large for the store.
 _PREPARED_ITEM = record(
     StockCode=TEXT, Description=TEXT, Quantity=INT, UnitPrice=AMOUNT, TotalPrice=WIDE_AMOUNT
@@ -70,6 +73,7 @@ def prepare_invoices(
             sum(tally.values()), tally.get("dropped", 0), tally.get("rejected", 0), written
         )
         folders.write_note(spark, staging, counts._asdict())
+    _log.info("Prepared %s: %s", csv_path, counts)
     return counts
 
 

@@ -5,9 +5,9 @@ a result and a stopped job can simply be run again. Nothing is overwritten or de
 own stream checkpoints, this needs a file system that renames atomically.
 """
 
+import fnmatch
 import json
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _NOTE = "_note.json"
-_VERSION_NAME = re.compile(r"v(\d{10})")
+_VERSION_NAME = "v" + "[0-9]" * 10
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -110,7 +110,6 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._latest_seen = 0
 
     @staticmethod
     def name(number: int) -> str:
@@ -123,16 +122,15 @@ class Versions:
 
     def numbers(self) -> list[int]:
         """All published versions, oldest first."""
-        matches = map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path))
-        return [int(match[1]) for match in matches if match]
+        names = fnmatch.filter(list_names(self.spark, self.path), _VERSION_NAME)
+        return [int(name[1:]) for name in names]
 
     def latest(self) -> int:
-        """The newest version, or 0. A running stream looks ahead instead of listing them all."""
-        if not self._latest_seen or not exists(self.spark, self.folder(self._latest_seen)):
-            self._latest_seen = max(self.numbers(), default=0)
-        while exists(self.spark, self.folder(self._latest_seen + 1)):
-            self._latest_seen += 1
-        return self._latest_seen
+        """The newest version, or 0 if there is none."""
+        # Hadoop sorts the matches, so only one of a stream's many names has to reach Python.
+        file_system, pattern = _locate(self.spark, f"{self.path}/{_VERSION_NAME}")
+        matches = file_system.globStatus(pattern)
+        return int(matches[-1].getPath().getName()[1:]) if matches else 0
 
     def note(self, number: int | None = None) -> dict[str, Any]:
         """The note of a version, by default the newest; empty for version 0."""
@@ -142,16 +140,23 @@ class Versions:
     def superseded(self) -> list[str]:
         """The folders that a retention job may remove once no reader is using them.
 
-        They are the older versions that the newest note does not list under ``folders``. A note
-        without that list, like a log's, needs all versions.
+        They are the older versions, or parts of them, that the newest note does not list under
+        ``folders``. A note without that list, like a log's, needs all versions.
         """
         latest = self.latest()
-        listed = self.note(latest).get("folders")
-        if listed is None:
+        note = self.note(latest)
+        if "folders" not in note:
             return []
-        needed = {name.partition("/")[0] for name in listed}
-        older = (number for number in self.numbers() if number < latest)
-        return [self.folder(number) for number in older if self.name(number) not in needed]
+        needed = set(note["folders"])
+        partly_needed = {posixpath.dirname(name) for name in needed}
+        older = []
+        for name in (self.name(number) for number in self.numbers() if number < latest):
+            if name in partly_needed:
+                parts = list_names(self.spark, f"{self.path}/{name}")
+                older += [f"{name}/{part}" for part in parts if not part.startswith(("_", "."))]
+            else:
+                older.append(name)
+        return [f"{self.path}/{name}" for name in older if name not in needed]
 
     def publish(self, number: int) -> AbstractContextManager[str]:
         """Stage a version. Of two writers that chose the same number, the second fails."""

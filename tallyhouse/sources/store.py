@@ -18,6 +18,7 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.uniqueness import new_invoices
 from tallyhouse.schemas import STORED_INVOICE, TEXT
 from tallyhouse.sources import folders
+from tallyhouse.sources.tables import strict_reader
 
 _MONTH_PREFIX = "invoice_month="
 _FOLDER_OF_FILE = rf"/(v\d+(?:/{_MONTH_PREFIX}[^/]+)?)/[^/]+$"
@@ -172,13 +173,13 @@ class InvoiceStore:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty(self.spark, STORED_INVOICE)
-        return self.spark.read.schema(STORED_INVOICE).parquet(*paths, recursiveFileLookup=True)
+        return strict_reader(self.spark, STORED_INVOICE).parquet(*paths, recursiveFileLookup=True)
 
 
 def read_invoices(spark: SparkSession, path: str) -> DataFrame:
     """The invoices in a store, or in a plain Parquet table of the same schema."""
     store = InvoiceStore(spark, path)
-    return store.read() if store.exists() else spark.read.schema(STORED_INVOICE).parquet(path)
+    return store.read() if store.exists() else strict_reader(spark, STORED_INVOICE).parquet(path)
 
 
 def _folder_name() -> Column:

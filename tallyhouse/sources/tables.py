@@ -6,7 +6,7 @@ error, never an empty result.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
@@ -17,6 +17,11 @@ _SMALLEST_SPLIT = 4 << 20
 _BYTES_PER_FILE = 32 << 20
 
 
+def strict_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader that fails on a damaged or vanished file, whatever the session would tolerate."""
+    return spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+
 class Table(NamedTuple):
     """A table's name, its schema, and the columns that put its rows in order of arrival."""
 
@@ -30,7 +35,7 @@ class Table(NamedTuple):
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the table."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return strict_reader(spark, self.schema).parquet(self.path(data_dir))
 
     def read_spread(self, spark: SparkSession, data_dir: str, *by: Column) -> DataFrame:
         """All rows, dealt out over the cores if the table is too small for Spark to split it so.

@@ -1,5 +1,6 @@
 """Streams that fill the store, from the message log or straight from a drop folder."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,10 @@ from tallyhouse.streaming.tables import BatchTable
 
 Mirror = Callable[[DataFrame], None]
 
+_log = logging.getLogger(__name__)
+
 _INVOICE = [field for field in schemas.STORED_INVOICE if field.name != "ingest_seq"]
+_PREVIEWED = ("invoice_no", "customer_id", "country", "invoice_total")
 _AUDIT = record(row_count=LONG, inserted=LONG, duplicates=LONG, rejected=LONG)
 
 
@@ -52,6 +56,9 @@ class StoreIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         offers = documents.accepted(batch).select(*self.duplicates.schema.names)
+        if _log.isEnabledFor(logging.DEBUG):
+            preview = offers.orderBy(*self.order).select(*_PREVIEWED).take(5)
+            _log.debug("Batch %d begins with %s", batch_id, preview)
         plan = self.store.plan_insert(offers, self.order)
         if not self.audit.has(batch_id):
             self._account_for(batch, plan, batch_id)

@@ -84,10 +84,11 @@ def test_documents_can_be_named_after_their_invoices(spark, export, tmp_path):
 
 def test_the_loader_accounts_for_every_file(spark, tmp_path):
     drop = tmp_path / "drop"
-    drop.mkdir()
+    (drop / "old").mkdir(parents=True)
     # The broken files are made up for the test.
     files = {"a.json": "", "b.json": document("1"), "c.json": "{", "d.json": "{}"}
-    for name, text in {**files, "e.json": document("1"), "f.JSON": document("2")}.items():
+    files |= {"e.json": document("1"), "f.JSON": document("2"), "old/g.json": document("3")}
+    for name, text in files.items():
         (drop / name).write_text(text)
     log = FolderLog(spark, f"{tmp_path}/log")
     loader = FileLoader(spark, log, f"{tmp_path}/history")

@@ -1,5 +1,6 @@
 """The store and the batch jobs that write to it: uniqueness, reruns and stops."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
@@ -146,6 +147,18 @@ def test_compaction_keeps_every_row_and_lets_readers_skip_months(spark, store):
     assert len(store.state().folders) == len(store.read().inputFiles()) == 4
 
 
+def test_a_store_works_on_once_superseded_folders_are_removed(spark, store):
+    idle = InvoiceStore(spark, store.path)
+    maintenance.compact(store)
+    assert len(by_number(idle)) == 3
+    add(store, invoice(8))
+    maintenance.compact(store)
+    for folder in Versions(spark, store.path).superseded():
+        shutil.rmtree(folder)
+    add(idle, invoice(8), invoice(9))
+    assert sorted(by_number(store)) == ["1", "2", "3", "8", "9"]
+
+
 def test_a_rewrite_that_loses_rows_does_not_take_over(store):
     state = store.state()
     with pytest.raises(RuntimeError, match="2 invoices instead of 3"):
@@ -169,6 +182,10 @@ def test_upsert_rewrites_only_the_months_that_it_corrects(spark, store, report):
     assert all(after["1"][name] == before["1"][name] for name in ("ingest_seq", "received_at"))
     assert (after["2"], after["3"]) == (before["2"], before["3"])
     assert len(files & set(store.read().inputFiles())) == 2
+    assert Versions(spark, store.path).superseded() == [
+        f"{store.path}/v0000000001",
+        f"{store.path}/v0000000002/invoice_month=2023-01",
+    ]
 
     assert store_loads.upsert(corrections, store, report) == (2, 0, 1)
     assert by_number(store) == after
@@ -216,6 +233,17 @@ def test_a_page_shows_one_state_of_the_store_until_it_is_refreshed(store, report
     assert report.read("headline").first().total_invoices == 4
 
 
+def test_a_read_error_fails_the_refresh_and_keeps_the_old_page(spark, store, report, tmp_path):
+    publish_overview(store.read(), report)
+    # A damaged file, made up for the test, in a session that would rather skip such files.
+    (tmp_path / "store" / "v0000000001" / "damaged.parquet").write_text("not Parquet")
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.files.ignoreCorruptFiles", True)
+    with pytest.raises(Exception, match="damaged.parquet"):
+        publish_overview(read_invoices(lenient, store.path), report)
+    assert report.read("headline").first().total_invoices == 3
+
+
 def test_the_whole_way_can_be_stopped_anywhere_and_run_again(spark, tmp_path, monkeypatch):
     rows = [line(1), line(2), line(3, "2", country=""), line(4, "3", customer_id="")]
     rows.append(line(5, "big", quantity="100", unit_price="9999999999999"))
