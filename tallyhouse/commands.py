@@ -14,16 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans import dashboard, maintenance, store_loads
 from tallyhouse.plans.admission import PublishCounts, publish_documents
 from tallyhouse.plans.end_to_end import run_end_to_end
-from tallyhouse.plans.load_files import FileLoader, LoadCounts
+from tallyhouse.plans.load_files import FileLoader, LoadCounts, LoadHistory
 from tallyhouse.plans.prepare import PrepareCounts, prepare_invoices
 from tallyhouse.plans.store_loads import InsertCounts, UpsertCounts
 from tallyhouse.queries import all_queries
-from tallyhouse.reports.browse import invoice_details
+from tallyhouse.reports import (
+    browse,
+    customers,
+    estimates,
+    export_checks,
+    loads,
+    products,
+    revenue,
+    store_checks,
+)
 from tallyhouse.schemas import LOAD_ATTEMPT, REQUEST
 from tallyhouse.sources import mongodb
-from tallyhouse.sources.csv_files import read_sales_csv
+from tallyhouse.sources.csv_files import read_sales_csv, read_sales_header
 from tallyhouse.sources.drop_folder import watch_document_files
-from tallyhouse.sources.folders import Report, Versions
+from tallyhouse.sources.folders import Report, Versions, staged
 from tallyhouse.sources.message_log import open_log
 from tallyhouse.sources.store import InvoiceStore, read_invoices
 from tallyhouse.streaming import monitors, sales
@@ -31,6 +40,24 @@ from tallyhouse.streaming.admission import Admission
 from tallyhouse.streaming.ingest import FolderIngest, LogIngest
 from tallyhouse.streaming.job import StreamJob
 
+_ANALYSES = (
+    revenue.revenue_rollup,
+    revenue.daily_revenue_trend,
+    estimates.total_quantiles,
+    customers.customer_statement,
+    customers.customer_rfm,
+    customers.cohort_retention,
+    customers.revenue_concentration,
+    products.top_products_per_country,
+    products.product_catalog,
+    products.match_returns,
+    products.product_pairs,
+    products.product_families,
+    products.frequent_baskets,
+    store_checks.audit_invoice_totals,
+    store_checks.double_billing,
+    store_checks.ingest_lag,
+)
 _LOG_VIEWS = {
     "countries": sales.CountryRevenue,
     "days": sales.DailyRevenue,
@@ -40,6 +67,15 @@ _LOG_VIEWS = {
 }
 
 
+def profile(spark: SparkSession, csv: str, *, no_line_breaks: bool = False) -> list[DataFrame]:
+    """Show the size, header, missing keys and first lines of a sales export."""
+    lines = read_sales_csv(spark, csv, line_breaks=not no_line_breaks)
+    return [
+        export_checks.input_profile(lines, read_sales_header(spark, csv)),
+        export_checks.preview_lines(lines).drop("line_seq"),
+    ]
+
+
 def prepare(
     spark: SparkSession,
     csv: str,
@@ -64,6 +100,12 @@ def load(spark: SparkSession, folder: str, log: str, history: str, *, limit: int
     return FileLoader(spark, open_log(spark, log), history).load_folder(folder, limit)
 
 
+def load_report(spark: SparkSession, history: str) -> list[DataFrame]:
+    """Summarise the loader's runs, and list the files that none of them has sent."""
+    past = LoadHistory(spark, history)
+    return [loads.load_summary(past.runs(), past.attempts()), loads.retry_list(past.attempts())]
+
+
 def admit(
     spark: SparkSession, requests: str, log: str, job: str, *, follow: bool = False
 ) -> DataFrame:
@@ -169,7 +211,20 @@ def monthly_revenue(spark: SparkSession, store: str, report: str) -> DataFrame:
 
 def invoice(spark: SparkSession, store: str, number: str) -> DataFrame:
     """Show one invoice and its items."""
-    return invoice_details(read_invoices(spark, store), number).orderBy("item_pos")
+    return browse.invoice_details(read_invoices(spark, store), number).orderBy("item_pos")
+
+
+def find(
+    spark: SparkSession,
+    store: str,
+    *,
+    country: str | None = None,
+    min_total: Decimal = Decimal(0),
+    max_total: Decimal | None = None,
+) -> DataFrame:
+    """Show and count the invoices of a country and a range of totals."""
+    invoices = read_invoices(spark, store)
+    return browse.counted_listing(browse.filter_invoices(invoices, country, min_total, max_total))
 
 
 def export(
@@ -187,6 +242,14 @@ def export(
     return {"invoices_exported": exported}
 
 
+def analyse(
+    spark: SparkSession, name: str, store: str, *, output: str | None = None
+) -> DataFrame | None:
+    """Run an analysis such as customer_rfm on a store; show its result or write it as Parquet."""
+    analysis = _choose({function.__name__: function for function in _ANALYSES}, name)
+    return _deliver(analysis(read_invoices(spark, store)), output)
+
+
 def live(spark: SparkSession, view: str, log: str, job: str, *, follow: bool = False) -> DataFrame:
     """Keep a view of the log current: countries, days, products, overview or traffic."""
     stream = _choose(_LOG_VIEWS, view)(spark, job)
@@ -241,8 +304,15 @@ def query(
     spark: SparkSession, name: str, data_dir: str, *, output: str | None = None
 ) -> DataFrame | None:
     """Run a ready-made query over a folder of tables; show its result or write it as Parquet."""
-    result = _choose(all_queries(), name)(spark, data_dir)
-    return result.write.parquet(output) if output else result
+    return _deliver(_choose(all_queries(), name)(spark, data_dir), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> DataFrame | None:
+    if output is None:
+        return result
+    with staged(result.sparkSession, output) as staging:
+        result.write.parquet(staging)
+    return None
 
 
 def _run(job: StreamJob, follow: bool, *sources: DataFrame) -> None:

@@ -20,7 +20,7 @@ from tallyhouse.operators.baskets import (
     to_baskets,
 )
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import lookup_join, spread
+from tallyhouse.operators.skew import lookup_join, spread_in_order
 from tallyhouse.schemas import LONG
 from tallyhouse.sources.folders import Report
 from tallyhouse.workspace import checkpoint
@@ -131,9 +131,9 @@ def _votes(model: Recommender, bought: DataFrame) -> DataFrame:
     )
     veto = F.struct(F.col("code").alias("companion"), F.lit(None).cast(LONG).alias("chance"))
     ballot = F.array_append(F.coalesce("partners", F.array()), veto)
-    # A customer has at most one row per product here, and the expanded votes are never shuffled.
+    # Most customers' votes are thus added up within one task, before they are shuffled.
     return (
-        spread(voters, "customer_id")
+        spread_in_order(voters, "customer_id", "code")
         .select("customer_id", "times", F.inline(ballot).alias("code", "chance"))
         .select("customer_id", "code", (F.col("times") * F.col("chance")).alias("score"))
     )

@@ -1,4 +1,4 @@
-"""Keeping tasks balanced when one key holds much of the data, or when rows are about to grow."""
+"""Joins and shuffles that stay balanced when one side, or one key, holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -21,6 +21,21 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def spread_in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """As :func:`spread`, but by ranges: only the large groups of the first key are split."""
+    return rows.repartitionByRange(_shuffle_partitions(rows), *keys)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored or checkpointed ``rows``, and mark them for broadcast if they are small.
+
+    Spark's own estimate is far too high after a join or an aggregate. By the time it learns the
+    real size, it has shuffled the large side of the join.
+    """
+    size = rows.agg(_size_in_bytes()).first()[0]
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -40,8 +55,7 @@ def lookup_join(
     only steers the split and cannot change the result.
     """
     lookup = checkpoint(lookup)
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    size, weight = lookup.agg(or_zero(F.sum(row_bytes)), or_zero(F.sum(rows_per_key))).first()
+    size, weight = lookup.agg(_size_in_bytes(), or_zero(F.sum(rows_per_key))).first()
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
@@ -60,5 +74,9 @@ def lookup_join(
     return joined.drop("_salt", "_salts")
 
 
+def _size_in_bytes() -> Column:
+    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.workspace import checkpoint
+
 
 def first_per_number(offers: DataFrame, order: Sequence[str]) -> DataFrame:
     """The earliest offer of each invoice number, whole."""
@@ -16,21 +19,20 @@ def last_per_number(offers: DataFrame, order: Sequence[str]) -> DataFrame:
     return _one_per_number(offers, order, F.max_by)
 
 
-def new_invoices(offers: DataFrame, order: Sequence[str], known: DataFrame) -> DataFrame:
-    """The earliest offer of each number that ``known`` does not hold.
+def with_numbers_of(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The rows of ``known`` that have the number of one of the distinct ``offers``.
 
-    ``known`` is usually far larger than ``offers``, and a plain anti-join would shuffle all of
-    it. It is narrowed to the offered numbers first, a join that Spark can run in place whenever
-    those numbers are under its broadcast threshold.
+    ``known`` is usually far larger than ``offers``, and is then probed in place, not shuffled.
     """
-    offered = offers.select("invoice_no").distinct()
-    taken = known.select("invoice_no").join(offered, "invoice_no", "left_semi")
-    # Catalyst would move an anti-join below the aggregate, where a much-resent number is still
-    # one hot key. An outer join stays above it.
-    flagged = first_per_number(offers, order).join(
-        taken.withColumn("_taken", F.lit(True)), "invoice_no", "left"
-    )
-    return flagged.where(F.isnull("_taken")).drop("_taken")
+    return known.join(broadcast_if_small(offers.select("invoice_no")), "invoice_no", "left_semi")
+
+
+def new_invoices(offers: DataFrame, order: Sequence[str], known: DataFrame) -> DataFrame:
+    """The earliest offer of each number that ``known`` does not hold."""
+    firsts = checkpoint(first_per_number(offers, order))
+    # An anti-join can only broadcast its right side, so that side is narrowed first.
+    taken = with_numbers_of(known.select("invoice_no"), firsts)
+    return firsts.join(taken, "invoice_no", "left_anti")
 
 
 def _one_per_number(

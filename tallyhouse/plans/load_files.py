@@ -29,6 +29,28 @@ class LoadCounts(NamedTuple):
     errors: int
 
 
+class LoadHistory(folders.Versions):
+    """The finished runs of a loader, each in the folder of its ``run_id``."""
+
+    def runs(self) -> DataFrame:
+        """One row per run."""
+        return self._table("run")
+
+    def attempts(self) -> DataFrame:
+        """One row per file tried, with its outcome and, if it was sent, its invoice's header."""
+        return self._table("attempts")
+
+    def quarantine(self) -> DataFrame:
+        """The files that were not sent, with their content and faults."""
+        return self._table("quarantine")
+
+    def _table(self, name: str) -> DataFrame:
+        paths = [f"{self.folder(run_id)}/{name}" for run_id in self.numbers()]
+        if not paths:
+            raise FileNotFoundError(f"There are no load runs at {self.path}")
+        return self.spark.read.parquet(*paths)
+
+
 class FileLoader:
     """Publishes invoice files to a log and keeps the history of its runs in ``history``.
 
@@ -39,7 +61,7 @@ class FileLoader:
     def __init__(self, spark: SparkSession, log: MessageLog, history: str):
         self.spark = spark
         self._log = log
-        self._runs = folders.Versions(spark, history)
+        self.history = LoadHistory(spark, history)
 
     def load_folder(self, folder: str, limit: int | None = None) -> LoadCounts:
         """Load the ``.json`` files of a folder, or only the first ``limit`` by name."""
@@ -49,7 +71,7 @@ class FileLoader:
         """Load files given as ``file_name`` and ``content``. No limit, or 0, means all."""
         if limit is not None and limit < 0:
             raise ValueError("The file limit cannot be negative")
-        run_id, started_at = self._runs.latest() + 1, utc_now()
+        run_id, started_at = self.history.latest() + 1, utc_now()
         found = files.where(is_document_file()).select("file_name", "content")
         taken = _first_by_name(found, limit) if limit else found
         # Files can change or vanish during a run, so each is read once and the verdict is kept.
@@ -73,7 +95,7 @@ class FileLoader:
         quarantine = documents.rejected(tried).select(
             "run_id", "file_name", "content", *documents.REASONS.names
         )
-        with self._runs.publish(run_id) as folder:
+        with self.history.publish(run_id) as folder:
             run.write.parquet(f"{folder}/run")
             _attempts(tried).write.parquet(f"{folder}/attempts")
             quarantine.write.parquet(f"{folder}/quarantine")
@@ -81,22 +103,6 @@ class FileLoader:
         _log.info("Loaded files: %s", counts)
         return counts
 
-    def runs(self) -> DataFrame:
-        """One row per finished run."""
-        return self._history("run")
-
-    def attempts(self) -> DataFrame:
-        """One row per file tried, with its outcome and, if it was sent, its invoice's header."""
-        return self._history("attempts")
-
-    def quarantine(self) -> DataFrame:
-        """The files that were not sent, with their content and faults."""
-        return self._history("quarantine")
-
-    def _history(self, table: str) -> DataFrame:
-        paths = (f"{self._runs.folder(run)}/{table}" for run in self._runs.numbers())
-        return self.spark.read.parquet(*paths)
-
 
 def _first_by_name(files: DataFrame, limit: int) -> DataFrame:
     # Only names take part in the top-k, so the contents stay spread over the cluster.

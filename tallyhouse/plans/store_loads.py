@@ -14,12 +14,13 @@ from tallyhouse.functions.dates import parse_date_text
 from tallyhouse.functions.invoices import item_count
 from tallyhouse.operators.lines import kept_lines, nest_invoices
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.uniqueness import last_per_number
+from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.operators.uniqueness import last_per_number, with_numbers_of
 from tallyhouse.plans.prepare import write_clean_lines
 from tallyhouse.schemas import AMOUNT, DIRECT_ENTRY, STORED_INVOICE
 from tallyhouse.sources.folders import Report
 from tallyhouse.sources.store import InvoiceStore, month_of_folder
-from tallyhouse.workspace import new_work_folder, saved
+from tallyhouse.workspace import checkpoint, new_work_folder, saved
 
 
 class InsertCounts(NamedTuple):
@@ -69,7 +70,9 @@ def backfill(lines: DataFrame, store: InvoiceStore, outcome: Report) -> InsertCo
         )
     )
     plan = store.plan_insert(invoices.where("fits"), ["line_seq"])
-    stored = store.read(plan.state).select("invoice_no", F.lit("duplicate").alias("status"))
+    stored = with_numbers_of(store.read(plan.state), invoices).select(
+        "invoice_no", F.lit("duplicate").alias("status")
+    )
     status = F.coalesce("status", F.when(F.col("fits"), "inserted").otherwise("rejected"))
     headers = invoices.join(stored, "invoice_no", "left").select(
         "invoice_no",
@@ -98,12 +101,11 @@ def upsert(entries: DataFrame, store: InvoiceStore, outcome: Report) -> UpsertCo
     """
     numbered, unnumbered = _split_entries(entries)
     state = store.state()
-    held = (
-        store.read_folders(state.folders)
-        .select("invoice_no", "ingest_seq", "received_at", "folder")
-        .join(numbered.select("invoice_no").distinct(), "invoice_no", "left_semi")
+    latest = checkpoint(last_per_number(numbered, ["entry_id"]))
+    held = with_numbers_of(store.read_folders(state.folders), latest).select(
+        "invoice_no", "ingest_seq", "received_at", "folder"
     )
-    winners = saved(last_per_number(numbered, ["entry_id"]).join(held, "invoice_no", "left"))
+    winners = checkpoint(latest.join(held, "invoice_no", "left"))
     is_new = F.isnull("folder")
     replacements = winners.where(~is_new)
     replaced_in = dict(replacements.groupBy("folder").count().collect())
@@ -115,9 +117,11 @@ def upsert(entries: DataFrame, store: InvoiceStore, outcome: Report) -> UpsertCo
     action = F.when(is_new, "inserted").otherwise("replaced").alias("action")
     outcome.publish({"quarantine": unnumbered, "actions": winners.select("invoice_no", action)})
     if corrected or inserted:
-        affected = store.read_folders(replaced_in)
-        parts = (affected.join(replacements, "invoice_no", "left_anti"), replacements, additions)
-        untouched, replaced, added = (conform(part, STORED_INVOICE) for part in parts)
+        outdated = broadcast_if_small(replacements.select("invoice_no"))
+        neighbours = store.read_folders(replaced_in).join(outdated, "invoice_no", "left_anti")
+        untouched, replaced, added = (
+            conform(part, STORED_INVOICE) for part in (neighbours, replacements, additions)
+        )
         store.write(
             state,
             untouched.union(replaced).union(added),

@@ -22,7 +22,7 @@ def load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_files(INVOICE_FILES.read_spread(spark, data_dir), drop_folder)
     loader = _new_loader(spark)
     loader.load_folder(drop_folder)
-    return loader.attempts().select(
+    return loader.history.attempts().select(
         unescape_name(F.col("file_name")).alias("file_name"),
         "outcome",
         "invoice_no",
@@ -42,7 +42,7 @@ def limit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of a trial load of the first 100 invoice files."""
     loader = _new_loader(spark)
     counts = loader.load(INVOICE_FILES.read(spark, data_dir), limit=100)
-    return loader.attempts().select(
+    return loader.history.attempts().select(
         F.col("attempt_no").cast(INT),
         "file_name",
         "outcome",

@@ -1,5 +1,7 @@
 """Checks on the raw sales export: what is in it, and what nesting it into invoices would hide."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ from tallyhouse.sources.csv_files import SALES_HEADER
 from tallyhouse.workspace import checkpoint
 
 
-def input_profile(lines: DataFrame) -> DataFrame:
+def input_profile(lines: DataFrame, header: Iterable[str] = SALES_HEADER.values()) -> DataFrame:
     """One row: the lines, the header, the missing keys, and the invoices that remain."""
     return lines.agg(
         F.count("*").alias("line_count"),
-        F.lit(",".join(SALES_HEADER.values())).alias("column_names"),
+        F.lit(",".join(header)).alias("column_names"),
         F.count_if(is_missing("invoice_no")).alias("missing_invoice_no"),
         F.count_if(is_missing("customer_id")).alias("missing_customer_id"),
         F.count_if(~lacks_key()).alias("keyed_lines"),

@@ -77,6 +77,11 @@ def read_sales_csv(spark: SparkSession, path: str, line_breaks: bool = True) ->
     return raw.select(position.alias("line_seq"), *fields)
 
 
+def read_sales_header(spark: SparkSession, path: str) -> list[str]:
+    """All column names of a sales export, including those that we do not use."""
+    return spark.read.options(**_SALES_FORMAT).csv(path).columns
+
+
 def write_sales_csv(lines: DataFrame, folder: str, files: int) -> None:
     """Write raw lines as a sales export, in ``line_seq`` order across up to ``files`` files."""
     ordered = lines.repartitionByRange(files, "line_seq").sortWithinPartitions("line_seq")

@@ -37,8 +37,8 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Report a micro-batch's row count, and write it unless it is empty.
 
-        Counting fills the cache, so Spark plans the joins that follow with the batch's real size.
-        It also commits a stateful stream's state when a replayed batch has nothing left to write.
+        The batch is cached, so that it is parsed only once. Counting it also commits a stateful
+        stream's state when a replayed batch has nothing left to write.
         """
         with cached(batch):
             rows = batch.count()

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.frames import conform, empty
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.schemas import LONG
 from tallyhouse.sources import folders
+from tallyhouse.workspace import checkpoint
 
 # The batch id of rows that are written before a stream starts.
 BEFORE_FIRST_BATCH = -1
@@ -110,17 +112,21 @@ class LiveTable:
         figures = (name for name in self.schema.names if name not in self.keys)
         merged = [merges.get(name, F.sum(name)).alias(name) for name in figures]
         if self.keys:
-            touched = self._read_keys_of(delta).unionByName(delta)
+            touched = self._with_current_rows(delta)
             self.update(touched.groupBy(*self.keys).agg(*merged), batch_id)
         else:
             self.replace(self.read().unionByName(delta).agg(*merged), batch_id)
 
-    def _read_keys_of(self, rows: DataFrame) -> DataFrame:
-        # Compared as structs, so that a null key finds its row.
-        names, key = self._live_folders(), F.struct(*self.keys)
-        wanted = rows.select(key.alias("_wanted"))
+    def _with_current_rows(self, delta: DataFrame) -> DataFrame:
+        """``delta``, and the table's rows with the same keys."""
+        names = self._live_folders()
+        if not names:
+            return delta
+        # Keys are compared as structs, so that a null key finds its row.
+        delta, key = checkpoint(delta), F.struct(*self.keys)
+        wanted = broadcast_if_small(delta.select(key.alias("_wanted")))
         matching = self._scan(names).join(wanted, key == F.col("_wanted"), "left_semi")
-        return self._current(matching, names)
+        return self._current(matching, names).unionByName(delta)
 
     def _live_folders(self) -> list[str]:
         return self._versions.note().get("folders", [])

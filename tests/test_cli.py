@@ -23,11 +23,15 @@ def test_an_export_reaches_the_dashboard(spark, tmp_path, run):
     rows = [line(1), line(2, description="LAMP"), line(3, "C2", quantity="-1"), line(4, "")]
     write_sales_csv(frame(spark, rows, SALES_LINE), f"{tmp_path}/csv", files=1)
 
+    assert "LAMP" in run("profile @csv")
     assert json.loads(run("prepare @csv @out --file-per-invoice"))["invoices_written"] == 2
     assert json.loads(run("load @out/documents @log @history --limit 5"))["successes"] == 2
+    assert "successes_per_second" in run("load-report @history")
     run("ingest @log @store @ingest")
     assert "$7.65" in run("overview @store @report")
     assert "LAMP" in run("invoice @store 1")
+    assert "C2" in run("find @store --min-total -9 --max-total 0 --country Ostmarn")
+    assert "7.6500" in run("analyse revenue_rollup @store")
     assert "7.6500" in run("counters @history/v*/attempts @counters")
     assert "sent" not in run("delivery-check @history/v*/attempts @log @deliveries")
     assert json.loads(run("export @store @default")) == {"invoices_exported": 1}

@@ -35,6 +35,7 @@ def export(tmp_path):
 
 
 def jumbled_texts(alphabet):
+    """Nonsense made up for the tests, dense with characters that CSV treats specially."""
     chance = random.Random(8)
     return ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(3000)]
 
@@ -98,15 +99,15 @@ def test_the_loader_accounts_for_every_file(spark, tmp_path):
     assert loader.load_folder(str(drop), limit=0) == (2, 5, 2, 3)
     assert log.read().count() == 3
 
-    reasons = loader.quarantine().where("run_id = 2").select("file_name", "rejection")
+    reasons = loader.history.quarantine().where("run_id = 2").select("file_name", "rejection")
     assert dict(reasons.collect()) == {
         "a.json": "unreadable",
         "c.json": "unreadable",
         "d.json": "invalid",
     }
-    summary = loads.load_summary(loader.runs(), loader.attempts())
+    summary = loads.load_summary(loader.history.runs(), loader.history.attempts())
     assert dict(summary.select("run_id", "files_to_process").collect()) == {1: 3, 2: 5}
-    retries = loads.retry_list(loader.attempts()).select("file_name", "attempts")
+    retries = loads.retry_list(loader.history.attempts()).select("file_name", "attempts")
     assert dict(retries.collect()) == {"a.json": 2, "c.json": 2, "d.json": 1}
 
 

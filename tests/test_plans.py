@@ -5,8 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallyhouse.operators import skew
+from tallyhouse.operators.uniqueness import new_invoices
 from tallyhouse.queries import all_queries
+from tallyhouse.sources.tables import STORED_INVOICES
 from tallyhouse.workspace import new_work_folder, shared_folder
+from tests.support import invoice, invoices
 
 
 @pytest.fixture
@@ -61,6 +65,10 @@ def test_top_lists_do_not_sort_everything(plan_of, name):
     assert "TakeOrderedAndProject" in used and "Sort" not in used
 
 
+def test_each_countrys_products_are_cut_down_before_they_meet(plan_of):
+    assert re.search(r"row_number\(\), 10, Partial", plan_of("top_products_per_country"))
+
+
 @pytest.mark.parametrize("name", ["reconcile_log_with_store", "message_field_census"])
 def test_a_message_is_parsed_once_and_never_in_python(plan_of, name):
     plan = plan_of(name)
@@ -68,6 +76,18 @@ def test_a_message_is_parsed_once_and_never_in_python(plan_of, name):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_the_store_is_probed_in_place_only_by_offers_that_measure_small(
+    spark, sample_dir, many_partitions, monkeypatch, capsys, limit, join
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    offers = invoices(spark, invoice(1), invoice(700200))
+    new = new_invoices(offers, ["ingest_seq"], STORED_INVOICES.read(spark, sample_dir))
+    new.explain("formatted")
+    assert f"{join} LeftSemi" in capsys.readouterr().out
+    assert [row.invoice_no for row in new.collect()] == ["1"]
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert new_work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 

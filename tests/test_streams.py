@@ -1,4 +1,7 @@
-"""Streaming jobs: batch cuts, late rows, stops and restarts change nothing."""
+"""Streaming jobs: batch cuts, late rows, stops and restarts change nothing.
+
+All messages and files, the broken ones included, are made up for these tests.
+"""
 
 import os
 import time
