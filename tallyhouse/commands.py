@@ -50,6 +50,7 @@ _ANALYSES = (
     customers.revenue_concentration,
     products.top_products_per_country,
     products.product_catalog,
+    products.price_history,
     products.match_returns,
     products.product_pairs,
     products.product_families,

@@ -15,14 +15,13 @@ from tallyhouse.schemas import AMOUNT, TEXT
 
 def exact_value(member: Column, data_type: DataType) -> Column:
     """The member as text, amount or integer if that is how it was written, else null."""
-    written_as = F.schema_of_variant(member)
     if data_type == TEXT:
-        matches = written_as == "STRING"
-    elif data_type == AMOUNT:
-        matches = ~written_as.isin("STRING", "BOOLEAN")
-    else:
-        matches = written_as == "BIGINT"
-    return F.when(matches, member.try_cast(data_type))
+        return F.when(F.schema_of_variant(member) == "STRING", member.try_cast(TEXT))
+    # As JSON text, only a number casts to a number. That is also faster than casting the variant.
+    number = F.to_json(member).try_cast(data_type)
+    if data_type == AMOUNT:
+        return number
+    return F.when(F.schema_of_variant(member) == "BIGINT", number)
 
 
 def coerced_value(member: Column, data_type: DataType) -> Column:

@@ -7,6 +7,7 @@ from tallyhouse.functions.dates import iso_text
 from tallyhouse.plans.admission import publish_requests, validate_requests
 from tallyhouse.plans.load_files import FileLoader
 from tallyhouse.queries import sql_parts as sql
+from tallyhouse.reports import request_checks
 from tallyhouse.schemas import INT, LONG, TEXT
 from tallyhouse.sources.drop_folder import unescape_name, write_files
 from tallyhouse.sources.message_log import FolderLog
@@ -71,6 +72,23 @@ SELECT id AS request_id, item_pos, field, problem FROM faults
 """
 
 
+def rejection_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each kind of fault spoils in each month."""
+    return request_checks.rejection_trend(INVOICE_REQUESTS.read_spread(spark, data_dir))
+
+
+REJECTION_TREND_SQL = f"""
+WITH {sql.CHECKED_REQUESTS},
+arrivals AS (
+    SELECT request_id AS id, strftime(arrived_at, '%Y-%m') AS arrival_month,
+        count(*) OVER (PARTITION BY arrival_month) AS month_total
+    FROM invoice_requests)
+SELECT arrival_month, field, problem, count(DISTINCT id) AS requests,
+    requests / month_total AS share_of_requests
+FROM faults JOIN arrivals USING (id) GROUP BY arrival_month, field, problem, month_total
+"""
+
+
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed, stamped JSON messages that the valid requests put in the log."""
     log = FolderLog(spark, new_work_folder(spark, "log"))

@@ -54,6 +54,30 @@ WHERE stock_code IS NOT NULL GROUP BY stock_code
 """
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of months in which each product kept its usual price."""
+    return products.price_history(STORED_INVOICES.read(spark, data_dir))
+
+
+PRICE_HISTORY_SQL = f"""
+WITH {sql.ITEMS},
+monthly AS (
+    SELECT stock_code, {sql.INVOICE_MONTH} AS month, unit_price FROM items
+    WHERE quantity > 0 AND stock_code NOTNULL AND unit_price NOTNULL AND invoice_date NOTNULL
+    GROUP BY stock_code, month, unit_price
+    QUALIFY rank() OVER (PARTITION BY stock_code, month ORDER BY count(*) DESC, unit_price) = 1),
+stretches AS (
+    SELECT stock_code, unit_price, min(month) AS first_month, max(month) AS last_month
+    FROM (SELECT *, rank() OVER (PARTITION BY stock_code ORDER BY month)
+              - rank() OVER (PARTITION BY stock_code, unit_price ORDER BY month) AS island
+          FROM monthly)
+    GROUP BY stock_code, unit_price, island)
+SELECT stock_code, rank() OVER in_order AS stretch_no, unit_price AS usual_price,
+    lag(unit_price) OVER in_order AS previous_price, first_month, last_month
+FROM stretches WINDOW in_order AS (PARTITION BY stock_code ORDER BY first_month)
+"""
+
+
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each returned item, tied to the same customer's latest earlier sale of that product."""
     return products.match_returns(STORED_INVOICES.read(spark, data_dir))

@@ -1,13 +1,14 @@
 """Products: what sells where, what comes back, and what is bought together."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
-from tallyhouse.functions.invoices import country_or_unknown
+from tallyhouse.functions.invoices import country_or_unknown, invoice_month
 from tallyhouse.functions.money import amount_sum, or_zero, ratio
 from tallyhouse.operators.baskets import (
     baskets_per_code,
@@ -79,6 +80,35 @@ def product_catalog(invoices: DataFrame) -> DataFrame:
     )
 
 
+def price_history(invoices: DataFrame) -> DataFrame:
+    """Each stretch of months in which a product kept its usual price.
+
+    A month's usual price is the one on most of its sales, ties going to the lowest. A month
+    without sales does not end a stretch.
+    """
+    sales = unnest_items(
+        invoices.where(F.isnotnull("invoice_date")),
+        invoice_month(),
+        fields=("stock_code", "quantity", "unit_price"),
+    ).where(F.isnotnull("stock_code") & F.isnotnull("unit_price") & (F.col("quantity") > 0))
+    monthly = _most_frequent(
+        sales.withColumn("lines", F.lit(1)), "unit_price", per=("stock_code", "invoice_month")
+    )
+    # However much a product sells, its window has only one row per month.
+    in_order = Window.partitionBy("stock_code").orderBy("invoice_month")
+    changed = ~F.col("unit_price").eqNullSafe(F.col("price_before"))
+    return (
+        monthly.withColumn("price_before", F.lag("unit_price").over(in_order))
+        .withColumn("stretch_no", F.count_if(changed).over(in_order))
+        .groupBy("stock_code", "stretch_no", F.col("unit_price").alias("usual_price"))
+        .agg(
+            F.min_by("price_before", "invoice_month").alias("previous_price"),
+            F.min("invoice_month").alias("first_month"),
+            F.max("invoice_month").alias("last_month"),
+        )
+    )
+
+
 def match_returns(invoices: DataFrame) -> DataFrame:
     """Tie each returned item to the same customer's latest sale of it, at or before the return.
 
@@ -171,8 +201,8 @@ def frequent_baskets(invoices: DataFrame, min_baskets: int = 5, one_in: int = 50
     )
 
 
-def _most_frequent(variants: DataFrame, name: str) -> DataFrame:
-    """Each product's value on the most lines; ties go to the smallest, and null comes last."""
-    counts = variants.groupBy("stock_code", name).agg(F.sum("lines").alias("lines"))
+def _most_frequent(rows: DataFrame, name: str, per: Sequence[str] = ("stock_code",)) -> DataFrame:
+    """Each group's value on the most ``lines``; ties go to the smallest, and null comes last."""
+    counts = rows.groupBy(*per, name).agg(F.sum("lines").alias("lines"))
     preference = F.struct(F.isnull(name), -F.col("lines"), name)
-    return counts.groupBy("stock_code").agg(F.min(preference)[name].alias(name))
+    return counts.groupBy(*per).agg(F.min(preference)[name].alias(name))

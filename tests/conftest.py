@@ -11,12 +11,11 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with summer time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
         # These three only shorten the run.

@@ -14,7 +14,7 @@ from tests import plain_python as plain
 from tests.awkward_tables import PAYLOADS
 from tests.support import document, document_item, frame, message, records
 
-ODD_NUMBERS = [7, 2.0, 1.5, -3, 2**31, 2**63, 1e30]
+ODD_NUMBERS = [7, 2.0, 1.5, -3, 2**31, 2**63, 10**50, 1e30, 1e-300, -0.0, 1.5e-4]
 ODD_VALUES = [None, True, "", "7", " 2.0 ", "1.5", "NaN", *ODD_NUMBERS, [], {}]
 
 

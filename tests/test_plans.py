@@ -88,11 +88,25 @@ def test_the_store_is_probed_in_place_only_by_offers_that_measure_small(
     assert [row.invoice_no for row in new.collect()] == ["1"]
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark):
-    assert new_work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
+def session_on(master, settings):
+    """As much of a session as is needed to choose a shared folder."""
+    context = SimpleNamespace(master=master, folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_work_goes_to_the_folder_that_the_cluster_names():
+    session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert new_work_folder(session, "store").startswith("hdfs:///scratch/store-")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_on(master, {}))
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    session = session_on("local[2]", {})
+    assert shared_folder(session) == shared_folder(session) == session.sparkContext.folder
