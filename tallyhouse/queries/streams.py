@@ -237,7 +237,7 @@ GROUP BY window_start HAVING errors > 0
 def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each send attempt with the messages that reached the log within the publish timeout."""
     job = monitors.DeliveryCheck(spark, new_work_folder(spark, "delivery-check"))
-    replay_tables(job, data_dir, LOAD_ATTEMPTS, INVOICE_MESSAGES)
+    replay_tables(job, data_dir, LOAD_ATTEMPTS, INVOICE_MESSAGES.without("message_value"))
     return job.read()
 
 

@@ -29,6 +29,11 @@ class Table(NamedTuple):
     schema: StructType
     order: tuple[str, ...]
 
+    def without(self, *columns: str) -> "Table":
+        """The same table, with some columns left unread."""
+        kept = [field for field in self.schema if field.name not in columns]
+        return self._replace(schema=StructType(kept))
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"

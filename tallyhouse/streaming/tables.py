@@ -51,8 +51,9 @@ class LiveTable:
     """A table that a stream keeps current.
 
     A batch writes only the rows that it changes; they take the place of earlier rows with the
-    same ``keys``, or are simply added if there are no keys. Every ``fold_after`` batches the
-    table is written whole, so that a reader never opens more folders than that.
+    same ``keys``, or are simply added if there are no keys. So that a reader never opens more than
+    ``fold_after`` folders, the recent ones are then folded into one. A large old folder is left
+    alone until the later ones have caught up with it.
     """
 
     def __init__(
@@ -89,10 +90,11 @@ class LiveTable:
         if self.has(batch_id):
             return
         names, changes = self._live_folders(), self._stamped(rows, batch_id)
-        if len(names) < self._fold_after:
-            self._write(changes, batch_id, keeping=names)
-        else:
-            self._write(self._newest(self._scan(names).unionByName(changes)), batch_id, keeping=[])
+        if len(names) >= self._fold_after:
+            large = self._count_large(names)
+            changes = self._newest(self._scan(names[large:]).unionByName(changes))
+            names = names[:large]
+        self._write(changes, batch_id, keeping=names)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table, unless the table has this batch."""
@@ -131,12 +133,22 @@ class LiveTable:
     def _live_folders(self) -> list[str]:
         return self._versions.note().get("folders", [])
 
+    def _count_large(self, names: list[str]) -> int:
+        """How many of the oldest folders are each larger than all later ones together."""
+        sizes = [folders.size_in_bytes(self.spark, path) for path in self._paths(names)]
+        large = 0
+        while large < len(sizes) // 2 and sizes[large] > sum(sizes[large + 1 :]):
+            large += 1
+        return large
+
+    def _paths(self, names: list[str]) -> list[str]:
+        return [f"{self._versions.path}/{name}" for name in names]
+
     def _scan(self, names: list[str]) -> DataFrame:
         schema = _with_batch_id(self.schema)
         if not names:
             return empty(self.spark, schema)
-        paths = (f"{self._versions.path}/{name}" for name in names)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self._paths(names))
 
     def _current(self, rows: DataFrame, names: list[str]) -> DataFrame:
         return (self._newest(rows) if len(names) > 1 else rows).drop("batch_id")

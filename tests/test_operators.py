@@ -57,6 +57,8 @@ def test_running_figures_equal_those_of_a_window(skewed, keys):
         F.sum(value).over(group),
     )
     assert bag(result) == bag(expected)
+    placed = records(result.withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in placed if row["key"] == 0}) > 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

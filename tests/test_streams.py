@@ -194,13 +194,24 @@ def test_a_reset_starts_a_new_period_and_keeps_the_old_one(spark, tmp_path):
 def test_a_live_table_writes_only_changes_and_folds_them_in_time(spark, tmp_path):
     schema = record(key=TEXT, n=LONG)
     table = LiveTable(spark, str(tmp_path), schema, ["key"], fold_after=2)
-    for batch_id, keys in enumerate([["a", "b", None], [None], ["a"], ["c"]]):
+    for batch_id, keys in enumerate([[None], ["a", "b", None], ["a"], ["c"]]):
         table.accumulate(frame(spark, [(key, 1) for key in keys], schema), batch_id)
         assert table.read_batch(batch_id).count() == len(keys)
     assert dict(table.read().collect()) == {"a": 2, "b": 1, None: 2, "c": 1}
     assert len(Versions(spark, str(tmp_path)).superseded()) == 2
 
 
+def test_folding_leaves_a_large_old_folder_alone(spark, tmp_path):
+    schema = record(key=TEXT, n=LONG)
+    table = LiveTable(spark, str(tmp_path), schema, ["key"], fold_after=2)
+    table.seed(frame(spark, [(str(key), 1) for key in range(5000)], schema))
+    seeded = set(table.read().inputFiles())
+    for batch_id in range(3):
+        table.accumulate(frame(spark, [("7", 1)], schema), batch_id)
+    assert seeded < set(table.read().inputFiles())
+    assert dict(table.read().groupBy("n").count().collect()) == {1: 4999, 4: 1}
+
+
 def test_a_replay_releases_every_row_in_order(spark, sample_dir):
     replay = Replay(spark, sample_dir, INVOICE_MESSAGES, instalments=5)
     assert replay.remaining == 5
