@@ -18,7 +18,9 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # A zone with summer time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
-        # These three only shorten the run.
+        # The rest only keep a session that runs thousands of jobs light and quick.
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
