@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.workspace import checkpoint, saved
 
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give every node its ``component`` (the smallest node in it) and ``component_size``.
@@ -22,12 +24,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has one column of distinct values, returned as ``node``. ``links`` has two columns
     of the same type; direction, repeats and loops do not matter.
     """
-    edges = checkpoint(_merge_within_batches(_edges(links)))
-    while not _is_star_forest(edges):
-        # A checkpoint would carry over Spark's size estimate, which every join squares.
-        edges = saved(_relink_larger_neighbours(edges))
-        edges = checkpoint(_merge_within_batches(_relink_smaller_neighbours(edges)))
-
+    edges = component_labels(links).toDF("high", "low")
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("component_size"))
     leaves = lookup_join(edges, sizes, ["low"], rows_per_key="component_size", spread_by=["high"])
     members = leaves.unionByName(sizes.withColumn("high", F.col("low")))
@@ -42,33 +39,61 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each ``node`` from which a smaller one can be reached, with the smallest as ``component``."""
+    edges = _merge_within_tasks(_edges(links))
+    while not _is_star_forest(edges):
+        # A checkpoint would carry over Spark's size estimate, which every join squares.
+        edges = saved(_relink_larger_neighbours(edges))
+        edges = _merge_within_tasks(_relink_smaller_neighbours(edges))
+    return edges.toDF("node", "component")
+
+
+def least_reachable(count: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count`` - 1, the least one reachable over the edges in the two rows."""
+    root = np.arange(count)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _edges(links: DataFrame) -> DataFrame:
-    """Distinct edges, each pointing from its ``high`` end to its ``low`` end."""
+    """Edges that point from their ``high`` end to their ``low`` end."""
     return (
         links.toDF("a", "b")
         .where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-        .distinct()
     )
 
 
-def _merge_within_batches(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges with stars that connect the same nodes."""
+def _merge_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each block of ``EDGES_PER_TASK`` edges with stars that connect the same nodes."""
+    block_size = EDGES_PER_TASK
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
         for batch in batches:
-            both_ends = pa.concat_arrays(batch.columns).to_numpy(zero_copy_only=False)
-            nodes, ends = np.unique(both_ends, return_inverse=True)
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaves = root != np.arange(len(nodes))
-            yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=batch.schema)
-
-    return edges.mapInArrow(to_stars, edges.schema)
+            block.append(batch)
+            if sum(map(len, block)) >= block_size:
+                yield _stars(pa.concat_batches(block))
+                block = []
+        if block:
+            yield _stars(pa.concat_batches(block))
+
+    edges = checkpoint(edges)
+    tasks = edges.count() // block_size + 1
+    return checkpoint(edges.coalesce(tasks).mapInArrow(to_stars, edges.schema))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    both_ends = pa.concat_arrays(edges.columns).to_numpy(zero_copy_only=False)
+    nodes, ends = np.unique(both_ends, return_inverse=True)
+    root = least_reachable(len(nodes), ends.reshape(2, -1))
+    leaves = root != np.arange(len(nodes))
+    return pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=edges.schema)
 
 
 def _by_end(edges: DataFrame) -> DataFrame:
