@@ -1,6 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(absent).to(schema)
 
 
+def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Let the next write of ``rows`` compute these aggregates on its way, saving a second pass."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return rows.observe(observation, *named), observation
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however it is used afterwards.
 

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import observed
 from tallyhouse.functions.money import or_zero
 from tallyhouse.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SALTS_PER_PARTITION = 16
+_FEWEST_ROWS_PER_TASK = 100
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -26,6 +28,19 @@ def spread_in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartitionByRange(_shuffle_partitions(rows), *keys)
 
 
+def spread_numbered(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal rows that are numbered from 1 to ``count`` into equal, consecutive stretches."""
+    tasks = max(min(_shuffle_partitions(rows), count // _FEWEST_ROWS_PER_TASK), 1)
+    stretch = (F.col(number) - 1) / (count // tasks + 1)
+    return rows.repartitionById(tasks, stretch.cast("int"))
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint ``rows``, and tell from the same pass whether they are few enough to broadcast."""
+    rows, figures = observed(rows, size=_size_in_bytes())
+    return checkpoint(rows), figures.get["size"] <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure stored or checkpointed ``rows``, and mark them for broadcast if they are small.
 
@@ -54,8 +69,9 @@ def lookup_join(
     ``rows_per_key`` is a column of ``lookup`` that says roughly how many rows have the key. It
     only steers the split and cannot change the result.
     """
+    lookup, figures = observed(lookup, size=_size_in_bytes(), weight=or_zero(F.sum(rows_per_key)))
     lookup = checkpoint(lookup)
-    size, weight = lookup.agg(_size_in_bytes(), or_zero(F.sum(rows_per_key))).first()
+    size, weight = figures.get["size"], figures.get["weight"]
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
