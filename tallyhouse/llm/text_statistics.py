@@ -1,5 +1,8 @@
 """Counts that tell prose from junk, computed within each row by Spark's built-in functions."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ FEATURES = {
     "words_per_line": ("n_words", "n_lines"),
 }
 
-_WINDOW = 3
+_WINDOW = ("first", "second", "third")
 
 
 def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -54,22 +57,24 @@ def feature(name: str) -> Column:
 
 
 def _sorted_windows(tokens: Column) -> Column:
-    """Each run of three words with its start, sorted so that equal runs are neighbours."""
-
-    def window(_: Column, start: Column) -> Column:
-        run = F.concat_ws(" ", *(tokens[start + step] for step in range(_WINDOW)))
-        # The hash is there because numbers sort faster than text.
-        return F.struct(F.hash(run).alias("hash"), run.alias("run"), start.alias("start"))
+    """Each run of three words with its start, sorted so that equal runs are neighbours.
 
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (_WINDOW - 1), F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    A lambda in here would make Spark interpret the sort's comparisons instead of compiling them.
+    """
+    count = F.greatest(F.size(tokens) - (len(_WINDOW) - 1), F.lit(0))
+    shifted = (F.slice(tokens, first, count).alias(name) for first, name in enumerate(_WINDOW, 1))
+    starts = F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")
+    return F.sort_array(F.arrays_zip(*shifted, starts))
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (before["run"] == window["run"]) | (after["run"] == window["run"])
+    def equals_next(place: Column) -> Column:
+        one, following = F.get(windows, place), F.get(windows, place + 1)
+        return reduce(and_, (one[name] == following[name] for name in reversed(_WINDOW)))
+
+    def words_of_both(place: Column) -> Column:
+        starts = windows[place]["start"], windows[place + 1]["start"]
+        return F.array(*(start + step for start in starts for step in range(len(_WINDOW))))
 
-    starts = F.filter(windows, has_twin)["start"]
-    covered = F.transform(starts, lambda start: F.array(*(start + n for n in range(_WINDOW))))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    twins = F.filter(F.sequence(F.lit(0), F.size(windows)), equals_next)
+    return F.size(F.array_distinct(F.flatten(F.transform(twins, words_of_both))))
