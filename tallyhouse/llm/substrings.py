@@ -214,26 +214,34 @@ def _cut_out(
 
 
 def _break_up_crowds(passages: pa.RecordBatch, window: int) -> Batches:
-    """Route each window by its own hash. Later copies of a passage travel without their text."""
+    """Route each window by its own hash, but only the first of equal passages and windows."""
     firsts, copies = _split_copies(passages)
-    yield copies.set_column(0, "route", copies["id"]).set_column(
-        5, "text", pa.nulls(len(copies), pa.binary())
-    )
+    yield _without_text(copies)
     for part in slices_by_size(firsts["text"]):
-        rows = firsts[part]
-        words = Words(rows["text"])
-        counts = words.counts - window + 1
-        owner, first = np.repeat(np.arange(len(rows)), counts), ranges(words.offsets[:-1], counts)
-        yield pa.record_batch(
-            {
-                "route": words.hashes(first, window).view(np.int64),
-                "id": rows["id"].take(owner),
-                "variant": rows["variant"].take(owner),
-                "start": ranges(rows["start"].to_numpy(), counts),
-                "n_words": np.full(len(first), window),
-                "text": pa.array(words.excerpts(first, window), pa.binary()),
-            }
-        )
+        windows, copies = _split_copies(_single_windows(firsts[part], window))
+        yield from (windows, _without_text(copies))
+
+
+def _without_text(copies: pa.RecordBatch) -> pa.RecordBatch:
+    """Later copies need no search, so they can travel light and by any route."""
+    changes = {"route": copies["id"], "text": pa.nulls(len(copies), pa.binary())}
+    return pa.record_batch({name: changes.get(name, copies[name]) for name in copies.schema.names})
+
+
+def _single_windows(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    words = Words(passages["text"])
+    counts = words.counts - window + 1
+    owner, first = np.repeat(np.arange(len(counts)), counts), ranges(words.offsets[:-1], counts)
+    return pa.record_batch(
+        {
+            "route": words.hashes(first, window).view(np.int64),
+            "id": passages["id"].take(owner),
+            "variant": passages["variant"].take(owner),
+            "start": ranges(passages["start"].to_numpy(), counts),
+            "n_words": np.full(len(first), window),
+            "text": pa.array(words.excerpts(first, window), pa.binary()),
+        }
+    )
 
 
 def _in_corpus_order(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
