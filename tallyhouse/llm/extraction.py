@@ -13,7 +13,6 @@ What the markup says of a path (``<nav>``, ``class="comments"``, ``<article>``)
 Pages are independent, and nothing is shuffled.
 """
 
-import math
 import re
 from dataclasses import dataclass, field
 
@@ -46,6 +45,10 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 _OUT_OF_CONTAINER = 0.2
 _WITHIN_ARTICLE = 0.8
 _INWARDS = 0.92
+
+# Comments and teasers each have a container of their own. So do the paragraphs of some articles,
+# which is why sums are divided by a little less than the number of containers.
+_SCATTER_POWER = 0.75
 _OUTSIDE_ARTICLE_WEIGHT = 0.05
 _HEADLINE_BONUS = 4
 _PUNCTUATION_WEIGHT = 0.25
@@ -181,7 +184,7 @@ def _score(paths: list[_Path]) -> list[float]:
         weight = 1 - path.link_chars / path.chars if path.chars and not path.furniture else 0
         weights.append(weight)
         if weight:
-            weight /= math.sqrt(len(path.containers))
+            weight /= len(path.containers) ** _SCATTER_POWER
             weight *= _OUTSIDE_ARTICLE_WEIGHT if has_article and not path.in_article else 1
         lengths.append(weight * path.chars)
         marks.append(weight * (path.marks + 1))
