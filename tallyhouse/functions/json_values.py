@@ -1,8 +1,7 @@
 """Typed values from JSON members held as variants.
 
 A variant keeps apart what ``from_json`` merges: an absent member and a JSON null, or the number 7
-and the string "7". Numbers written with an exponent or more than 38 digits are held as doubles;
-all others are exact.
+and the string "7". The reader sees to it that no number is held as a double.
 """
 
 from pyspark.sql import Column

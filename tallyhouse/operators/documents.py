@@ -13,6 +13,7 @@ from tallyhouse.functions.json_values import coerced_value
 from tallyhouse.operators.json_reader import (
     PARSED,
     Field,
+    is_too_large,
     with_typed_fields,
     written_elements,
     written_object,
@@ -60,14 +61,16 @@ def check_documents(rows: DataFrame, payload: str) -> DataFrame:
     do not add up all pass, and extra members are ignored.
 
     Adds the typed invoice columns and ``rejection``: ``unreadable`` if the payload is not JSON,
-    ``invalid`` if it is no valid document, else null. Only rejected rows keep their payload, and
-    get ``faults``: a list of (``item_pos``, ``field``, ``problem``), position 0 being the header.
+    ``too_large`` if its fields do not fit in a row, ``invalid`` if it is no valid document, else
+    null. Only rejected rows keep their payload, and get ``faults``: a list of (``item_pos``,
+    ``field``, ``problem``), position 0 being the header.
     """
     header = F.struct(*(field.column for field in INVOICE_FIELDS))
     valid = _is_complete(header, INVOICE_FIELDS) & F.forall(
         "line_items", lambda item: _is_complete(item, ITEM_FIELDS)
     )
-    rejection = F.when(~valid, F.when(F.isnull(PARSED), "unreadable").otherwise("invalid"))
+    reason = F.when(F.isnull(PARSED), "unreadable").when(is_too_large(), "too_large")
+    rejection = F.when(~valid, reason.otherwise("invalid"))
 
     header_faults = _faults(written_object(INVOICE_FIELDS), header, INVOICE_FIELDS, F.lit(0))
     item_faults = F.transform(
@@ -113,6 +116,7 @@ def _faults(written: Column, typed: Column, fields: Sequence[Field], position: C
         )
         return F.when(typed[field.column].isNull(), fault(field.member, problem))
 
-    return F.when(written.isNull(), F.array(fault("", F.lit("malformed")))).otherwise(
+    no_object = F.when(is_too_large(), "too_large").otherwise("malformed")
+    return F.when(written.isNull(), F.array(fault("", no_object))).otherwise(
         F.array_compact(F.array(*map(field_fault, fields)))
     )

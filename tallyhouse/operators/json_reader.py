@@ -1,21 +1,32 @@
-"""Strict JSON parsing of a text or binary column, with built-in functions only.
+"""Strict JSON parsing of a text or binary column.
 
 Strict means valid UTF-8, one value and nothing after it, no bare NaN, single quotes or trailing
 commas, and no name twice in an object.
+
+Spark's built-in functions do the work. Only a payload with a number that they would round, or a
+long one that they refuse, is first rewritten by :mod:`tallyhouse.operators.extreme_json`.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse.frames import with_costly_column
-from tallyhouse.schemas import TEXT
+from tallyhouse.operators.extreme_json import Shape, simplified
+from tallyhouse.schemas import BYTES, TEXT
 
 PARSED = "_parsed"
 
+# A member's number with an exponent or very many digits. A match inside a string does no harm.
+_ROUNDED_NUMBER = r":\s*+-?(?:[\d.]{39}|[\d.]++[eE][-+\d])"
+# No shorter text can exceed a limit of Spark's parser.
+_SHORTEST_EXTREME = 1000
+_LONGEST_TEXT = str(2**31 - 1)
+
 ValueReader = Callable[[Column, DataType], Column]
 
 
@@ -31,8 +42,11 @@ class Field(NamedTuple):
     elements: Sequence["Field"] = ()
 
 
-def with_parsed_json(rows: DataFrame, payload: str) -> DataFrame:
-    """Add ``PARSED`` for :func:`json_at` to read. It is null unless the payload is strict JSON."""
+def with_parsed_json(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
+    """Add ``PARSED`` for :func:`json_at` to read. It is null unless the payload is strict JSON.
+
+    Of members that are not among the ``fields``, rely only on the name and JSON type.
+    """
     # Spark's parser stops after the first value and overlooks whatever follows. Parsing
     # "[payload, checksum]" and finding the checksum in second place proves that nothing did.
     text = F.col(payload).cast(TEXT)
@@ -41,8 +55,27 @@ def with_parsed_json(rows: DataFrame, payload: str) -> DataFrame:
         F.lit("["), F.try_validate_utf8(text), F.lit(","), checksum.cast(TEXT), F.lit("]")
     )
     is_whole = F.try_variant_get(PARSED, "$[1]", "bigint") == checksum
-    parsed = with_costly_column(rows, PARSED, F.try_parse_json(sealed))
-    return with_costly_column(parsed, PARSED, F.when(is_whole, F.col(PARSED)))
+    ordinary = F.when(~text.rlike(_ROUNDED_NUMBER), F.try_parse_json(sealed))
+    parsed = with_costly_column(rows, PARSED, ordinary)
+    parsed = with_costly_column(parsed, PARSED, F.when(is_whole, F.col(PARSED)))
+
+    shape = _shape(fields)
+
+    def simplify(payloads: pa.Array) -> pa.Array:
+        return pa.array([one and simplified(one, shape) for one in payloads.to_pylist()], "binary")
+
+    may_be_extreme = (F.octet_length(text) >= _SHORTEST_EXTREME) | text.rlike(_ROUNDED_NUMBER)
+    extreme = F.when(F.isnull(PARSED) & may_be_extreme, text.cast(BYTES))
+    parsed = parsed.withColumn("_plain", F.arrow_udf(simplify, BYTES)(extreme).cast(TEXT))
+    wrapped = F.concat(F.lit('{"all":['), "_plain", F.lit("]}"))
+    reread = F.from_json(wrapped, "all variant", {"maxStringLen": _LONGEST_TEXT})["all"]
+    too_large = F.when(F.isnotnull("_plain"), F.lit(True).cast("variant"))
+    return with_costly_column(parsed, PARSED, F.coalesce(PARSED, reread, too_large)).drop("_plain")
+
+
+def is_too_large() -> Column:
+    """Whether the payload is strict JSON whose fields alone exceed Spark's 128 MiB for a value."""
+    return F.try_variant_get(PARSED, "$", "boolean").isNotNull()
 
 
 def json_at(path: str, data_type: str) -> Column:
@@ -77,7 +110,11 @@ def with_typed_fields(
             return F.transform(written_elements(field), element)
         return read(json_at(f".{field.member}", "variant"), field.data_type)
 
-    return with_parsed_json(rows, payload).withColumns({f.column: typed(f) for f in fields})
+    return with_parsed_json(rows, payload, fields).withColumns({f.column: typed(f) for f in fields})
+
+
+def _shape(fields: Sequence[Field]) -> Shape:
+    return {field.member: _shape(field.elements) for field in fields}
 
 
 def _variant_struct(fields: Sequence[Field]) -> str:

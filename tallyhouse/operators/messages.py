@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import iso_text, parse_date_text
 from tallyhouse.functions.json_values import exact_value
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.documents import INVOICE_FIELDS, document_members
-from tallyhouse.operators.json_reader import PARSED, Field, json_at, with_typed_fields
+from tallyhouse.operators.json_reader import PARSED, Field, is_too_large, json_at, with_typed_fields
 from tallyhouse.schemas import BYTES, TEXT
 
 MESSAGE_FIELDS = (*INVOICE_FIELDS, Field("received_at", "received_at", TEXT))
@@ -35,11 +35,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Nothing is coerced: a field that is absent, out of range or of another JSON type is null and
     leaves the others intact. ``rejection`` is ``malformed`` if the value is no JSON object,
-    ``no_number`` if its invoice number is no string, and else null. Items are only typed when the
-    caller selects ``line_items``; ``item_count`` does not need them.
+    ``too_large`` if its fields do not fit in a row, ``no_number`` if its invoice number is no
+    string, and else null. Items are only typed when the caller selects ``line_items``;
+    ``item_count`` does not need them.
     """
     typed = with_typed_fields(messages, "message_value", MESSAGE_FIELDS, exact_value)
-    why_unusable = F.when(json_at("", "struct<>").isNull(), "malformed").otherwise("no_number")
+    why_unusable = (
+        F.when(is_too_large(), "too_large")
+        .when(json_at("", "struct<>").isNull(), "malformed")
+        .otherwise("no_number")
+    )
     derived = {
         "invoice_date": parse_date_text(F.col("invoice_date")),
         "received_at": parse_date_text(F.col("received_at")),

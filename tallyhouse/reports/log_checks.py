@@ -96,7 +96,7 @@ def message_field_census(messages: DataFrame) -> DataFrame:
     """
     items = F.coalesce(json_at(".Items", f"array<{_OBJECT}>"), F.array())
     objects = F.array_prepend(items, json_at("", _OBJECT))
-    scoped = with_parsed_json(messages, "message_value").select(
+    scoped = with_parsed_json(messages, "message_value", MESSAGE_FIELDS).select(
         "logged_at", F.posexplode(objects).alias("index", "object")
     )
     members = scoped.select(

@@ -1,10 +1,12 @@
 """Validating, encoding and decoding invoice documents."""
 
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import json_reader
 from tallyhouse.operators.documents import INVOICE_FIELDS, check_documents
 from tallyhouse.operators.messages import decode_messages
 from tallyhouse.queries.admission import publish_messages
@@ -12,10 +14,23 @@ from tallyhouse.schemas import MESSAGE, TOPIC
 from tallyhouse.sources.tables import INVOICE_REQUESTS
 from tests import plain_python as plain
 from tests.awkward_tables import PAYLOADS
-from tests.support import document, document_item, frame, message, records
+from tests.support import bag, document, document_item, frame, message, records
 
 ODD_NUMBERS = [7, 2.0, 1.5, -3, 2**31, 2**63, 10**50, 1e30, 1e-300, -0.0, 1.5e-4]
 ODD_VALUES = [None, True, "", "7", " 2.0 ", "1.5", "NaN", *ODD_NUMBERS, [], {}]
+EXACTING_NUMBERS = [
+    "9007199254740993e0",
+    "9.99999999999999999e13",
+    "1.00004" + "9" * 36,
+    "-1.00005" + "0" * 36,
+    "-0e-400",
+    "4E+400",
+]
+
+
+def with_member(name, written):
+    """A document in which one member has exactly this JSON text."""
+    return document(**{name: "?"}).replace('"?"', written)
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +44,11 @@ def payloads():
         for name in plain.ITEM
         for odd in ODD_VALUES
     ]
+    texts += [with_member(name, number) for name in plain.HEADER for number in EXACTING_NUMBERS]
+    texts += [document(Items=[document_item(Quantity="?")]).replace('"?"', "2." + "0" * 39 + "1")]
     corrupted = []
-    for _ in range(1500):
-        text = bytearray(document().encode())
+    for original in [document()] * 1500 + [with_member("InvoiceTotal", "5.1e0")] * 1000:
+        text = bytearray(original.encode())
         at = chance.randrange(len(text))
         text[at : at + chance.randint(0, 2)] = chance.choices(b'{}[]",:.-0e \\\n\x00\xe9', k=1)
         corrupted.append(bytes(text))
@@ -77,6 +94,34 @@ def test_decoding_agrees_with_plain_python(spark, payloads):
         assert row["rejection"] == ("no_number" if number is None else None)
 
 
+def test_no_extra_member_is_too_long_or_too_deep(spark):
+    deep = '[{"a":' * 20_000 + "%s" + "}]" * 20_000
+    valid = [
+        document(Extra="x" * 21_000_000),
+        document(Country="x" * 21_000_000),
+        document(**{"x" * 50_001: 1}),
+        with_member("Extra", "1" * 5000),
+        with_member("Extra", deep % '"]"'),
+    ]
+    broken = [with_member("Extra", deep % core) for core in ("1,", "NaN", '{"b":1,"b":1}', "[")]
+    log = frame(spark, [message(n, text) for n, text in enumerate(valid + broken)], MESSAGE)
+    shown = ["rejection", "invoice_total", F.length("country")]
+    expected = [(None, Decimal("5.1"), length) for length in (7, 21_000_000, 7, 7, 7)]
+    for rows, reason in [
+        (check_documents(log, "message_value"), "unreadable"),
+        (decode_messages(log), "malformed"),
+    ]:
+        read = [row[1:] for row in sorted(bag(rows.select("log_offset", *shown)))]
+        assert read == expected + [(reason, None, None)] * len(broken)
+
+
+def test_ordinary_documents_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(json_reader, "simplified", lambda *_: 1 / 0)
+    texts = [document(), document(Items=[document_item()] * 100), "{", document(Items=7), None]
+    checked = check_documents(frame(spark, [(text,) for text in texts], "text string"), "text")
+    assert bag(checked.select("rejection")) == {(None,): 2, ("unreadable",): 2, ("invalid",): 1}
+
+
 def test_a_very_long_document_is_read_whole(spark):
     long = document(Items=[document_item(Description="é" * 50)] * 20_000)
     checked = check_documents(frame(spark, [(long,)], "payload string"), "payload")
