@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import AMOUNT, INT, LONG, MOMENT, TEXT, record
+from tallyhouse.sources.csv_ranges import RANGE_BYTES, read_records
 
 # Our column names, and what the header line of each file calls them.
 SALES_HEADER = {
@@ -45,6 +46,7 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": False,
 }
 _SALES_FORMAT = {**_RFC_4180, "encoding": "ISO-8859-1"}
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _SUMMARY_FORMAT = {
     **_RFC_4180,
     "encoding": "UTF-8",
@@ -53,27 +55,40 @@ _SUMMARY_FORMAT = {
 }
 
 
-def read_sales_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_sales_csv(
+    spark: SparkSession, path: str, line_breaks: bool = True, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """The raw lines of a sales export: one file, or a folder of files with the same header.
 
     Columns are found by their header name and stay text. ``line_seq`` sorts the lines into file
     order; files follow each other by name, shorter names first so that 9 comes before 10.
 
-    A file whose quoted fields may hold line breaks cannot be split, and is read by one task. Pass
-    ``line_breaks=False`` for a very large file that has none.
+    A large file is shared between tasks in ranges of ``range_bytes``, unless it is compressed. If
+    no quoted field holds a line break, ``line_breaks=False`` saves the pass that looks for them.
     """
-    reader = spark.read.options(**_SALES_FORMAT, multiLine=line_breaks, enforceSchema=False)
-    raw = reader.csv(path)
-    absent = [name for name in SALES_HEADER.values() if name not in raw.columns]
+    header = read_sales_header(spark, path)
+    absent = [name for name in SALES_HEADER.values() if name not in header]
     if absent:
         raise ValueError(f"The header of {path} lacks {', '.join(absent)}")
-    position = F.struct(
-        F.length("_metadata.file_name").alias("name_length"),
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    fields = (F.col(title).alias(name) for name, title in SALES_HEADER.items())
+    schema = record(**dict.fromkeys(header, TEXT))
+    reader = spark.read.options(**_SALES_FORMAT, multiLine=line_breaks, enforceSchema=False)
+    raw = reader.csv(path, schema)
+    files = raw.inputFiles()
+    if line_breaks and not any(name.endswith(_COMPRESSED) for name in files):
+        text = F.decode("record", _SALES_FORMAT["encoding"])
+        options = {name: str(value) for name, value in _RFC_4180.items()}
+        raw = read_records(spark, files, header, range_bytes)
+        raw = raw.withColumn("fields", F.from_csv(text, schema.toDDL(), options))
+    else:
+        raw = raw.select(
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("row"),
+            F.struct(*SALES_HEADER.values()).alias("fields"),
+        )
+    name_length = F.length("file_name").alias("name_length")
+    position = F.struct(name_length, "file_name", "file_block_start", "row")
+    fields = (F.col("fields")[title].alias(name) for name, title in SALES_HEADER.items())
     return raw.select(position.alias("line_seq"), *fields)
 
 
