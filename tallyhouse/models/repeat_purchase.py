@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import single_row
 from tallyhouse.functions.invoices import invoice_day
+from tallyhouse.models.pipelines import save_pipeline
 from tallyhouse.reports.customers import purchases
 from tallyhouse.sources.folders import Report
 from tallyhouse.workspace import checkpoint
@@ -72,7 +73,7 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 def backtest_repeat_model(invoices: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Train, predict the held-out quarter, and keep ``model`` and ``report`` in ``folder``."""
     model = fit_repeat_model(invoices, cutoff)
-    model.save(f"{folder}/model")
+    save_pipeline(invoices.sparkSession, model, f"{folder}/model")
     predictions = checkpoint(predict_repeat(model, invoices, cutoff))
     report = Report(invoices.sparkSession, f"{folder}/report")
     report.publish({"quality": prediction_quality(predictions)})

@@ -6,6 +6,7 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.models.pipelines import save_pipeline
 from tallyhouse.reports.customers import rfm_measures
 from tallyhouse.schemas import INT
 from tallyhouse.workspace import cached, checkpoint
@@ -43,5 +44,5 @@ def segment_customers(invoices: DataFrame, model_path: str, segments: int = 5) -
     if measures.isEmpty():
         return measures.withColumn("segment", F.lit(None).cast(INT))
     model = fit_segments(measures, segments)
-    model.save(model_path)
+    save_pipeline(invoices.sparkSession, model, model_path)
     return assign_segments(model, measures)

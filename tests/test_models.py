@@ -8,10 +8,10 @@ from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyhouse.models import anomalies, forecast, recommendations, repeat_purchase, segments
+from tallyhouse.models.pipelines import load_pipeline
 from tallyhouse.queries import sql_parts as sql
 from tallyhouse.queries.customers import CUSTOMER_RFM_SQL
 from tallyhouse.queries.revenue import DAILY_REVENUE_TREND_SQL
@@ -45,7 +45,7 @@ def test_segments_are_tight_and_the_saved_model_assigns_alike(stored, large_samp
     assert set(labels) == set(range(5))
     assert sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups) <= 0.35 * points.size
 
-    model = PipelineModel.load(f"{tmp_path}/model")
+    model = load_pipeline(spark, f"{tmp_path}/model")
     assert bag(segments.assign_segments(model, measures)) == bag(assigned)
 
 
@@ -169,3 +169,25 @@ def test_slips_are_flagged_but_a_wholesalers_usual_order_is_not(spark, tmp_path)
     new = invoices(spark, order(601, 99, scale=200), order(602, 1, scale=200), order(603, 1234))
     flagged = anomalies.flag_unusual(anomalies.Habits.load(spark, str(tmp_path)), new)
     assert [row["invoice_no"] for row in records(flagged)] == ["602"]
+
+
+def test_planted_slips_are_found_among_real_invoices(spark, stored, tmp_path):
+    total_factors, price_factors = ["100", "10", "0.01", "0"], ["0", "-1", "100"]
+    rows, kinds = records(stored), {}
+    for place, row in enumerate(rows):
+        items, kind = row["line_items"] or [None], place % 250
+        complete = all(one and one["quantity"] and one["unit_price"] is not None for one in items)
+        worth = complete and sum(one["quantity"] * one["unit_price"] for one in items)
+        if not worth or worth != row["invoice_total"]:
+            continue
+        kinds[row["invoice_no"]] = min(kind, 7)
+        if kind < 4:
+            row["invoice_total"] = round(worth * Decimal(total_factors[kind]), 4)
+        elif kind < 7:
+            items[0]["unit_price"] *= Decimal(price_factors[kind - 4])
+            row["invoice_total"] = sum(one["quantity"] * one["unit_price"] for one in items)
+
+    flagged = records(anomalies.find_unusual(invoices(spark, *rows), str(tmp_path)))
+    planted, found = Counter(kinds.values()), Counter(kinds.get(r["invoice_no"]) for r in flagged)
+    assert all(found[kind] >= 0.95 * planted[kind] > 50 for kind in range(7))
+    assert found[7] <= 0.015 * planted[7]
