@@ -19,8 +19,10 @@ _SHOWN_ROWS = 1000
 _USER_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, StoreChanged, ValueError)
 
 _OPTION_HELP = {
+    "batch_size": "about the most messages or files that one micro-batch takes",
     "copy_of": "a store or Parquet table to copy",
     "country": "only this country, matched exactly",
+    "every": "report at every so many attempts",
     "everything": "also merge the month folders of earlier compactions",
     "file_per_invoice": "write invoice_<number>.json files instead of JSON Lines",
     "follow": "keep running, with a batch every 10 seconds, instead of stopping when caught up",
@@ -28,9 +30,11 @@ _OPTION_HELP = {
     "max_total": "highest total to include",
     "min_total": "lowest total to include; 0 unless given",
     "mirror_to": "also copy new invoices to this MongoDB database.collection",
-    "no_line_breaks": "no field holds a line break, so large files may be split between tasks",
+    "no_line_breaks": "no field holds a line break, which saves a pass over large files",
     "output": "a new folder for the whole result",
     "resets": "the table that reset-counters writes",
+    "retry": "try only the files that the last run tried and did not send",
+    "send_size": "how many files are published, and recorded, at a time",
 }
 
 

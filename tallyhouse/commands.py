@@ -1,21 +1,29 @@
 """The commands of the command line.
 
 Each takes a session and then its arguments: positional ones are paths or names, and keyword-only
-ones become options. A ``log`` is a folder or ``kafka://servers/topic``. A ``job`` is the folder
-for a stream's progress and tables. A MongoDB ``namespace`` is ``database.collection``.
+ones become options. A ``log`` is a folder or ``kafka://servers/topic``, with the connector's
+options after a ``?`` as in a URL. A ``job`` is the folder for a stream's progress and tables. A
+MongoDB ``namespace`` is ``database.collection``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallyhouse.models.catalog import MODELS, day_after
+from tallyhouse.models.forecast import forecast_revenue
 from tallyhouse.plans import dashboard, maintenance, store_loads
 from tallyhouse.plans.admission import PublishCounts, publish_documents
 from tallyhouse.plans.end_to_end import run_end_to_end
-from tallyhouse.plans.load_files import FileLoader, LoadCounts, LoadHistory
+from tallyhouse.plans.load_files import SEND_SIZE, FileLoader, LoadCounts, LoadHistory
 from tallyhouse.plans.prepare import PrepareCounts, prepare_invoices
+from tallyhouse.plans.repair import RepairCounts, repair_requests
+from tallyhouse.plans.sales_mart import build_sales_mart
+from tallyhouse.plans.standardize import standardize_store
 from tallyhouse.plans.store_loads import InsertCounts, UpsertCounts
 from tallyhouse.queries import all_queries
 from tallyhouse.reports import (
@@ -31,14 +39,21 @@ from tallyhouse.reports import (
 from tallyhouse.schemas import LOAD_ATTEMPT, REQUEST
 from tallyhouse.sources import mongodb
 from tallyhouse.sources.csv_files import read_sales_csv, read_sales_header
-from tallyhouse.sources.drop_folder import watch_document_files
+from tallyhouse.sources.drop_folder import DropFolder
 from tallyhouse.sources.folders import Report, Versions, staged
 from tallyhouse.sources.message_log import open_log
+from tallyhouse.sources.segments import BATCH_SIZE
 from tallyhouse.sources.store import InvoiceStore, read_invoices
 from tallyhouse.streaming import monitors, sales
 from tallyhouse.streaming.admission import Admission
+from tallyhouse.streaming.dashboard import LiveDashboard
 from tallyhouse.streaming.ingest import FolderIngest, LogIngest
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import TRIGGER_SECONDS, StreamJob
+from tallyhouse.streaming.watch import FolderWatch
+
+Choice = TypeVar("Choice")
+
+_BYTES_PER_BATCH = 256 << 20
 
 _ANALYSES = (
     revenue.revenue_rollup,
@@ -96,15 +111,37 @@ def publish(spark: SparkSession, documents: str, log: str, output: str) -> Publi
     return publish_documents(spark, documents, open_log(spark, log), output)
 
 
-def load(spark: SparkSession, folder: str, log: str, history: str, *, limit: int = 0) -> LoadCounts:
-    """Validate a folder of invoice files and publish the good ones."""
-    return FileLoader(spark, open_log(spark, log), history).load_folder(folder, limit)
+def load(
+    spark: SparkSession,
+    folder: str,
+    log: str,
+    history: str,
+    *,
+    limit: int = 0,
+    retry: bool = False,
+    send_size: int = SEND_SIZE,
+) -> LoadCounts:
+    """Validate a folder of invoice files and publish the good ones, or finish a stopped run."""
+    loader = FileLoader(spark, open_log(spark, log), history, send_size)
+    return loader.load_folder(folder, limit, retry)
 
 
 def load_report(spark: SparkSession, history: str) -> list[DataFrame]:
-    """Summarise the loader's runs, and list the files that none of them has sent."""
+    """Summarise the loader's runs, their outages, and the files that none of them has sent."""
     past = LoadHistory(spark, history)
-    return [loads.load_summary(past.runs(), past.attempts()), loads.retry_list(past.attempts())]
+    runs, attempts = past.runs(), past.attempts()
+    return [
+        loads.load_summary(runs, attempts),
+        loads.send_outages(attempts),
+        loads.retry_list(attempts),
+    ]
+
+
+def load_progress(spark: SparkSession, history: str, *, every: int = 10) -> DataFrame:
+    """Show each run's successes, errors and speed as it went along, latest first."""
+    past = LoadHistory(spark, history)
+    progress = loads.load_progress(past.runs(), past.attempts(), every)
+    return progress.orderBy("run_id", "attempt_no", ascending=False)
 
 
 def admit(
@@ -112,10 +149,18 @@ def admit(
 ) -> DataFrame:
     """Validate, answer and publish the requests that arrive in a Parquet folder."""
     admission = Admission(spark, open_log(spark, log), job)
-    _run(admission, follow, spark.readStream.schema(REQUEST).parquet(requests))
+    _run(admission, follow, _table_stream(spark, requests, REQUEST))
     return admission.counters.read()
 
 
+def repair(
+    spark: SparkSession, quarantine: str, store: str, log: str, outcome: str
+) -> RepairCounts:
+    """Mend the requests in admission's quarantine and publish the invoices that are missing."""
+    rejected, stored = spark.read.parquet(quarantine), read_invoices(spark, store)
+    return repair_requests(rejected, stored, open_log(spark, log), Report(spark, outcome))
+
+
 def ingest(
     spark: SparkSession,
     log: str,
@@ -123,21 +168,51 @@ def ingest(
     job: str,
     *,
     follow: bool = False,
+    batch_size: int = BATCH_SIZE,
     mirror_to: str | None = None,
 ) -> DataFrame:
     """Stream the message log into the store."""
     mirror = partial(mongodb.write_collection, namespace=mirror_to) if mirror_to else None
     stream = LogIngest(InvoiceStore(spark, store).ensure(), job, mirror)
-    _run(stream, follow, open_log(spark, log).stream())
+    _run(stream, follow, open_log(spark, log).stream(batch_size))
     return stream.audit.read().orderBy("batch_id", ascending=False)
 
 
+def live_dashboard(
+    spark: SparkSession,
+    log: str,
+    store: str,
+    job: str,
+    *,
+    follow: bool = False,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Stream the message log into the store, and publish the dashboard after every batch."""
+    stream = LiveDashboard(InvoiceStore(spark, store).ensure(), job)
+    stream.refresh()
+    _run(stream, follow, open_log(spark, log).stream(batch_size))
+    return stream.read().orderBy("panel", "place")
+
+
 def watch(
-    spark: SparkSession, folder: str, store: str, job: str, *, follow: bool = False
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    job: str,
+    *,
+    follow: bool = False,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Stream the files of a drop folder straight into the store."""
     stream = FolderIngest(InvoiceStore(spark, store).ensure(), job)
-    _run(stream, follow, watch_document_files(spark, folder))
+    files = FolderWatch(DropFolder(spark, folder), f"{job}/spool")
+    files.poll()
+    if follow:
+        running = stream.start(files.stream(batch_size))
+        while not running.awaitTermination(TRIGGER_SECONDS):
+            files.poll()
+    else:
+        stream.catch_up(files.stream(batch_size))
     return stream.audit.read().orderBy("batch_id", ascending=False)
 
 
@@ -176,8 +251,19 @@ def compact(spark: SparkSession, store: str, *, everything: bool = False) -> dic
     return {"invoices_rewritten": maintenance.compact(InvoiceStore(spark, store), everything)}
 
 
+def standardize(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write a copy of the store with one spelling per country and product; show what changed."""
+    mapping = standardize_store(read_invoices(spark, store), output)
+    return mapping.where(mapping.spelling != mapping.standard_spelling)
+
+
+def sales_mart(spark: SparkSession, store: str, mart: str) -> None:
+    """Rebuild the warehouse tables of item facts, customers, products and days."""
+    build_sales_mart(read_invoices(spark, store), Report(spark, mart))
+
+
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """List the folders of a store, report or live table that are no longer needed."""
+    """List the paths of a store, report or live table that are no longer needed."""
     return Versions(spark, path).superseded()
 
 
@@ -215,6 +301,11 @@ def invoice(spark: SparkSession, store: str, number: str) -> DataFrame:
     return browse.invoice_details(read_invoices(spark, store), number).orderBy("item_pos")
 
 
+def countries(spark: SparkSession, store: str) -> DataFrame:
+    """List the countries to filter by, each with its largest total and number of invoices."""
+    return browse.country_filter_options(read_invoices(spark, store)).orderBy("place")
+
+
 def find(
     spark: SparkSession,
     store: str,
@@ -251,6 +342,24 @@ def analyse(
     return _deliver(analysis(read_invoices(spark, store)), output)
 
 
+def train(spark: SparkSession, name: str, store: str, model: str) -> None:
+    """Learn and save a model: segments, repeat-purchase, recommendations or unusual-invoices."""
+    _choose(MODELS, name).train(read_invoices(spark, store), model)
+
+
+def apply(
+    spark: SparkSession, name: str, store: str, model: str, *, output: str | None = None
+) -> DataFrame | None:
+    """Apply a saved model to a store; show its result or write it as Parquet."""
+    return _deliver(_choose(MODELS, name).apply(read_invoices(spark, store), model), output)
+
+
+def forecast(spark: SparkSession, store: str, *, output: str | None = None) -> DataFrame | None:
+    """Forecast each country's daily revenue for the four weeks after the latest invoice."""
+    invoices = read_invoices(spark, store)
+    return _deliver(forecast_revenue(revenue.daily_revenue(invoices), day_after(invoices)), output)
+
+
 def live(spark: SparkSession, view: str, log: str, job: str, *, follow: bool = False) -> DataFrame:
     """Keep a view of the log current: countries, days, products, overview or traffic."""
     stream = _choose(_LOG_VIEWS, view)(spark, job)
@@ -324,10 +433,15 @@ def _run(job: StreamJob, follow: bool, *sources: DataFrame) -> None:
 
 
 def _attempt_stream(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.schema(LOAD_ATTEMPT).parquet(path)
+    return _table_stream(spark, path, LOAD_ATTEMPT)
+
+
+def _table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return reader.parquet(path)
 
 
-def _choose(choices: Mapping[str, Callable], name: str) -> Callable:
+def _choose(choices: Mapping[str, Choice], name: str) -> Choice:
     if name not in choices:
         raise ValueError(f"{name!r} is not one of: {', '.join(sorted(choices))}")
     return choices[name]

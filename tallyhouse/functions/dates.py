@@ -59,9 +59,14 @@ def utc_as_instant(moment: Column) -> Column:
     return F.timestamp_micros(epoch_micros(moment))
 
 
+def utc_text() -> str:
+    """The present time as ISO text without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+
+
 def utc_now() -> Column:
     """The present time as a constant, so that every table of one run carries the same value."""
-    return F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast(MOMENT)
+    return F.lit(utc_text()).cast(MOMENT)
 
 
 def _epoch() -> Column:

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.workspace import checkpoint
 
-MAX_BROADCAST_KEYS = 500_000
-
 _SLICE = "_slice"
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -32,11 +31,11 @@ class Numbered(NamedTuple):
     total: int
 
     def for_join(self) -> DataFrame:
-        """Numbered keys, ready to be joined back to wide rows: broadcast if they are few.
+        """Numbered keys, ready to be joined back to wide rows: broadcast if they measure small.
 
         Numbering the keys alone spares the wide rows a sort, and in a small batch any shuffle.
         """
-        return F.broadcast(self.rows) if self.total <= MAX_BROADCAST_KEYS else self.rows
+        return broadcast_if_small(self.rows)
 
 
 def number_rows(
@@ -58,6 +57,27 @@ def number_rows(
     return Numbered(numbered, sum(sizes.values()))
 
 
+def number_in_lanes(
+    rows: DataFrame, order: Sequence[str], lane: str, name: str, starts: Sequence[int]
+) -> tuple[DataFrame, list[int]]:
+    """Number the rows of each of a few lanes in ``order``, those of lane ``n`` from ``starts[n]``.
+
+    Returns the rows, whose partitions follow ``order``, and the next number of each lane.
+    """
+    sliced = checkpoint(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(lane, *order)
+        .withColumn(_SLICE, F.spark_partition_id() * len(starts) + F.col(lane).cast("int"))
+        .withColumn(name, F.monotonically_increasing_id() % _ROWS_PER_PARTITION)
+    )
+    counted = dict(sliced.groupBy(_SLICE).count().collect())
+    sizes = np.zeros((max(counted, default=0) // len(starts) + 1, len(starts)), np.int64)
+    sizes.put(list(counted), list(counted.values()))
+    shifts = F.lit((np.array(starts) + sizes.cumsum(axis=0) - sizes.cumsum(axis=1)).ravel())
+    numbered = sliced.withColumn(name, F.col(name) + F.get(shifts, _SLICE)).drop(_SLICE)
+    return numbered, (starts + sizes.sum(axis=0)).tolist()
+
+
 class Running(NamedTuple):
     """A figure over the ordered rows of a group; see :func:`with_running`.
 

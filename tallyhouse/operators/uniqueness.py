@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import broadcast_if_small
-from tallyhouse.workspace import checkpoint
+from tallyhouse.operators.skew import broadcast_if_small, measured
 
 
 def first_per_number(offers: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -27,11 +26,19 @@ def with_numbers_of(known: DataFrame, offers: DataFrame) -> DataFrame:
     return known.join(broadcast_if_small(offers.select("invoice_no")), "invoice_no", "left_semi")
 
 
-def new_invoices(offers: DataFrame, order: Sequence[str], known: DataFrame) -> DataFrame:
-    """The earliest offer of each number that ``known`` does not hold."""
-    firsts = checkpoint(first_per_number(offers, order))
-    # An anti-join can only broadcast its right side, so that side is narrowed first.
-    taken = with_numbers_of(known.select("invoice_no"), firsts)
+def new_invoices(
+    offers: DataFrame, order: Sequence[str], known: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The earliest offer of each number that is not taken.
+
+    Given some numbers, ``known`` returns taken ones: at least all that are among them.
+    """
+    firsts, is_small = measured(first_per_number(offers, order))
+    numbers = firsts.select("invoice_no")
+    taken = known(numbers).select("invoice_no")
+    if is_small:
+        # An anti-join can only broadcast its right side, so that is first narrowed to the offers.
+        taken = F.broadcast(taken.join(F.broadcast(numbers), "invoice_no", "left_semi"))
     return firsts.join(taken, "invoice_no", "left_anti")
 
 

@@ -7,7 +7,9 @@ page therefore show the same state of the store, even while the stream goes on w
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.frames import observed
 from tallyhouse.reports import browse, overview
 from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import write_summary_csv
@@ -29,13 +31,10 @@ def publish_overview(invoices: DataFrame, report: folders.Report) -> None:
 
 def publish_analytics(invoices: DataFrame, report: folders.Report) -> None:
     """Write ``country_stats``, ``total_histogram`` and ``country_shares``."""
-    report.publish(
-        {
-            "country_stats": overview.country_stats(invoices),
-            "total_histogram": overview.total_histogram(invoices),
-            "country_shares": overview.country_shares(invoices),
-        }
-    )
+    with report.edition() as add:
+        stats = add("country_stats", overview.country_stats(invoices))
+        add("country_shares", overview.country_shares(stats))
+        add("total_histogram", overview.total_histogram(invoices))
 
 
 def export_invoices(
@@ -50,8 +49,9 @@ def export_invoices(
     The default lower bound of 0 leaves credit notes out. ``folder`` must not exist yet.
     """
     matching = browse.filter_invoices(invoices, country, min_total, max_total)
+    summaries, tally = observed(browse.invoice_summary(matching), exported=F.count("*"))
     with folders.staged(invoices.sparkSession, folder) as staging:
-        write_summary_csv(browse.invoice_summary(matching), staging)
-    exported = matching.count()
+        write_summary_csv(summaries, staging)
+    exported = tally.get["exported"]
     _log.info("Exported %d invoices to %s", exported, folder)
     return exported

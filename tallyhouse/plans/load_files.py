@@ -3,125 +3,227 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.frames import single_row
-from tallyhouse.functions.dates import utc_now
+from tallyhouse.frames import conform, empty, observed, single_row
+from tallyhouse.functions.dates import utc_now, utc_text
 from tallyhouse.operators import documents
 from tallyhouse.operators.messages import encode_messages
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.schemas import LONG
+from tallyhouse.operators.skew import spread_numbered
+from tallyhouse.reports import loads
+from tallyhouse.schemas import BYTES, INT, LOAD_ATTEMPT, LOAD_RUN, LONG, MOMENT, TEXT, record
 from tallyhouse.sources import folders
-from tallyhouse.sources.drop_folder import is_document_file, read_document_files
+from tallyhouse.sources.drop_folder import DocumentFiles, DropFolder, FileTable
 from tallyhouse.sources.message_log import MessageLog
-from tallyhouse.workspace import saved
+
+SEND_SIZE = 100_000
 
 _log = logging.getLogger(__name__)
 
+# What a log raises when it, or the way to it, is out of order.
+_SEND_FAILURES = (OSError, RuntimeError, Py4JJavaError, PySparkException)
+
+_ATTEMPT = StructType([*LOAD_ATTEMPT, *record(customer_id=LONG, item_count=INT)])
+_CHECKED_FILE = StructType(
+    [
+        *record(run_id=LONG, attempt_no=LONG, file_name=TEXT, content=BYTES),
+        *documents.REASONS,
+        *record(**{field.column: field.data_type for field in documents.INVOICE_FIELDS}),
+    ]
+)
+
 
 class LoadCounts(NamedTuple):
-    """The outcome of one run."""
+    """The outcome of one run, as far as it has come."""
 
     run_id: int
     files_found: int
-    successes: int
-    errors: int
+    successes: int = 0
+    errors: int = 0
+
+    @property
+    def attempts(self) -> int:
+        """How many files have been tried."""
+        return self.successes + self.errors
+
 
+class LoadHistory:
+    """A loader's runs.
 
-class LoadHistory(folders.Versions):
-    """The finished runs of a loader, each in the folder of its ``run_id``."""
+    ``runs/v...`` holds each run's files as they were read and judged, before any is sent. Every
+    send then adds one folder ``v.../attempts``, which a monitor can read as a stream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.sends = folders.Versions(spark, path)
+        self.begun = folders.Versions(spark, f"{self.sends.path}/runs")
 
     def runs(self) -> DataFrame:
         """One row per run."""
-        return self._table("run")
+        return self._table(self.begun, "run", LOAD_RUN)
 
     def attempts(self) -> DataFrame:
-        """One row per file tried, with its outcome and, if it was sent, its invoice's header."""
-        return self._table("attempts")
+        """One row per file tried, with its outcome and, if it is valid, its invoice's header."""
+        return self._table(self.sends, "attempts", _ATTEMPT)
 
     def quarantine(self) -> DataFrame:
-        """The files that were not sent, with their content and faults."""
-        return self._table("quarantine")
-
-    def _table(self, name: str) -> DataFrame:
-        paths = [f"{self.folder(run_id)}/{name}" for run_id in self.numbers()]
-        if not paths:
-            raise FileNotFoundError(f"There are no load runs at {self.path}")
-        return self.spark.read.parquet(*paths)
+        """The files that are no valid documents, with their content and faults."""
+        rejected = documents.rejected(self._table(self.begun, "files", _CHECKED_FILE))
+        return rejected.select("run_id", "file_name", "content", *documents.REASONS.names)
+
+    def progress(self) -> tuple[LoadCounts, int]:
+        """The counts of the latest run, and how many files it is to try."""
+        run_id = self.begun.latest()
+        run = self.begun.note(run_id) or {"files_found": 0, "files_to_try": 0}
+        last = self.sends.note()
+        counts = LoadCounts(run_id, run["files_found"])
+        return LoadCounts(**last) if last.get("run_id") == run_id else counts, run["files_to_try"]
+
+    def _table(self, versions: folders.Versions, name: str, schema: StructType) -> DataFrame:
+        if not self.begun.latest():
+            raise FileNotFoundError(f"There are no load runs at {self.sends.path}")
+        if not versions.latest():
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{versions.path}/v*/{name}")
 
 
 class FileLoader:
-    """Publishes invoice files to a log and keeps the history of its runs in ``history``.
+    """Publishes invoice files to a log, ``send_size`` at a time, and keeps their ``history``.
 
-    Every run sends all its valid files, whether or not an earlier run did; the store is what
-    keeps each number once. A bad file is recorded and never stops a run.
+    Every run sends all its valid files, whether or not an earlier run did; the store is what keeps
+    each number once. Neither a bad file nor a failing log stops a run: the valid files of a send
+    that fails are recorded as ``send_error``. A run that was stopped is finished by the next call,
+    in place of a new one from the same ``origin``, and a folder log takes no file of it twice.
     """
 
-    def __init__(self, spark: SparkSession, log: MessageLog, history: str):
+    def __init__(
+        self, spark: SparkSession, log: MessageLog, history: str, send_size: int = SEND_SIZE
+    ):
+        if send_size < 1:
+            raise ValueError("The send size must be positive")
         self.spark = spark
-        self._log = log
         self.history = LoadHistory(spark, history)
+        self._log = log
+        self._send_size = send_size
 
-    def load_folder(self, folder: str, limit: int | None = None) -> LoadCounts:
-        """Load the ``.json`` files of a folder, or only the first ``limit`` by name."""
-        return self.load(read_document_files(self.spark, folder), limit)
+    def load_folder(self, folder: str, limit: int | None = None, retry: bool = False) -> LoadCounts:
+        """Load the ``.json`` files of a folder; see :meth:`begin`."""
+        origin = folders.full_uri(self.spark, folder)
+        return self._run(DropFolder(self.spark, folder), origin, limit, retry)
 
     def load(self, files: DataFrame, limit: int | None = None) -> LoadCounts:
-        """Load files given as ``file_name`` and ``content``. No limit, or 0, means all."""
+        """Load files given as ``file_name`` and ``content``; see :meth:`begin`."""
+        return self._run(FileTable(files), "", limit, retry=False)
+
+    def begin(
+        self, files: DocumentFiles, limit: int | None = None, retry: bool = False, origin: str = ""
+    ) -> int:
+        """Start a run: number, read and judge its files, and return how many it is to try.
+
+        These are the first ``limit`` by name; no limit, or 0, means all. A ``retry`` finds only the
+        files that the run before it tried and did not send. Files can change or vanish during a
+        run, so each is read just once.
+        """
         if limit is not None and limit < 0:
             raise ValueError("The file limit cannot be negative")
-        run_id, started_at = self.history.latest() + 1, utc_now()
-        found = files.where(is_document_file()).select("file_name", "content")
-        taken = _first_by_name(found, limit) if limit else found
-        # Files can change or vanish during a run, so each is read once and the verdict is kept.
-        checked = saved(documents.check_documents(taken, "content").hint("rebalance"))
-        names = number_rows(checked.select("file_name"), ["file_name"], "attempt_no")
-        tried = checked.join(names.for_join(), "file_name").withColumns(
-            {"run_id": F.lit(run_id).cast(LONG), "received_at": utc_now()}
-        )
-        self._log.publish(encode_messages(documents.accepted(tried), "attempt_no"))
-
-        files_found = found.count() if limit else names.total
-        errors = documents.rejected(checked).count()
-        counts = LoadCounts(run_id, files_found, names.total - errors, errors)
-        run = single_row(
-            self.spark,
-            run_id=run_id,
-            started_at=started_at,
-            files_found=files_found,
-            file_limit=limit or 0,
-        )
-        quarantine = documents.rejected(tried).select(
-            "run_id", "file_name", "content", *documents.REASONS.names
+        run_id, started_at = self.history.begun.latest() + 1, utc_now()
+        listed = files.listing()
+        if retry:
+            unsent = (F.col("run_id") == run_id - 1) & (F.col("outcome") != "sent")
+            listed = listed.join(self.history.attempts().where(unsent), "file_name", "left_semi")
+        numbered, found = number_rows(listed, ["file_name"], "attempt_no")
+        to_try = min(limit or found, found)
+        taken = spread_numbered(numbered.where(F.col("attempt_no") <= to_try), "attempt_no", to_try)
+        checked = documents.check_documents(files.read(taken), "content")
+        run = {"started_at": started_at, "files_found": found, "file_limit": limit or 0}
+        with self.history.begun.publish(run_id) as folder:
+            single_row(self.spark, run_id=run_id, **run).write.parquet(f"{folder}/run")
+            checked = conform(checked.withColumn("run_id", F.lit(run_id)), _CHECKED_FILE)
+            checked.write.parquet(f"{folder}/files")
+            note = {"files_found": found, "files_to_try": to_try, "origin": origin}
+            folders.write_note(self.spark, folder, note)
+        return to_try
+
+    def send(self, until: int | None = None) -> LoadCounts:
+        """Go on with the latest run, to its end or ``until`` it has made so many attempts."""
+        counts, to_try = self.history.progress()
+        until = to_try if until is None else min(until, to_try)
+        while counts.attempts < until:
+            counts = self._send_once(counts, min(counts.attempts + self._send_size, until))
+            _log.info("Tried %d of %d files: %s", counts.attempts, to_try, counts)
+        return counts
+
+    def _run(self, files: DocumentFiles, origin: str, limit: int | None, retry: bool) -> LoadCounts:
+        counts, to_try = self.history.progress()
+        if counts.attempts < to_try:
+            counts = self.send()
+            if self.history.begun.note()["origin"] == origin:
+                return counts
+        self.begin(files, limit, retry, origin)
+        return self.send()
+
+    def _send_once(self, counts: LoadCounts, last: int) -> LoadCounts:
+        sends = self.history.sends
+        number = sends.latest() + 1
+        files = f"{self.history.begun.folder(counts.run_id)}/files"
+        tried = (
+            self.spark.read.schema(_CHECKED_FILE)
+            .parquet(files)
+            .where(F.col("attempt_no").between(counts.attempts + 1, last))
+            .withColumn("received_at", self._time_of_send(number))
         )
-        with self.history.publish(run_id) as folder:
-            run.write.parquet(f"{folder}/run")
-            _attempts(tried).write.parquet(f"{folder}/attempts")
-            quarantine.write.parquet(f"{folder}/quarantine")
+        messages = encode_messages(documents.accepted(tried), "attempt_no")
+        try:
+            self._log.publish(messages, folders.full_uri(self.spark, sends.path), number)
+            outcome = "sent"
+        except _SEND_FAILURES as failure:
+            _log.warning("Attempts %d to %d failed: %s", counts.attempts + 1, last, failure)
+            outcome = "send_error"
+
+        is_sent = F.col("outcome") == "sent"
+        attempts, tally = observed(_attempts(tried, outcome), sent=F.count_if(is_sent))
+        with sends.publish(number) as folder:
+            attempts.write.parquet(f"{folder}/attempts")
+            successes = counts.successes + tally.get["sent"]
+            counts = counts._replace(successes=successes, errors=last - successes)
             folders.write_note(self.spark, folder, counts._asdict())
-        _log.info("Loaded files: %s", counts)
         return counts
 
+    def _time_of_send(self, number: int) -> Column:
+        """Now, unless the send was begun before a stop: its messages may carry that time."""
+        times = folders.Versions(self.spark, f"{self.history.sends.path}/times")
+        if times.latest() < number:
+            with times.publish(number) as folder:
+                folders.write_note(self.spark, folder, {"at": utc_text()})
+        return F.lit(times.note(number)["at"]).cast(MOMENT)
 
-def _first_by_name(files: DataFrame, limit: int) -> DataFrame:
-    # Only names take part in the top-k, so the contents stay spread over the cluster.
-    names = files.select(F.col("file_name").alias("name")).orderBy("name").limit(limit)
-    return files.where(F.col("file_name") <= names.agg(F.max("name")).scalar())
+
+def publish_load_report(history: LoadHistory, report: folders.Report) -> None:
+    """Write each run's ``summary``, and its ``progress`` at every tenth attempt."""
+    tables = history.runs(), history.attempts()
+    report.publish(
+        {"summary": loads.load_summary(*tables), "progress": loads.load_progress(*tables)}
+    )
 
 
-def _attempts(tried: DataFrame) -> DataFrame:
+def _attempts(tried: DataFrame, outcome_if_valid: str) -> DataFrame:
     header = {
         "invoice_no": F.col("invoice_no"),
-        "customer_id": F.col("customer_id"),
         "invoice_total": F.col("invoice_total"),
-        "item_count": F.array_size("line_items"),
+        "customer_id": F.col("customer_id"),
+        "item_count": F.array_size("line_items.quantity"),
     }
     return tried.select(
         "run_id",
         "attempt_no",
         F.col("received_at").alias("attempted_at"),
         "file_name",
-        F.coalesce("rejection", F.lit("sent")).alias("outcome"),
+        F.coalesce("rejection", F.lit(outcome_if_valid)).alias("outcome"),
         *(F.when(F.isnull("rejection"), value).alias(name) for name, value in header.items()),
     )

@@ -24,7 +24,7 @@ def compact(store: InvoiceStore, everything: bool = False) -> int:
     loose = [name for name in state.folders if everything or month_of_folder(name) is None]
     if not loose:
         return 0
-    invoices = store.read_folders(loose).drop("folder")
+    invoices = store.read_parts(state, loose).drop("file")
     rows = invoices.count()
     busy_cores = min(rows // MIN_INVOICES_PER_TASK, store.spark.sparkContext.defaultParallelism)
     tasks = max(rows // MAX_INVOICES_PER_TASK + 1, busy_cores)
@@ -35,8 +35,9 @@ def compact(store: InvoiceStore, everything: bool = False) -> int:
 
 def month_folder_summary(store: InvoiceStore) -> DataFrame:
     """What the month folders of a compacted store hold, by the month in their name."""
-    by_month = store.read_folders([name for name in store.state().folders if month_of_folder(name)])
-    return by_month.groupBy(F.substring_index("folder", "=", -1).alias("invoice_month")).agg(
+    state = store.state()
+    by_month = store.read_parts(state, [name for name in state.folders if month_of_folder(name)])
+    return by_month.groupBy(F.regexp_extract("file", "=([^/]+)/", 1).alias("invoice_month")).agg(
         F.count("*").alias("invoice_count"),
         F.sum(item_count()).alias("item_count"),
         amount_sum("invoice_total").alias("revenue"),
@@ -48,21 +49,29 @@ def month_folder_summary(store: InvoiceStore) -> DataFrame:
 def refresh_monthly_revenue(store: InvoiceStore, report: Report) -> DataFrame:
     """Bring the saved revenue per month and country up to date, and return it.
 
-    The report remembers the last ``ingest_seq`` that it has counted and merges only later
-    invoices into its rows; ``added_invoices`` counts those merged since it was built. It is built
-    from the whole store the first time, and again if stored invoices have been corrected.
+    The report remembers the state of the store that it has counted, and merges only later invoices
+    into its rows; ``added_invoices`` counts those merged since it was built. A month that a
+    correction has touched since is counted anew, and the other months' folders are not opened.
     """
     state, counted = store.state(), report.note()
-    progress = {"last_seq": state.last_seq, "corrections": state.corrections}
-    if counted.get("corrections") != state.corrections:
+    progress = {"version": state.version, "last_seq": state.last_seq}
+    if "version" not in counted:
         table = _monthly_revenue(store.read(state), added=F.lit(0))
         report.publish({"monthly_revenue": table}, **progress)
-    elif counted["last_seq"] < state.last_seq:
-        later = store.read(state).where(F.col("ingest_seq") > counted["last_seq"])
+        return report.read("monthly_revenue")
+
+    stale = [month for month, at in state.corrected_months.items() if at > counted["version"]]
+    if stale or counted["last_seq"] < state.last_seq:
+        names = [name for name in state.folders if month_of_folder(name) in (None, *stale)]
+        recounted = store.read_parts(state, names if stale else [])
+        later = store.read_since(state, counted["version"], counted["last_seq"])
+        is_stale = F.col("invoice_month").isin(stale)
         figures = ("invoice_count", "revenue", "added_invoices")
         table = (
             report.read("monthly_revenue")
             .unionByName(_monthly_revenue(later, added=F.count("*")))
+            .where(~is_stale)
+            .unionByName(_monthly_revenue(recounted, added=F.lit(0)).where(is_stale))
             .groupBy("invoice_month", "country")
             .agg(*(F.sum(name).alias(name) for name in figures))
         )

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.frames import observed
 from tallyhouse.operators.documents import INVOICE_FIELDS, ITEM_FIELDS, document_members
 from tallyhouse.operators.lines import classify_lines, kept_lines, nest_invoices
 from tallyhouse.schemas import AMOUNT, INT, LONG, TEXT, WIDE_AMOUNT, record
 from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import read_sales_csv
-from tallyhouse.sources.drop_folder import document_file_name, write_files
+from tallyhouse.sources.drop_folder import DropFolder, document_file_name
 
 _log = logging.getLogger(__name__)
 
@@ -45,10 +46,7 @@ class PrepareCounts(NamedTuple):
 
 def write_clean_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Classify raw lines in one pass, write a subfolder per status, and read them all back."""
-    classified = classify_lines(lines)
-    classified.write.partitionBy("status").parquet(folder)
-    written = lines.sparkSession.read.schema(classified.schema).parquet(folder)
-    return written.select(*classified.columns)
+    return _write_by_status(classify_lines(lines), folder)
 
 
 def prepare_invoices(
@@ -65,13 +63,16 @@ def prepare_invoices(
     after each invoice. That layout suits a drop folder, but not billions of invoices.
     """
     with folders.staged(spark, output) as staging:
-        lines = write_clean_lines(read_sales_csv(spark, csv_path, line_breaks), f"{staging}/lines")
+        classified, tally = observed(
+            classify_lines(read_sales_csv(spark, csv_path, line_breaks)),
+            lines_read=F.count("*"),
+            lines_dropped=F.count_if(F.col("status") == "dropped"),
+            lines_rejected=F.count_if(F.col("status") == "rejected"),
+        )
+        lines = _write_by_status(classified, f"{staging}/lines")
         write = _write_named_documents if file_per_invoice else _write_document_lines
         written = write(nest_invoices(kept_lines(lines)), documents_folder(staging))
-        tally = dict(lines.groupBy("status").count().collect())
-        counts = PrepareCounts(
-            sum(tally.values()), tally.get("dropped", 0), tally.get("rejected", 0), written
-        )
+        counts = PrepareCounts(**tally.get, invoices_written=written)
         folders.write_note(spark, staging, counts._asdict())
     _log.info("Prepared %s: %s", csv_path, counts)
     return counts
@@ -102,12 +103,20 @@ def read_prepared_items(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _write_by_status(classified: DataFrame, folder: str) -> DataFrame:
+    classified.write.partitionBy("status").parquet(folder)
+    written = classified.sparkSession.read.schema(classified.schema).parquet(folder)
+    return written.select(*classified.columns)
+
+
 def _write_document_lines(invoices: DataFrame, folder: str) -> int:
-    invoices.select(*document_members()).write.json(folder)
-    return invoices.sparkSession.read.text(folder).count()
+    documents, tally = observed(invoices.select(*document_members()), written=F.count("*"))
+    documents.write.json(folder)
+    return tally.get["written"]
 
 
 def _write_named_documents(invoices: DataFrame, folder: str) -> int:
     indented = F.trim(F.to_json(F.struct(*document_members()), {"pretty": "true"}))
     name = document_file_name(F.col("invoice_no"))
-    return write_files(invoices.select(name.alias("file_name"), indented.alias("content")), folder)
+    files = invoices.select(name.alias("file_name"), indented.alias("content"))
+    return DropFolder(invoices.sparkSession, folder).write(files)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import conform
 from tallyhouse.functions.dates import parse_date_text
-from tallyhouse.functions.invoices import item_count
+from tallyhouse.functions.invoices import invoice_month, item_count
 from tallyhouse.operators.lines import kept_lines, nest_invoices
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import broadcast_if_small
@@ -95,21 +95,23 @@ def backfill(lines: DataFrame, store: InvoiceStore, outcome: Report) -> InsertCo
 def upsert(entries: DataFrame, store: InvoiceStore, outcome: Report) -> UpsertCounts:
     """Merge corrections: the highest entry of each number replaces its invoice or is inserted.
 
-    A replaced invoice keeps its ``ingest_seq`` and ``received_at``. Only the folders that hold a
+    A replaced invoice keeps its ``ingest_seq`` and ``received_at``. Only the files that hold a
     corrected invoice are written again. ``outcome`` gets ``quarantine``, the entries without a
     number, and ``actions``, which says of every other number whether it was replaced or inserted.
     """
     numbered, unnumbered = _split_entries(entries)
     state = store.state()
     latest = checkpoint(last_per_number(numbered, ["entry_id"]))
-    held = with_numbers_of(store.read_folders(state.folders), latest).select(
-        "invoice_no", "ingest_seq", "received_at", "folder"
+    held = with_numbers_of(store.read_parts(state, state.folders), latest).select(
+        "invoice_no", "ingest_seq", "received_at", "file", invoice_month().alias("old_month")
     )
     winners = checkpoint(latest.join(held, "invoice_no", "left"))
-    is_new = F.isnull("folder")
+    is_new = F.isnull("file")
     replacements = winners.where(~is_new)
-    replaced_in = dict(replacements.groupBy("folder").count().collect())
-    corrected = sum(replaced_in.values())
+    both_months = F.array_union(F.collect_set("old_month"), F.collect_set(invoice_month()))
+    corrected, files, months = replacements.agg(
+        F.count("*"), F.collect_set("file"), both_months
+    ).first()
     additions, inserted = number_rows(
         winners.where(is_new), ["entry_id"], "ingest_seq", start=state.last_seq + 1
     )
@@ -118,17 +120,18 @@ def upsert(entries: DataFrame, store: InvoiceStore, outcome: Report) -> UpsertCo
     outcome.publish({"quarantine": unnumbered, "actions": winners.select("invoice_no", action)})
     if corrected or inserted:
         outdated = broadcast_if_small(replacements.select("invoice_no"))
-        neighbours = store.read_folders(replaced_in).join(outdated, "invoice_no", "left_anti")
+        neighbours = store.read_parts(state, files).join(outdated, "invoice_no", "left_anti")
         untouched, replaced, added = (
             conform(part, STORED_INVOICE) for part in (neighbours, replacements, additions)
         )
         store.write(
             state,
             untouched.union(replaced).union(added),
-            replacing=replaced_in,
+            replacing=files,
             inserted=inserted,
             corrected=corrected,
-            by_month=any(map(month_of_folder, replaced_in)),
+            corrected_months=months,
+            by_month=any(map(month_of_folder, files)),
         )
     return UpsertCounts(corrected, inserted, outcome.read("quarantine").count())
 

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_text
+from tallyhouse.operators.messages import encode_messages
 from tallyhouse.plans.admission import publish_requests, validate_requests
-from tallyhouse.plans.load_files import FileLoader
+from tallyhouse.plans.load_files import FileLoader, publish_load_report
+from tallyhouse.plans.repair import repair_requests
 from tallyhouse.queries import sql_parts as sql
-from tallyhouse.reports import request_checks
+from tallyhouse.reports import loads, request_checks
 from tallyhouse.schemas import INT, LONG, TEXT
-from tallyhouse.sources.drop_folder import unescape_name, write_files
+from tallyhouse.sources.drop_folder import UnpackedFiles
+from tallyhouse.sources.folders import Report
 from tallyhouse.sources.message_log import FolderLog
-from tallyhouse.sources.tables import INVOICE_FILES, INVOICE_REQUESTS
+from tallyhouse.sources.tables import INVOICE_FILES, INVOICE_REQUESTS, STORED_INVOICES
 from tallyhouse.streaming.admission import Admission
 from tallyhouse.streaming.replay import replay_tables
 from tallyhouse.workspace import new_work_folder
@@ -19,17 +22,11 @@ from tallyhouse.workspace import new_work_folder
 
 def load_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every file when a drop folder is validated and published to the log."""
-    drop_folder = new_work_folder(spark, "drop")
-    write_files(INVOICE_FILES.read_spread(spark, data_dir), drop_folder)
     loader = _new_loader(spark)
-    loader.load_folder(drop_folder)
+    loader.begin(_drop_folder(spark, data_dir))
+    loader.send()
     return loader.history.attempts().select(
-        unescape_name(F.col("file_name")).alias("file_name"),
-        "outcome",
-        "invoice_no",
-        "customer_id",
-        "invoice_total",
-        "item_count",
+        "file_name", "outcome", "invoice_no", "customer_id", "invoice_total", "item_count"
     )
 
 
@@ -59,6 +56,57 @@ FROM documents QUALIFY attempt_no <= 100
 """
 
 
+def retry_failed_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of a load whose log is down for its middle third, and of the retry after it."""
+    folder, loader = _drop_folder(spark, data_dir), _new_loader(spark)
+    cut_off = FileLoader(spark, _UnreachableLog(), loader.history.sends.path)
+    files = loader.begin(folder)
+    loader.send(until=files // 3)
+    cut_off.send(until=2 * files // 3)
+    loader.send()
+    loader.begin(folder, retry=True)
+    loader.send()
+    publish_load_report(loader.history, Report(spark, new_work_folder(spark, "report")))
+    return loads.with_running_outcomes(loader.history.attempts()).select(
+        F.col("run_id").cast(INT).alias("run_no"),
+        *("attempt_no", "file_name", "outcome", "invoice_no", "invoice_total"),
+        *("successes", "errors"),
+    )
+
+
+RETRY_FAILED_SENDS_SQL = f"""
+WITH {sql.CHECKED_FILES},
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY id) AS attempt_no, count(*) OVER () AS n FROM documents),
+first_run AS (
+    SELECT *, outcome = 'sent' AND 3 * attempt_no > n AND 3 * attempt_no <= 2 * n AS failed
+    FROM numbered),
+attempts AS (
+    SELECT 1 AS run_no, attempt_no, id AS file_name, if(failed, 'send_error', outcome) AS outcome,
+        invoice_no, invoice_total
+    FROM first_run
+    UNION ALL
+    SELECT 2, row_number() OVER (ORDER BY id), id, outcome, invoice_no, invoice_total
+    FROM first_run WHERE failed OR outcome <> 'sent')
+SELECT *, count(*) FILTER (outcome = 'sent') OVER run AS successes,
+    count(*) FILTER (outcome <> 'sent') OVER run AS errors
+FROM attempts WINDOW run AS (PARTITION BY run_no ORDER BY attempt_no)
+"""
+
+
+def repair_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each rejected request when admission's quarantine is worked off."""
+    folder = new_work_folder(spark, "repair")
+    admitted = validate_requests(INVOICE_REQUESTS.read_spread(spark, data_dir), folder)
+    log, outcome = FolderLog(spark, f"{folder}/log"), Report(spark, f"{folder}/outcome")
+    log.publish(encode_messages(admitted.invoices, "request_id"))
+    repair_requests(admitted.quarantine, STORED_INVOICES.read(spark, data_dir), log, outcome)
+    repaired = outcome.read("requests").withColumn("item_count", F.array_size("line_items"))
+    values = ("invoice_no", "customer_id", "country", "item_count", "invoice_total")
+    shown = (F.when(F.isnull("rejection"), F.col(name)).alias(name) for name in values)
+    return repaired.select("request_id", "status", *shown)
+
+
 def validate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of every rejected request, by item and field."""
     requests = INVOICE_REQUESTS.read_spread(spark, data_dir)
@@ -121,6 +169,17 @@ FROM documents
 """
 
 
+class _UnreachableLog:
+    """The log as a loader finds it during an outage."""
+
+    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
+        raise ConnectionError("The log is down")
+
+
+def _drop_folder(spark: SparkSession, data_dir: str) -> UnpackedFiles:
+    return UnpackedFiles(INVOICE_FILES.read_spread(spark, data_dir), new_work_folder(spark, "drop"))
+
+
 def _new_loader(spark: SparkSession) -> FileLoader:
     folder = new_work_folder(spark, "loader")
     return FileLoader(spark, FolderLog(spark, f"{folder}/log"), f"{folder}/history")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import maintenance, store_loads
+from tallyhouse.plans import maintenance, sales_mart, standardize, store_loads
 from tallyhouse.queries import sql_parts as sql
 from tallyhouse.reports import store_checks, tracing
 from tallyhouse.reports.browse import invoice_headers, origin
@@ -101,6 +101,61 @@ FROM loaded GROUP BY ALL
 """
 
 
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item facts of a new sales mart, joined to their day, customer version and product."""
+    mart = _new_report(spark)
+    sales_mart.build_sales_mart(STORED_INVOICES.read(spark, data_dir), mart)
+    return sales_mart.joined_facts(mart).select(
+        *("invoice_no", "item_pos", "invoice_day"),
+        *("customer_key", "customer_id", "customer_version", "customer_country"),
+        *("valid_from", "valid_to"),
+        *("product_key", "stock_code", "quantity", "total_price"),
+    )
+
+
+# The result less its two keys, whose values mean nothing.
+SALES_FACTS_SQL = f"""
+WITH {sql.ITEMS},
+moves AS (
+    SELECT * FROM stored_invoices
+    WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND country IS NOT NULL
+    WINDOW history AS (PARTITION BY customer_id ORDER BY invoice_date, ingest_seq)
+    QUALIFY country IS DISTINCT FROM lag(country) OVER history),
+versions AS (
+    SELECT customer_id, (row_number() OVER history)::INT AS customer_version,
+        country AS customer_country, invoice_date AS valid_from,
+        lead(invoice_date) OVER history AS valid_to
+    FROM moves WINDOW history AS (PARTITION BY customer_id ORDER BY invoice_date, ingest_seq))
+SELECT invoice_no, item_pos, invoice_date::DATE AS invoice_day, items.customer_id,
+    customer_version, customer_country, valid_from, valid_to, stock_code, quantity, total_price
+FROM items LEFT JOIN versions
+    ON items.customer_id = versions.customer_id AND valid_from <= invoice_date
+QUALIFY row_number() OVER (PARTITION BY invoice_no, item_pos ORDER BY customer_version DESC) = 1
+"""
+
+
+def standardize_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a country or code, with its standard one and that one's merged figures."""
+    stored = STORED_INVOICES.read(spark, data_dir)
+    return standardize.standardize_store(stored, new_work_folder(spark, "standardized"))
+
+
+STANDARDIZE_STORE_SQL = f"""
+WITH {sql.ITEMS},
+spellings AS (
+    SELECT field, spelling, count(*) AS occurrences, coalesce(sum(amount), 0) AS revenue
+    FROM (SELECT 'country', country, invoice_total FROM stored_invoices
+          UNION ALL
+          SELECT 'stock_code', stock_code, total_price FROM items) AS uses(field, spelling, amount)
+    WHERE spelling IS NOT NULL GROUP BY ALL)
+SELECT field, spelling,
+    first(spelling) OVER (name ORDER BY occurrences DESC, spelling) AS standard_spelling,
+    occurrences, (sum(occurrences) OVER name)::BIGINT AS merged_occurrences,
+    sum(revenue) OVER name AS merged_revenue
+FROM spellings WINDOW name AS (PARTITION BY field, lower(trim(spelling, ' ')))
+"""
+
+
 def audit_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices whose amounts do not add up."""
     return store_checks.audit_invoice_totals(STORED_INVOICES.read(spark, data_dir))

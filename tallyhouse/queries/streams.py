@@ -6,6 +6,8 @@ from tallyhouse.operators.items import unnest_items
 from tallyhouse.queries import sql_parts as sql
 from tallyhouse.reports.browse import invoice_headers, origin
 from tallyhouse.schemas import ITEM
+from tallyhouse.sources.message_log import FolderLog
+from tallyhouse.sources.segments import BATCH_SIZE
 from tallyhouse.sources.store import InvoiceStore
 from tallyhouse.sources.tables import (
     COUNTER_RESETS,
@@ -15,6 +17,7 @@ from tallyhouse.sources.tables import (
     STORED_INVOICES,
 )
 from tallyhouse.streaming import monitors, sales
+from tallyhouse.streaming.dashboard import LiveDashboard
 from tallyhouse.streaming.ingest import FolderIngest, LogIngest
 from tallyhouse.streaming.replay import Replay, replay_tables
 from tallyhouse.workspace import new_work_folder
@@ -72,6 +75,48 @@ FROM (SELECT *, 'store' AS origin FROM invoices
 """
 
 
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard after the log's whole backlog has been drained into a filled store."""
+    folder = new_work_folder(spark, "dashboard")
+    store = InvoiceStore(spark, f"{folder}/store").create(STORED_INVOICES.read(spark, data_dir))
+    log, files = FolderLog(spark, f"{folder}/log"), INVOICE_MESSAGES.file_count(spark, data_dir)
+    backlog = log.restore(INVOICE_MESSAGES.read(spark, data_dir), max(files, 3))
+    job = LiveDashboard(store, folder)
+    job.refresh()
+    job.catch_up(log.stream(batch_size=min(backlog // 2 + 1, BATCH_SIZE)))
+    return job.read()
+
+
+LIVE_DASHBOARD_SQL = f"""
+WITH {sql.FIRST_MESSAGES},
+held AS (
+    SELECT *, coalesce(invoice_total, 0) AS total
+    FROM (FROM stored_invoices
+          UNION ALL BY NAME
+          FROM first_messages ANTI JOIN stored_invoices USING (invoice_no))),
+panels AS (
+    SELECT 'total' AS panel, 1 AS place, NULL AS label, count(*) AS invoice_count,
+        coalesce(sum(total), 0) AS amount
+    FROM held
+    UNION ALL
+    SELECT 'countries', row_number() OVER (ORDER BY sum(total) DESC, name), name, count(*),
+        sum(total)
+    FROM (SELECT *, coalesce(country, 'Unknown') AS name FROM held) GROUP BY name
+    UNION ALL
+    SELECT 'customers', row_number() OVER (ORDER BY sum(total) DESC, customer_id NULLS LAST),
+        customer_id::VARCHAR, count(*), sum(total)
+    FROM held GROUP BY customer_id
+    UNION ALL
+    SELECT 'recent', row_number() OVER (ORDER BY log_rank DESC NULLS LAST, ingest_seq DESC),
+        invoice_no, 1, total
+    FROM held
+    UNION ALL
+    SELECT 'choices', row_number() OVER (ORDER BY country), country, count(*), max(total)
+    FROM held WHERE country IS NOT NULL GROUP BY country)
+SELECT * REPLACE (place::INT AS place) FROM panels WHERE place <= 10 OR panel = 'choices'
+"""
+
+
 def stream_folder_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store after the invoice files have been streamed straight into it."""
     store = InvoiceStore(spark, new_work_folder(spark, "store")).create()

@@ -59,6 +59,13 @@ def load_progress(runs: DataFrame, attempts: DataFrame, every: int = 10) -> Data
     )
 
 
+def with_running_outcomes(attempts: DataFrame) -> DataFrame:
+    """Add the ``successes`` and ``errors`` of its run up to and including each distinct attempt."""
+    sent = (F.col("outcome") == "sent").cast("int")
+    figures = {"successes": running_sum(sent), "errors": running_sum(1 - sent)}
+    return with_running(attempts.distinct(), ["run_id"], ["attempt_no"], **figures)
+
+
 def retry_list(attempts: DataFrame) -> DataFrame:
     """The files that no run has sent, each with its number of attempts and the last of them."""
     files = (

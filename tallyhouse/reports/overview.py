@@ -69,19 +69,19 @@ def spend_by_customer(invoices: DataFrame) -> DataFrame:
 
 def top_countries(invoices: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with the most revenue; ties go to the smaller name."""
-    return _top(revenue_by_country(invoices), [F.desc("revenue"), "country"], k)
+    return top_rows(revenue_by_country(invoices), [F.desc("revenue"), "country"], k)
 
 
 def top_customers(invoices: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers who spent most; ties go to the smaller id, null last."""
     spend = spend_by_customer(invoices).drop("invoice_count")
-    return _top(spend, [F.desc("total_spent"), F.asc_nulls_last("customer_id")], k)
+    return top_rows(spend, [F.desc("total_spent"), F.asc_nulls_last("customer_id")], k)
 
 
 def recent_invoices(invoices: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` invoices stored last, whatever their dates, formatted for display."""
     narrow = invoices.select("*", item_count()).drop("line_items")
-    return _top(narrow, [F.desc("ingest_seq")], k).select(
+    return top_rows(narrow, [F.desc("ingest_seq")], k).select(
         "place",
         "invoice_no",
         "customer_id",
@@ -92,13 +92,13 @@ def recent_invoices(invoices: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def country_shares(invoices: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` countries with the most revenue, and their shares among themselves.
+def country_shares(stats: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` rows of :func:`country_stats` with most revenue, and their shares among themselves.
 
     The invoice share is over the same countries, not over those with the most invoices. A country
     whose revenue is not positive has no revenue share.
     """
-    leaders = _top(country_stats(invoices), [F.desc("revenue"), "country"], k)
+    leaders = top_rows(stats, [F.desc("revenue"), "country"], k)
 
     def share(part: Column) -> Column:
         return ratio(part, F.sum(part).over(Window.partitionBy()))
@@ -147,7 +147,7 @@ def total_histogram(invoices: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
-def _top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows with their ``place``. Each task keeps ``k``, and only those meet."""
     place = F.row_number().over(Window.orderBy(*order)).alias("place")
     return rows.orderBy(*order).limit(k).select(place, "*")

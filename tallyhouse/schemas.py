@@ -74,6 +74,16 @@ DIRECT_ENTRY = record(
     inserted_at=MOMENT,
 )
 
+REVIEW_ENTRY = record(
+    review_id=LONG,
+    invoice_no=TEXT,
+    customer_id=LONG,
+    invoice_date=MOMENT,
+    country=TEXT,
+    line_items=ITEMS,
+    invoice_total=AMOUNT,
+)
+
 LOAD_RUN = record(run_id=LONG, started_at=MOMENT, files_found=LONG, file_limit=LONG)
 
 LOAD_ATTEMPT = record(

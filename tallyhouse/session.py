@@ -8,11 +8,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream checkpoints in every batch; let Spark drop the files once they are unreachable.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Repeats are recognised however late they come, so stream state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

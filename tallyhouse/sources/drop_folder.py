@@ -1,94 +1,192 @@
 """A folder with one invoice document per file.
 
-As everywhere in Spark, names that start with ``_`` or ``.`` are hidden. Senders can upload under
-such a name and rename the file when it is complete.
+Spark's file readers skip empty files and names that start with ``_`` or ``.``, and fail on names
+with a colon. A sender's folder has all of these, so tasks list and read it through Arrow instead.
 """
 
-import posixpath
-import re
 from collections.abc import Iterator
-from urllib.parse import unquote
+from typing import Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import instant_as_utc
 from tallyhouse.schemas import BYTES
-from tallyhouse.sources import folders
+from tallyhouse.sources import arrow_files, folders
+from tallyhouse.workspace import checkpoint
 
 DOCUMENT_ENDING = ".json"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# Characters that would move a file to another folder or upset other programs' paths.
+_UNSAFE = r"[%/\\:\x00-\x1f]"
+_LONGEST_NAME_BYTES = 255
+_BATCH_NAMES = 10_000
+_BATCH_BYTES = 16 << 20
 
-# Characters that would move a file to another folder or upset Hadoop's paths.
-_UNSAFE = re.compile(r"[%/\\:\x00-\x1f]")
+Batches = Iterator[pa.RecordBatch]
 
 
-def is_document_file() -> Column:
-    """Whether ``file_name`` has the ending of a document. Case matters."""
-    return F.col("file_name").endswith(DOCUMENT_ENDING)
+class DocumentFiles(Protocol):
+    """Files that can be listed, and so numbered and chosen, before any of them is read."""
 
+    def listing(self) -> DataFrame:
+        """One row per document file, with its ``file_name``."""
 
-def document_file_name(invoice_no: Column) -> Column:
-    """The name of the file that holds an invoice."""
-    return F.concat(F.lit("invoice_"), invoice_no, F.lit(DOCUMENT_ENDING))
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add the ``content`` to some rows of the listing."""
+
+
+class DropFolder:
+    """The files at ``path`` whose name ends in ``.json``, whatever else it is like."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._uri = folders.full_uri(spark, path)
+
+    def listing(self) -> DataFrame:
+        """The files there now: ``file_name``, ``path`` and ``modified_at``.
+
+        One task asks for the names, as a folder cannot be listed in parts.
+        """
+        if not folders.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no folder at {self.path}")
+        uri = self._uri
+        listed = self.spark.range(1, numPartitions=1).mapInArrow(
+            lambda _: _list_documents(uri), "path string, micros long"
+        )
+        return checkpoint(listed).select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            "path",
+            instant_as_utc(F.timestamp_micros("micros")).alias("modified_at"),
+        )
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add the ``content``, which is null if a file has vanished or is barred to us.
+
+        Each task reads the files of its own partition of ``listed``, in their order.
+        """
+        uri = self._uri
+        schema = f"{listed.schema.toDDL()}, content binary"
+        return listed.mapInArrow(lambda batches: _read_files(batches, uri), schema).drop("path")
+
+    def write(self, files: DataFrame) -> int:
+        """Write each row's ``content`` under the :func:`safe_name` of its ``file_name``.
+
+        Returns the number of files. A retried task writes the same bytes again.
+        """
+        folders.make_folder(self.spark, self.path)
+        uri = self._uri
+
+        def write_all(batches: Batches) -> Batches:
+            file_system, root = arrow_files.locate(uri)
+            for batch in batches:
+                for name, content in zip(*batch.columns, strict=True):
+                    with file_system.open_output_stream(f"{root}/{name}", compression=None) as file:
+                        file.write(content.as_py())
+                yield pa.record_batch({"written": [batch.num_rows]})
 
+        rows = files.select(safe_name(F.col("file_name")), F.col("content").cast(BYTES))
+        written = rows.toDF("name", "content").mapInArrow(write_all, "written long")
+        return written.agg(F.sum("written")).first()[0] or 0
 
-def unescape_name(name: Column) -> Column:
-    """The name that :func:`write_files` was given for a file."""
-    unmarked = F.regexp_replace(name, "^%(?=[_.])", "")
-    return F.url_decode(F.replace(unmarked, F.lit("+"), F.lit("%2B")))
 
+class FileTable:
+    """Files that are held as rows of ``file_name`` and ``content``."""
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of every document file. An empty file has null content."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{DOCUMENT_ENDING}")
-    with_content = _as_invoice_files(files).drop("modified_at")
-    # Spark gives no row for an empty file, but has its name in the listing that it already holds.
-    names = [unquote(posixpath.basename(uri)) for uri in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    without_content = listed.join(with_content, "file_name", "left_anti")
-    return with_content.unionByName(without_content, allowMissingColumns=True)
+    def __init__(self, files: DataFrame):
+        self._files = files.select("file_name", "content")
 
+    def listing(self) -> DataFrame:
+        """The names that end in ``.json``."""
+        return self._files.select("file_name").where(is_document_file())
 
-def watch_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream that takes each non-empty document file once, when it appears."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # By default Spark overlooks a file that is a week older than the newest it has seen.
-    files = reader.load(folder, pathGlobFilter=f"*{DOCUMENT_ENDING}", maxFileAge="36500d")
-    return _as_invoice_files(files)
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add the ``content`` to some rows of the listing."""
+        return self._files.join(listed, "file_name")
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` under its ``file_name``, and return the number of files.
+class UnpackedFiles(DropFolder):
+    """A table of files, laid out in the new folder ``path`` and listed by its own names."""
 
-    Spark's writers choose their own file names, so the tasks write through Arrow instead. A
-    retried task writes the same bytes again. Unsafe characters in a name are percent-encoded,
-    and a name that would be hidden gets a leading ``%``.
+    def __init__(self, files: DataFrame, path: str):
+        super().__init__(files.sparkSession, path)
+        self.write(files)
+        given = F.col("file_name")
+        renamed = files.where(safe_name(given) != given)
+        self._renamed = renamed.select(given.alias("given"), safe_name(given).alias("file_name"))
+
+    def listing(self) -> DataFrame:
+        """The files in the folder, each under the name that it has in the table."""
+        listed = super().listing().join(self._renamed, "file_name", "left")
+        return listed.withColumn("file_name", F.coalesce("given", "file_name")).drop("given")
+
+
+def is_document_file() -> Column:
+    """Whether ``file_name`` has the ending of a document. Case matters."""
+    return F.col("file_name").endswith(DOCUMENT_ENDING)
+
+
+def document_file_name(invoice_no: Column) -> Column:
+    """The name of the file that holds an invoice."""
+    return F.concat(F.lit("invoice_"), invoice_no, F.lit(DOCUMENT_ENDING))
+
+
+def safe_name(name: Column) -> Column:
+    """A name that any file system takes, and that no other name is given.
+
+    Unsafe characters are percent-encoded. A name that is too long gets a hash for its middle.
     """
-    spark = files.sparkSession
-    folders.make_folder(spark, folder)
-    uri = re.sub(r"^s3a:", "s3:", folders.full_uri(spark, folder))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                safe = _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name.as_py())
-                safe = re.sub(r"^(?=[_.])", "%", safe)
-                with file_system.open_output_stream(f"{root}/{safe}", compression=None) as file:
-                    file.write(content.as_py())
-            yield pa.record_batch({"written": [batch.num_rows]})
-
-    rows = files.select("file_name", F.col("content").cast(BYTES))
-    return rows.mapInArrow(write, "written long").agg(F.sum("written")).first()[0] or 0
-
-
-def _as_invoice_files(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        instant_as_utc(F.col("modificationTime")).alias("modified_at"),
-        "content",
-    )
+
+    def encoded(character: Column) -> Column:
+        escape = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_UNSAFE), escape).otherwise(character)
+
+    spelled_out = F.array_join(F.transform(F.split(name, ""), encoded), "")
+    escaped = F.when(name.rlike(_UNSAFE), spelled_out).otherwise(name)
+    ends = F.left(escaped, F.lit(32)), F.right(escaped, F.lit(12))
+    shortened = F.concat_ws("%-", ends[0], F.sha2(name, 256), ends[1])
+    return F.when(F.octet_length(escaped) > _LONGEST_NAME_BYTES, shortened).otherwise(escaped)
+
+
+def _list_documents(uri: str) -> Batches:
+    file_system, root = arrow_files.locate(uri)
+    entries = file_system.get_file_info(FileSelector(root))
+    for start in range(0, len(entries), _BATCH_NAMES):
+        found = {
+            path: (entry.mtime_ns or 0) // 1000
+            for entry in entries[start : start + _BATCH_NAMES]
+            if entry.type != FileType.Directory and (path := _path(entry)).endswith(DOCUMENT_ENDING)
+        }
+        if found:
+            yield pa.record_batch({"path": list(found), "micros": list(found.values())})
+
+
+def _path(entry: FileInfo) -> str:
+    try:
+        return entry.path
+    except UnicodeDecodeError as error:
+        return error.object.decode(errors="backslashreplace")
+
+
+def _read_files(batches: Batches, uri: str) -> Batches:
+    file_system, _ = arrow_files.locate(uri)
+    for batch in batches:
+        contents, held = [], 0
+        for end, path in enumerate(batch["path"].to_pylist(), 1):
+            contents.append(_content(file_system, path))
+            held += len(contents[-1] or b"")
+            if held >= _BATCH_BYTES or end == len(batch):
+                rows = batch[end - len(contents) : end]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
+def _content(file_system: FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return None

@@ -9,8 +9,9 @@ import fnmatch
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -52,6 +53,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def date_in_order(spark: SparkSession, folder: str, clock: int) -> int:
+    """Date a folder's part files a millisecond apart from ``clock`` on; return the next time."""
+    parts = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    for millis, name in enumerate(sorted(parts, key=len), clock):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, millis, -1)
+    return clock + len(parts)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder, or raise ``FileExistsError`` if ``target`` is taken."""
     file_system, origin = _locate(spark, source)
@@ -105,7 +115,11 @@ def read_note(spark: SparkSession, folder: str) -> dict[str, Any]:
 
 
 class Versions:
-    """Numbered subfolders of one path, counted from 1 and never changed once published."""
+    """Numbered subfolders of one path, counted from 1 and never changed once published.
+
+    A stream adds thousands a day. Each is announced by an empty folder in a shallow tree below
+    ``_announced``, so that finding the newest takes three short listings however many there are.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -127,10 +141,15 @@ class Versions:
 
     def latest(self) -> int:
         """The newest version, or 0 if there is none."""
-        # Hadoop sorts the matches, so only one of a stream's many names has to reach Python.
-        file_system, pattern = _locate(self.spark, f"{self.path}/{_VERSION_NAME}")
-        matches = file_system.globStatus(pattern)
-        return int(matches[-1].getPath().getName()[1:]) if matches else 0
+        digits = []
+        for _ in range(3):
+            digits.append(self._last_match("/".join(["_announced", *digits, "[0-9]*"])) or "0")
+        announced = int("".join(digits))
+        # A writer may have stopped after its announcement.
+        for number in (announced, announced - 1):
+            if number > 0 and self._has(number) and not self._has(number + 1):
+                return number
+        return int(self._last_match(_VERSION_NAME)[1:] or 0)
 
     def note(self, number: int | None = None) -> dict[str, Any]:
         """The note of a version, by default the newest; empty for version 0."""
@@ -138,10 +157,11 @@ class Versions:
         return read_note(self.spark, self.folder(number)) if number else {}
 
     def superseded(self) -> list[str]:
-        """The folders that a retention job may remove once no reader is using them.
+        """The paths that a retention job may remove once no reader is using them.
 
         They are the older versions, or parts of them, that the newest note does not list under
-        ``folders``. A note without that list, like a log's, needs all versions.
+        ``folders``, and the files that it lists as ``replaced``. A note without such lists, like
+        a log's, needs all versions.
         """
         latest = self.latest()
         note = self.note(latest)
@@ -156,11 +176,29 @@ class Versions:
                 older += [f"{name}/{part}" for part in parts if not part.startswith(("_", "."))]
             else:
                 older.append(name)
+        older += note.get("replaced", [])
         return [f"{self.path}/{name}" for name in older if name not in needed]
 
-    def publish(self, number: int) -> AbstractContextManager[str]:
+    @contextmanager
+    def publish(self, number: int) -> Iterator[str]:
         """Stage a version. Of two writers that chose the same number, the second fails."""
-        return staged(self.spark, self.folder(number))
+        staging = new_staging_folder(self.path)
+        yield staging
+        self.adopt(staging, number)
+
+    def adopt(self, staging: str, number: int) -> None:
+        """Make a finished folder this version, or raise ``FileExistsError`` if there is one."""
+        digits = self.name(number)[1:]
+        make_folder(self.spark, f"{self.path}/_announced/{digits[:5]}/{digits[5:8]}/{digits[8:]}")
+        move(self.spark, staging, self.folder(number))
+
+    def _has(self, number: int) -> bool:
+        return exists(self.spark, self.folder(number))
+
+    def _last_match(self, pattern: str) -> str:
+        file_system, location = _locate(self.spark, f"{self.path}/{pattern}")
+        matches = file_system.globStatus(location)
+        return matches[-1].getPath().getName() if matches else ""
 
 
 class Report:
@@ -172,9 +210,24 @@ class Report:
 
     def publish(self, tables: Mapping[str, DataFrame], **note: Any) -> None:
         """Write a new edition, which takes over once all its tables are complete."""
-        with self._versions.publish(self._versions.latest() + 1) as folder:
+        with self.edition(**note) as add:
             for name, rows in tables.items():
-                rows.write.parquet(f"{folder}/{name}")
+                add(name, rows)
+
+    @contextmanager
+    def edition(self, **note: Any) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """Yield a function that writes a table of a new edition and returns it as written.
+
+        Later tables can thus build on earlier ones, and all can be checked. The edition takes over
+        only if the block succeeds.
+        """
+
+        def add(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        with self._versions.publish(self._versions.latest() + 1) as folder:
+            yield add
             write_note(self.spark, folder, {**note, "folders": []})
 
     def read(self, table: str) -> DataFrame:
@@ -192,7 +245,12 @@ class Report:
 
 
 def _hadoop_class(spark: SparkSession, name: str) -> Any:
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+    return _java_class(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+@lru_cache(maxsize=8)
+def _java_class(jvm: Any, name: str) -> Any:
+    return getattr(jvm, name)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

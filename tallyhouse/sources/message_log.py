@@ -1,21 +1,22 @@
 """The message log between admission and ingest: a folder of Parquet segments, or a Kafka topic."""
 
 from typing import Protocol
+from urllib.parse import parse_qsl
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.frames import conform
 from tallyhouse.functions.dates import instant_as_utc
-from tallyhouse.operators.ordering import number_rows
-from tallyhouse.schemas import LONG, MESSAGE, TOPIC
-from tallyhouse.sources import folders
+from tallyhouse.operators.ordering import number_in_lanes
+from tallyhouse.schemas import LOG_ORDER, LONG, MESSAGE, TOPIC
+from tallyhouse.sources.segments import BATCH_SIZE, Segments
 
 DEFAULT_PARTITIONS = 16
 
 _ARRIVAL_ORDER = ("logged_at", "arrival_no")
+_SEGMENT_ORDER = ("logged_at", "log_partition", "arrival_no")
 _LOGGED_MESSAGE = StructType([*MESSAGE, StructField("arrival_no", LONG)])
 
 
@@ -27,15 +28,18 @@ class MessageLog(Protocol):
     def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
         """Append encoded messages. Those of one key stay in one partition, in arrival order."""
 
-    def stream(self) -> DataFrame:
-        """The log as a stream, from its first message."""
+    def read(self) -> DataFrame:
+        """All messages that the log holds now."""
+
+    def stream(self, batch_size: int = BATCH_SIZE) -> DataFrame:
+        """The log as a stream from its first message, about ``batch_size`` to a batch at most."""
 
 
 class FolderLog:
     """A log kept as Parquet, one segment per published batch.
 
     A named sender's batch is appended only once, so a replayed batch publishes nothing twice. The
-    number of partitions is fixed by the first batch.
+    number of partitions is fixed by the first batch. ``options`` go to Spark's file stream.
     """
 
     def __init__(
@@ -44,34 +48,50 @@ class FolderLog:
         path: str,
         topic: str = TOPIC,
         partitions: int = DEFAULT_PARTITIONS,
+        **options: str,
     ):
         self.spark = spark
         self.path = path
         self.topic = topic
-        self._partitions = partitions
-        self._segments = folders.Versions(spark, path)
+        self._partitions = int(partitions)
+        self._options = options
+        self._segments = Segments(spark, path, _LOGGED_MESSAGE)
 
     def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
         """Append ``messages`` unless this sender's batch is in the log already."""
-        latest = self._segments.latest()
-        note = self._segments.note(latest) or {"ends": [0] * self._partitions, "senders": {}}
-        if batch_id <= note["senders"].get(sender, -1):
+        latest, ends, senders = self._end()
+        if batch_id <= senders.get(sender, -1):
             return
-        placed, ends = _assign_offsets(messages, note["ends"])
-        with self._segments.publish(latest + 1) as folder:
-            segment = conform(placed.withColumn("topic", F.lit(self.topic)), _LOGGED_MESSAGE)
-            segment.write.parquet(folder)
-            senders = note["senders"] | ({sender: batch_id} if sender else {})
-            folders.write_note(self.spark, folder, {"ends": ends, "senders": senders})
+        partition = F.pmod(F.hash("message_key"), F.lit(len(ends)))
+        keyed = messages.withColumns({"log_partition": partition, "topic": F.lit(self.topic)})
+        placed, after = number_in_lanes(keyed, _SEGMENT_ORDER, "log_partition", "log_offset", ends)
+        senders |= {sender: batch_id} if sender else {}
+        segment, count = conform(placed, _LOGGED_MESSAGE), sum(after) - sum(ends)
+        self._segments.append(segment, count, latest + 1, ends=after, senders=senders)
+
+    def restore(self, archived: DataFrame, files: int) -> int:
+        """Start the log with messages that have their places already, and return their number."""
+        lanes = archived.groupBy("log_partition").agg(F.max("log_offset"), F.count("*")).collect()
+        last = {partition: offset for partition, offset, _ in lanes}
+        ends = [last.get(partition, -1) + 1 for partition in range(self._partitions)]
+        segment = conform(archived.repartitionByRange(files, *LOG_ORDER), _LOGGED_MESSAGE)
+        count = sum(messages for _, _, messages in lanes)
+        self._segments.append(segment, count, 1, ends=ends, senders={})
+        return count
 
     def read(self) -> DataFrame:
         """All messages so far, each with the ``arrival_no`` it was published with."""
-        return self.spark.read.schema(_LOGGED_MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return self._segments.read()
 
-    def stream(self) -> DataFrame:
-        """The log as a stream. A batch takes whole segments, so no key is read out of order."""
-        folders.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+    def stream(self, batch_size: int = BATCH_SIZE) -> DataFrame:
+        """The log as a stream. However a backlog is cut, no message overtakes an earlier one."""
+        return self._segments.stream(batch_size, **self._options).drop("arrival_no")
+
+    def _end(self) -> tuple[int, list[int], dict[str, int]]:
+        """The last segment, each partition's next offset, and each sender's last batch."""
+        latest = self._segments.latest()
+        note = self._segments.note(latest)
+        return latest, note.get("ends", [0] * self._partitions), note.get("senders", {})
 
 
 class KafkaLog:
@@ -90,18 +110,33 @@ class KafkaLog:
         writer = to_kafka_records(messages).write.format("kafka")
         writer.options(**self._options, topic=self.topic).save()
 
-    def stream(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """All messages that the topic holds now."""
+        reader = self.spark.read.format("kafka").options(subscribe=self.topic, **self._options)
+        return from_kafka_records(reader.load())
+
+    def stream(self, batch_size: int = BATCH_SIZE) -> DataFrame:
         """The topic as a stream, from its earliest offsets."""
-        options = {"subscribe": self.topic, "startingOffsets": "earliest", **self._options}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka").options(**self.reader_options(batch_size))
+        return from_kafka_records(reader.load())
+
+    def reader_options(self, batch_size: int) -> dict[str, str]:
+        """What Spark's Kafka source is told. The log's own options take precedence."""
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(batch_size)}
+        return {"subscribe": self.topic, **defaults, **self._options}
 
 
 def open_log(spark: SparkSession, address: str) -> MessageLog:
-    """The log at ``kafka://servers/topic``, or in the folder of any other address."""
+    """The log at ``kafka://servers/topic``, or in the folder of any other address.
+
+    Options for Spark's connector follow as in a URL: ``...?kafka.security.protocol=SSL&...``.
+    """
+    address, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
     if not address.startswith("kafka://"):
-        return FolderLog(spark, address)
+        return FolderLog(spark, address, **options)
     servers, _, topic = address.removeprefix("kafka://").partition("/")
-    return KafkaLog(spark, servers, topic or TOPIC)
+    return KafkaLog(spark, servers, topic or TOPIC, **options)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -120,16 +155,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").alias("message_key"),
         F.col("value").alias("message_value"),
     )
-
-
-def _assign_offsets(messages: DataFrame, ends: list[int]) -> tuple[DataFrame, list[int]]:
-    """Place messages after the given end offset of each partition; return the new ends too."""
-    partition = F.pmod(F.hash("message_key"), F.lit(len(ends))).alias("log_partition")
-    places = messages.select(partition, *_ARRIVAL_ORDER)
-    numbered = number_rows(places, places.columns, "position", start=0)
-    counts = dict(numbered.rows.groupBy("log_partition").count().collect())
-    sizes = np.array([counts.get(index, 0) for index in range(len(ends))], np.int64)
-    first_positions = sizes.cumsum() - sizes
-    offset = F.col("position") + F.get(F.lit(ends - first_positions), "log_partition")
-    placed = messages.join(numbered.for_join(), list(_ARRIVAL_ORDER))
-    return placed.withColumn("log_offset", offset), (ends + sizes).tolist()

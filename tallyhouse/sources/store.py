@@ -4,24 +4,35 @@ Every write adds one numbered folder, whose note lists the folders that now make
 reader therefore sees one state from start to finish, and a write that stops midway changes
 nothing. Of two overlapping writes that both insert, or that replace the same folder, the second
 fails instead of breaking uniqueness. A compaction can run beside the stream.
+
+Whether a number is taken is asked of a ledger in ``numbers``, which is partitioned by hash, and of
+the few folders that are newer than it. An insert thus costs the same in an old store as in a new.
 """
 
-from collections.abc import Collection, Sequence
+import posixpath
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import suppress
+from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import conform, empty
+from tallyhouse.frames import conform, empty, observed
 from tallyhouse.functions.invoices import invoice_month
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.uniqueness import new_invoices
 from tallyhouse.schemas import STORED_INVOICE, TEXT
 from tallyhouse.sources import folders
+from tallyhouse.sources.live_tables import number_ledger
 from tallyhouse.sources.tables import strict_reader
 
+TIDY_AFTER = 12
+SMALL_FOLDER_BYTES = 64 << 20
+
 _MONTH_PREFIX = "invoice_month="
-_FOLDER_OF_FILE = rf"/(v\d+(?:/{_MONTH_PREFIX}[^/]+)?)/[^/]+$"
+_FILE_IN_STORE = rf"/(v\d+(?:/{_MONTH_PREFIX}[^/]+)?/[^/]+)$"
 
 
 class StoreChanged(RuntimeError):
@@ -29,12 +40,22 @@ class StoreChanged(RuntimeError):
 
 
 class StoreState(NamedTuple):
-    """One version of the store. ``corrections`` counts the invoices replaced so far."""
+    """One version of the store: its ``folders``, less the files in them that are ``replaced``.
+
+    ``corrections`` counts the invoices corrected so far, and ``corrected_months`` has the last
+    version in which one left or joined each invoice month.
+    """
 
     version: int = 0
     folders: Sequence[str] = ()
     last_seq: int = 0
     corrections: int = 0
+    replaced: Sequence[str] = ()
+    corrected_months: Mapping[str, int] = {}
+
+    def folders_since(self, version: int) -> list[str]:
+        """The folders that were written after a version."""
+        return [name for name in self.folders if int(name.partition("/")[0][1:]) > version]
 
 
 class Insert(NamedTuple):
@@ -58,6 +79,7 @@ class InvoiceStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self._versions = folders.Versions(spark, path)
+        self._ledger = number_ledger(spark, f"{self.path}/numbers")
 
     def exists(self) -> bool:
         """Whether the store has been created."""
@@ -70,9 +92,10 @@ class InvoiceStore:
         with self._versions.publish(1) as staging:
             state = StoreState(version=1)
             if invoices is not None:
-                conform(invoices, STORED_INVOICE).write.parquet(staging)
-                last_seq = self._scan([staging]).agg(F.max("ingest_seq")).first()[0]
-                state = StoreState(1, [self._versions.name(1)], last_seq or 0)
+                rows = conform(invoices, STORED_INVOICE).sortWithinPartitions("invoice_no")
+                rows, figures = observed(rows, last_seq=F.max("ingest_seq"))
+                rows.write.parquet(staging)
+                state = StoreState(1, [self._versions.name(1)], figures.get["last_seq"] or 0)
             folders.write_note(self.spark, staging, state._asdict())
         return self
 
@@ -89,21 +112,33 @@ class InvoiceStore:
 
     def read(self, state: StoreState | None = None) -> DataFrame:
         """All invoices of the given state, by default the current one."""
-        return self.read_folders((state or self.state()).folders).drop("folder")
+        state = state or self.state()
+        return self.read_parts(state, state.folders).drop("file")
 
     def read_months(self, first: str, last: str) -> DataFrame:
         """The invoices dated in a range of ``yyyy-MM`` months. Other months are not opened."""
-        names = [
-            name
-            for name in self.state().folders
-            if (month := month_of_folder(name)) is None or first <= month <= last
-        ]
-        return self.read_folders(names).drop("folder").where(invoice_month().between(first, last))
-
-    def read_folders(self, names: Collection[str]) -> DataFrame:
-        """The invoices in some of the store's folders, each with the name of its ``folder``."""
+        state = self.state()
+        names = [name for name in state.folders if first <= (month_of_folder(name) or last) <= last]
+        invoices = self.read_parts(state, names).drop("file")
+        return invoices.where(invoice_month().between(first, last))
+
+    def read_since(self, state: StoreState, version: int, last_seq: int) -> DataFrame:
+        """The invoices inserted after an earlier version, which ended with ``last_seq``."""
+        newer = self.read_parts(state, state.folders_since(version)).drop("file")
+        return newer.where(F.col("ingest_seq") > last_seq) if version else newer
+
+    def read_parts(self, state: StoreState, names: Collection[str]) -> DataFrame:
+        """The invoices in some folders or files of a state, each with the name of its ``file``."""
+        if not names:
+            return self._scan([]).withColumn("file", F.lit(None).cast(TEXT))
         invoices = self._scan([f"{self.path}/{name}" for name in names])
-        return invoices.withColumn("folder", _folder_name() if names else F.lit(None).cast(TEXT))
+        file = F.regexp_extract("_metadata.file_path", _FILE_IN_STORE, 1)
+        return invoices.withColumn("file", file).where(~F.col("file").isin(*state.replaced))
+
+    def taken_numbers(self, state: StoreState, wanted: DataFrame) -> DataFrame:
+        """The stored numbers that ``wanted`` has, among some others that share their files."""
+        recent = self._unentered(state).select("invoice_no")
+        return recent.union(self._ledger.candidates(wanted))
 
     def plan_insert(self, offers: DataFrame, order: Sequence[str]) -> Insert:
         """Find the first offer of each new number, and give it the next ``ingest_seq``.
@@ -113,7 +148,8 @@ class InvoiceStore:
         after that, every offer looks like one.
         """
         state, order = self.state(), list(order)
-        new = new_invoices(offers.select("invoice_no", *order), order, self.read(state))
+        taken = partial(self.taken_numbers, state)
+        new = new_invoices(offers.select("invoice_no", *order), order, taken)
         numbered = number_rows(new.select(order), order, "ingest_seq", start=state.last_seq + 1)
         keys = numbered.for_join()
         return Insert(
@@ -124,6 +160,25 @@ class InvoiceStore:
         """Store the new invoices of a plan, if it has any."""
         if plan.inserted:
             self.write(plan.state, plan.invoices, inserted=plan.inserted)
+            self.tidy()
+
+    def tidy(self) -> None:
+        """Keep inserts cheap, once the folders that the ledger lacks are many or large.
+
+        The newest small folders are merged, and the ledger is brought up to date.
+        """
+        state = self.state()
+        recent = state.folders_since(self._ledger.note().get("batch_id", 0))
+        if len(recent) < TIDY_AFTER and all(map(self._is_small, recent)):
+            return
+        loose = (name for name in reversed(state.folders) if not month_of_folder(name))
+        if len(small := list(takewhile(self._is_small, loose))) > 1:
+            # A compaction that runs beside the stream may get there first, which is as good.
+            with suppress(StoreChanged):
+                self.write(state, self.read_parts(state, small).hint("rebalance"), replacing=small)
+            state = self.state()
+        numbers = self._unentered(state)
+        self._ledger.update(numbers, state.version, large=True, last_seq=state.last_seq)
 
     def write(
         self,
@@ -133,11 +188,12 @@ class InvoiceStore:
         replacing: Collection[str] = (),
         inserted: int = 0,
         corrected: int = 0,
+        corrected_months: Collection[str] = (),
         by_month: bool = False,
     ) -> None:
-        """Store ``invoices``, worked out from the state ``base``, in place of some of its folders.
+        """Store ``invoices``, worked out from the state ``base``, in place of folders or files.
 
-        They must be the invoices of those folders, of which ``corrected`` have changed, plus
+        They must be the invoices of those parts, of which ``corrected`` have changed, plus
         ``inserted`` new ones; nothing takes over if they are not that many. Files are sorted by
         number, so that a lookup can skip most of them.
         """
@@ -149,20 +205,44 @@ class InvoiceStore:
             rows.sortWithinPartitions("invoice_no").write.parquet(staging)
             parts = [""]
         if replacing:
-            expected = self.read_folders(replacing).count() + inserted
+            expected = self.read_parts(base, replacing).count() + inserted
             written = self._scan([staging]).count()
             if written != expected:
                 raise RuntimeError(f"Wrote {written} invoices instead of {expected}")
 
         now = self.state()
-        if (inserted and now.last_seq != base.last_seq) or not set(replacing) <= set(now.folders):
+        if (inserted and now.last_seq != base.last_seq) or _overtaken(base, now, replacing):
             raise StoreChanged(f"Another job wrote to {self.path} meanwhile; run this one again")
         version = now.version + 1
-        added = [self._versions.name(version) + part for part in parts]
-        live = sorted(set(now.folders).difference(replacing)) + added
-        successor = StoreState(version, live, now.last_seq + inserted, now.corrections + corrected)
+        live, replaced = self._without(now, replacing)
+        successor = StoreState(
+            version,
+            live + [self._versions.name(version) + part for part in parts],
+            now.last_seq + inserted,
+            now.corrections + corrected,
+            replaced,
+            {**now.corrected_months, **dict.fromkeys(corrected_months, version)},
+        )
         folders.write_note(self.spark, staging, successor._asdict())
-        folders.move(self.spark, staging, self._versions.folder(version))
+        self._versions.adopt(staging, version)
+
+    def _without(self, state: StoreState, parts: Collection[str]) -> tuple[list[str], list[str]]:
+        """The folders that count once ``parts`` are replaced, and the files in them that don't."""
+        live, gone = set(state.folders).difference(parts), {*state.replaced, *parts}
+        for folder in live.intersection(map(posixpath.dirname, parts)):
+            names = folders.list_names(self.spark, f"{self.path}/{folder}")
+            if all(f"{folder}/{name}" in gone for name in names if name.startswith("part-")):
+                live.remove(folder)
+        files = (name for name in gone if posixpath.dirname(name) in live)
+        return sorted(live), sorted(files)
+
+    def _unentered(self, state: StoreState) -> DataFrame:
+        """The invoices whose numbers the ledger lacks."""
+        entered = self._ledger.note()
+        return self.read_since(state, entered.get("batch_id", 0), entered.get("last_seq", 0))
+
+    def _is_small(self, folder: str) -> bool:
+        return folders.size_in_bytes(self.spark, f"{self.path}/{folder}") < SMALL_FOLDER_BYTES
 
     def _write_months(self, invoices: DataFrame, folder: str) -> list[str]:
         dated = invoices.select("*", invoice_month())
@@ -182,5 +262,9 @@ def read_invoices(spark: SparkSession, path: str) -> DataFrame:
     return store.read() if store.exists() else strict_reader(spark, STORED_INVOICE).parquet(path)
 
 
-def _folder_name() -> Column:
-    return F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+def _overtaken(base: StoreState, now: StoreState, parts: Collection[str]) -> bool:
+    """Whether any of these folders or files, or a file in them, was replaced since ``base``."""
+    files = set(now.replaced).difference(base.replaced)
+    gone = files | set(base.folders).difference(now.folders)
+    touched = gone.union(map(posixpath.dirname, files))
+    return any(part in touched or posixpath.dirname(part) in gone for part in parts)

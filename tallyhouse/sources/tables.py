@@ -66,6 +66,7 @@ INVOICE_REQUESTS = Table("invoice_requests", schemas.REQUEST, schemas.REQUEST_OR
 INVOICE_MESSAGES = Table("invoice_messages", schemas.MESSAGE, schemas.LOG_ORDER)
 STORED_INVOICES = Table("stored_invoices", schemas.STORED_INVOICE, ("ingest_seq",))
 DIRECT_INVOICES = Table("direct_invoices", schemas.DIRECT_ENTRY, ("entry_id",))
+REVIEW_INVOICES = Table("review_invoices", schemas.REVIEW_ENTRY, ("review_id",))
 LOAD_RUNS = Table("load_runs", schemas.LOAD_RUN, ("run_id",))
 LOAD_ATTEMPTS = Table("load_attempts", schemas.LOAD_ATTEMPT, ("attempted_at", *schemas.ATTEMPT_KEY))
 COUNTER_RESETS = Table("counter_resets", schemas.COUNTER_RESET, ("reset_id",))
@@ -77,6 +78,7 @@ ALL_TABLES = (
     INVOICE_MESSAGES,
     STORED_INVOICES,
     DIRECT_INVOICES,
+    REVIEW_INVOICES,
     LOAD_RUNS,
     LOAD_ATTEMPTS,
     COUNTER_RESETS,

@@ -9,9 +9,9 @@ from tallyhouse.operators import documents
 from tallyhouse.operators.messages import encode_messages
 from tallyhouse.plans import admission
 from tallyhouse.schemas import LONG, REQUEST, WIDE_AMOUNT, record
+from tallyhouse.sources.live_tables import BatchTable, LiveTable
 from tallyhouse.sources.message_log import MessageLog
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.tables import BatchTable, LiveTable
 
 
 class Admission(StreamJob):

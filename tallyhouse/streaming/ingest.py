@@ -14,9 +14,9 @@ from tallyhouse.operators import documents
 from tallyhouse.operators.messages import decode_messages
 from tallyhouse.schemas import LONG, TEXT, record
 from tallyhouse.sources.drop_folder import is_document_file
+from tallyhouse.sources.live_tables import BatchTable
 from tallyhouse.sources.store import Insert, InvoiceStore
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.tables import BatchTable
 
 Mirror = Callable[[DataFrame], None]
 

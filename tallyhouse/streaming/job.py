@@ -4,12 +4,20 @@ import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.workspace import cached
 
 TRIGGER_SECONDS = 10
 
+# Repeats are recognised however late they come, so stream state must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -46,19 +54,29 @@ class StreamJob(ABC):
             if rows:
                 self.write_batch(batch, batch_id)
 
-    def writer(self, *sources: DataFrame) -> DataStreamWriter:
-        """The job, ready to be given a trigger and started."""
-        return (
-            self.transform(*sources)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.process)
-        )
-
     def start(self, *sources: DataFrame, every: int = TRIGGER_SECONDS) -> StreamingQuery:
         """Run in the background, taking what has arrived ``every`` so many seconds."""
-        return self.writer(*sources).trigger(processingTime=f"{every} seconds").start()
+        return self._start(sources, processingTime=f"{every} seconds")
 
     def catch_up(self, *sources: DataFrame) -> None:
-        """Take all that has arrived, then stop."""
-        self.writer(*sources).trigger(availableNow=True).start().awaitTermination()
+        """Take all that has arrived, in as many batches as the sources cut it into, then stop."""
+        self._start(sources, availableNow=True).awaitTermination()
+
+    def _start(self, sources: tuple[DataFrame, ...], **trigger: str | bool) -> StreamingQuery:
+        stream = self.transform(*sources)
+        writer = (
+            stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .foreachBatch(self.process)
+            .trigger(**trigger)
+        )
+        # A stream copies the session's settings when it starts, so these are only lent.
+        settings = stream.sparkSession.conf
+        lent = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
+        for key in lent:
+            settings.set(key, _STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in lent:
+                settings.unset(key)

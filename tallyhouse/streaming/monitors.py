@@ -19,8 +19,8 @@ from tallyhouse.schemas import (
     WIDE_AMOUNT,
     record,
 )
+from tallyhouse.sources.live_tables import BatchTable, LiveTable
 from tallyhouse.streaming.job import TRIGGER_SECONDS, StreamJob
-from tallyhouse.streaming.tables import BatchTable, LiveTable
 from tallyhouse.workspace import checkpoint
 
 _COUNTERS = record(total_invoices_sent=LONG, total_revenue=WIDE_AMOUNT, send_errors=LONG)
@@ -159,7 +159,9 @@ class DeliveryCheck(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = LiveTable(spark, f"{folder}/events", deliveries.DELIVERY_EVENT)
+        self._events = LiveTable(
+            spark, f"{folder}/events", deliveries.DELIVERY_EVENT, deliveries.CELL, append_only=True
+        )
         self.deliveries = LiveTable(spark, f"{folder}/deliveries", deliveries.DELIVERY, ATTEMPT_KEY)
         self.resend = LiveTable(spark, f"{folder}/resend", deliveries.DELIVERY)
 
@@ -168,7 +170,7 @@ class DeliveryCheck(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._events.update(batch, batch_id)
-        touched = checkpoint(deliveries.in_touched_cells(self._events.read(), batch))
+        touched = checkpoint(deliveries.in_touched_cells(self._events.candidates(batch), batch))
         self.deliveries.update(deliveries.match_deliveries(touched), batch_id)
 
         judged = self.deliveries.read_batch(batch_id)

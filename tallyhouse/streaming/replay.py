@@ -57,8 +57,8 @@ class Replay:
 def replay_tables(job: StreamJob, data_dir: str, *tables: Table, instalments: int = 2) -> None:
     """Run ``job`` over whole tables. It stops after each instalment and resumes for the next."""
     replays = [Replay(job.spark, data_dir, table, instalments) for table in tables]
-    writer = job.writer(*(replay.stream() for replay in replays)).trigger(availableNow=True)
+    streams = [replay.stream() for replay in replays]
     while any(replay.remaining for replay in replays):
         for replay in replays:
             replay.release()
-        writer.start().awaitTermination()
+        job.catch_up(*streams)

@@ -13,8 +13,8 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.uniqueness import new_invoices
 from tallyhouse.reports.estimates import SKETCH_BITS
 from tallyhouse.schemas import BYTES, DAY, INT, LOG_ORDER, LONG, MOMENT, TEXT, WIDE_AMOUNT, record
+from tallyhouse.sources.live_tables import BEFORE_FIRST_BATCH, LiveTable, number_ledger
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.tables import BEFORE_FIRST_BATCH, LiveTable
 from tallyhouse.workspace import checkpoint
 
 LATE_AFTER_HOURS = 168
@@ -38,7 +38,7 @@ class LiveSales(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         total = StructType([*self.keys, *self.figures])
-        self._ledger = LiveTable(spark, f"{folder}/ledger", record(invoice_no=TEXT))
+        self._ledger = number_ledger(spark, f"{folder}/ledger")
         self.totals = LiveTable(spark, f"{folder}/totals", total, self.keys.names)
 
     @abstractmethod
@@ -58,7 +58,7 @@ class LiveSales(StreamJob):
         return usable_messages(messages).select(*columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(new_invoices(batch, LOG_ORDER, self._ledger.read()))
+        new = checkpoint(new_invoices(batch, LOG_ORDER, self._ledger.candidates))
         self.totals.accumulate(self.summarise(new), batch_id, **self.merges())
         self._ledger.update(new, batch_id)
 

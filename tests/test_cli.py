@@ -5,9 +5,9 @@ import json
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.schemas import SALES_LINE
+from tallyhouse.schemas import REQUEST, SALES_LINE
 from tallyhouse.sources.csv_files import write_sales_csv
-from tests.support import frame, line
+from tests.support import NOON, document, frame, invoice, invoices, item, line
 
 
 @pytest.fixture
@@ -27,7 +27,14 @@ def test_an_export_reaches_the_dashboard(spark, tmp_path, run):
     assert json.loads(run("prepare @csv @out --file-per-invoice"))["invoices_written"] == 2
     assert json.loads(run("load @out/documents @log @history --limit 5"))["successes"] == 2
     assert "successes_per_second" in run("load-report @history")
-    run("ingest @log @store @ingest")
+    assert "attempts_per_second" in run("load-progress @history --every 2")
+    run("ingest @log?maxFilesPerTrigger=1 @store @ingest")
+    assert "10.2000" in run("countries @store")
+    assert "7.6500" in run("live-dashboard @log @store @live --batch-size 10")
+    run("watch @out/documents @watched @watch")
+    assert "LAMP" in run("invoice @watched 1")
+    run("sales-mart @store @mart")
+    assert "standard_spelling" in run("standardize @store @cleaned")
     assert "$7.65" in run("overview @store @report")
     assert "LAMP" in run("invoice @store 1")
     assert "C2" in run("find @store --min-total -9 --max-total 0 --country Ostmarn")
@@ -38,6 +45,37 @@ def test_an_export_reaches_the_dashboard(spark, tmp_path, run):
     assert json.loads(run("export @store @all --min-total -2.55")) == {"invoices_exported": 2}
 
 
+@pytest.mark.parametrize(
+    ("model", "column"),
+    [
+        ("segments", "segment"),
+        ("repeat-purchase", "probability"),
+        ("recommendations", "stock_code"),
+        ("unusual-invoices", "measure"),
+    ],
+)
+def test_a_model_is_trained_twice_at_one_path_and_applied(spark, tmp_path, run, model, column):
+    rows = [invoice(n, item("AB"[n % 2], price=str(n % 7)), customer_id=n % 6) for n in range(12)]
+    invoices(spark, *rows).write.parquet(f"{tmp_path}/store")
+    for _ in range(2):
+        run(f"train {model} @store @model")
+    run(f"apply {model} @store @model --output @result")
+    assert spark.read.parquet(f"{tmp_path}/result").dropna(subset=column).count() > 0
+
+
+def test_a_forecast_starts_after_the_latest_invoice(spark, tmp_path, run):
+    invoices(spark, invoice(1, item())).write.parquet(f"{tmp_path}/store")
+    shown = run("forecast @store")
+    assert "2023-05-05" in shown and "2023-05-04" not in shown
+
+
+def test_a_rejected_request_is_repaired(spark, tmp_path, run):
+    frame(spark, [(1, NOON, document(Country=None))], REQUEST).write.parquet(f"{tmp_path}/posted")
+    run("create-store @store")
+    run("admit @posted @log @job")
+    assert json.loads(run("repair @job/quarantine @store @log @outcome"))["recovered"] == 1
+
+
 def test_a_query_is_run_by_name(spark, sample_dir, tmp_path, run):
     run(f"query top_countries {sample_dir} --output @result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10

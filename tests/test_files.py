@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import random
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from tallyhouse.reports import loads
 from tallyhouse.schemas import SALES_LINE
 from tallyhouse.sources.csv_files import read_sales_csv, read_summary_csv, write_sales_csv
 from tallyhouse.sources.message_log import FolderLog
+from tests.stops import stop_before_each_write
 from tests.support import bag, document, frame, invoice, invoices, line, records
 
 EXPORT = '''\
@@ -48,6 +50,27 @@ def test_any_latin_text_survives_the_sales_export_in_order(spark, tmp_path):
     assert [{**row, "line_seq": seq} for seq, row in enumerate(read)] == lines
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    texts = [*jumbled_texts('a ,"\r\né')[:1000], "many\n" * 2000, "wide" * 2000]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    rows = [f'{text},,1,1,,1,7" TRAY,{text},{seq}' for seq, text in enumerate(quoted)]
+    path = tmp_path / "one file.csv"
+    path.write_bytes(line_end.join([EXPORT.partition("\n")[0], "", *rows]).encode("latin-1"))
+    read = records(read_sales_csv(spark, str(path), range_bytes=3001).orderBy("line_seq"))
+    assert [(row["country"], row["description"], row["stock_code"]) for row in read] == [
+        (text, '7" TRAY', text) for text in texts
+    ]
+    assert len({row["line_seq"]["file_block_start"] for row in read}) > 10
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(EXPORT)
+    (tmp_path / "b.csv").write_text(EXPORT.replace("Country,Note", "Note,Country"))
+    with pytest.raises(Exception, match="header of [ab].csv differs"):
+        read_sales_csv(spark, str(tmp_path)).count()
+
+
 def test_a_file_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
@@ -111,6 +134,61 @@ def test_the_loader_accounts_for_every_file(spark, tmp_path):
     assert dict(retries.collect()) == {"a.json": 2, "c.json": 2, "d.json": 1}
 
 
+def test_very_long_invoice_numbers_get_files_of_their_own(spark, tmp_path):
+    numbers = ["é" * 130 + middle + "9" * 130 for middle in "ab"]
+    lines = frame(spark, [line(seq, number) for seq, number in enumerate(numbers)], SALES_LINE)
+    write_sales_csv(lines, f"{tmp_path}/csv", files=1)
+    prepare_invoices(spark, f"{tmp_path}/csv", f"{tmp_path}/out", file_per_invoice=True)
+    files = (tmp_path / "out" / "documents").glob("invoice_*.json")
+    assert sorted(json.loads(file.read_bytes())["InvoiceNo"] for file in files) == numbers
+
+
+def test_no_file_name_hides_a_file_or_stops_a_load(spark, tmp_path):
+    (drop := tmp_path / "drop").mkdir()
+    names = ["_b.json", ".c.json", "x:y.json", "50% [a].json"]
+    for name in [*names, os.fsdecode(b"\xff.json")]:
+        (drop / name).write_text(document())
+    (drop / "empty.json").touch()
+    loader = FileLoader(spark, FolderLog(spark, f"{tmp_path}/log"), f"{tmp_path}/history")
+    assert loader.load_folder(str(drop)) == (1, 6, 4, 2)
+    sent = loader.history.attempts().where("outcome = 'sent'")
+    assert {row["file_name"] for row in records(sent)} == set(names)
+
+
+@pytest.fixture
+def six_files(tmp_path):
+    (drop := tmp_path / "drop").mkdir()
+    for number in range(1, 7):
+        (drop / f"{number}.json").write_text(document(str(number)) if number != 4 else "{}")
+    return str(drop)
+
+
+def test_a_loader_stopped_before_each_write_sends_each_file_once(
+    spark, six_files, tmp_path, monkeypatch
+):
+    log, stops = FolderLog(spark, f"{tmp_path}/log"), stop_before_each_write(monkeypatch)
+    loader = FileLoader(spark, log, f"{tmp_path}/history", send_size=3)
+    assert stops.retry(lambda: loader.load_folder(six_files)) == (1, 6, 5, 1)
+    assert stops.count == 7
+    sent = loader.history.attempts().where("outcome = 'sent'").select("attempt_no", "attempted_at")
+    assert bag(log.read().select("arrival_no", "logged_at")) == bag(sent)
+    assert len({moment for _, moment in bag(sent)}) == 2
+
+
+def test_failed_sends_are_recorded_and_can_be_retried(spark, six_files, tmp_path):
+    (tmp_path / "no folder").touch()
+    log, history = FolderLog(spark, f"{tmp_path}/log"), f"{tmp_path}/history"
+    failing = FileLoader(spark, FolderLog(spark, f"{tmp_path}/no folder/log"), history)
+    assert failing.load_folder(six_files, limit=4) == (1, 6, 0, 4)
+    outage = loads.send_outages(failing.history.attempts()).first()
+    assert (outage.failed_attempts, outage.held_revenue) == (3, Decimal("15.3"))
+
+    assert FileLoader(spark, log, history).load_folder(six_files, retry=True) == (2, 4, 3, 1)
+    assert log.read().count() == 3
+    left = loads.retry_list(failing.history.attempts()).select("file_name", "last_outcome")
+    assert list(bag(left)) == [("4.json", "invalid")]
+
+
 def test_any_text_survives_the_summary_export(spark, tmp_path):
     texts = jumbled_texts('a ,"\\\r\n\t#é🎁\u2028\ufeff')
     rows = [invoice(seq, invoice_no=f"{text}{seq}", country=text) for seq, text in enumerate(texts)]

@@ -48,6 +48,17 @@ def test_an_address_chooses_the_kind_of_log(spark):
     assert message_log.open_log(spark, "kafka://broker:9092").topic == TOPIC
 
 
+def test_an_address_carries_the_connectors_options(spark):
+    log = message_log.open_log(spark, "kafka://a:1,b:2/late?kafka.security.protocol=SSL")
+    assert log.reader_options(batch_size=500) == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "kafka.security.protocol": "SSL",
+        "subscribe": "late",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+    }
+
+
 def test_kafka_gets_each_key_in_arrival_order(spark):
     sent = records(message_log.to_kafka_records(encoded(spark, range(60))))
     assert [int(row["value"]) for row in sent if row["key"] == b"hot"] == list(range(0, 60, 2))

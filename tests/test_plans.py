@@ -70,21 +70,23 @@ def test_each_countrys_products_are_cut_down_before_they_meet(plan_of):
 
 
 @pytest.mark.parametrize("name", ["reconcile_log_with_store", "message_field_census"])
-def test_a_message_is_parsed_once_and_never_in_python(plan_of, name):
+def test_a_message_is_parsed_once_and_never_row_by_row_in_python(plan_of, name):
     plan = plan_of(name)
     assert plan.count("parseJson") == 1
-    assert not re.search("Python|Pandas|Arrow", plan)
+    assert [step for step in operators(plan) if "Python" in step] == ["ArrowEvalPython"]
 
 
-@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(1000, "BroadcastHashJoin LeftSemi"), (10, "SortMergeJoin LeftAnti")]
+)
 def test_the_store_is_probed_in_place_only_by_offers_that_measure_small(
     spark, sample_dir, many_partitions, monkeypatch, capsys, limit, join
 ):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     offers = invoices(spark, invoice(1), invoice(700200))
-    new = new_invoices(offers, ["ingest_seq"], STORED_INVOICES.read(spark, sample_dir))
+    new = new_invoices(offers, ["ingest_seq"], lambda _: STORED_INVOICES.read(spark, sample_dir))
     new.explain("formatted")
-    assert f"{join} LeftSemi" in capsys.readouterr().out
+    assert join in capsys.readouterr().out
     assert [row.invoice_no for row in new.collect()] == ["1"]
 
 

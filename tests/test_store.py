@@ -11,6 +11,7 @@ from tallyhouse.plans import maintenance, store_loads
 from tallyhouse.plans.dashboard import publish_overview
 from tallyhouse.plans.end_to_end import run_end_to_end
 from tallyhouse.schemas import DIRECT_ENTRY, SALES_LINE
+from tallyhouse.sources import live_tables
 from tallyhouse.sources.csv_files import write_sales_csv
 from tallyhouse.sources.folders import Report, Versions, write_note
 from tallyhouse.sources.store import InvoiceStore, StoreChanged, read_invoices
@@ -110,6 +111,62 @@ def test_the_second_of_two_rival_writers_fails(spark, store):
     assert len(by_number(store)) == 4
 
 
+def test_an_insert_opens_few_files_however_many_came_before(spark, store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store.TIDY_AFTER", 3)
+    monkeypatch.setattr(live_tables, "FOLD_AFTER", 2)
+    store, opened = InvoiceStore(spark, store.path), []
+    for number in range(10, 22):
+        offers = entries(spark, invoice(number), invoice(99, invoice_no=str(number // 2 + 5)))
+        opened.append(len(store.taken_numbers(store.state(), offers).inputFiles()))
+        store.insert(store.plan_insert(offers.coalesce(1), ["entry_id"]))
+    assert sorted(map(int, by_number(store))) == [1, 2, 3, *range(10, 22)]
+    assert max(opened) <= 4 and len(store.state().folders) <= 3
+
+
+def test_the_newest_version_is_found_without_listing_the_others(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for number in (99, 100):
+        with versions.publish(number) as folder:
+            write_note(spark, folder, {})
+    (tmp_path / versions.name(500)).mkdir()
+    assert versions.latest() == 100
+    (tmp_path / versions.name(101)).mkdir()
+    assert versions.latest() == 500
+
+
+def test_one_correction_rewrites_one_file_of_sixteen(spark, tmp_path, report):
+    stored = invoices(spark, *map(invoice, range(160))).repartition(16, "ingest_seq")
+    store = InvoiceStore(spark, f"{tmp_path}/store").create(stored)
+
+    def files():
+        state = store.state()
+        return {row["file"] for row in records(store.read_parts(state, state.folders))}
+
+    start, before = store.state(), files()
+    store_loads.upsert(entries(spark, invoice(7, country="Fixed")), store, report)
+    assert (len(before), len(before & files())) == (16, 15)
+    assert len(after := by_number(store)) == 160 and after["7"]["country"] == "Fixed"
+    with pytest.raises(StoreChanged):
+        store.write(start, store.read(start), replacing=start.folders)
+    (outdated,) = before - files()
+    assert Versions(spark, store.path).superseded() == [f"{store.path}/{outdated}"]
+    maintenance.compact(store)
+    assert by_number(store) == after and not store.state().replaced
+
+
+def test_a_correction_makes_a_refresh_open_only_its_months(spark, store, report, tmp_path):
+    maintenance.compact(store)
+    maintenance.refresh_monthly_revenue(store, report)
+    moved = entries(spark, invoice(1, invoice_total=Decimal(77)))
+    store_loads.upsert(moved, store, Report(spark, f"{tmp_path}/outcome"))
+    # This damage is made up for the test: it shows if an untouched month is opened.
+    for file in tmp_path.glob("store/*/invoice_month=2023-02/part-*"):
+        file.write_text("not Parquet")
+    refreshed = maintenance.refresh_monthly_revenue(store, report)
+    revenue = dict(refreshed.select("invoice_month", "revenue").collect())
+    assert revenue == {"2023-02": 0, "2023-05": 77, "undated": 0}
+
+
 def test_a_compaction_may_overlap_inserts_but_not_another_rewrite(spark, store):
     start = store.state()
     add(store, invoice(8))

@@ -12,9 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.plans.admission import publish_requests
 from tallyhouse.schemas import LONG, TEXT, record
-from tallyhouse.sources.drop_folder import watch_document_files
+from tallyhouse.sources import live_tables
+from tallyhouse.sources.drop_folder import DropFolder
 from tallyhouse.sources.folders import Versions
+from tallyhouse.sources.live_tables import BatchTable, LiveTable
 from tallyhouse.sources.message_log import FolderLog
 from tallyhouse.sources.store import InvoiceStore
 from tallyhouse.sources.tables import (
@@ -26,9 +29,10 @@ from tallyhouse.sources.tables import (
 )
 from tallyhouse.streaming import monitors, sales
 from tallyhouse.streaming.admission import Admission
+from tallyhouse.streaming.dashboard import LiveDashboard
 from tallyhouse.streaming.ingest import FolderIngest, LogIngest
 from tallyhouse.streaming.replay import Replay
-from tallyhouse.streaming.tables import BatchTable, LiveTable
+from tallyhouse.streaming.watch import FolderWatch
 from tests.stops import stop_after_each_batch, stop_before_each_write
 from tests.support import NOON, arrow_table, attempt, bag, document, frame, message, records
 
@@ -53,6 +57,7 @@ def store_in(spark, folder):
 
 JOBS = {
     "log ingest": (lambda s, f, _: LogIngest(store_in(s, f), f), [INVOICE_MESSAGES]),
+    "dashboard": (lambda s, f, _: LiveDashboard(store_in(s, f), f), [INVOICE_MESSAGES]),
     "folder ingest": (lambda s, f, _: FolderIngest(store_in(s, f), f), [INVOICE_FILES]),
     "admission": (lambda s, f, _: Admission(s, FolderLog(s, f"{f}/log"), f), [INVOICE_REQUESTS]),
     "countries": (lambda s, f, _: sales.CountryRevenue(s, f), [INVOICE_MESSAGES]),
@@ -72,6 +77,8 @@ def contents(job):
         for name, table in vars(job).items()
         if isinstance(table, BatchTable | LiveTable | InvoiceStore | FolderLog)
     }
+    if isinstance(job, LiveDashboard):
+        written["panels"] = job.read()
     if "audit" in written:
         written["audit"] = written["audit"].groupBy().sum()
     return {name: bag(rows) for name, rows in written.items()}
@@ -143,15 +150,41 @@ def test_a_watched_folder_gives_each_file_once_however_old(spark, tmp_path):
     drop("a.json", document("1"), NOON + timedelta(seconds=1))
     drop("b é.json", document("1"), NOON)
     drop("c.txt", document("2"), NOON)
-    ingest.catch_up(watch_document_files(spark, f"{tmp_path}/drop"))
+    watch = FolderWatch(DropFolder(spark, f"{tmp_path}/drop"), f"{tmp_path}/spool")
+    assert watch.poll() == 2
+    ingest.catch_up(watch.stream())
     drop("d.json", document("3"), long_ago)
     drop("e.json", "{}", NOON)
-    ingest.catch_up(watch_document_files(spark, f"{tmp_path}/drop"))
+    drop("empty.json", "", NOON)
+    for name in (odd_names := ["_b.json", ".c.json", "x:y.json"]):
+        drop(name, document(name), NOON)
+    assert (watch.poll(), watch.poll()) == (6, 0)
+    ingest.catch_up(watch.stream())
 
     stored = ingest.store.read().join(ingest.origins.read(), "invoice_no")
     arrivals = dict(stored.select("file_name", "received_at").collect())
-    assert arrivals == {"b é.json": NOON, "d.json": long_ago}
-    assert (ingest.duplicates.read().count(), ingest.quarantine.read().count()) == (1, 1)
+    assert arrivals == {"b é.json": NOON, "d.json": long_ago} | dict.fromkeys(odd_names, NOON)
+    assert (ingest.duplicates.read().count(), ingest.quarantine.read().count()) == (1, 2)
+
+
+def test_a_backlog_drains_in_bounded_batches_and_in_order(spark, many_partitions, tmp_path):
+    posted = [(n, NOON, document(str(n % 40), InvoiceTotal=n)) for n in range(70, -1, -1)]
+    log = FolderLog(spark, f"{tmp_path}/log")
+    publish_requests(frame(spark, posted, schemas.REQUEST), log, "sender")
+    ingest = LogIngest(store_in(spark, tmp_path), f"{tmp_path}/job")
+    ingest.catch_up(log.stream(batch_size=35))
+    sizes = [row["row_count"] for row in records(ingest.audit.read())]
+    assert sum(sizes) == 71 and max(sizes) <= 35
+    stored = ingest.store.read().select("ingest_seq", "invoice_total")
+    assert sorted(bag(stored)) == [(n + 1, n) for n in range(40)]
+
+
+def test_stream_state_is_kept_off_the_heap_in_a_plain_session(spark, tmp_path):
+    attempts = Inbox(spark, tmp_path / "attempts", schemas.LOAD_ATTEMPT)
+    attempts.drop([attempt(1)])
+    monitors.SendCounters(spark, f"{tmp_path}/job").catch_up(attempts.stream)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/progress/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_admission_publishes_and_counts_what_it_accepts(spark, tmp_path):
@@ -212,6 +245,21 @@ def test_folding_leaves_a_large_old_folder_alone(spark, tmp_path):
     assert dict(table.read().groupBy("n").count().collect()) == {1: 4999, 4: 1}
 
 
+@pytest.mark.parametrize("touched", [2, 1500])
+def test_a_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch, touched):
+    monkeypatch.setattr(live_tables, "ROWS_PER_BUCKET", 200)
+    schema = record(key=TEXT, n=LONG)
+    table = LiveTable(spark, str(tmp_path), schema, ["key"], fold_after=2)
+    rows = [(None, 1), *((str(key), 1) for key in range(1999))]
+    table.seed(frame(spark, rows, schema))
+    batch = frame(spark, rows[:touched], schema)
+    assert len(table.read().inputFiles()) == 16
+    assert len(table.candidates(batch).inputFiles()) <= touched
+    for batch_id in range(2):
+        table.accumulate(batch, batch_id)
+    assert dict(table.read().groupBy("n").count().collect()) == {1: 2000 - touched, 3: touched}
+
+
 def test_a_replay_releases_every_row_in_order(spark, sample_dir):
     replay = Replay(spark, sample_dir, INVOICE_MESSAGES, instalments=5)
     assert replay.remaining == 5
