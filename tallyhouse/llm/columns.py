@@ -68,10 +68,10 @@ def with_lookup(rows: DataFrame, name: str, results: DataFrame, **keys: Column)
     ``keys`` maps columns of ``results`` to expressions over ``rows``. Null keys match each other,
     and the struct is null where nothing matches.
     """
-    aliases = {key: unused_name(rows, f"{name}_{key}") for key in keys}
+    sought, held = unused_name(rows, f"{name}_sought"), unused_name(rows, f"{name}_held")
     values = [column for column in results.columns if column not in keys]
-    right = results.select(
-        *(F.col(key).alias(alias) for key, alias in aliases.items()), F.struct(*values).alias(name)
-    )
-    same = [value.eqNullSafe(F.col(aliases[key])) for key, value in keys.items()]
-    return rows.join(right, same, "left").drop(*aliases.values())
+    # As a column, the key is computed once, and a text that it is taken from need not be shuffled.
+    left = rows.withColumn(sought, F.struct(*(value.alias(key) for key, value in keys.items())))
+    right = results.select(F.struct(*keys).alias(held), F.struct(*values).alias(name))
+    same = [F.col(sought)[key].eqNullSafe(F.col(held)[key]) for key in keys]
+    return left.join(right, same, "left").drop(sought, held)

@@ -15,7 +15,7 @@ TABLES = (DOCUMENTS, EMBEDDINGS, LABELS, PAGES)
 ODD_TEXTS = [None, "", " \t\n", "one", "É é \x00 🎁\x0b漢字\r\n", "x" * 70_000]
 
 # Names that the operators use for their own intermediate columns, and one with a dot.
-CLASHING = "id ID_ variant count size _found _found_id _record _words _run _position a.b".split()
+CLASHING = "id ID_ variant count size _found _found_held _record _words _run _position a.b".split()
 
 
 def prose(chance, count, vocabulary=100_000):
