@@ -129,9 +129,12 @@ def _count_around_wide(narrow: DataFrame, wide: DataFrame, min_baskets: int) ->
     proposed = checkpoint(_count_pairs(proposing))
 
     ends = proposed.select("code_a", "code_b", both_ways().alias("code", "other"))
+    held_back = members.where("held_back").groupBy("code").agg(F.collect_list("invoice_no"))
+    held_back = held_back.toDF("code", "numbers").join(ends.groupBy("code").count(), "code")
     missed = (
-        ends.join(members.where("held_back"), "code")
-        .withColumn("code", F.col("other"))
+        lookup_join(ends, held_back, ["code"], rows_per_key="count", spread_by=["other"])
+        .select("code_a", "code_b", F.col("other").alias("code"), "numbers")
+        .withColumn("invoice_no", F.explode("numbers"))
         .join(members, ["invoice_no", "code"], "left_semi")
         .groupBy("code_a", "code_b")
         .agg(F.count_distinct("invoice_no").alias("pair_baskets"))

@@ -11,6 +11,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,17 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries() -> dict[str, Query]:
     """Every query in this package, by name."""
     return {
-        name: function
+        name: query
         for module in pkgutil.iter_modules(__path__, f"{__name__}.")
-        for name, function in vars(importlib.import_module(module.name)).items()
+        for name, query in queries_in(importlib.import_module(module.name)).items()
+    }
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """A module's public functions of ``(spark, data_dir)``, by name."""
+    return {
+        name: function
+        for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
