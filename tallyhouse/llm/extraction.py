@@ -26,11 +26,11 @@ from tallyhouse.llm.html_blocks import HEADINGS, Element, Page
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer header
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+    foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related replies reply responses search share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar trending widget""".split()
 )
 # Tags that are part of the flow of text in their parent, unlike containers such as div.
 _FLOW_TAGS = HEADINGS | frozenset(
@@ -50,6 +50,7 @@ _INWARDS = 0.92
 # which is why sums are divided by a little less than the number of containers.
 _SCATTER_POWER = 0.75
 _OUTSIDE_ARTICLE_WEIGHT = 0.05
+_BY_HEADLINE_WEIGHT = 3
 _HEADLINE_BONUS = 4
 _PUNCTUATION_WEIGHT = 0.25
 
@@ -94,6 +95,7 @@ class _Path:
     parent: int
     furniture: bool = False
     in_article: bool = False
+    by_headline: bool = False
     chars: int = 0
     link_chars: int = 0
     marks: int = 0
@@ -104,19 +106,22 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[int]]:
     """The page's paths, parents first, and the number of each element's path.
 
     A step of a path is a tag with the words of its names, so ``div.post`` is not ``div.teaser``.
+    Of elements without names, those around the headline take a step of their own.
     """
-    frames = _frames(page)
+    frames, headed = _frames(page)
+    title_box = page.elements[max(headed, default=0)].parent
     paths, path_of, numbers = [_Path("body", 0)], [0], {}
     for number, element in enumerate(page.elements[1:], 1):
         parent = paths[above := path_of[element.parent]]
         names = _names(element)
         furniture = parent.furniture or _is_hidden(element)
         furniture |= number not in frames and _is_furniture(element.tag, names, parent.in_article)
-        step = (above, element.tag, names, furniture)
+        step = (above, element.tag, names or number in headed, furniture)
         if step not in numbers:
             numbers[step] = len(paths)
             in_article = parent.in_article or element.tag == "article" or _is_main(element)
-            paths.append(_Path(element.tag, above, furniture, in_article))
+            by_headline = parent.by_headline or number == title_box
+            paths.append(_Path(element.tag, above, furniture, in_article, by_headline))
         path_of.append(numbers[step])
 
     for block in page.blocks:
@@ -128,10 +133,11 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[int]]:
     return paths, path_of
 
 
-def _frames(page: Page) -> set[int]:
-    """Elements that frame the article, whatever they are called, like ``div.has-sidebar``.
+def _frames(page: Page) -> tuple[set[int], set[int]]:
+    """The elements that frame the article, and those that hold the page's only headline.
 
-    They hold the main element, or else most of the page's text along with its only headline.
+    A frame is no furniture, even if it is called ``div.has-sidebar``. It holds the main element,
+    or else the headline and most of the page's text.
     """
     count = len(page.elements)
     chars, headlines, mains = [0] * count, [0] * count, [0] * count
@@ -144,16 +150,9 @@ def _frames(page: Page) -> set[int]:
         mains[number] += _is_main(element)
         for sums in (chars, headlines, mains):
             sums[element.parent] += sums[number]
-    return {
-        number
-        for number, element in enumerate(page.elements)
-        if mains[number]
-        or (
-            0 < headlines[number] == headlines[0]
-            and 2 * chars[number] > chars[0]
-            and element.tag != "header"
-        )
-    }
+    headed = {number for number in range(count) if headlines[number] == headlines[0] == 1}
+    large = {n for n in headed if 2 * chars[n] > chars[0] and page.elements[n].tag != "header"}
+    return large | {number for number in range(count) if mains[number]}, headed
 
 
 def _names(element: Element) -> frozenset[str]:
@@ -184,6 +183,7 @@ def _score(paths: list[_Path]) -> list[float]:
         weight = 1 - path.link_chars / path.chars if path.chars and not path.furniture else 0
         weights.append(weight)
         if weight:
+            weight *= _BY_HEADLINE_WEIGHT if path.by_headline and path.tag != "h1" else 1
             weight /= len(path.containers) ** _SCATTER_POWER
             weight *= _OUTSIDE_ARTICLE_WEIGHT if has_article and not path.in_article else 1
         lengths.append(weight * path.chars)

@@ -31,13 +31,14 @@ BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit li
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 16 shards of equal bytes, clustered by language, source and size; list their rows."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    size = F.length(content).cast("long") + 1
     docs, folder = DOCUMENTS.read(spark, data_dir), new_work_folder(spark, "shards")
     written = write_shards(docs, folder, ["lang", "source", size], size=size, shards=16)
     return written.select(
         "doc_id",
         size.alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -85,8 +85,8 @@ def remove_repeats(
         )
         .groupBy("id")
         .agg(
-            F.collect_list(F.when(~F.col("crowded"), F.col("anchor"))).alias("quiet"),
-            F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"),
+            F.collect_set(F.when(~F.col("crowded"), F.col("anchor"))).alias("quiet"),
+            F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"),
         )
     )
     matches = (
@@ -97,7 +97,7 @@ def remove_repeats(
         .sortWithinPartitions("route")
         .mapInArrow(partial(_search_shards, window=window, shard_words=shard_words), _MATCH)
         .groupBy("id")
-        .agg(F.collect_list(F.struct("variant", "start", "end")).alias("matches"))
+        .agg(F.collect_set(F.struct("variant", "start", "end")).alias("matches"))
     )
     cut = F.arrow_udf(_cut_texts, _CUT)(text, variant, F.col(found)["matches"])
     result = F.struct(

@@ -31,6 +31,10 @@ LAYOUTS = {
         <form><p>Your address, please:<input></form></div>""",
     "anonymous": f"""<div class="a">{LINKS}</div><div class="b">{HEADLINE}{BODY}<div>{LINKS}</div>
         </div><div class="c">{CHATTER * 3}</div><div class="d">{SENTENCE}</div>""",
+    "bare": f"""<div><p>We use biscuits, as all do.</p></div><div>{LINKS}</div>
+        <div>{HEADLINE}{BODY}</div><div>{CHATTER * 12}</div><div><p>{SENTENCE}</p></div>""",
+    "title apart": f"""<div>{LINKS}</div><div><div class="t">{HEADLINE}</div>
+        <div class="u">{BODY}</div></div><div class="v">Made by us, 2020.</div>""",
     "table": f"""<table><tr><td class=l>{LINKS}<td class=m>{HEADLINE}{BODY}
         <tr><td class=f>Made by us, 2020.</table>""",
     "one form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{BODY}</div></form>",

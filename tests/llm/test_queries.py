@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.tables import DOCUMENTS
 from tallyhouse.workspace import saved
 from tests.llm.corpus import ODD_TEXTS, prose, run_sql, split, write_corpus
@@ -61,6 +62,11 @@ def test_query_has_a_row_for_each_odd_row_and_none_for_none(spark, odd_corpus, e
     assert nothing.dtypes == odd.dtypes and not records(nothing)
 
 
+def test_a_query_is_run_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["license_scan", odd_corpus, f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 2 * len(ODD_TEXTS)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = random.Random(9)
     texts, passage = {number: prose(chance, 150) for number in range(60)}, prose(chance, 55)
