@@ -1,7 +1,6 @@
 """NumPy helpers for the Arrow batches that Spark hands to a task."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -90,16 +89,12 @@ class Words:
 
     def hashes(self, firsts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of each such run, which depends on its words and their order alone."""
-        sums, inverse_powers = self._polynomial
+        size = len(self.starts)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(self._word_hashes() * np.cumprod(np.full(size, GOLDEN)), out=sums[1:])
+        inverse_powers = np.cumprod(np.full(size, _GOLDEN_INVERSE))
         return scramble((sums[firsts + counts] - sums[firsts]) * inverse_powers[firsts])
 
-    @cached_property
-    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        count = len(self.starts)
-        sums = np.zeros(count + 1, np.uint64)
-        np.cumsum(self._word_hashes() * np.cumprod(np.full(count, GOLDEN)), out=sums[1:])
-        return sums, np.cumprod(np.full(count, _GOLDEN_INVERSE))
-
     def _word_hashes(self) -> np.ndarray:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
 
