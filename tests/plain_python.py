@@ -111,3 +111,28 @@ def faults(written, fields=HEADER, position=0):
         for index, one in enumerate(written["Items"], start=1):
             found += faults(one, ITEM, index)
     return found
+
+
+def mend(written):
+    """Complete a parsed document in place, as the repair of rejected requests does."""
+
+    def fill(members, code, texts):
+        if type(members.get(code)) is int and members[code] >= 0:
+            members[code] = str(members[code])
+        members.update({name: "" for name in texts if members.get(name) is None})
+
+    def typed(members, name):
+        return value(members.get(name), ITEM[name], coerce=True) if type(members) is dict else None
+
+    if type(written) is not dict:
+        return
+    fill(written, "InvoiceNo", ["InvoiceDate", "Country"])
+    items = written["Items"] if type(written.get("Items")) is list else [None]
+    for one in (one for one in items if type(one) is dict):
+        fill(one, "StockCode", ["StockCode", "Description"])
+        quantity, price = typed(one, "Quantity"), typed(one, "UnitPrice")
+        if one.get("TotalPrice") is None and None not in (quantity, price):
+            one["TotalPrice"] = quantity * Fraction(price)
+    totals = [typed(one, "TotalPrice") for one in items]
+    if written.get("InvoiceTotal") is None and None not in totals:
+        written["InvoiceTotal"] = Fraction(sum(totals))

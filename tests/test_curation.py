@@ -12,11 +12,13 @@ from tallyhouse.plans import sales_mart
 from tallyhouse.plans.admission import publish_requests
 from tallyhouse.plans.repair import repair_requests
 from tallyhouse.plans.standardize import standardize_store
+from tallyhouse.queries.admission import repair_rejected_requests
 from tallyhouse.queries.store import SALES_FACTS_SQL, build_sales_mart
 from tallyhouse.schemas import REQUEST
 from tallyhouse.sources.folders import Report
 from tallyhouse.sources.message_log import FolderLog
 from tallyhouse.sources.store import InvoiceStore
+from tests import plain_python as plain
 from tests.support import (
     NOON,
     bag,
@@ -66,6 +68,24 @@ def test_requests_are_mended_only_by_the_rules_and_published_once(spark, tmp_pat
     assert sorted(bag(logged).elements()) == [(1, NOON, b"536"), (2, NOON, b"a"), (3, NOON, None)]
 
 
+def test_repairs_agree_with_plain_python(spark, large_sample_dir):
+    posted = run_sql(large_sample_dir, "FROM invoice_requests ORDER BY arrived_at, request_id")
+    parsed = {r["request_id"]: plain.parse((r["payload"] or "").encode()) for r in records(posted)}
+    taken = {one["InvoiceNo"] for one in parsed.values() if not plain.faults(one)}
+    taken.update(run_sql(large_sample_dir, "SELECT invoice_no FROM stored_invoices")[0].to_pylist())
+    expected = []
+    for request_id, written in (pair for pair in parsed.items() if plain.faults(pair[1])):
+        plain.mend(written)
+        if plain.faults(written):
+            expected.append((request_id, "unrepairable", *[None] * 5))
+            continue
+        number, customer, _, country, items, total = plain.values(written, plain.HEADER, True)
+        status = "duplicate" if number in taken else "recovered"
+        expected.append((request_id, status, number, customer, country, len(items), total))
+        taken.add(number)
+    assert sorted(bag(repair_rejected_requests(spark, large_sample_dir))) == sorted(expected)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_marts_facts_equal_their_sql_and_its_keys_are_one_to_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
