@@ -168,15 +168,19 @@ def test_a_watched_folder_gives_each_file_once_however_old(spark, tmp_path):
 
 
 def test_a_backlog_drains_in_bounded_batches_and_in_order(spark, many_partitions, tmp_path):
-    posted = [(n, NOON, document(str(n % 40), InvoiceTotal=n)) for n in range(70, -1, -1)]
+    posted = [
+        (n, NOON + timedelta(seconds=n // 25), document(str(n % 40), InvoiceTotal=n))
+        for n in range(70, -1, -1)
+    ]
     log = FolderLog(spark, f"{tmp_path}/log")
     publish_requests(frame(spark, posted, schemas.REQUEST), log, "sender")
     ingest = LogIngest(store_in(spark, tmp_path), f"{tmp_path}/job")
     ingest.catch_up(log.stream(batch_size=35))
     sizes = [row["row_count"] for row in records(ingest.audit.read())]
     assert sum(sizes) == 71 and max(sizes) <= 35
-    stored = ingest.store.read().select("ingest_seq", "invoice_total")
-    assert sorted(bag(stored)) == [(n + 1, n) for n in range(40)]
+    stored = records(ingest.store.read().orderBy("ingest_seq"))
+    firsts = records(log.read().where("arrival_no < 40").orderBy(*schemas.LOG_ORDER))
+    assert [row["invoice_total"] for row in stored] == [row["arrival_no"] for row in firsts]
 
 
 def test_stream_state_is_kept_off_the_heap_in_a_plain_session(spark, tmp_path):
