@@ -11,7 +11,7 @@ from tallyhouse.functions.invoices import invoice_day
 from tallyhouse.models.anomalies import Habits, fit_habits, flag_unusual
 from tallyhouse.models.pipelines import load_pipeline, save_pipeline
 from tallyhouse.models.recommendations import Recommender, fit_recommender, recommend
-from tallyhouse.models.repeat_purchase import fit_repeat_model, predict_repeat
+from tallyhouse.models.repeat_purchase import predict_repeat, train_repeat_model
 from tallyhouse.models.segments import assign_segments, fit_segments
 from tallyhouse.reports.customers import rfm_measures
 from tallyhouse.workspace import checkpoint
@@ -41,7 +41,7 @@ def _apply_segments(invoices: DataFrame, path: str) -> DataFrame:
 
 
 def _train_repeats(invoices: DataFrame, path: str) -> None:
-    save_pipeline(invoices.sparkSession, fit_repeat_model(invoices, day_after(invoices)), path)
+    train_repeat_model(invoices, day_after(invoices), path)
 
 
 def _apply_repeats(invoices: DataFrame, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import single_row
 from tallyhouse.functions.invoices import invoice_day
-from tallyhouse.models.pipelines import save_pipeline
+from tallyhouse.models.pipelines import load_pipeline, save_pipeline
 from tallyhouse.reports.customers import purchases
 from tallyhouse.sources.folders import Report
 from tallyhouse.workspace import checkpoint
@@ -28,8 +28,12 @@ _FADE_DAYS = 90
 _FEATURES = ("silence", "volume", "tenure", "momentum", "overdue", "same_season")
 
 
-def fit_repeat_model(invoices: DataFrame, cutoff: date) -> PipelineModel:
-    """Learn from the invoices dated before ``cutoff``."""
+def train_repeat_model(invoices: DataFrame, cutoff: date, path: str) -> None:
+    """Learn from the invoices dated before ``cutoff``, and save the model at ``path``.
+
+    Apply it as loaded from there. A fresh model's training summary holds on to the session, which
+    Spark cannot send to its tasks once the session has observed a metric.
+    """
     history = invoices.where(invoice_day() < cutoff)
     examples = _describe_customers(history, cutoff, _TRAINING_MONTHS_BACK).select(
         *_FEATURES, F.col("bought_again").cast("double").alias("label")
@@ -41,7 +45,8 @@ def fit_repeat_model(invoices: DataFrame, cutoff: date) -> PipelineModel:
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.001, tol=1e-4, probabilityCol="odds"),
     ]
-    return Pipeline(stages=stages).fit(checkpoint(examples.unionByName(prior)))
+    model = Pipeline(stages=stages).fit(checkpoint(examples.unionByName(prior)))
+    save_pipeline(invoices.sparkSession, model, path)
 
 
 def predict_repeat(model: PipelineModel, invoices: DataFrame, cutoff: date) -> DataFrame:
@@ -72,8 +77,8 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
 
 def backtest_repeat_model(invoices: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Train, predict the held-out quarter, and keep ``model`` and ``report`` in ``folder``."""
-    model = fit_repeat_model(invoices, cutoff)
-    save_pipeline(invoices.sparkSession, model, f"{folder}/model")
+    train_repeat_model(invoices, cutoff, f"{folder}/model")
+    model = load_pipeline(invoices.sparkSession, f"{folder}/model")
     predictions = checkpoint(predict_repeat(model, invoices, cutoff))
     report = Report(invoices.sparkSession, f"{folder}/report")
     report.publish({"quality": prediction_quality(predictions)})
