@@ -34,7 +34,7 @@ _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?)")
 
 
-class Verdict(NamedTuple):
+class Grant(NamedTuple):
     """The mildest terms on which an expression allows reuse, and the licence families it names."""
 
     terms: Terms
@@ -48,7 +48,7 @@ def family_of(identifier: str) -> str:
     return next((prefix for prefix in prefixes if prefix in TERMS_OF_FAMILY), "unknown")
 
 
-def evaluate(text: str, start: int = 0) -> Verdict:
+def evaluate(text: str, start: int = 0) -> Grant:
     """Evaluate the expression at ``start`` of a lower-case text, up to whatever cannot continue it.
 
     ``or`` offers the milder side, ``and`` demands the stricter, and ``with`` a linking exception
@@ -76,7 +76,7 @@ def evaluate(text: str, start: int = 0) -> Verdict:
             stack.append(Terms.WEAK_COPYLEFT)
         else:
             stack.append(terms_of(left))
-    return Verdict(terms_of(stack.pop()), frozenset(families))
+    return Grant(terms_of(stack.pop()), frozenset(families))
 
 
 def _tokens(text: str, place: int) -> Iterator[str]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import with_fields
-from tallyhouse.llm.license_expressions import TERMS_OF_FAMILY, Terms, Verdict, evaluate
+from tallyhouse.llm.license_expressions import TERMS_OF_FAMILY, Terms, Grant, evaluate
 
 TAG = "spdx license identifier"
 
@@ -131,16 +131,16 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton, families: Mapping[str,
 
     named = {family for _, _, family in notices}
     terms = [TERMS_OF_FAMILY.get(name, Terms.UNKNOWN) for name in named - {"proprietary"} or named]
-    if verdicts := dict(_evaluate_tags(text, tags)):
-        terms = [verdict.terms for verdict in verdicts.values()]
-        notices += [(word, TAG, name) for word in verdicts for name in verdicts[word].families]
+    if grants := dict(_evaluate_tags(text, tags)):
+        terms = [grant.terms for grant in grants.values()]
+        notices += [(word, TAG, name) for word in grants for name in grants[word].families]
         doubt *= _DOUBT_OF_TAG
     licenses = sorted({family for _, _, family in notices})
     return n_words, licenses, max(terms).name.lower() if terms else None, 1 - doubt, sorted(notices)
 
 
-def _evaluate_tags(text: bytes, first_words: list[int]) -> Iterator[tuple[int, Verdict]]:
-    """The verdict after each tag. One without its colon is only a mention, and has none."""
+def _evaluate_tags(text: bytes, first_words: list[int]) -> Iterator[tuple[int, Grant]]:
+    """The grant after each tag. One without its colon is only a mention, and has none."""
     if not first_words:
         return
     word_ends = [word.end() for word in re.finditer(rb"[^ ]+", text.translate(_FOLD))]
@@ -151,4 +151,4 @@ def _evaluate_tags(text: bytes, first_words: list[int]) -> Iterator[tuple[int, V
             try:
                 yield word, evaluate(written, end + 1)
             except ValueError:
-                yield word, Verdict(Terms.UNKNOWN, frozenset(["unknown"]))
+                yield word, Grant(Terms.UNKNOWN, frozenset(["unknown"]))

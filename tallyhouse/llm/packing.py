@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, slices_by_size, sorted_groups
-from tallyhouse.llm.columns import with_lookup, word_count
+from tallyhouse.llm.columns import word_count
 from tallyhouse.workspace import saved
 
 Source = str | None

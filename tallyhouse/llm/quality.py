@@ -5,7 +5,7 @@ Induction" (1995). On two thirds of the examples it grows a conjunction of thres
 information gain; on the last third it prunes that again. A rule that is right more often than not
 joins the list, the examples that it covers are set aside, and the next rule is sought.
 
-Statistics and verdicts are built-in expressions, so filtering needs no shuffle and no Python.
+Statistics and decisions are built-in expressions, so filtering needs no shuffle and no Python.
 """
 
 import math
@@ -99,14 +99,14 @@ class DecisionList:
             case = case.when(reduce(and_, (test.column() for test in rule)), _describe(rule))
         return case
 
-    def judge(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+    def apply(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """Add the statistics of :func:`with_statistics`, ``rejected_by`` and ``kept``.
 
-        Only the text is looked at, so repeated rows get the same verdict. A null text is judged as
+        Only the text is looked at, so repeated rows get the same decision. A null text is taken as
         an empty one, with all features 0. An empty table gives an empty one.
         """
-        judged = with_statistics(docs, text_column).withColumn("rejected_by", self.rejection())
-        return judged.withColumn("kept", F.col("rejected_by").isNull())
+        rated = with_statistics(docs, text_column).withColumn("rejected_by", self.rejection())
+        return rated.withColumn("kept", F.col("rejected_by").isNull())
 
     def __str__(self) -> str:
         return "\n".join([*(f"reject if {_describe(rule)}" for rule in self.rules), "else keep"])

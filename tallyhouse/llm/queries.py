@@ -74,9 +74,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep documents of 50 words or more, at most half repeated, that no learned rule rejects."""
     docs = DOCUMENTS.read_spread(spark, data_dir)
-    judged = DecisionList.fit(docs, LABELS.read(spark, data_dir)).judge(docs)
+    rated = DecisionList.fit(docs, LABELS.read(spark, data_dir)).apply(docs)
     base_failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
-    return judged.select(
+    return rated.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         base_failed.alias("base_failed"),
         (~base_failed & F.col("kept")).alias("kept"),

@@ -58,18 +58,18 @@ def test_covering_recovers_planted_rules_despite_wrong_labels():
     rules = list(cover([example(noise=0.04) for _ in range(3000)], min_covered=10))
     unseen = [example(noise=0) for _ in range(2000)]
     rejected = [any(all(test.holds(one) for test in rule) for rule in rules) for one in unseen]
-    assert sum(verdict == one.bad for verdict, one in zip(rejected, unseen)) >= 0.98 * len(unseen)
+    assert sum(guess == one.bad for guess, one in zip(rejected, unseen)) >= 0.98 * len(unseen)
     assert sum(map(len, rules)) <= 8
 
 
 def test_rules_learned_from_half_the_labels_fit_the_other_half(spark, sample_dir, capsys):
     docs, labels = DOCUMENTS.read(spark, sample_dir), LABELS.read(spark, sample_dir)
-    judged = DecisionList.fit(docs, labels.where("doc_id % 2 = 0")).judge(docs)
+    rated = DecisionList.fit(docs, labels.where("doc_id % 2 = 0")).apply(docs)
     right = (F.col("kept") == (F.col("quality") == 1)).cast("int")
-    unseen = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    unseen = rated.join(labels.where("doc_id % 2 = 1"), "doc_id")
     assert unseen.agg(F.avg(right)).first()[0] >= 0.97
 
-    judged.where("kept").explain()
+    rated.where("kept").explain()
     plan = capsys.readouterr().out
     assert not re.search("Python|Pandas|Arrow|Exchange", plan) and plan.count("sort_array") == 1
 
@@ -81,7 +81,7 @@ def test_the_first_rule_that_holds_is_the_reason(spark):
             (Threshold("mean_word_length", False, 1),),
         )
     )
-    rows = records(rules.judge(documents(spark, enumerate(["# #", "# 1", None, "fine words"]))))
+    rows = records(rules.apply(documents(spark, enumerate(["# #", "# 1", None, "fine words"]))))
     assert {row["text"]: (row["kept"], row["rejected_by"]) for row in rows} == {
         "# #": (False, "symbols_per_word > 0.5 and digit_share <= 0"),
         "# 1": (False, "mean_word_length <= 1"),

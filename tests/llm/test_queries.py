@@ -10,7 +10,15 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.tables import DOCUMENTS
 from tallyhouse.workspace import saved
-from tests.llm.corpus import ODD_TEXTS, prose, run_sql, split, write_corpus
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    run_sql,
+    split,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import bag, records
 
 STATEMENTS = {
@@ -96,5 +104,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert all(len(set(one["doc_ids"])) == len(one["doc_ids"]) for one in sequences)
 
 
+@pytest.mark.parametrize(
+    ("stage", "survivors"),
+    [
+        ("language_id", [3, 3, 4, 5, 6, None]),
+        ("near_dedup", [0, 1, 2, 3, 3, 4, 5, None]),
+        ("substring_dedup", [0, 1, 2, 3, 3, 4, 5, 6, None]),
+        ("source_mix", [3, 3, 4, 5, 6, None]),
+        ("packing", [3, 3, 4, 5, 6, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_ignores_other_columns(spark, stage, survivors):
+    rows = [*enumerate(ODD_TEXTS), (3, "one"), (6, "ONE", "en"), (None, "one")]
+    docs = with_clashing_columns(documents(spark, rows), "kept", "score", "n_words", "bin_id")
+    result = records(dict(corpus_pipeline.STAGES)[stage](spark, docs, ""))
+    kept = [doc_id for row in result for doc_id in row.get("doc_ids") or [row["doc_id"]]]
+    assert Counter(kept) == Counter(survivors)
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
