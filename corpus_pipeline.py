@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It takes all that the stage before has kept,
 and its result is written as Parquet before the next one starts, so a lost executor costs no more
-than part of one stage. All stages but the last return the columns of ``documents``.
+than part of one stage. All stages but the last return the columns of ``documents``. Every stage
+ignores other columns, takes texts whole however long, and gives no rows for none.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
@@ -34,34 +35,49 @@ _COLUMNS = DOCUMENTS.schema.names
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no learned language clearly leads, and fill in missing labels."""
+    """Drop the documents that no learned language clearly leads, and fill in missing labels.
+
+    Null, empty and letterless texts go. Repeated rows share their fate.
+    """
     guessed = LanguageModel.fit(docs).identify(docs)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return guessed.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Texts without words and rows without an id stay, as do all repeats of a row that stays.
+    """
     grouped = find_near_duplicates(docs, threshold=NEAR_DUPLICATE_SIMILARITY)
     return grouped.where("kept").select(_COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage only where it comes first. A document that loses all words goes."""
+    """Leave each long passage only where it comes first. A document that loses all words goes.
+
+    Texts without words and rows without an id stay as they are. Repeated rows are cut alike.
+    """
     cut = remove_repeats(docs, window=REPEAT_WORDS)
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
     return cut.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until its words match its weight."""
+    """Thin out or repeat each source's documents until its words match its weight.
+
+    Null is the last source. Texts without words go, and repeated rows each count.
+    """
     mixer = SourceMixer(docs)
     targets = mixer.targets(dict(zip(mixer.sizes, cycle(SOURCE_WEIGHTS))), max_epochs=MAX_EPOCHS)
     return mixer.whole_documents(mixer.schedule(targets)).select(_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, in which the repeats of a document never meet."""
+    """One row per training sequence, in which the repeats of a document never meet.
+
+    Texts without words are in no sequence, and one longer than a sequence is in several.
+    """
     placements = pack_documents(docs, capacity=SEQUENCE_WORDS, max_sources=SOURCES_PER_SEQUENCE)
     return sequence_texts(docs, placements)
 
