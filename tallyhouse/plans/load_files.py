@@ -124,7 +124,7 @@ class FileLoader:
     def begin(
         self, files: DocumentFiles, limit: int | None = None, retry: bool = False, origin: str = ""
     ) -> int:
-        """Start a run: number, read and judge its files, and return how many it is to try.
+        """Start a run: number, read and check its files, and return how many it is to try.
 
         These are the first ``limit`` by name; no limit, or 0, means all. A ``retry`` finds only the
         files that the run before it tried and did not send. Files can change or vanish during a

@@ -7,7 +7,7 @@ from tallyhouse.functions.invoices import country_or_unknown, invoice_month, ite
 from tallyhouse.functions.money import amount_sum
 from tallyhouse.schemas import LONG
 from tallyhouse.sources.folders import Report
-from tallyhouse.sources.store import InvoiceStore, month_of_folder
+from tallyhouse.sources.store import InvoiceStore, StoreState, month_of_folder
 
 MIN_INVOICES_PER_TASK = 5000
 MAX_INVOICES_PER_TASK = 1_000_000
@@ -21,16 +21,12 @@ def compact(store: InvoiceStore, everything: bool = False) -> int:
     is shared between tasks. The new layout takes over only if it holds as many rows as the old.
     """
     state = store.state()
-    loose = [name for name in state.folders if everything or month_of_folder(name) is None]
-    if not loose:
-        return 0
-    invoices = store.read_parts(state, loose).drop("file")
-    rows = invoices.count()
-    busy_cores = min(rows // MIN_INVOICES_PER_TASK, store.spark.sparkContext.defaultParallelism)
-    tasks = max(rows // MAX_INVOICES_PER_TASK + 1, busy_cores)
-    arranged = invoices.repartitionByRange(tasks, invoice_month(), "invoice_no")
-    store.write(state, arranged, replacing=loose, by_month=True)
-    return rows
+    # A running stream keeps merging the newest folders, so they get a short rewrite of their own.
+    tail = store.small_tail(state)
+    loose = (name for name in state.folders if everything or month_of_folder(name) is None)
+    rows = _rewrite_by_month(store, state, [name for name in loose if name not in tail])
+    state = store.state()
+    return rows + _rewrite_by_month(store, state, store.small_tail(state))
 
 
 def month_folder_summary(store: InvoiceStore) -> DataFrame:
@@ -79,6 +75,18 @@ def refresh_monthly_revenue(store: InvoiceStore, report: Report) -> DataFrame:
     return report.read("monthly_revenue")
 
 
+def _rewrite_by_month(store: InvoiceStore, state: StoreState, names: list[str]) -> int:
+    if not names:
+        return 0
+    invoices = store.read_parts(state, names).drop("file")
+    rows = invoices.count()
+    busy_cores = min(rows // MIN_INVOICES_PER_TASK, store.spark.sparkContext.defaultParallelism)
+    tasks = max(rows // MAX_INVOICES_PER_TASK + 1, busy_cores)
+    arranged = invoices.repartitionByRange(tasks, invoice_month(), "invoice_no")
+    store.write(state, arranged, replacing=names, by_month=True)
+    return rows
+
+
 def _monthly_revenue(invoices: DataFrame, added: Column) -> DataFrame:
     return invoices.groupBy(invoice_month(), country_or_unknown()).agg(
         F.count("*").alias("invoice_count"),

@@ -171,8 +171,7 @@ class InvoiceStore:
         recent = state.folders_since(self._ledger.note().get("batch_id", 0))
         if len(recent) < TIDY_AFTER and all(map(self._is_small, recent)):
             return
-        loose = (name for name in reversed(state.folders) if not month_of_folder(name))
-        if len(small := list(takewhile(self._is_small, loose))) > 1:
+        if len(small := self.small_tail(state)) > 1:
             # A compaction that runs beside the stream may get there first, which is as good.
             with suppress(StoreChanged):
                 self.write(state, self.read_parts(state, small).hint("rebalance"), replacing=small)
@@ -180,6 +179,11 @@ class InvoiceStore:
         numbers = self._unentered(state)
         self._ledger.update(numbers, state.version, large=True, last_seq=state.last_seq)
 
+    def small_tail(self, state: StoreState) -> list[str]:
+        """The newest folders, which :meth:`tidy` may still merge. It leaves all others alone."""
+        loose = (name for name in reversed(state.folders) if not month_of_folder(name))
+        return list(takewhile(self._is_small, loose))
+
     def write(
         self,
         base: StoreState,
