@@ -95,6 +95,7 @@ class _Path:
     parent: int
     furniture: bool = False
     in_article: bool = False
+    in_main: bool = False
     by_headline: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -119,9 +120,10 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[int]]:
         step = (above, element.tag, names or number in headed, furniture)
         if step not in numbers:
             numbers[step] = len(paths)
-            in_article = parent.in_article or element.tag == "article" or _is_main(element)
+            in_article = parent.in_article or element.tag == "article"
+            in_main = parent.in_main or _is_main(element)
             by_headline = parent.by_headline or number == title_box
-            paths.append(_Path(element.tag, above, furniture, in_article, by_headline))
+            paths.append(_Path(element.tag, above, furniture, in_article, in_main, by_headline))
         path_of.append(numbers[step])
 
     for block in page.blocks:
@@ -177,7 +179,9 @@ def _is_furniture(tag: str, names: frozenset[str], in_article: bool) -> bool:
 
 def _score(paths: list[_Path]) -> list[float]:
     """Fuse the smoothed ratios by a weighted geometric mean, less the path's share of links."""
-    has_article = any(path.in_article and path.chars and not path.furniture for path in paths)
+    filled = [path for path in paths if path.chars and not path.furniture]
+    has_article = any(path.in_article for path in filled)
+    has_main = any(path.in_main for path in filled)
     weights, lengths, marks = [], [], []
     for path in paths:
         weight = 1 - path.link_chars / path.chars if path.chars and not path.furniture else 0
@@ -185,7 +189,8 @@ def _score(paths: list[_Path]) -> list[float]:
         if weight:
             weight *= _BY_HEADLINE_WEIGHT if path.by_headline and path.tag != "h1" else 1
             weight /= len(path.containers) ** _SCATTER_POWER
-            weight *= _OUTSIDE_ARTICLE_WEIGHT if has_article and not path.in_article else 1
+            if (has_article and not path.in_article) or (has_main and not path.in_main):
+                weight *= _OUTSIDE_ARTICLE_WEIGHT
         lengths.append(weight * path.chars)
         marks.append(weight * (path.marks + 1))
     lengths, marks = _smooth(paths, lengths), _smooth(paths, marks)
@@ -199,11 +204,13 @@ def _smooth(paths: list[_Path], ratios: list[float]) -> list[float]:
     """Spread ratios through the tree of paths: first outwards, and then inwards again."""
     smooth = ratios.copy()
     for number in range(len(paths) - 1, 0, -1):
-        path = paths[number]
+        path, parent = paths[number], paths[paths[number].parent]
         if path.tag in _FLOW_TAGS:
             passing = 1.0
+        elif parent.in_article or parent.by_headline:
+            passing = _WITHIN_ARTICLE
         else:
-            passing = _WITHIN_ARTICLE if paths[path.parent].in_article else _OUT_OF_CONTAINER
+            passing = _OUT_OF_CONTAINER
         smooth[path.parent] += passing * smooth[number]
     for number, path in enumerate(paths):
         smooth[number] = max(smooth[number], _INWARDS * smooth[path.parent])

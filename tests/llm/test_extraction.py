@@ -35,6 +35,10 @@ LAYOUTS = {
         <div>{HEADLINE}{BODY}</div><div>{CHATTER * 12}</div><div><p>{SENTENCE}</p></div>""",
     "title apart": f"""<div>{LINKS}</div><div><div class="t">{HEADLINE}</div>
         <div class="u">{BODY}</div></div><div class="v">Made by us, 2020.</div>""",
+    "in parts": f"""<div>{HEADLINE}<div class="x">{BODY.removesuffix("<p>End.")}</div>
+        <div class="y"><p>End.</div></div><div>Made by us, 2020.</div>""",
+    "crowded main": f"""<main><article>{HEADLINE}{BODY}</article><div>{CHATTER * 40}</div></main>
+        <div><article><h2>Next</h2><p>{SENTENCE}</article></div>""",
     "table": f"""<table><tr><td class=l>{LINKS}<td class=m>{HEADLINE}{BODY}
         <tr><td class=f>Made by us, 2020.</table>""",
     "one form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{BODY}</div></form>",
