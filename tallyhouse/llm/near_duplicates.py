@@ -156,7 +156,7 @@ def _grow_trees(
         "id",
         "variant",
         F.least(share, F.lit(1)).cast("decimal(9,8)").alias("load"),
-        F.lit(math.inf).alias("parent_pairs"),
+        F.lit(math.inf).alias("pair_budget"),
         F.posexplode("nodes").alias("tree", "node"),
     )
     shared = placed.groupBy("node").count().where(F.col("count") > 1)
@@ -183,7 +183,7 @@ def _grow_trees(
             break
         children = texts.join(branching, ["id", "variant"]).mapInArrow(
             partial(_branch, forest=forest, shingle_words=shingle_words),
-            "id long, variant long, load decimal(9,8), parent_pairs double, nodes array<long>",
+            "id long, variant long, load decimal(9,8), pair_budget double, nodes array<long>",
         )
         frontier = saved(children.withColumn("node", F.explode("nodes")).drop("nodes"))
     return broadcast_if_small(labels)
@@ -194,8 +194,8 @@ def _open_nodes(frontier: DataFrame, labels: DataFrame, leaf_size: int) -> DataF
 
     The first ``probe_groups`` of a node's ``groups`` are to be compared with all the others. In a
     ``leaf`` they hold everything outside the largest class. Elsewhere they hold one document of
-    that class, which gathers its near copies before the node branches. A node that has kept half of
-    its parent's pairs is a leaf too, as branching multiplies such documents without parting them.
+    that class, which gathers its near copies before the node branches. A node with more pairs than its
+    ``pair_budget``, an equal share of its parent's, is a leaf too: branching has only added work.
     """
     members = frontier.join(broadcast_if_small(labels), "id", "left")
     members = members.withColumn("class", F.coalesce("class", "id"))
@@ -214,7 +214,7 @@ def _open_nodes(frontier: DataFrame, labels: DataFrame, leaf_size: int) -> DataF
     )
 
     pairs = outside.cast("double") * F.col("size")
-    leaf = (outside < leaf_size) | (pairs > F.col("parent_pairs") / 2)
+    leaf = (outside < leaf_size) | (pairs > F.col("pair_budget"))
     probes = F.when(leaf, F.col("class") != main["class"]).otherwise(F.col("id") == main["first"])
     probe_groups = F.ceil(F.when(leaf, F.col("node_load") - main["load"]).otherwise(1)).cast("long")
     other_groups = F.ceil(F.when(leaf, main["load"]).otherwise(F.col("node_load"))).cast("long")
@@ -308,8 +308,9 @@ def _branch(batches: Batches, forest: Forest, shingle_words: int) -> Batches:
             docs = batch[part]
             sets, parents = _shingle(docs["text"], shingle_words), docs["node"].to_numpy()
             nodes = _children(sets, parents.view(np.uint64), forest.branches, forest.tokens)
+            budget = pa.array(docs["pairs"].to_numpy() / forest.branches)
             kept = docs.select(["id", "variant", "load"])
-            yield kept.append_column("parent_pairs", docs["pairs"]).append_column("nodes", nodes)
+            yield kept.append_column("pair_budget", budget).append_column("nodes", nodes)
 
 
 def _compare_tiles(batches: Batches, threshold: float, shingle_words: int) -> Batches:
