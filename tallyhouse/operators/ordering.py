@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.operators.skew import measured
 from tallyhouse.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -30,31 +30,26 @@ class Numbered(NamedTuple):
     rows: DataFrame
     total: int
 
-    def for_join(self) -> DataFrame:
-        """Numbered keys, ready to be joined back to wide rows: broadcast if they measure small.
-
-        Numbering the keys alone spares the wide rows a sort, and in a small batch any shuffle.
-        """
-        return broadcast_if_small(self.rows)
-
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, as_keys: bool = False
 ) -> Numbered:
-    """Number all rows consecutively in the given order, in a new bigint column."""
-    sliced = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {
-                _SLICE: F.spark_partition_id(),
-                name: F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
-            }
-        )
-    )
+    """Number all rows consecutively in the given order, in a new bigint column.
+
+    Rows that serve ``as_keys``, to be joined back to wide rows, are marked for broadcast if they
+    measure small. That spares the wide rows a sort, and in a small batch any shuffle.
+    """
+    places = {
+        _SLICE: F.spark_partition_id(),
+        name: F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
+    }
+    placed = rows.orderBy(*order).withColumns(places)
+    sliced, is_small = measured(placed) if as_keys else (checkpoint(placed), False)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = F.lit(np.fromiter(accumulate(in_order, initial=start), np.int64))
     numbered = sliced.withColumn(name, F.col(name) + F.get(firsts, _SLICE)).drop(_SLICE)
-    return Numbered(numbered, sum(sizes.values()))
+    return Numbered(F.broadcast(numbered) if is_small else numbered, sum(sizes.values()))
 
 
 def number_in_lanes(

@@ -37,8 +37,8 @@ def spread_numbered(rows: DataFrame, number: str, count: int) -> DataFrame:
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``rows``, and tell from the same pass whether they are few enough to broadcast."""
-    rows, figures = observed(rows, size=_size_in_bytes())
-    return checkpoint(rows), figures.get["size"] <= MAX_BROADCAST_BYTES
+    rows, figures = observed(rows, is_small=fits_broadcast())
+    return checkpoint(rows), figures.get["is_small"]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -47,8 +47,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark's own estimate is far too high after a join or an aggregate. By the time it learns the
     real size, it has shuffled the large side of the join.
     """
-    size = rows.agg(_size_in_bytes()).first()[0]
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if rows.agg(fits_broadcast()).first()[0] else rows
 
 
 def lookup_join(
@@ -69,10 +68,9 @@ def lookup_join(
     ``rows_per_key`` is a column of ``lookup`` that says roughly how many rows have the key. It
     only steers the split and cannot change the result.
     """
-    lookup, figures = observed(lookup, size=_size_in_bytes(), weight=or_zero(F.sum(rows_per_key)))
-    lookup = checkpoint(lookup)
-    size, weight = figures.get["size"], figures.get["weight"]
-    if size <= MAX_BROADCAST_BYTES:
+    lookup, figures = observed(lookup, is_small=fits_broadcast(), weight=F.sum(rows_per_key))
+    lookup, weight = checkpoint(lookup), figures.get["weight"] or 0
+    if figures.get["is_small"]:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     # Keys share a fixed budget of salts by weight. That bounds both the repeated lookup rows and
@@ -90,8 +88,9 @@ def lookup_join(
     return joined.drop("_salt", "_salts")
 
 
-def _size_in_bytes() -> Column:
-    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+def fits_broadcast() -> Column:
+    """Aggregate: whether all rows together are within ``MAX_BROADCAST_BYTES``."""
+    return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*"))))) <= MAX_BROADCAST_BYTES
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

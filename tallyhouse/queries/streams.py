@@ -6,6 +6,7 @@ from tallyhouse.operators.items import unnest_items
 from tallyhouse.queries import sql_parts as sql
 from tallyhouse.reports.browse import invoice_headers, origin
 from tallyhouse.schemas import ITEM
+from tallyhouse.sources.drop_folder import UnpackedFiles
 from tallyhouse.sources.message_log import FolderLog
 from tallyhouse.sources.segments import BATCH_SIZE
 from tallyhouse.sources.store import InvoiceStore
@@ -20,6 +21,7 @@ from tallyhouse.streaming import monitors, sales
 from tallyhouse.streaming.dashboard import LiveDashboard
 from tallyhouse.streaming.ingest import FolderIngest, LogIngest
 from tallyhouse.streaming.replay import Replay, replay_tables
+from tallyhouse.streaming.watch import FolderWatch
 from tallyhouse.workspace import new_work_folder
 
 
@@ -83,7 +85,7 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = log.restore(INVOICE_MESSAGES.read(spark, data_dir), max(files, 3))
     job = LiveDashboard(store, folder)
     job.refresh()
-    job.catch_up(log.stream(batch_size=min(backlog // 2 + 1, BATCH_SIZE)))
+    job.catch_up(log.stream(batch_size=_part_of(backlog)))
     return job.read()
 
 
@@ -118,10 +120,12 @@ SELECT * REPLACE (place::INT AS place) FROM panels WHERE place <= 10 OR panel =
 
 
 def stream_folder_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new store after the invoice files have been streamed straight into it."""
-    store = InvoiceStore(spark, new_work_folder(spark, "store")).create()
-    ingest = FolderIngest(store, new_work_folder(spark, "ingest"))
-    replay_tables(ingest, data_dir, INVOICE_FILES)
+    """A new store after a watched folder of the invoice files has been streamed into it."""
+    folder = new_work_folder(spark, "watch")
+    store = InvoiceStore(spark, f"{folder}/store").create()
+    dropped = UnpackedFiles(INVOICE_FILES.read_spread(spark, data_dir), f"{folder}/drop")
+    watch, ingest = FolderWatch(dropped, f"{folder}/spool"), FolderIngest(store, folder)
+    ingest.catch_up(watch.stream(batch_size=_part_of(watch.poll())))
     return invoice_headers(store.read().join(ingest.origins.read(), "invoice_no"), "file_name")
 
 
@@ -295,3 +299,8 @@ FROM attempts LEFT JOIN invoice_messages
     AND logged_at BETWEEN attempted_at AND attempted_at + INTERVAL 10 SECOND
 WHERE outcome IN ('sent', 'send_error') GROUP BY ALL
 """
+
+
+def _part_of(backlog: int) -> int:
+    """A batch size at which even a small backlog takes more than one batch."""
+    return min(2 * backlog // 3 + 1, BATCH_SIZE)

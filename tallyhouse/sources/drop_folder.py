@@ -109,19 +109,18 @@ class FileTable:
 
 
 class UnpackedFiles(DropFolder):
-    """A table of files, laid out in the new folder ``path`` and listed by its own names."""
+    """A table of files, laid out in the new folder ``path``."""
 
     def __init__(self, files: DataFrame, path: str):
         super().__init__(files.sparkSession, path)
         self.write(files)
-        given = F.col("file_name")
-        renamed = files.where(safe_name(given) != given)
-        self._renamed = renamed.select(given.alias("given"), safe_name(given).alias("file_name"))
+        on_disk = safe_name(F.col("file_name")).alias("name_on_disk")
+        self._originals = files.select(on_disk, "file_name", "modified_at")
 
     def listing(self) -> DataFrame:
-        """The files in the folder, each under the name that it has in the table."""
-        listed = super().listing().join(self._renamed, "file_name", "left")
-        return listed.withColumn("file_name", F.coalesce("given", "file_name")).drop("given")
+        """The files in the folder, each with the name and time that it has in the table."""
+        listed = super().listing().select(F.col("file_name").alias("name_on_disk"), "path")
+        return listed.join(self._originals, "name_on_disk").drop("name_on_disk")
 
 
 def is_document_file() -> Column:

@@ -150,11 +150,9 @@ class InvoiceStore:
         state, order = self.state(), list(order)
         taken = partial(self.taken_numbers, state)
         new = new_invoices(offers.select("invoice_no", *order), order, taken)
-        numbered = number_rows(new.select(order), order, "ingest_seq", start=state.last_seq + 1)
-        keys = numbered.for_join()
-        return Insert(
-            state, offers.join(keys, order), numbered.total, offers.join(keys, order, "left_anti")
-        )
+        first_seq = state.last_seq + 1
+        keys, count = number_rows(new.select(order), order, "ingest_seq", first_seq, as_keys=True)
+        return Insert(state, offers.join(keys, order), count, offers.join(keys, order, "left_anti"))
 
     def insert(self, plan: Insert) -> None:
         """Store the new invoices of a plan, if it has any."""
