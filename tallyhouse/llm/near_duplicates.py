@@ -46,6 +46,8 @@ GROUP_SHINGLES = 200_000
 
 # These trees run first. They connect most copies, whose nodes the other trees can then skip.
 _SCOUT_TREES = 2
+# Where only one document is repeated in every tile, smaller groups spread the work at no cost.
+_FINER_AROUND_ONE = 4
 _SHINGLES_PER_PRODUCT = 4096
 
 Batches = Iterator[pa.RecordBatch]
@@ -217,7 +219,8 @@ def _open_nodes(frontier: DataFrame, labels: DataFrame, leaf_size: int) -> DataF
     leaf = (outside < leaf_size) | (pairs > F.col("pair_budget"))
     probes = F.when(leaf, F.col("class") != main["class"]).otherwise(F.col("id") == main["first"])
     probe_groups = F.ceil(F.when(leaf, F.col("node_load") - main["load"]).otherwise(1)).cast("long")
-    other_groups = F.ceil(F.when(leaf, main["load"]).otherwise(F.col("node_load"))).cast("long")
+    other_load = F.when(leaf, main["load"]).otherwise(F.col("node_load") * _FINER_AROUND_ONE)
+    other_groups = F.ceil(other_load).cast("long")
     draw = F.xxhash64("node", "id")
     group = F.when(probes, F.pmod(draw, probe_groups))
     return saved(
