@@ -55,7 +55,7 @@ def find_similar_vectors(
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold`` and they
     are equal in the column ``within``, if one is named. No false link is made, and a true one is
-    found with probability ``recall`` or more. A tile compares two groups of about ``group_size``.
+    found with probability ``recall`` or more. A tile compares two groups of up to ``group_size``.
 
     A vector that is null, empty or zero, holds a null, NaN or infinity, or has a null ``within``
     links with nothing and is kept; so is one with a null id, whose component is null. Vectors of
@@ -147,7 +147,8 @@ def _deal_into_tiles(vectors: DataFrame, bits: int, tables: int, group_size: int
     shared = placed.groupBy("bucket").count().where(F.col("count") > 1)
     members = lookup_join(placed, shared, ["bucket"], rows_per_key="count", spread_by=["id"])
 
-    groups = F.ceil(F.col("count") / group_size)
+    # A bucket of middling size is cut finer than memory demands, so that many tasks share it.
+    groups = F.greatest(F.ceil(F.col("count") / group_size), F.floor(F.sqrt("count") / 4))
     own, other = F.pmod(F.xxhash64("id", "variant"), groups), F.col("other")
     tiles = (
         members.join(hashed, ["id", "variant"])
