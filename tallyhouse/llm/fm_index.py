@@ -7,9 +7,7 @@ and Ordóñez (2015). Every operation works on whole arrays of positions at once
 
 import numpy as np
 
-from tallyhouse.llm.batches import offsets_of
-
-_LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+from tallyhouse.llm.batches import offsets_of, run_offsets
 
 
 class _Level:
@@ -18,14 +16,16 @@ class _Level:
     def __init__(self, bits: np.ndarray):
         padded = np.concatenate([bits, np.zeros(64 - len(bits) % 64, bool)])
         self.blocks = np.packbits(padded, bitorder="little").view("<u8")
-        self.ones_before = offsets_of(np.bitwise_count(self.blocks)).astype(np.int32)
+        self.ones_before = offsets_of(np.bitwise_count(self.blocks))
         self.zeros = len(bits) - int(self.ones_before[-1])
 
     def descend(self, bits: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where ``places`` lie on the next level, on which zeros come before ones."""
         block = places >> 6
-        partial = self.blocks.take(block) & _LOW_BITS.take(places & 63)
-        ones = self.ones_before.take(block) + np.bitwise_count(partial)
+        earlier = self.blocks.take(block, mode="wrap")
+        earlier <<= (64 - (places & 63)).view(np.uint64)
+        ones = self.ones_before.take(block, mode="wrap")
+        ones += np.bitwise_count(earlier)
         zeros = places - ones
         return zeros + bits * (self.zeros + ones - zeros)
 
@@ -64,7 +64,7 @@ class WaveletTree:
     def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         heights = -self.depths[symbols]
         order = np.argsort(heights, kind="stable")
-        codes, places = self.codes[symbols[order]], places.take(order, axis=1)
+        codes, places = self.codes[symbols[order]].astype(int), places.take(order, axis=1)
         going_on = np.searchsorted(heights[order], -np.arange(len(self.levels)))
         for depth, (level, count) in enumerate(zip(self.levels, going_on)):
             places[:, :count] = level.descend((codes[:count] >> depth) & 1, places[:, :count])
@@ -113,11 +113,8 @@ class FmIndex:
             first, cursor, length = first[unread], cursor[unread], length[unread]
             match = match.compress(unread, axis=1)
 
-            symbol = symbols[cursor]
-            longer = self.symbol_starts[symbol] + self.preceding.rank(symbol, match)
-            found = longer[0] < longer[1]
-            found &= self.earliest.take(self._node(longer), mode="clip") < origins[cursor]
-
+            longer, earliest = self._extend(symbols[cursor], match)
+            found = (longer[0] < longer[1]) & (earliest < origins[cursor])
             edge = np.where(self.common[match[0]] >= self.common[match[1]], match[0], match[1])
             done = found | (length == 0)
             match = np.where(found, longer, self.around.take(edge, axis=1))
@@ -126,6 +123,17 @@ class FmIndex:
             cursor = cursor - done
         return statistics
 
+    def _extend(self, symbols: np.ndarray, match: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One step of backward search: the matches with a symbol in front, and their first origins.
+
+        Neighbours that ask the same, as copies of a passage do, share one descent of the tree.
+        """
+        runs = run_offsets(symbols, *match)
+        symbols, match, times = symbols[runs[:-1]], match.take(runs[:-1], axis=1), np.diff(runs)
+        longer = self.symbol_starts[symbols] + self.preceding.rank(symbols, match)
+        earliest = self.earliest.take(self._node(longer), mode="clip")
+        return longer.repeat(times, axis=1), earliest.repeat(times)
+
     def _node(self, match: np.ndarray) -> np.ndarray:
         """A distinct number per node. No two inner nodes share the end with the deeper edge."""
         low, high = match

@@ -244,26 +244,26 @@ def _single_windows(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _in_corpus_order(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The passages from earliest to latest, and which of them are the first with their text."""
+def _by_text(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The passages with equal texts together, earliest first; their origins; and which are first.
+
+    An origin is one number for a passage's document and first word, in the order of the corpus.
+    """
     passages = passages.sort_by([(key, "ascending") for key in ("id", "variant", "start")])
-    numbers = passages["text"].dictionary_encode().indices.to_numpy()
-    return passages, np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+    sizes = np.diff(run_offsets(passages["id"].to_numpy(), passages["variant"].to_numpy()))
+    origins = (np.repeat(np.arange(len(sizes)), sizes) << 32) + passages["start"].to_numpy()
+    texts = passages["text"].dictionary_encode().indices.to_numpy()
+    order = np.argsort(texts, kind="stable")
+    return passages.take(order), origins[order], np.diff(texts[order], prepend=-1) != 0
 
 
 def _split_copies(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The first passage with each text, and the later ones. Repeated rows are not later."""
-    passages, is_first = _in_corpus_order(passages)
-    new_place = np.diff(_origins(passages), prepend=-1) != 0
+    passages, origins, is_first = _by_text(passages)
+    new_place = np.diff(origins, prepend=-1) != 0
     return passages.filter(is_first), passages.filter(new_place & ~is_first)
 
 
-def _origins(ordered: pa.RecordBatch) -> np.ndarray:
-    """One number for the document and first word of each passage, in the same order."""
-    sizes = np.diff(run_offsets(ordered["id"].to_numpy(), ordered["variant"].to_numpy()))
-    return (np.repeat(np.arange(len(sizes)), sizes) << 32) + ordered["start"].to_numpy()
-
-
 def _search_shards(batches: Batches, window: int, shard_words: int) -> Batches:
     """Cut a partition that is sorted by route into shards of whole routes, and search each."""
     held = None
@@ -292,14 +292,15 @@ def _matched_whole(copies: pa.RecordBatch) -> pa.RecordBatch:
 
 def _search(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Index a shard's distinct passages, stream all of them past it, and report long matches."""
-    passages, is_first = _in_corpus_order(shard)
-    texts = passages["text"].cast(pa.large_binary()).view(pa.large_string())
-    symbols = pc.ascii_split_whitespace(texts).flatten().dictionary_encode().indices.to_numpy() + 1
+    passages, origins, is_first = _by_text(shard)
     counts = passages["n_words"].to_numpy()
-    offsets, origins = offsets_of(counts), ranges(_origins(passages), counts)
+    texts = passages["text"].filter(is_first).cast(pa.large_binary()).view(pa.large_string())
+    indexed = pc.ascii_split_whitespace(texts).flatten().dictionary_encode().indices.to_numpy() + 1
+    places = offsets_of(counts[is_first])
+    index = FmIndex(indexed, places, ranges(origins[is_first], counts[is_first]))
 
-    indexed = np.repeat(is_first, counts)
-    index = FmIndex(symbols[indexed], offsets_of(counts[is_first]), origins[indexed])
+    symbols = indexed[ranges(places[np.cumsum(is_first) - 1], counts)]
+    offsets, origins = offsets_of(counts), ranges(origins, counts)
     lengths = index.matching_statistics(symbols, offsets, origins)
 
     # A match that is only the tail of the one before it adds nothing.
