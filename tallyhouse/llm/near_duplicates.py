@@ -170,7 +170,8 @@ def _grow_trees(
     compare = partial(_compare_tiles, threshold=forest.threshold, shingle_words=shingle_words)
 
     def relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
-        tiles = texts.join(members, ["id", "variant"]).withColumn("tile", F.explode(_tiles()))
+        places = broadcast_if_small(members.drop("load", "pairs", "leaf"))
+        tiles = texts.join(places, ["id", "variant"]).withColumn("tile", F.explode(_tiles()))
         dealt = tiles.select("tile", "id", "text").repartition("tile").sortWithinPartitions("tile")
         links = dealt.mapInArrow(compare, "id long, class long").union(labels)
         return component_labels(links).toDF("id", "class")
