@@ -45,7 +45,7 @@ def test_segments_are_tight_and_the_saved_model_assigns_alike(stored, large_samp
     assert set(labels) == set(range(5))
     assert sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups) <= 0.35 * points.size
 
-    model = load_pipeline(spark, f"{tmp_path}/model")
+    model = load_pipeline(stored.sparkSession, f"{tmp_path}/model")
     assert bag(segments.assign_segments(model, measures)) == bag(assigned)
 
 
