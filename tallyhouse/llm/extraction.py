@@ -21,24 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import with_fields
-from tallyhouse.llm.html_blocks import HEADINGS, Element, Page
-
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply responses search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar trending widget""".split()
-)
+from tallyhouse.llm.html_blocks import HEADINGS, Page
+from tallyhouse.llm.html_elements import Element
+
+# Words in the names of a site's header, and of an article's own.
+_MASTHEAD_WORDS = frozenset("banner header masthead topbar".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Tags that are part of the flow of text in their parent, unlike containers such as div.
 _FLOW_TAGS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()
 )
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
 # How much of a ratio passes from a container to its parent, and from a parent to its children.
@@ -109,19 +102,19 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[int]]:
     A step of a path is a tag with the words of its names, so ``div.post`` is not ``div.teaser``.
     Of elements without names, those around the headline take a step of their own.
     """
-    frames, headed = _frames(page)
+    headed = _around_headline(page)
+    frames, replies = _frames(page, headed), _inner_articles(page) - headed
     title_box = page.elements[max(headed, default=0)].parent
     paths, path_of, numbers = [_Path("body", 0)], [0], {}
     for number, element in enumerate(page.elements[1:], 1):
         parent = paths[above := path_of[element.parent]]
-        names = _names(element)
-        furniture = parent.furniture or _is_hidden(element)
-        furniture |= number not in frames and _is_furniture(element.tag, names, parent.in_article)
-        step = (above, element.tag, names or number in headed, furniture)
+        furniture = parent.furniture or element.hidden or number in replies
+        furniture |= number not in frames and _is_furniture(element, parent)
+        step = (above, element.tag, element.names or number in headed, furniture)
         if step not in numbers:
             numbers[step] = len(paths)
             in_article = parent.in_article or element.tag == "article"
-            in_main = parent.in_main or _is_main(element)
+            in_main = parent.in_main or element.is_main
             by_headline = parent.by_headline or number == title_box
             paths.append(_Path(element.tag, above, furniture, in_article, in_main, by_headline))
         path_of.append(numbers[step])
@@ -135,46 +128,68 @@ def _aggregate(page: Page) -> tuple[list[_Path], list[int]]:
     return paths, path_of
 
 
-def _frames(page: Page) -> tuple[set[int], set[int]]:
-    """The elements that frame the article, and those that hold the page's only headline.
+def _around_headline(page: Page) -> set[int]:
+    """The page's headline and the elements that hold it; none if it has no single one.
 
-    A frame is no furniture, even if it is called ``div.has-sidebar``. It holds the main element,
-    or else the headline and most of the page's text.
+    Where the site's name is an ``h1`` too, the headline is the one outside the masthead.
+    """
+    titles = [block.element for block in page.blocks if page.elements[block.element].tag == "h1"]
+    if len(titles) > 1:
+        in_masthead, in_content = [False], [False]
+        for element in page.elements[1:]:
+            own = element.is_main or element.tag == "article" or element.names & _ARTICLE_WORDS
+            in_content.append(in_content[element.parent] or bool(own))
+            heads = bool(element.signs & _MASTHEAD_WORDS) and not in_content[-1]
+            in_masthead.append(in_masthead[element.parent] or heads)
+        titles = [number for number in titles if not in_masthead[number]]
+    chain = titles if len(titles) == 1 else []
+    while chain and chain[-1]:
+        chain.append(page.elements[chain[-1]].parent)
+    return set(chain)
+
+
+def _frames(page: Page, headed: set[int]) -> set[int]:
+    """The elements that frame the article, and are no furniture even as ``div.layout-sidebar``.
+
+    A frame holds the main element, or else the headline and most of the page's prose. Furniture
+    away from the headline has no prose, so a long thread of comments does not outweigh it.
     """
     count = len(page.elements)
-    chars, headlines, mains = [0] * count, [0] * count, [0] * count
+    chars, mains = [0] * count, [0] * count
     for block in page.blocks:
-        is_headline = page.elements[block.element].tag == "h1"
-        headlines[block.element] += is_headline
-        chars[block.element] += 0 if is_headline else len(block.text) - block.link_chars
+        if page.elements[block.element].tag != "h1":
+            chars[block.element] += len(block.text) - block.link_chars
     for number in range(count - 1, 0, -1):
         element = page.elements[number]
-        mains[number] += _is_main(element)
-        for sums in (chars, headlines, mains):
-            sums[element.parent] += sums[number]
-    headed = {number for number in range(count) if headlines[number] == headlines[0] == 1}
-    large = {n for n in headed if 2 * chars[n] > chars[0] and page.elements[n].tag != "header"}
-    return large | {number for number in range(count) if mains[number]}, headed
-
-
-def _names(element: Element) -> frozenset[str]:
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role"))
-    return frozenset(map(str.lower, _NAME_WORD.findall(names)))
+        mains[number] += element.is_main
+        mains[element.parent] += mains[number]
+        if number in headed or not (element.hidden or element.signs):
+            chars[element.parent] += chars[number]
+    everything = sum(len(block.text) - block.link_chars for block in page.blocks)
 
+    def is_large(number: int) -> bool:
+        element = page.elements[number]
+        # On a page without an article, a masthead's motto would be all the prose there is.
+        rivals = everything if element.signs & _MASTHEAD_WORDS else chars[0]
+        return element.tag != "header" and 2 * chars[number] > rivals
 
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
+    return set(filter(is_large, headed)) | {number for number in range(count) if mains[number]}
 
 
-def _is_hidden(element: Element) -> bool:
-    style = element.attributes.get("style")
-    return "hidden" in element.attributes or bool(style and _HIDDEN_STYLE.search(style))
+def _inner_articles(page: Page) -> set[int]:
+    """Articles within one that has paragraphs of its own, which is how HTML marks comments."""
+    article_of = [0]
+    for number, element in enumerate(page.elements[1:], 1):
+        article_of.append(number if element.tag == "article" else article_of[element.parent])
+    paragraphs = (block.element for block in page.blocks if page.elements[block.element].tag == "p")
+    written = {article_of[number] for number in paragraphs} - {0}
+    return {n for n in set(article_of) if article_of[page.elements[n].parent] in written}
 
 
-def _is_furniture(tag: str, names: frozenset[str], in_article: bool) -> bool:
-    signs = (names & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+def _is_furniture(element: Element, parent: _Path) -> bool:
     # An article's own header holds its headline.
-    return bool(signs - {"header"} if in_article else signs)
+    of_article = parent.in_article or parent.in_main or element.names & _ARTICLE_WORDS
+    return bool(element.signs - {"header"} if of_article else element.signs)
 
 
 def _score(paths: list[_Path]) -> list[float]:

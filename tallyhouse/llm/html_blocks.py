@@ -7,10 +7,11 @@ browser, this reads all of them without an error, and in time proportional to th
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from tallyhouse.llm.html_elements import Element
+
 # Kinds of HTML elements. Those that are not listed are inline, and do not break the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -18,6 +19,7 @@ _BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr legend li main menu nav ol p pre search section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+_VOID = frozenset("area base br col embed img input link meta source track wbr".split())
 _CODE = frozenset("script style".split())
 _NO_PROSE = _CODE | frozenset(
     """audio button canvas iframe noframes noscript object select svg template textarea title
@@ -40,21 +42,12 @@ _MARKUP = re.compile(
            | !--.*?(?:-->|\Z) | [!?/][^>]*(?:>|\Z) )""",
     re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _NO_PROSE}
 # Python refuses to read thousands of digits as a number; so many can only be out of range.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 
 
-@dataclass(eq=False, slots=True)
-class Element:
-    """A block element, and the number of its parent in the page's list. The root is number 0."""
-
-    tag: str
-    attributes: dict[str, str]
-    parent: int
-
-
 class Block(NamedTuple):
     """A run of text, the number of the element that holds it, and how much of it is in links."""
 
@@ -63,46 +56,78 @@ class Block(NamedTuple):
     link_chars: int
 
 
+class _Span:
+    """Follows one inline element to its end tag, past those of its kind that it holds."""
+
+    def __init__(self, tag: str = ""):
+        self.tag, self.depth = tag, int(bool(tag))
+
+    def meet(self, tag: str, slash: str) -> None:
+        if self.depth and tag == self.tag:
+            self.depth += -1 if slash else 1
+
+
 class Page:
-    """The block ``elements`` of a page, parents first, and its ``blocks`` of text in order."""
+    """The block ``elements`` of a page, parents first, and its ``blocks`` of text in order.
+
+    Hidden inline elements give no text. Those that are named as furniture give none if they stand
+    on their own, but stay where they are part of a sentence.
+    """
 
     def __init__(self, html: str):
-        self.elements = [Element("body", {}, 0)]
+        self.elements = [Element("body", 0)]
         self.blocks: list[Block] = []
         self._current, self._open_tags = 0, Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
+        self._hidden, self._furniture, self._has_prose = _Span(), _Span(), False
         for text, slash, tag, attributes in _tokens(_HUGE_REFERENCE.sub("�", html)):
-            if text:
-                self._pieces.append(text := unescape(text))
-                self._link_chars += len(" ".join(text.split())) if self._in_link else 0
-            if tag in _BLOCKS:
+            if text and not self._hidden.depth:
+                self._add_text(unescape(text))
+            if tag in _BLOCKS or ("-" in tag and Element.parse(tag, "", 0).signs):
                 self._end_block()
                 if slash:
                     self._close(tag)
-                else:
+                elif tag in _BLOCKS or not attributes.endswith("/"):
                     self._open(tag, attributes)
-            elif tag == "a":
-                self._in_link = not slash and "href" in attributes.lower()
             elif tag == "br":
                 self._pieces.append(" ")
+            elif tag not in _VOID and tag not in _NO_PROSE:
+                self._pass_inline(tag, slash, attributes)
         self._end_block()
 
+    def _add_text(self, text: str) -> None:
+        self._pieces.append(text)
+        self._has_prose |= not (self._furniture.depth or text.isspace())
+        self._link_chars += len(" ".join(text.split())) if self._in_link else 0
+
+    def _pass_inline(self, tag: str, slash: str, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not slash and "href" in attributes.lower()
+        self._hidden.meet(tag, slash)
+        self._furniture.meet(tag, slash)
+        if not slash and _TELLING.search(attributes) and not attributes.endswith("/"):
+            element = Element.parse(tag, attributes, self._current)
+            if element.hidden and not self._hidden.depth:
+                self._hidden = _Span(tag)
+            if element.signs and not self._furniture.depth:
+                self._furniture = _Span(tag)
+
     def _end_block(self) -> None:
+        # An inline element that was never closed must not claim the rest of the page.
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._current, self._link_chars))
-            # A link that was never closed must not claim the rest of the page.
+            if self._has_prose:
+                self.blocks.append(Block(text, self._current, self._link_chars))
             self._in_link = False
-        self._pieces, self._link_chars = [], 0
+        self._hidden.depth = self._furniture.depth = 0
+        self._pieces, self._link_chars, self._has_prose = [], 0, False
 
     def _open(self, tag: str, attributes: str) -> None:
         ended = _ENDED_BY.get(tag, ())
         while (top := self.elements[self._current].tag) == "p" or top in HEADINGS or top in ended:
             self._leave()
         if tag != "hr":
-            found = _ATTRIBUTE.findall(attributes)
-            named = {name.lower(): "".join(value) for name, *value in found}
-            self.elements.append(Element(tag, named, self._current))
+            self.elements.append(Element.parse(tag, attributes, self._current))
             self._current = len(self.elements) - 1
             self._open_tags[tag] += 1
 

@@ -42,6 +42,24 @@ LAYOUTS = {
     "table": f"""<table><tr><td class=l>{LINKS}<td class=m>{HEADLINE}{BODY}
         <tr><td class=f>Made by us, 2020.</table>""",
     "one form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{BODY}</div></form>",
+    "two titles": f"""<header><h1>Gazette</h1></header><div class="layout-sidebar">
+        <div class="post">{HEADLINE}{BODY}</div><div class="sidebar">{LINKS}</div></div>""",
+    "qualified classes": f"""<div class="page has-sidebar"><div class="post tag-social">
+        <h2>{BLOCKS[0]}</h2>{BODY}</div><div class="sidebar">{SENTENCE * 9}</div></div>""",
+    "inner articles": f"""<article>{HEADLINE}{BODY}
+        <section>{f"<article>{CHATTER}</article>" * 8}</section></article>""",
+    "wrapped article": f"<article>{HEADLINE}<article>{BODY}</article></article>",
+    "discussion": f'<article>{HEADLINE}{BODY}<div id="discussion">{CHATTER * 8}</div></article>',
+    "inline adverts": f"""<article>{HEADLINE}{BODY}<span hidden>no</span></p>
+        <ins class="advert">Buy it.</ins> <span class="ad">Cheap, <span>good</span>, fast!</span>
+        </article>""",
+    "long thread": f"""<div class="content-sidebar-wrap"><div>{HEADLINE}{BODY}</div></div>
+        <div id="comments">{CHATTER * 40}</div>""",
+    "entry header": f"""<div><header class="entry-header">{HEADLINE}</header>
+        <div class="entry-content">{BODY}</div></div><footer>Us</footer>""",
+    "header in main": f"<header>Gazette</header><main><header>{HEADLINE}</header>{BODY}</main>",
+    "custom tags": f"""<site-nav>Home, news, sport.</site-nav><div>{HEADLINE}<ad-slot/>{BODY}
+        <cookie-banner>{SENTENCE}</cookie-banner></div>""",
 }
 
 
@@ -61,9 +79,11 @@ def test_the_article_is_found_whole_and_alone(layout):
         ("<p>See <a href=x>the long list of ferries</a>.<p>And more words follow here.", None),
         ("plain text", "plain text"),
         ("<nav>Home</nav><footer>Us</footer>", ""),
+        ('<div id="masthead"><h1>Gazette</h1>Daily.</div><footer>Made by us.</footer>', ""),
+        ('<p>Do <em class="notice">not</em> <img hidden>swim<i hidden>no<p>b', "Do not swim\nb"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     linked = "See the long list of ferries.\nAnd more words follow here."
