@@ -42,9 +42,14 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def slices_by_size(texts: pa.Array, size: int = 1 << 19) -> Iterator[slice]:
-    """Cut a batch between texts into slices of about ``size`` bytes, to bound working memory."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+def slices_by_size(
+    texts: pa.Array, size: int = 1 << 19, times: np.ndarray | int = 1
+) -> Iterator[slice]:
+    """Cut a batch between texts into slices of about ``size`` bytes, to bound working memory.
+
+    A text that is going to be repeated counts so many ``times``.
+    """
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() * times)[:-1]
     return (slice(*ends) for ends in pairwise(run_offsets(starts // size).tolist()))
 
 

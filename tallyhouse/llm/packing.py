@@ -21,12 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Words, slices_by_size, sorted_groups
-from tallyhouse.llm.columns import word_count
+from tallyhouse.llm.columns import divide, word_count
 from tallyhouse.workspace import saved
 
 Source = str | None
 
-_PIECE = ("doc_id", "source", "cluster", "size", "copy", "first_token", "n_tokens")
+_PIECE = ("doc_id", "variant", "source", "cluster", "size", "copy", "first_token", "n_tokens")
+
+# The repeats of a row are cut from its text in bundles of at most about so many words or copies.
+_BUNDLE_WORDS = 1 << 20
+_BUNDLE_COPIES = 1024
 
 
 def pack_documents(
@@ -40,14 +44,16 @@ def pack_documents(
     pool_size: int = 8192,
     id_column: str = "doc_id",
     source_column: str = "source",
+    text_column: str = "text",
 ) -> DataFrame:
     """Place every token in a sequence of at most ``capacity``; one row per piece of a document.
 
     Sequence ``bin_id`` holds from ``bin_offset`` on the ``n_tokens`` from ``first_token`` of the
-    document with this ``doc_id``, ``source``, ``cluster`` (a hash), ``size`` and ``copy``. Bin ids
-    have gaps. No bin holds two pieces of one cluster, more than ``max_sources`` sources, or both
-    sources of a pair in ``apart``; a source paired with itself gives a bin one piece at most.
-    ``tokens`` is by default the words of ``text``, and ``cluster`` that text itself.
+    document with this ``doc_id``, ``variant`` (a hash of its text, if the table has texts),
+    ``source``, ``cluster`` (a hash), ``size`` and ``copy``. Bin ids have gaps. No bin holds two
+    pieces of one cluster, more than ``max_sources`` sources, or both sources of a pair in
+    ``apart``; a source paired with itself gives a bin one piece at most. ``tokens`` is by default
+    the words of the text, and ``cluster`` that text itself.
 
     Null is a source and an id like any other, and a null cluster conflicts with nothing. A document
     without tokens, as with a null or empty text, has one row with a null bin. Repeated rows are all
@@ -55,10 +61,12 @@ def pack_documents(
     """
     if capacity < 1 or pool_size < 1 or (max_sources is not None and max_sources < 1):
         raise ValueError("capacity, pool_size and max_sources must be positive")
-    tokens = word_count("text") if tokens is None else tokens
-    cluster = F.col("text") if cluster is None else cluster
+    tokens = word_count(text_column) if tokens is None else tokens
+    cluster = F.col(text_column) if cluster is None else cluster
+    variant = F.xxhash64(text_column) if text_column in docs.columns else F.lit(None)
     measured = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
+        variant.cast("long").alias("variant"),
         F.col(source_column).cast("string").alias("source"),
         F.when(cluster.isNotNull(), F.xxhash64(cluster)).alias("cluster"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("size"),
@@ -90,20 +98,30 @@ def sequence_texts(
 ) -> DataFrame:
     """Assemble bins that were packed by words: ``bin_id``, ``n_tokens``, ``doc_ids`` and ``texts``.
 
-    The two lists are in packing order. Of texts with one id and size, the least stands for all.
+    The two lists are in packing order. Different texts under one id, or without one, each keep
+    their own words. The copies of a row that is repeated very often are shared between tasks.
     """
-    key = F.struct("doc_id", "size").alias("key")
+    key = F.struct("doc_id", "variant").alias("key")
+    per_bundle = F.least(divide(F.lit(_BUNDLE_WORDS), F.col("size")) + 1, F.lit(_BUNDLE_COPIES))
     piece = F.struct("bin_id", "bin_offset", "first_token", "n_tokens")
-    pieces = placements.dropna(subset="bin_id").groupBy(key).agg(F.collect_list(piece))
+    bundles = saved(
+        placements.dropna(subset="bin_id")
+        .groupBy(key, divide(F.col("copy"), per_bundle).alias("bundle"))
+        .agg(F.collect_list(piece).alias("pieces"), F.count_if(piece["first_token"] == 0))
+        .toDF("key", "bundle", "pieces", "copies")
+    )
     texts = (
-        docs.select(F.col(id_column).cast("long"), word_count(text_column), text_column)
-        .toDF("doc_id", "size", "text")
+        docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), text_column)
+        .toDF("doc_id", "variant", "text")
         .groupBy(key)
         .agg(F.min("text").cast("binary").alias("text"))
     )
+    # Nearly every text has one bundle, and is cut where the join finds it.
+    first = texts.join(bundles.where("bundle = 0"), "key")
+    further = texts.join(bundles.where("bundle > 0"), "key").repartition("key", "bundle")
     excerpts = (
-        texts.join(pieces.toDF("key", "pieces"), "key")
-        .select("key.doc_id", "text", "pieces")
+        first.union(further)
+        .select("key.doc_id", "text", "pieces", "copies")
         .mapInArrow(_cut_pieces, "bin_id long, place long, doc_id long, n_tokens long, text binary")
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "doc_id", "text"))).alias("all")
@@ -187,7 +205,7 @@ def _pack_pools(
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices_by_size(batch["text"]):
+        for part in slices_by_size(batch["text"], times=batch["copies"].to_numpy()):
             docs = batch[part]
             words = Words(docs["text"])
             counts = docs["pieces"].value_lengths().fill_null(0).to_numpy()

@@ -76,3 +76,11 @@ def test_every_word_of_odd_rows_comes_back_in_one_sequence(spark):
     whole = [(doc_id, text.strip("\r\n")) for doc_id, text in rows[3:] if doc_id != 6]
     cut = [(6, " ".join(long[at : at + 1000])) for at in (0, 1000, 2000)]
     assert pieces == Counter(whole + cut)
+
+
+def test_texts_of_one_id_and_size_keep_their_own_words_however_often_they_repeat(spark):
+    rows = [(None, "a b"), (None, "c d"), (1, "e f"), (1, "g h"), *[(2, "i j k l m")] * 2500]
+    docs = documents(spark, rows)
+    sequences = records(sequence_texts(docs, pack_documents(docs, capacity=4)))
+    pieces = Counter(pair for one in sequences for pair in zip(one["doc_ids"], one["texts"]))
+    assert pieces == Counter(rows[:4] + [(2, "i j k l"), (2, "m")] * 2500)
