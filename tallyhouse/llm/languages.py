@@ -4,6 +4,9 @@ A language is a distribution over hashed byte n-grams, counted on all labelled d
 n-grams give its likelihood in each language, and a document is a mixture in which every word has
 one language (compare Lui, Lau and Baldwin, 2014). Expectation-maximisation estimates the mixture's
 proportions, and a language joins the document's set only if it adds more likelihood than a penalty.
+
+One further component spreads its mass evenly over all n-grams. It takes the words that no learned
+language explains, such as those of another script, which would otherwise go to the least bad one.
 """
 
 import math
@@ -86,15 +89,18 @@ class LanguageModel:
     ) -> DataFrame:
         """Add ``languages`` (each with its share of the words), ``lang_pred`` and ``score``.
 
-        ``lang_pred`` has the largest share. ``score`` is that share, times the probability that it
-        is not in truth one of the languages left out. Each further language must raise the
-        log-likelihood by ``penalty`` plus half the log of the word count.
+        ``lang_pred`` is the learned language with the largest share. ``score`` is that share, times
+        the probability that it is not in truth one of the languages left out. Each further language
+        must raise the log-likelihood by ``penalty`` plus half the log of the word count. Words of
+        no learned language are listed as ``und``; a text of nothing else gets the nearest language
+        and a score near 0.
 
         Only the text is looked at, so repeated rows get the same result. A text that is null or has
         no letter is ``und`` with score 0, as is every text if no language was learned. Ties go to
         the language that sorts first. An empty table gives an empty one.
         """
         seen = self.counts / self.counts.sum(axis=1, keepdims=True)
+        seen = np.vstack([seen, np.full(_BUCKETS, 1 / _BUCKETS)])
         log_odds = np.log((1 - _UNSEEN_SHARE) * seen + _UNSEEN_SHARE / _BUCKETS)
         shared = docs.sparkSession.sparkContext.broadcast(log_odds.astype(np.float32))
         guess_all = partial(_guess_all, languages=self.languages, penalty=penalty)
@@ -237,10 +243,17 @@ def _word_likelihoods(vocabulary: _Vocabulary, log_odds: np.ndarray) -> np.ndarr
 
 
 def _guess(likelihoods: np.ndarray, languages: tuple[str, ...], penalty: float) -> tuple:
+    """The result for one text, whose last column of likelihoods is that of no learned language."""
+    names, foreign = (*languages, UNDETERMINED), len(languages)
     mixture = infer_mixture(likelihoods, penalty)
-    main, *minor = np.argsort(-mixture, kind="stable")[: np.count_nonzero(mixture)].tolist()
+    chosen = np.argsort(-mixture, kind="stable")[: np.count_nonzero(mixture)].tolist()
     alone = np.ones(len(likelihoods)) @ np.log(likelihoods)
-    alone[minor] = -np.inf
+    if chosen == [foreign]:
+        main, share = alone[:foreign].argmax(), 1.0
+    else:
+        main = mixture[:foreign].argmax()
+        share = mixture[main]
+        alone[[number for number in (*chosen, foreign) if number != main]] = -np.inf
     certainty = math.exp(alone[main] - np.logaddexp.reduce(alone))
-    shares = [(languages[number], mixture[number]) for number in (main, *minor)]
-    return languages[main], min(mixture[main] * certainty, 1.0), shares
+    shares = [(names[number], mixture[number]) for number in chosen]
+    return names[main], min(share * certainty, 1.0), shares

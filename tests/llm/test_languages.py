@@ -40,6 +40,17 @@ def test_the_shares_of_a_spliced_text_are_recovered(spark, docs, model):
     assert shares[2] == {"en": 1}
 
 
+def test_words_of_no_learned_language_lower_the_score(spark, docs, model):
+    english = split(docs.where("lang = 'en' AND n_chars > 4000").orderBy("doc_id").first().text)
+    russian = "паром снова опоздал и вышел из гавани только поздним вечером".split() * 10
+    texts = [" ".join(russian), " ".join(english[:300] + russian)]
+    alien, mixed = records(model.identify(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    assert alien["lang_pred"] in model.languages and alien["score"] < 0.01
+    assert alien["languages"] == [{"lang": "und", "share": 1}]
+    assert (mixed["lang_pred"], mixed["score"]) == ("en", pytest.approx(0.75, abs=0.04))
+    assert [one["lang"] for one in mixed["languages"]] == ["en", "und"]
+
+
 def test_expectation_maximisation_finds_the_best_shares_on_a_grid():
     likelihoods = np.array([[0.9, 0.2, 0.01]] * 70 + [[0.1, 0.8, 0.02]] * 30)
     grid = np.linspace(0, 1, 1001)

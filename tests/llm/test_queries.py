@@ -107,7 +107,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 @pytest.mark.parametrize(
     ("stage", "survivors"),
     [
-        ("language_id", [3, 3, 4, 5, 6, None]),
+        ("language_id", [3, 3, 6, None]),
         ("near_dedup", [0, 1, 2, 3, 3, 4, 5, None]),
         ("substring_dedup", [0, 1, 2, 3, 3, 4, 5, 6, None]),
         ("source_mix", [3, 3, 4, 5, 6, None]),
