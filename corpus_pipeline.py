@@ -37,7 +37,8 @@ _COLUMNS = DOCUMENTS.schema.names
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that no learned language clearly leads, and fill in missing labels.
 
-    Null, empty and letterless texts go. Repeated rows share their fate.
+    Null, empty and letterless texts go, and so do those in a script or cipher that the labelled
+    documents do not teach. Repeated rows share their fate.
     """
     guessed = LanguageModel.fit(docs).identify(docs)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
