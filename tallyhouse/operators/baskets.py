@@ -40,7 +40,11 @@ def common_members(baskets: DataFrame, code_counts: DataFrame) -> DataFrame:
 
 
 def recurring_pairs(
-    baskets: DataFrame, code_counts: DataFrame, min_baskets: int, wide_basket: int = WIDE_BASKET
+    baskets: DataFrame,
+    code_counts: DataFrame,
+    min_baskets: int,
+    wide_basket: int = WIDE_BASKET,
+    max_ratio: float | None = None,
 ) -> DataFrame:
     """Every ``code_a`` < ``code_b`` that share at least ``min_baskets``, with ``pair_baskets``.
 
@@ -52,15 +56,18 @@ def recurring_pairs(
       are only asked about the pairs that other baskets proposed.
     * Equal baskets are counted once, with a weight, and counts are combined before the shuffle.
 
-    ``code_counts`` is the result of :func:`baskets_per_code`, preferably checkpointed.
+    ``code_counts`` is the result of :func:`baskets_per_code`, preferably checkpointed. With a
+    ``max_ratio``, a pair is left out before the shuffle if one of its codes is in more than that
+    many times as many baskets as the other.
     """
     common = code_counts.where(F.col("baskets") >= min_baskets)
     pruned = checkpoint(_regroup(common_members(baskets, common)))
     is_wide = F.array_size("codes") > wide_basket
     if pruned.where(is_wide).isEmpty():
-        pairs = _count_pairs(pruned)
+        pairs = _count_pairs(pruned, max_ratio)
     else:
-        pairs = _count_around_wide(pruned.where(~is_wide), pruned.where(is_wide), min_baskets)
+        narrow, wide = pruned.where(~is_wide), pruned.where(is_wide)
+        pairs = _count_around_wide(narrow, wide, min_baskets, max_ratio)
     return pairs.where(F.col("pair_baskets") >= min_baskets)
 
 
@@ -87,11 +94,14 @@ def _members(baskets: DataFrame) -> DataFrame:
 
 
 def _regroup(members: DataFrame) -> DataFrame:
+    """Baskets of sorted ``codes``, with the ``counts`` of baskets that hold each of them."""
     # A group is part of one stored row, so it is no larger than a row already read.
-    return members.groupBy("invoice_no").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    held = F.sort_array(F.collect_list(F.struct("code", "baskets"))).alias("held")
+    baskets = members.groupBy("invoice_no").agg(held)
+    return baskets.selectExpr("invoice_no", "held.code AS codes", "held.baskets AS counts")
 
 
-def _count_pairs(baskets: DataFrame) -> DataFrame:
+def _count_pairs(baskets: DataFrame, max_ratio: float | None) -> DataFrame:
     """Count pairs strip by strip: a strip is a few codes and the codes that sort after them.
 
     Strips are shuffled, so the work of a large basket is shared between tasks.
@@ -100,33 +110,34 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), size - 1, F.lit(_CODES_PER_STRIP))
     strips = (
         baskets.where(size > 1)
-        .groupBy("codes")
+        .groupBy("codes", "counts")
         .agg(F.count("*").alias("copies"))
         .withColumn("start", F.explode(starts))
-        .select(F.slice("codes", F.col("start"), size).alias("codes"), "copies")
+        .withColumns({name: F.slice(name, F.col("start"), size) for name in ("codes", "counts")})
     )
     leads = spread(strips, "codes").select(
-        "codes", "copies", F.posexplode(F.slice("codes", 1, _CODES_PER_STRIP)).alias("at", "code_a")
-    )
-    partners = F.explode(F.slice("codes", F.col("at") + 2, size)).alias("code_b")
-    return (
-        leads.select("code_a", partners, "copies")
-        .groupBy("code_a", "code_b")
-        .agg(F.sum("copies").alias("pair_baskets"))
+        "*", F.posexplode(F.slice("codes", 1, _CODES_PER_STRIP)).alias("at", "code_a")
     )
+    at = F.col("at")
+    pairs = leads.select("*", F.posexplode(F.slice("codes", at + 2, size)).alias("gap", "code_b"))
+    if max_ratio is not None:
+        both = F.get("counts", at), F.get("counts", at + 1 + F.col("gap"))
+        pairs = pairs.where(F.greatest(*both) <= F.least(*both) * max_ratio)
+    return pairs.groupBy("code_a", "code_b").agg(F.sum("copies").alias("pair_baskets"))
 
 
-def _count_around_wide(narrow: DataFrame, wide: DataFrame, min_baskets: int) -> DataFrame:
+def _count_around_wide(
+    narrow: DataFrame, wide: DataFrame, min_baskets: int, max_ratio: float | None
+) -> DataFrame:
     """Exact counts for all pairs that can reach ``min_baskets``; see :func:`recurring_pairs`."""
     # A code occurs once per basket, so it has only a small share of the members of wide baskets.
     widest_first = Window.partitionBy("code").orderBy(F.desc("width"), "invoice_no")
-    members = checkpoint(
-        _members(wide.withColumn("width", F.array_size("codes"))).withColumn(
-            "held_back", F.row_number().over(widest_first) < min_baskets
-        )
-    )
+    held = F.inline(F.arrays_zip("codes", "counts")).alias("code", "baskets")
+    members = wide.select("invoice_no", F.array_size("codes").alias("width"), held)
+    rank = F.row_number().over(widest_first)
+    members = checkpoint(members.withColumn("held_back", rank < min_baskets))
     proposing = narrow.unionByName(_regroup(members.where(~F.col("held_back"))))
-    proposed = checkpoint(_count_pairs(proposing))
+    proposed = checkpoint(_count_pairs(proposing, max_ratio))
 
     ends = proposed.select("code_a", "code_b", both_ways().alias("code", "other"))
     held_back = members.where("held_back").groupBy("code").agg(F.collect_list("invoice_no"))

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import single_row
-from tallyhouse.operators.ordering import max_before, number_rows, with_running
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import INT, MOMENT
 
-MAX_LISTED_CUTS = 256
-
 
 def number_periods(cuts: DataFrame) -> DataFrame:
     """``period_no`` and ``period_start`` for one column of times. Period 0 has no start."""
@@ -18,20 +16,12 @@ def number_periods(cuts: DataFrame) -> DataFrame:
     return numbered.withColumn("period_no", F.col("period_no").cast(INT))
 
 
-def with_period_start(
-    rows: DataFrame, time: str, cuts: DataFrame, max_listed: int = MAX_LISTED_CUTS
-) -> DataFrame:
+def with_period_start(rows: DataFrame, time: str, cuts: DataFrame) -> DataFrame:
     """Add ``period_start``: the latest of ``cuts`` at or before each row's ``time``, else null.
 
-    A few cuts go to every task as a list, so the rows are not shuffled. More than ``max_listed``
-    are sorted in among the rows instead.
+    Cuts are set by hand, so their number does not grow with the rows. They go to every task as
+    one list, and the rows are not shuffled.
     """
-    cuts = cuts.toDF("_cut")
-    if cuts.count() <= max_listed:
-        listed = rows.withColumn("_cuts", cuts.agg(F.collect_list("_cut")).scalar())
-        passed = F.filter("_cuts", lambda cut: cut <= F.col(time))
-        return listed.withColumn("period_start", F.array_max(passed)).drop("_cuts")
-    timeline = rows.unionByName(cuts.withColumn(time, F.col("_cut")), allowMissingColumns=True)
-    order = [time, F.asc_nulls_last("_cut")]
-    placed = with_running(timeline, [], order, period_start=max_before(F.col("_cut")))
-    return placed.where(F.isnull("_cut")).drop("_cut")
+    listed = rows.withColumn("_cuts", cuts.toDF("cut").agg(F.collect_set("cut")).scalar())
+    passed = F.filter("_cuts", lambda cut: cut <= F.col(time))
+    return listed.withColumn("period_start", F.array_max(passed)).drop("_cuts")

@@ -181,7 +181,9 @@ def product_families(invoices: DataFrame, min_baskets: int = 3, one_in: int = 10
     """
     baskets = to_baskets(invoices)
     code_counts = checkpoint(baskets_per_code(baskets))
-    pairs = with_code_counts(recurring_pairs(baskets, code_counts, min_baskets), code_counts)
+    # A pair is in no more baskets than its rarer code, which rules out codes of unlike frequency.
+    candidates = recurring_pairs(baskets, code_counts, min_baskets, max_ratio=one_in)
+    pairs = with_code_counts(candidates, code_counts)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("pair_baskets")
     links = pairs.where(F.col("pair_baskets") * one_in >= either).select("code_a", "code_b")
     families = connected_components(code_counts.select("code"), links)

@@ -97,6 +97,12 @@ def test_pair_counts_are_exact_whichever_baskets_count_as_wide(spark, wide_baske
     result = recurring_pairs(baskets, baskets_per_code(baskets), 4, wide_basket)
     assert bag(result) == Counter((*pair, count) for pair, count in counts.items() if count >= 4)
 
+    held = Counter(code for basket in contents for code in basket)
+    alike = [(a, b, n) for a, b, n in bag(result) if 0.8 <= held[a] / held[b] <= 1.25]
+    assert 0 < len(alike) < len(bag(result))
+    limited = recurring_pairs(baskets, baskets_per_code(baskets), 4, wide_basket, max_ratio=1.25)
+    assert bag(limited) == Counter(alike)
+
 
 def test_frequent_sets_equal_brute_force_despite_a_vast_basket(spark):
     chance = random.Random(6)
@@ -140,15 +146,14 @@ def test_deliveries_equal_those_of_pairing_everything(spark):
     assert bag(match_deliveries(events)) == expected
 
 
-@pytest.mark.parametrize("max_listed", [0, 100])
-def test_periods_are_the_same_for_few_cuts_and_for_many(spark, max_listed):
+@pytest.mark.parametrize("seconds", [[], [10, 10, 11, 40], range(3, 2000, 2)])
+def test_a_period_starts_at_the_latest_cut_among_few_or_many(spark, seconds):
     times = [NOON + timedelta(seconds=second) for second in range(50)]
-    cuts = [times[10], times[10], times[11], times[40]]
+    cuts = [NOON + timedelta(seconds=second) for second in seconds]
     placed = with_period_start(
         frame(spark, [(time,) for time in times], "time timestamp_ntz"),
         "time",
         frame(spark, [(cut,) for cut in cuts], "cut timestamp_ntz"),
-        max_listed,
     )
     starts = [max((cut for cut in cuts if cut <= time), default=None) for time in times]
     assert bag(placed) == Counter(zip(times, starts))
