@@ -110,10 +110,11 @@ def sequence_texts(
         .agg(F.collect_list(piece).alias("pieces"), F.count_if(piece["first_token"] == 0))
         .toDF("key", "bundle", "pieces", "copies")
     )
+    # A key that differed from the saved one even in nullability would shuffle the texts again.
     texts = (
         docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), text_column)
         .toDF("doc_id", "variant", "text")
-        .groupBy(key)
+        .groupBy(key.cast(bundles.schema["key"].dataType).alias("key"))
         .agg(F.min("text").cast("binary").alias("text"))
     )
     # Nearly every text has one bundle, and is cut where the join finds it.

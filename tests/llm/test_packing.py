@@ -1,11 +1,14 @@
 """Best-fit packing against brute force, its constraints, and the round trip of the texts."""
 
+import io
 import random
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.packing import pack_documents, sequence_texts
+from tallyhouse.workspace import saved
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split, with_clashing_columns
 from tests.support import bag, frame, records
 
@@ -84,3 +87,14 @@ def test_texts_of_one_id_and_size_keep_their_own_words_however_often_they_repeat
     sequences = records(sequence_texts(docs, pack_documents(docs, capacity=4)))
     pieces = Counter(pair for one in sequences for pair in zip(one["doc_ids"], one["texts"]))
     assert pieces == Counter(rows[:4] + [(2, "i j k l"), (2, "m")] * 2500)
+
+
+def test_texts_are_shuffled_once_to_meet_their_pieces_and_once_into_bins(spark, many_partitions):
+    docs = saved(documents(spark, [(number, f"text {number}") for number in range(50)]))
+    sequences = sequence_texts(docs, pack_documents(docs))
+    sequences.collect()
+    with redirect_stdout(io.StringIO()) as shown:
+        sequences.explain()
+    final_plan = shown.getvalue().partition("== Initial Plan ==")[0]
+    # The third shuffle is that of the pieces, which carry no text.
+    assert final_plan.count("Exchange hashpartitioning") == 3
