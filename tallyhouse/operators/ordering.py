@@ -59,13 +59,35 @@ def number_in_lanes(
 
     Returns the rows, whose partitions follow ``order``, and the next number of each lane.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(lane, *order)
-        .withColumn(_SLICE, F.spark_partition_id() * len(starts) + F.col(lane).cast("int"))
-        .withColumn(name, F.monotonically_increasing_id() % _ROWS_PER_PARTITION)
-    )
-    counted = dict(sliced.groupBy(_SLICE).count().collect())
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(lane, *order)
+    sliced = checkpoint(ordered.withColumns(_lane_places(lane, name, len(starts))))
+    return _continued(sliced, dict(sliced.groupBy(_SLICE).count().collect()), name, starts)
+
+
+def number_lanes_in_place(
+    rows: DataFrame, order: Sequence[str], lane: str, name: str, starts: Sequence[int]
+) -> tuple[DataFrame, list[int]]:
+    """As :func:`number_in_lanes`, for cached rows whose partitions follow ``order`` already.
+
+    The rows are neither shuffled nor copied. Each partition comes back sorted by lane.
+    """
+    places = _lane_places(lane, name, len(starts))
+    counted = dict(rows.withColumns(places).groupBy(_SLICE).count().collect())
+    sliced = rows.sortWithinPartitions(lane, *order).withColumns(places)
+    return _continued(sliced, counted, name, starts)
+
+
+def _lane_places(lane: str, name: str, lanes: int) -> dict[str, Column]:
+    return {
+        _SLICE: F.spark_partition_id() * lanes + F.col(lane).cast("int"),
+        name: F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
+    }
+
+
+def _continued(
+    sliced: DataFrame, counted: dict[int, int], name: str, starts: Sequence[int]
+) -> tuple[DataFrame, list[int]]:
+    """Turn places in a partition into numbers in a lane, given the rows ``counted`` per slice."""
     sizes = np.zeros((max(counted, default=0) // len(starts) + 1, len(starts)), np.int64)
     sizes.put(list(counted), list(counted.values()))
     shifts = F.lit((np.array(starts) + sizes.cumsum(axis=0) - sizes.cumsum(axis=1)).ravel())

@@ -1,5 +1,6 @@
 """Admit invoices: validate them, answer each request and publish the valid ones."""
 
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tallyhouse.functions.dates import utc_now
 from tallyhouse.operators import documents
 from tallyhouse.operators.messages import encode_messages
 from tallyhouse.schemas import AMOUNT, INT, LONG, MOMENT, REQUEST, TEXT, record
+from tallyhouse.settings import bounded_tasks
 from tallyhouse.sources import folders
 from tallyhouse.sources.message_log import MessageLog
 from tallyhouse.workspace import cached
@@ -102,7 +104,9 @@ def publish_documents(
     payloads = spark.read.text(source).select(
         F.monotonically_increasing_id().alias("position"), F.col("value").alias("payload")
     )
+    packed = any(name.endswith(folders.COMPRESSED) for name in payloads.inputFiles())
     with (
+        bounded_tasks(spark) if packed else nullcontext(),
         folders.staged(spark, output) as staging,
         cached(documents.check_documents(payloads, "payload")) as checked,
     ):
@@ -110,7 +114,8 @@ def publish_documents(
         quarantine = documents.rejected(checked).select("payload", *documents.REASONS.names)
         quarantine.write.parquet(f"{staging}/quarantine")
         stamped = documents.accepted(checked).withColumn("received_at", utc_now())
-        log.publish(encode_messages(stamped, "position"), sender=folders.full_uri(spark, output))
+        sender = folders.full_uri(spark, output)
+        log.publish(encode_messages(stamped, "position"), sender, in_order=True)
         counts = PublishCounts(total, total - rejected, rejected)
         folders.write_note(spark, staging, counts._asdict())
     return counts

@@ -15,6 +15,10 @@ from tallyhouse.sources.message_log import FolderLog
 from tallyhouse.sources.store import InvoiceStore
 from tallyhouse.streaming.ingest import LogIngest
 
+# The keys of so many messages can be broadcast, so that neither a batch's invoices nor the numbers
+# that the store holds by then are shuffled.
+INGEST_BATCH_SIZE = 250_000
+
 
 class StageCounts(NamedTuple):
     """How many rows a stage took in, passed on and turned away."""
@@ -63,7 +67,7 @@ def _admit(spark: SparkSession, source: str, log: FolderLog, output: str) -> Sta
 
 def _ingest(log: FolderLog, store: InvoiceStore, folder: str) -> StageCounts:
     ingest = LogIngest(store, folder)
-    ingest.catch_up(log.stream())
+    ingest.catch_up(log.stream(INGEST_BATCH_SIZE))
     offered, inserted = (
         ingest.audit.read().agg(or_zero(F.sum("row_count")), or_zero(F.sum("inserted"))).first()
     )

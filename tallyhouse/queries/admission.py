@@ -172,7 +172,13 @@ FROM documents
 class _UnreachableLog:
     """The log as a loader finds it during an outage."""
 
-    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
+    def publish(
+        self,
+        messages: DataFrame,
+        sender: str | None = None,
+        batch_id: int = 0,
+        in_order: bool = False,
+    ) -> None:
         raise ConnectionError("The log is down")
 
 

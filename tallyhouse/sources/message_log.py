@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.frames import conform
 from tallyhouse.functions.dates import instant_as_utc
-from tallyhouse.operators.ordering import number_in_lanes
+from tallyhouse.operators.ordering import number_in_lanes, number_lanes_in_place
 from tallyhouse.schemas import LOG_ORDER, LONG, MESSAGE, TOPIC
 from tallyhouse.sources.segments import BATCH_SIZE, Segments
 
@@ -25,8 +25,18 @@ class MessageLog(Protocol):
 
     topic: str
 
-    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
-        """Append encoded messages. Those of one key stay in one partition, in arrival order."""
+    def publish(
+        self,
+        messages: DataFrame,
+        sender: str | None = None,
+        batch_id: int = 0,
+        in_order: bool = False,
+    ) -> None:
+        """Append encoded messages. Those of one key stay in one partition, in arrival order.
+
+        Say that they are ``in_order`` if they share one time and come from cached partitions that
+        follow ``arrival_no``. A log may then spare them a shuffle.
+        """
 
     def read(self) -> DataFrame:
         """All messages that the log holds now."""
@@ -57,17 +67,27 @@ class FolderLog:
         self._options = options
         self._segments = Segments(spark, path, _LOGGED_MESSAGE)
 
-    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
+    def publish(
+        self,
+        messages: DataFrame,
+        sender: str | None = None,
+        batch_id: int = 0,
+        in_order: bool = False,
+    ) -> None:
         """Append ``messages`` unless this sender's batch is in the log already."""
         latest, ends, senders = self._end()
         if batch_id <= senders.get(sender, -1):
             return
-        partition = F.pmod(F.hash("message_key"), F.lit(len(ends)))
+        partition = F.pmod(F.hash("message_key"), F.lit(len(ends))).cast(LONG)
         keyed = messages.withColumns({"log_partition": partition, "topic": F.lit(self.topic)})
-        placed, after = number_in_lanes(keyed, _SEGMENT_ORDER, "log_partition", "log_offset", ends)
+        if in_order:
+            number, order, lane = number_lanes_in_place, _ARRIVAL_ORDER, "log_partition"
+        else:
+            number, order, lane = number_in_lanes, _SEGMENT_ORDER, None
+        placed, after = number(keyed, order, "log_partition", "log_offset", ends)
         senders |= {sender: batch_id} if sender else {}
         segment, count = conform(placed, _LOGGED_MESSAGE), sum(after) - sum(ends)
-        self._segments.append(segment, count, latest + 1, ends=after, senders=senders)
+        self._segments.append(segment, count, latest + 1, lane, ends=after, senders=senders)
 
     def restore(self, archived: DataFrame, files: int) -> int:
         """Start the log with messages that have their places already, and return their number."""
@@ -105,7 +125,13 @@ class KafkaLog:
         self.topic = topic
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
-    def publish(self, messages: DataFrame, sender: str | None = None, batch_id: int = 0) -> None:
+    def publish(
+        self,
+        messages: DataFrame,
+        sender: str | None = None,
+        batch_id: int = 0,
+        in_order: bool = False,
+    ) -> None:
         """Send ``messages`` to the topic."""
         writer = to_kafka_records(messages).write.format("kafka")
         writer.options(**self._options, topic=self.topic).save()

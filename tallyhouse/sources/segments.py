@@ -9,6 +9,7 @@ import time
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import folders
@@ -16,6 +17,7 @@ from tallyhouse.sources import folders
 BATCH_SIZE = 1_000_000
 
 _USUAL_ROW_BYTES = 256
+_COMPRESSION = "zstd"
 
 
 class Segments(folders.Versions):
@@ -25,14 +27,21 @@ class Segments(folders.Versions):
         super().__init__(spark, path)
         self.schema = schema
 
-    def append(self, rows: DataFrame, count: int, number: int, **facts: Any) -> None:
-        """Publish ``count`` rows, whose partitions are in order, as segment ``number``."""
+    def append(
+        self, rows: DataFrame, count: int, number: int, lane: str | None = None, **facts: Any
+    ) -> None:
+        """Publish ``count`` rows, whose partitions are in order, as segment ``number``.
+
+        With a ``lane``, a column of a few small numbers, the order is by lane and then partition.
+        """
         before = self.note(number - 1)
         with self.publish(number) as folder:
-            rows.write.parquet(folder)
+            parts = self._write(rows, folder, lane)
             clock = max(before.get("clock", 0), time.time_ns() // 1_000_000)
+            for part in parts:
+                clock = folders.date_in_order(self.spark, part, clock)
             totals = {
-                "clock": folders.date_in_order(self.spark, folder, clock),
+                "clock": clock,
                 "rows": before.get("rows", 0) + count,
                 "bytes": before.get("bytes", 0) + folders.size_in_bytes(self.spark, folder),
             }
@@ -52,3 +61,13 @@ class Segments(folders.Versions):
             options = {"maxBytesPerTrigger": str(batch_size * row_bytes), **options}
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self.path, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, folder: str, lane: str | None) -> list[str]:
+        """Write a segment, and return the folders that hold its files, in order."""
+        if lane is None:
+            rows.write.parquet(folder, compression=_COMPRESSION)
+            return [folder]
+        writer = rows.withColumn("lane", F.col(lane)).write.partitionBy("lane")
+        writer.parquet(folder, compression=_COMPRESSION)
+        names = sorted(folders.list_names(self.spark, folder), key=len)
+        return [f"{folder}/{name}" for name in names if name.startswith("lane=")]

@@ -24,6 +24,7 @@ from tallyhouse.functions.invoices import invoice_month
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.uniqueness import new_invoices
 from tallyhouse.schemas import STORED_INVOICE, TEXT
+from tallyhouse.settings import TASK_BYTES, bounded_tasks
 from tallyhouse.sources import folders
 from tallyhouse.sources.live_tables import number_ledger
 from tallyhouse.sources.tables import strict_reader
@@ -89,7 +90,7 @@ class InvoiceStore:
         """Start the store, empty or as a copy of stored invoices. Fails if it exists."""
         if self.exists():
             raise FileExistsError(f"There is a store at {self.path} already")
-        with self._versions.publish(1) as staging:
+        with self._versions.publish(1) as staging, bounded_tasks(self.spark):
             state = StoreState(version=1)
             if invoices is not None:
                 rows = conform(invoices, STORED_INVOICE).sortWithinPartitions("invoice_no")
@@ -170,9 +171,10 @@ class InvoiceStore:
         if len(recent) < TIDY_AFTER and all(map(self._is_small, recent)):
             return
         if len(small := self.small_tail(state)) > 1:
+            files = sum(map(self._size, small)) // TASK_BYTES + 1
             # A compaction that runs beside the stream may get there first, which is as good.
-            with suppress(StoreChanged):
-                self.write(state, self.read_parts(state, small).hint("rebalance"), replacing=small)
+            with suppress(StoreChanged), bounded_tasks(self.spark):
+                self.write(state, self.read_parts(state, small).coalesce(files), replacing=small)
             state = self.state()
         numbers = self._unentered(state)
         self._ledger.update(numbers, state.version, large=True, last_seq=state.last_seq)
@@ -244,7 +246,10 @@ class InvoiceStore:
         return self.read_since(state, entered.get("batch_id", 0), entered.get("last_seq", 0))
 
     def _is_small(self, folder: str) -> bool:
-        return folders.size_in_bytes(self.spark, f"{self.path}/{folder}") < SMALL_FOLDER_BYTES
+        return self._size(folder) < SMALL_FOLDER_BYTES
+
+    def _size(self, folder: str) -> int:
+        return folders.size_in_bytes(self.spark, f"{self.path}/{folder}")
 
     def _write_months(self, invoices: DataFrame, folder: str) -> list[str]:
         dated = invoices.select("*", invoice_month())

@@ -1,7 +1,9 @@
 """Builders and comparisons shared by the tests."""
 
 import json
+import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -62,6 +64,24 @@ def _hashable(value):
     return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
+@contextmanager
+def task_figures(spark):
+    """Count the bytes that a block's tasks have ``shuffled``, and held in ``memory`` to sort."""
+    context, figures = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield figures
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        figures["shuffled"] += stage.shuffleWriteBytes()
+        figures["memory"] += stage.peakExecutionMemory()
+
+
+def noise(seed, length):
+    """Text made up for the tests, which a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def item(code="A", quantity=1, price="2.5", **changes):
     """A stored item whose total is right."""
     price = Decimal(price)
