@@ -14,6 +14,7 @@ MISSING_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 RAW_FIELDS = tuple(name for name in SALES_LINE.names if name != "line_seq")
 _NUMBER_FIELDS = ("customer_id", "quantity", "unit_price")
 _TEXT_FIELDS = ("stock_code", "description", "invoice_date", "country")
+_ITEM_FIELDS = ("stock_code", "description", "quantity", "unit_price")
 
 
 def is_missing(field: str) -> Column:
@@ -61,21 +62,24 @@ def nest_invoices(kept: DataFrame) -> DataFrame:
     An invoice is one document and so one row: its items, and nothing more, meet in one task.
     ``invoice_date`` is still text, and the totals are wide enough never to overflow.
     """
-    item = F.struct(
-        "stock_code",
-        "description",
-        "quantity",
-        "unit_price",
-        F.col("line_total").alias("total_price"),
-    )
-    nested = kept.groupBy("invoice_no").agg(
+
+    def as_item(line: Column) -> Column:
+        # Multiplying again is cheaper than shuffling a wide decimal with every line.
+        total = line_total(line["quantity"], line["unit_price"]).alias("total_price")
+        return F.struct(*(line[name].alias(name) for name in _ITEM_FIELDS), total)
+
+    lines = F.sort_array(F.collect_list(F.struct("line_seq", *_ITEM_FIELDS)))
+    return invoice_headers(kept, line_items=F.transform(lines, as_item))
+
+
+def invoice_headers(kept: DataFrame, **figures: Column) -> DataFrame:
+    """One row per invoice number: its first line's header, these aggregates, and its total."""
+    grouped = kept.groupBy("invoice_no").agg(
         F.min(F.struct("line_seq", "customer_id", "invoice_date", "country")).alias("header"),
-        F.sort_array(F.collect_list(F.struct("line_seq", item.alias("item")))).alias("lines"),
+        *(figure.alias(name) for name, figure in figures.items()),
         F.sum("line_total").alias("invoice_total"),
     )
-    return nested.select(
-        "invoice_no", "header.*", F.col("lines.item").alias("line_items"), "invoice_total"
-    )
+    return grouped.select("invoice_no", "header.*", *figures, "invoice_total")
 
 
 def _with_numbers(lines: DataFrame) -> DataFrame:

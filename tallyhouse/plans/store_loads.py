@@ -6,19 +6,20 @@ again with the same input without changing the store's content.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import conform
 from tallyhouse.functions.dates import parse_date_text
-from tallyhouse.functions.invoices import invoice_month, item_count
-from tallyhouse.operators.lines import kept_lines, nest_invoices
+from tallyhouse.functions.invoices import invoice_month
+from tallyhouse.operators.lines import invoice_headers, kept_lines, nest_invoices
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.operators.uniqueness import last_per_number, with_numbers_of
 from tallyhouse.plans.prepare import write_clean_lines
-from tallyhouse.schemas import AMOUNT, DIRECT_ENTRY, STORED_INVOICE
-from tallyhouse.sources.folders import Report
+from tallyhouse.schemas import AMOUNT, DIRECT_ENTRY, INT, STORED_INVOICE
+from tallyhouse.settings import bounded_tasks
+from tallyhouse.sources.folders import Report, size_in_bytes
 from tallyhouse.sources.store import InvoiceStore, month_of_folder
 from tallyhouse.workspace import checkpoint, new_work_folder, saved
 
@@ -60,34 +61,21 @@ def backfill(lines: DataFrame, store: InvoiceStore, outcome: Report) -> InsertCo
     ``quarantine``, the lines with unusable numbers, and ``invoices``, the header of every invoice
     with its status: ``inserted``, ``duplicate`` or ``rejected``.
     """
-    classified = write_clean_lines(lines, new_work_folder(store.spark, "lines"))
-    fits = F.col("invoice_total").try_cast(AMOUNT).isNotNull() & F.forall(
-        "line_items.total_price", lambda total: total.try_cast(AMOUNT).isNotNull()
-    )
-    invoices = saved(
-        nest_invoices(kept_lines(classified)).withColumns(
-            {"invoice_date": parse_date_text(F.col("invoice_date")), "fits": fits}
+    folder = new_work_folder(store.spark, "lines")
+    classified = write_clean_lines(lines, folder)
+    kept, bad_lines = kept_lines(classified), classified.where(F.col("status") == "rejected")
+    with bounded_tasks(store.spark, size_in_bytes(store.spark, folder)):
+        # The headers settle what is inserted, so the items are shuffled only once, to be nested.
+        headers = saved(_judged_headers(kept))
+        plan = store.plan_insert(headers.where("fits"), ["line_seq"])
+        outcome.publish(
+            {
+                "quarantine": bad_lines.select("line_seq", "bad_column", "raw.*"),
+                "invoices": _with_status(headers, store.read(plan.state)),
+            }
         )
-    )
-    plan = store.plan_insert(invoices.where("fits"), ["line_seq"])
-    stored = with_numbers_of(store.read(plan.state), invoices).select(
-        "invoice_no", F.lit("duplicate").alias("status")
-    )
-    status = F.coalesce("status", F.when(F.col("fits"), "inserted").otherwise("rejected"))
-    headers = invoices.join(stored, "invoice_no", "left").select(
-        "invoice_no",
-        status.alias("status"),
-        "customer_id",
-        "invoice_date",
-        "country",
-        item_count(),
-        "invoice_total",
-    )
-    bad_lines = classified.where(F.col("status") == "rejected")
-    outcome.publish(
-        {"quarantine": bad_lines.select("line_seq", "bad_column", "raw.*"), "invoices": headers}
-    )
-    store.insert(plan)
+        items = nest_invoices(kept).select("invoice_no", "line_items")
+        store.insert(plan._replace(invoices=items.hint("merge").join(plan.invoices, "invoice_no")))
     tally = dict(outcome.read("invoices").groupBy("status").count().collect())
     return InsertCounts(plan.inserted, tally.get("duplicate", 0), tally.get("rejected", 0))
 
@@ -136,6 +124,39 @@ def upsert(entries: DataFrame, store: InvoiceStore, outcome: Report) -> UpsertCo
     return UpsertCounts(corrected, inserted, outcome.read("quarantine").count())
 
 
+def _judged_headers(kept: DataFrame) -> DataFrame:
+    """The typed header of each invoice, and whether every total of it ``fits`` the store."""
+
+    def fits(total: str) -> Column:
+        return F.col(total).try_cast(AMOUNT).isNotNull()
+
+    headers = invoice_headers(
+        kept, item_count=F.count("*").cast(INT), fits=F.bool_and(fits("line_total"))
+    )
+    return headers.withColumns(
+        {
+            "invoice_date": parse_date_text(F.col("invoice_date")),
+            "fits": F.col("fits") & fits("invoice_total"),
+        }
+    )
+
+
+def _with_status(headers: DataFrame, stored: DataFrame) -> DataFrame:
+    taken = with_numbers_of(stored, headers).select(
+        "invoice_no", F.lit("duplicate").alias("status")
+    )
+    status = F.coalesce("status", F.when(F.col("fits"), "inserted").otherwise("rejected"))
+    return headers.join(taken, "invoice_no", "left").select(
+        "invoice_no",
+        status.alias("status"),
+        "customer_id",
+        "invoice_date",
+        "country",
+        "item_count",
+        "invoice_total",
+    )
+
+
 def _split_entries(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The entries with an invoice number, even an empty one, and those without."""
     typed = conform(entries, DIRECT_ENTRY)
