@@ -20,6 +20,7 @@ _USER_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, StoreChan
 
 _OPTION_HELP = {
     "batch_size": "about the most messages or files that one micro-batch takes",
+    "compression": "the codec of the JSON Lines files, or none; gzip unless given",
     "copy_of": "a store or Parquet table to copy",
     "country": "only this country, matched exactly",
     "every": "report at every so many attempts",

@@ -99,10 +99,16 @@ def prepare(
     *,
     file_per_invoice: bool = False,
     no_line_breaks: bool = False,
+    compression: str = "gzip",
 ) -> PrepareCounts:
     """Turn a sales export into nested JSON invoices."""
     return prepare_invoices(
-        spark, csv, output, file_per_invoice=file_per_invoice, line_breaks=not no_line_breaks
+        spark,
+        csv,
+        output,
+        file_per_invoice=file_per_invoice,
+        line_breaks=not no_line_breaks,
+        compression=compression,
     )
 
 

@@ -7,6 +7,7 @@ from tallyhouse.plans import prepare, store_loads
 from tallyhouse.plans.end_to_end import run_end_to_end
 from tallyhouse.queries import sql_parts as sql
 from tallyhouse.reports import estimates, export_checks
+from tallyhouse.settings import TASK_BYTES
 from tallyhouse.sources import folders
 from tallyhouse.sources.csv_files import write_sales_csv
 from tallyhouse.sources.store import InvoiceStore
@@ -208,5 +209,6 @@ def _lines_to_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_as_csv(spark: SparkSession, data_dir: str) -> str:
     folder = new_work_folder(spark, "export")
-    write_sales_csv(CSV_LINES.read(spark, data_dir), folder, CSV_LINES.file_count(spark, data_dir))
+    files = CSV_LINES.file_count(spark, data_dir, TASK_BYTES)
+    write_sales_csv(CSV_LINES.read(spark, data_dir), folder, files, compression="gzip")
     return folder

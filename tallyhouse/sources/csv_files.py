@@ -1,10 +1,12 @@
 """The two CSV formats: the sales export that comes in and the invoice summary that goes out."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import AMOUNT, INT, LONG, MOMENT, TEXT, record
 from tallyhouse.sources.csv_ranges import RANGE_BYTES, read_records
+from tallyhouse.sources.folders import COMPRESSED
 
 # Our column names, and what the header line of each file calls them.
 SALES_HEADER = {
@@ -46,7 +48,11 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": False,
 }
 _SALES_FORMAT = {**_RFC_4180, "encoding": "ISO-8859-1"}
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_INVOICE_COLUMNS = ("invoice_no", "invoice_date", "customer_id", "country")
+# ISO-8859-1 lacks these characters, so an export would have a question mark in their place.
+_FIELD_MARK, _NULL_MARK = "\u0100", "\u0101"
+# monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
+_ROWS_PER_RANGE = 1 << 33
 _SUMMARY_FORMAT = {
     **_RFC_4180,
     "encoding": "UTF-8",
@@ -74,7 +80,7 @@ def read_sales_csv(
     reader = spark.read.options(**_SALES_FORMAT, multiLine=line_breaks, enforceSchema=False)
     raw = reader.csv(path, schema)
     files = raw.inputFiles()
-    if line_breaks and not any(name.endswith(_COMPRESSED) for name in files):
+    if line_breaks and not any(name.endswith(COMPRESSED) for name in files):
         text = F.decode("record", _SALES_FORMAT["encoding"])
         options = {name: str(value) for name, value in _RFC_4180.items()}
         raw = read_records(spark, files, header, range_bytes)
@@ -92,16 +98,44 @@ def read_sales_csv(
     return raw.select(position.alias("line_seq"), *fields)
 
 
+def with_short_line_seq(lines: DataFrame) -> DataFrame:
+    """Replace the ``line_seq`` of :func:`read_sales_csv` by a bigint that sorts the same way.
+
+    Lines then need not carry their file's name through a shuffle. They are read twice, so store
+    them first. The driver sees one row per file or range of a file.
+    """
+    ranged = lines.withColumn("_range", F.col("line_seq").dropFields("row"))
+    ranges = ranged.select("_range").distinct().orderBy("_range").toArrow()
+    ranges = ranges.append_column("_range_no", pa.array(range(len(ranges)), pa.int64()))
+    numbered = ranged.join(F.broadcast(lines.sparkSession.createDataFrame(ranges)), "_range")
+    line_seq = F.col("_range_no") * _ROWS_PER_RANGE + F.col("line_seq.row") % _ROWS_PER_RANGE
+    return numbered.withColumn("line_seq", line_seq).select(*lines.columns)
+
+
 def read_sales_header(spark: SparkSession, path: str) -> list[str]:
     """All column names of a sales export, including those that we do not use."""
     return spark.read.options(**_SALES_FORMAT).csv(path).columns
 
 
-def write_sales_csv(lines: DataFrame, folder: str, files: int) -> None:
+def write_sales_csv(lines: DataFrame, folder: str, files: int, compression: str = "none") -> None:
     """Write raw lines as a sales export, in ``line_seq`` order across up to ``files`` files."""
-    ordered = lines.repartitionByRange(files, "line_seq").sortWithinPartitions("line_seq")
-    titled = ordered.select(*(F.col(name).alias(title) for name, title in SALES_HEADER.items()))
-    titled.write.options(**_SALES_FORMAT).csv(folder)
+
+    def unmarked(name: str) -> Column:
+        text = F.col(name).cast(TEXT)
+        for mark in (_FIELD_MARK, _NULL_MARK):
+            text = F.replace(text, F.lit(mark), F.lit("?"))
+        return F.coalesce(text, F.lit(_NULL_MARK))
+
+    # As one text, with its invoice's fields side by side, a line compresses better in the shuffle.
+    names = list(dict.fromkeys([*_INVOICE_COLUMNS, *SALES_HEADER]))
+    packed = lines.select("line_seq", F.concat_ws(_FIELD_MARK, *map(unmarked, names)).alias("line"))
+    ordered = packed.repartitionByRange(files, "line_seq").sortWithinPartitions("line_seq")
+    fields = (
+        F.nullif(F.col("fields")[names.index(name)], F.lit(_NULL_MARK)).alias(title)
+        for name, title in SALES_HEADER.items()
+    )
+    titled = ordered.select(F.split("line", _FIELD_MARK).alias("fields")).select(*fields)
+    titled.write.options(**_SALES_FORMAT).csv(folder, compression=compression)
 
 
 def write_summary_csv(summary: DataFrame, folder: str) -> None:

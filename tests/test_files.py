@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.plans.dashboard import export_invoices
 from tallyhouse.plans.load_files import FileLoader
-from tallyhouse.plans.prepare import prepare_invoices
+from tallyhouse.plans.prepare import prepare_invoices, read_prepared_items
 from tallyhouse.reports import loads
 from tallyhouse.schemas import SALES_LINE
 from tallyhouse.sources.csv_files import read_sales_csv, read_summary_csv, write_sales_csv
@@ -50,6 +50,35 @@ def test_any_latin_text_survives_the_sales_export_in_order(spark, tmp_path):
     assert [{**row, "line_seq": seq} for seq, row in enumerate(read)] == lines
 
 
+def test_a_compressed_export_reads_as_the_plain_one(spark, tmp_path):
+    texts = jumbled_texts('a ,"\\\r\n\t#\'é\x85\xa0ÿ\x1a\x00')
+    texts += [None, "", "long" * 300_000, "\u0100", "\u0101", "a\u0100\u0101\u0102"]
+    lines = [line(seq, text, description=text, country=text) for seq, text in enumerate(texts)]
+    read = {}
+    for kind in ("none", "gzip"):
+        write_sales_csv(frame(spark, lines[::-1], SALES_LINE), f"{tmp_path}/{kind}", 12, kind)
+        rows = records(read_sales_csv(spark, f"{tmp_path}/{kind}").orderBy("line_seq"))
+        read[kind] = [{**row, "line_seq": seq} for seq, row in enumerate(rows)]
+    assert read["gzip"] == read["none"]
+    assert read["gzip"][:3001] == lines[:3001]
+    assert [row["country"] for row in read["gzip"][-3:]] == ["?", "?", "a???"]
+
+
+def test_documents_are_compressed_and_keep_their_items_in_file_order(spark, tmp_path):
+    lines = [line(seq, str(seq % 7), quantity=str(seq)) for seq in range(1400)]
+    write_sales_csv(frame(spark, lines[::-1], SALES_LINE), f"{tmp_path}/csv", files=12)
+    prepare_invoices(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    assert sum(file.stat().st_size for file in tmp_path.glob("out/documents/part-*")) < 1400 * 20
+
+    items = read_prepared_items(spark, f"{tmp_path}/out")
+    assert sorted(bag(items.select("quantity", "invoice_no", "item_pos")).elements()) == [
+        (seq, str(seq % 7), seq // 7 + 1) for seq in range(1400)
+    ]
+    prepare_invoices(spark, f"{tmp_path}/csv", f"{tmp_path}/plain", compression="none")
+    assert list(tmp_path.glob("plain/documents/part-*.json"))
+    assert bag(read_prepared_items(spark, f"{tmp_path}/plain")) == bag(items)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
     texts = [*jumbled_texts('a ,"\r\né')[:1000], "many\n" * 2000, "wide" * 2000]
